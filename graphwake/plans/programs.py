@@ -1,0 +1,30 @@
+"""Transform programs for the standard transform keys."""
+
+from graphwake.operators.paths import Property
+
+_title = Property("urn:dc#title").literals()
+_parent = Property("urn:repo#hasParent")
+_subject = Property("urn:dc#subject")
+_broader = Property("urn:work#broader")
+
+_ANY_RESOURCE = {"title": _title, "parent_title": _parent / _title}
+
+_WORK = {
+    **_ANY_RESOURCE,
+    "author": Property("urn:dc#creator") | Property("urn:work#advisor"),
+    "subject": _subject.literals() | _subject / _title,
+    "broader_subject": _subject / _broader.repeated() / _title,
+    "collection": _parent.having("urn:rdf#type", "urn:work#Collection"),
+    "rights_holder": Property("urn:dc#rights") / Property("urn:work#holder"),
+    "provenance": Property("urn:work#provenance") / Property("urn:work#note"),
+}
+
+STANDARD_PROGRAMS = {
+    "default": _ANY_RESOURCE,
+    "dc": _WORK,
+    "image": _WORK,
+    "media": _WORK,
+    "text": {**_ANY_RESOURCE, "text": Property("urn:work#text")},
+    "file": {**_ANY_RESOURCE, "filename": Property("urn:repo#filename"), "format": Property("urn:repo#mimeType")},
+    "term": {**_ANY_RESOURCE, "narrower": ~_broader / _title},
+}
