@@ -5,11 +5,17 @@ build on others, which it lists in a line ``-- uses: a, b``.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _PACKAGES = ("graphwake.plans", "graphwake.streaming")
 
 
+def statement_names() -> set[str]:
+    return set(_statement_files())
+
+
 def statement(name: str) -> str:
     """The named statement, with all that it uses put before it as common table expressions."""
     definitions = ",\n".join(f"{used} AS (\n{_text(used)})" for used in _with_prerequisites(name))
@@ -22,7 +28,10 @@ def _with_prerequisites(name: str) -> list[str]:
 
 
 def _text(name: str) -> str:
-    for package in _PACKAGES:
-        if (file := files(package) / "sql" / f"{name}.sql").is_file():
-            return file.read_text(encoding="utf-8")
-    raise KeyError(f"There is no SQL statement named {name!r}.")
+    return _statement_files()[name].read_text(encoding="utf-8")
+
+
+@cache
+def _statement_files() -> dict[str, Traversable]:
+    folders = (files(package) / "sql" for package in _PACKAGES)
+    return {file.name.removesuffix(".sql"): file for folder in folders for file in folder.iterdir()}
