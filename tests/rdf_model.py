@@ -12,7 +12,8 @@ _TOKEN = re.compile(
     |"(?P<string>(?:[^"\\\r\n]|\\.)*)"
     |@(?P<tag>[a-zA-Z]+(?:-[a-zA-Z0-9]+)*)
     |_:(?P<blank>\w(?:[\w.-]*[\w-])?)
-    |(?P<name>(?:[^\W\d_](?:[\w.-]*[\w-])?)?:(?:(?:[\w:]|%\w\w|\\[^\w\s])(?:\.*(?:[\w:-]|%\w\w|\\[^\w\s]))*)?)
+    |(?P<name>(?:[^\W\d_](?:[\w.-]*[\w-])?)?:
+        (?:(?![.-])(?:\.*(?:[\w:-]|%[0-9A-Fa-f]{2}|\\[-_~.!$&'()*+,;=/?\#@%]))+)?)
     |(?P<mark>\^\^|[.;,a])""",
     re.VERBOSE,
 )

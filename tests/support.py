@@ -1,5 +1,6 @@
 """Building small input tables and comparing results."""
 
+import random
 from collections import Counter, namedtuple
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from graphwake.sources.tables import SCHEMAS
+from graphwake.storage.folders import Location
 from graphwake.vocabulary import Vocabulary
 
 V = Vocabulary()
@@ -97,6 +99,23 @@ def evaluate(spark, expression, values: list, input_type: str = "string") -> lis
     return [row.result for row in sorted(rows_of(results), key=lambda row: row.place)]
 
 
+def mutations(rng: random.Random, originals: list[str], insertions: list[str], count: int) -> list[str]:
+    """Distinct texts made by damaging ``originals`` in one or two places."""
+    results = set()
+    for _ in range(count):
+        damaged = rng.choice(originals)
+        for _ in range(rng.randint(1, 2)):
+            place = rng.randint(0, len(damaged))
+            damaged = damaged[:place] + rng.choice(["", *insertions]) + damaged[place + rng.randint(0, 1) :]
+        results.add(damaged)
+    return sorted(results)
+
+
+def written(folder: Location, name: str) -> DataFrame:
+    """A table that a job published once into its output folder."""
+    return folder.spark.read.parquet(*(folder / name).glob("*/*"))
+
+
 def _named_rows(table: pa.Table) -> list[tuple]:
     row = namedtuple("row", table.column_names, rename=True)
     return [row(*values) for values in zip(*(column.to_pylist() for column in table.columns))]
