@@ -7,8 +7,10 @@ On its own, ``from_json`` accepts single quotes and trailing text, respells numb
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+
 # No single quotes outside strings and no raw control characters inside them.
-_STRICT_STRINGS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+")*+\z"""
+_STRICT_STRINGS = rf"""\A(?:[^"']++|{STRING})*+\z"""
 
 _SCALAR = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+|true|false)'
 _TAG = "="

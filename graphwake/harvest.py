@@ -10,8 +10,8 @@ from graphwake.functions.fields import with_id
 from graphwake.operators import resources
 from graphwake.operators.dispatch import ContentType
 from graphwake.operators.frames import stacked
-from graphwake.operators.joins import skew_join
-from graphwake.operators.steps import cascade, parent_chains
+from graphwake.operators.joins import narrowed_to, skew_join
+from graphwake.operators.steps import parent_chains, steps_of
 from graphwake.operators.traversal import LinkGraph
 from graphwake.parallel import concurrently
 from graphwake.sources.fetches import judged_exports
@@ -82,7 +82,7 @@ class Harvest:
         if ContentType.NAMED_FIELDS in content_types:
             lookups.append(lambda: self.fields)
         if ContentType.EXPORT in content_types:
-            lookups.append(lambda: self.export_ids)
+            lookups.append(lambda: self.exported)
         concurrently(self.tables.spark, *lookups)
 
     @cached_property
@@ -113,13 +113,13 @@ class Harvest:
         return self._scratch.store(resource_fields(self.tables))
 
     @cached_property
-    def export_ids(self) -> DataFrame:
+    def exported(self) -> DataFrame:
         usable = judged_exports(self.tables.read("export_documents")).where("usable")
-        return self._scratch.store(usable.select("uri", "fetch_id"))
+        return self._scratch.store(usable.select("uri", F.col("usable").alias("has_export")))
 
     def steps(self, changes: DataFrame) -> DataFrame:
         """The changes and the parent updates that they cascade to."""
-        return cascade(changes, self.chains)
+        return steps_of(changes, narrowed_to(self.chains, changes, "uri"))
 
     def with_status(self, rows: DataFrame, content_types: Collection[str]) -> DataFrame:
         """Add what routing needs to know of each row's ``uri``, for sinks of these content types.
@@ -131,8 +131,8 @@ class Harvest:
         if ContentType.NAMED_FIELDS in content_types:
             facts.append(self.fields.select("uri", (F.col("verdict") == OK).alias("has_fields")))
         if ContentType.EXPORT in content_types:
-            facts.append(self.export_ids.select("uri", F.lit(True).alias("has_export")))
-        status = stacked(*facts)
+            facts.append(self.exported)
+        status = narrowed_to(stacked(*facts), rows, "uri")
         if len(facts) > 1:
             status = status.groupBy("uri").agg(*(F.max(name).alias(name) for name in status.columns[1:]))
         return skew_join(rows, status, "uri", "left")
@@ -148,8 +148,8 @@ class Harvest:
         if content_type == ContentType.NAMED_FIELDS:
             return skew_join(rows, self.fields.where(F.col("verdict") == OK).select("uri", "fields"), "uri")
         if content_type == ContentType.EXPORT:
-            exports = self.tables.read("export_documents").select("fetch_id", "content")
-            return skew_join(skew_join(rows, self.export_ids, "uri"), exports, "fetch_id").drop("fetch_id")
+            exports = judged_exports(narrowed_to(self.tables.read("export_documents"), rows, "uri"))
+            return skew_join(rows, exports.where("usable").select("uri", "content"), "uri")
         return rows
 
     def _current_version(self) -> list[tuple[int, ...]]:

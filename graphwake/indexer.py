@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from graphwake.harvest import Harvest
 from graphwake.operators import dispatch, intake, reindex
-from graphwake.operators.frames import stacked
+from graphwake.operators.frames import is_small, stacked
 from graphwake.operators.steps import FIRST_TICK, STEP_SCHEMA, Clock, message_changes, visit_changes
 from graphwake.parallel import concurrently
 from graphwake.sinks.base import UNINDEX, Batch, Sink
@@ -91,9 +91,9 @@ class Indexer:
         preparation = partial(self.harvest.prepare, self._content_types)
         unplanned, *_ = concurrently(self.spark, partial(self._take, arrivals), preparation, *creations)
         for batch, changes in unplanned.items():
-            self.steps.append(self._planned(changes), batch)
+            self._plan(changes, batch)
         deliveries = [partial(self._shielded, sink, partial(self._catch_up, sink)) for sink in self.sinks]
-        concurrently(self.spark, *deliveries)
+        concurrently(self.spark, self._set_unusable_aside, *deliveries)
         self._tidy_records()
 
     def raise_if_behind(self) -> None:
@@ -129,9 +129,7 @@ class Indexer:
             ledger.record(rows)
         changes = {}
         for batch in _lacking(self.messages, self.steps):
-            messages = self.messages.read(batch)
-            self.quarantine.append(messages.where(~intake.is_accepted()), batch)
-            changes[batch] = message_changes(messages.where(intake.is_accepted()), self.clock)
+            changes[batch] = message_changes(self.messages.read(batch).where(intake.is_accepted()), self.clock)
         for batch in _lacking(self.requests, self.steps):
             changes[batch] = self._request_changes(self.requests.read(batch))
         return changes
@@ -146,10 +144,19 @@ class Indexer:
             tick = F.lit(self.messages.read().agg(F.coalesce(F.max("seq"), F.lit(FIRST_TICK))).first()[0])
         return visit_changes(reindex.visits(requests, self.harvest.containment), tick)
 
-    def _planned(self, changes: DataFrame) -> DataFrame:
-        steps = self.harvest.with_status(self.harvest.steps(changes), self._content_types)
-        outcomes = (dispatch.outcome(sink.spec).alias(sink.name) for sink in self.sinks)
-        return steps.withColumn("outcomes", F.struct(*outcomes))
+    def _plan(self, changes: DataFrame, batch: str) -> None:
+        outcomes = F.struct(*(dispatch.outcome(sink.spec).alias(sink.name) for sink in self.sinks))
+        with Scratch(self.spark) as scratch:
+            steps = self.harvest.steps(changes)
+            if is_small(changes) and not is_small(self.harvest.marks):
+                # Only once they are stored are the steps known to be few, which spares the lookups a shuffle.
+                steps = scratch.store(steps)
+            routed = self.harvest.with_status(steps, self._content_types)
+            self.steps.append(routed.withColumn("outcomes", outcomes), batch)
+
+    def _set_unusable_aside(self) -> None:
+        for batch in _lacking(self.messages, self.quarantine):
+            self.quarantine.append(self.messages.read(batch).where(~intake.is_accepted()), batch)
 
     def _catch_up(self, sink: Sink) -> None:
         sink.create()
@@ -182,10 +189,9 @@ class Indexer:
             self._breakdowns.pop(sink.name, None)
 
     def _has_unfinished_batches(self) -> bool:
-        planned = self.steps.batches()
-        taken = self.messages.batches() + self.requests.batches()
-        done_everywhere = all(set(planned) <= set(log.batches()) for log in self._failures.values())
-        return not (set(taken) <= set(planned) and done_everywhere)
+        stages = [(self.messages, self.quarantine), (self.messages, self.steps), (self.requests, self.steps)]
+        stages += [(self.steps, log) for log in self._failures.values()]
+        return any(_lacking(earlier, later) for earlier, later in stages)
 
     def _tidy_records(self, force: bool = False) -> None:
         # Compacting forgets batch names. Earlier stages go first, so that no batch looks unfinished.

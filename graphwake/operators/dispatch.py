@@ -83,17 +83,8 @@ def per_sink(steps: DataFrame, specs: Sequence[SinkSpec]) -> DataFrame:
     return steps.select("*", F.inline(entries.cast("array<struct<sink: string, outcome: string>>")))
 
 
-def step_totals(steps: DataFrame) -> DataFrame:
-    """Count steps per URI and action, which is all that their outcomes depend on."""
-    return steps.groupBy("uri", "action").agg(
-        F.count("*").alias("steps"),
-        F.count_if(F.col("depth") > 0).alias("cascaded"),
-        F.max("seq").alias("last_seq"),
-    )
-
-
 def outcome_report(planned_totals: DataFrame) -> DataFrame:
-    """Sum up, per repository, sink and outcome, the ``step_totals`` that went through ``per_sink``."""
+    """Sum up, per repository, sink and outcome, the step totals that went through ``per_sink``."""
     return planned_totals.groupBy(repository_of(F.col("uri")).alias("repository"), "sink", "outcome").agg(
         F.sum("steps").alias("steps"),
         F.sum("cascaded").alias("cascaded"),

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphwake.operators.frames import is_small, stacked
+
 _KEY_HASH = "_key_hash"
 
 
@@ -23,17 +25,33 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     key = [on] if isinstance(on, str) else list(on)
     key_hash = F.xxhash64(*key)
     left, right = left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
+    if how in ("left", "left_anti"):
+        # If the right side turned out empty, Spark would drop the join, and the splitting with it.
+        right = stacked(right, _unmatchable_row(right, key))
     return left.join(right, [_KEY_HASH, *key], how).drop(_KEY_HASH)
 
 
+def _unmatchable_row(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A key of zeros with a hash that isn't its own."""
+    zeros = (f"CAST(0 AS {kind}) `{name}`" for name, kind in rows.dtypes if name in (*key, _KEY_HASH))
+    return rows.sparkSession.sql(f"SELECT {', '.join(zeros)}")
+
+
 def having_key_in(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     """The rows whose key occurs in ``others``. Either side may have hot keys."""
     return skew_join(rows, others.select(on).distinct(), on, "left_semi")
 
 
-def lacking_key_in(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
-    """The rows whose key doesn't occur in ``others``. Either side may have hot keys."""
-    return skew_join(rows, others.select(on).distinct(), on, "left_anti")
+def narrowed_to(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
+    """A large table without the rows that a small batch can't match. Any other table as it is.
+
+    Spark can't broadcast the left side of a left join, so without this a batch of ten rows would have the
+    whole table shuffled.
+    """
+    if is_small(table):
+        return table
+    keys = batch.select(on).distinct()
+    return table.join(F.broadcast(keys), on, "left_semi") if is_small(keys) else table
 
 
 def flag_key_in(rows: DataFrame, others: DataFrame, on: str, flag: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A window partitioned by URI would hand all rows of a busy resource to a single task. Here the rows
 are cut into sorted blocks of even size, so a hot key simply spans many blocks. Each block is scanned
-on its own, and what a key carries over from its earlier blocks is added afterwards.
+on its own, and what a key carries over from its earlier blocks is added afterwards. Only an input
+that is known to be tiny as a whole gets a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphwake.operators.frames import stacked
+from graphwake.operators.frames import is_small, stacked
 from graphwake.storage.scratch import Scratch
 
 _BLOCK = "_block"
@@ -41,20 +42,21 @@ def over_earlier_rows(
     rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], scratch: Scratch, **folds: Fold
 ) -> DataFrame:
     """Add, for each fold, its aggregate over the earlier rows of the same key."""
+    if is_small(rows):
+        return rows.withColumns(_running(folds, key, order))
+
     # Range bounds are sampled anew by every evaluation, so the blocks are fixed by storing them.
     blocks = scratch.store(rows.repartitionByRange(*key, *order).withColumn(_BLOCK, F.spark_partition_id()))
-    in_block = Window.partitionBy(_BLOCK, *key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # At most two rows per block, however large the input is.
+    carried = F.broadcast(_carried_over(blocks, key, folds))
+    in_block = _running(folds, [_BLOCK, *key], order)
+    totals = {name: fold.merge(F.col(name), in_block[name]) for name, fold in folds.items()}
+    return blocks.join(carried, [_BLOCK, *key], "left").withColumns(totals).drop(_BLOCK)
+
 
-    if len(blocks.inputFiles()) > 1:
-        # At most two rows per block, however large the input is.
-        blocks = blocks.join(F.broadcast(_carried_over(blocks, key, folds)), [_BLOCK, *key], "left")
-    else:
-        blocks = blocks.withColumns(dict.fromkeys(folds, F.lit(None)))
-    totals = {
-        name: fold.merge(F.col(name), fold.aggregate(fold.value).over(in_block))
-        for name, fold in folds.items()
-    }
-    return blocks.withColumns(totals).drop(_BLOCK)
+def _running(folds: dict[str, Fold], key: Sequence[str], order: Sequence[str | Column]) -> dict[str, Column]:
+    earlier = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return {name: fold.merge(F.lit(None), fold.aggregate(fold.value).over(earlier)) for name, fold in folds.items()}
 
 
 def _carried_over(blocks: DataFrame, key: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
@@ -66,10 +68,8 @@ def _carried_over(blocks: DataFrame, key: Sequence[str], folds: dict[str, Fold])
         .groupBy(_BLOCK, *key)
         .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
     )
-    earlier = Window.partitionBy(*key).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    return per_block.withColumns(
-        {name: fold.aggregate(F.col(name)).over(earlier) for name, fold in folds.items()}
-    )
+    of_blocks = {name: fold._replace(value=F.col(name)) for name, fold in folds.items()}
+    return per_block.withColumns(_running(of_blocks, key, [_BLOCK]))
 
 
 def numbered(

@@ -4,29 +4,23 @@ These are aggregations, not windows: every task reduces its own rows before the
 that holds a third of the table sends only one row per task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the highest ``order``. Rows that tie must be copies of each other."""
-    return _pick(rows, key, order, F.max, F.max_by)
+    return _pick(rows, key, order, "max")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the lowest ``order``. Rows that tie must be copies of each other."""
-    return _pick(rows, key, order, F.min, F.min_by)
+    return _pick(rows, key, order, "min")
 
 
-def _pick(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: str,
-    extreme: Callable[[str], Column],
-    value_at_extreme: Callable[[str, str], Column],
-) -> DataFrame:
+def _pick(rows: DataFrame, key: Sequence[str], order: str, extreme: str) -> DataFrame:
     # One aggregate per column lets the optimizer drop the columns that nobody reads afterwards.
-    values = [value_at_extreme(name, order).alias(name) for name in rows.columns if name not in (*key, order)]
-    return rows.groupBy(*key).agg(extreme(order).alias(order), *values).select(rows.columns)
+    values = [F.expr(f"{extreme}_by(`{name}`, `{order}`) AS `{name}`") for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*values)

@@ -64,7 +64,7 @@ def position_after(rows: DataFrame) -> Column:
 
 
 def message_changes(messages: DataFrame, clock: Clock = Clock.SEQUENCE) -> DataFrame:
-    """The change that each accepted message announces, ready for ``cascade``."""
+    """The change that each accepted message announces, ready for ``steps_of``."""
     tick = F.col("seq") if clock == Clock.SEQUENCE else F.unix_micros("received_ts")
     return messages.select(
         "seq",
@@ -76,7 +76,7 @@ def message_changes(messages: DataFrame, clock: Clock = Clock.SEQUENCE) -> DataF
 
 
 def visit_changes(visits: DataFrame, tick: Column) -> DataFrame:
-    """An update for each URI that a reindex request visits, ready for ``cascade``."""
+    """An update for each URI that a reindex request visits, ready for ``steps_of``."""
     return visits.select(
         "request_id",
         "uri",
@@ -127,11 +127,26 @@ def _continued(chains: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def cascade(changes: DataFrame, chains: DataFrame) -> DataFrame:
-    """Expand changes into steps: each itself at ``depth`` 0, and an update's parents at 1, 2 and on.
-
-    The parents are positioned before the change itself, the farthest first. Removals don't cascade.
-    """
+    """Repeat each row for the ``uri`` itself at ``depth`` 0 and, if it is an update, for its parents."""
     reached = F.coalesce(F.when(is_update(), F.col("chain")), F.array("uri"))
     kept = [name for name in changes.columns if name != "uri"]
-    steps = skew_join(changes, chains, "uri", "left").select(*kept, F.posexplode(reached).alias("depth", "uri"))
-    return steps.withColumn("position", position(*map(F.col, _PLACE), rank=-F.col("depth"))).drop(*_PLACE)
+    return skew_join(changes, chains, "uri", "left").select(*kept, F.posexplode(reached).alias("depth", "uri"))
+
+
+def steps_of(changes: DataFrame, chains: DataFrame) -> DataFrame:
+    """The steps that changes cascade to. Parents are positioned before their child, the farthest first."""
+    ranked = position(*map(F.col, _PLACE), rank=-F.col("depth"))
+    return cascade(changes, chains).withColumn("position", ranked).drop(*_PLACE)
+
+
+def step_totals(messages: DataFrame, chains: DataFrame) -> DataFrame:
+    """Count the steps of messages per URI and action, which is all that their outcomes depend on.
+
+    The messages are counted before they cascade, so the steps themselves are never built.
+    """
+    totals = messages.groupBy("uri", "action").agg(F.count("*").alias("steps"), F.max("seq").alias("last_seq"))
+    return cascade(totals, chains).groupBy("uri", "action").agg(
+        F.sum("steps").alias("steps"),
+        F.sum(F.when(F.col("depth") > 0, F.col("steps")).otherwise(0)).alias("cascaded"),
+        F.max("last_seq").alias("last_seq"),
+    )

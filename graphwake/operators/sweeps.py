@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphwake.functions.rdf_terms import URI
-from graphwake.functions.uris import lies_below
+from graphwake.functions.uris import enclosing_uris, lies_below
 from graphwake.operators.frames import stacked
 from graphwake.operators.intake import is_removal
 from graphwake.operators.joins import having_key_in, skew_join
@@ -41,6 +41,25 @@ def _resource_of(graph: Column) -> Column:
     return F.substr(graph, F.instr(graph, " ") + 1)
 
 
+def removals_involved(removals: DataFrame) -> DataFrame:
+    """Each removed URI, as ``parent``, that has a removal which ``is_recent`` or lies above one that has.
+
+    Nothing else has a bearing on what the recent removals sweep.
+    """
+    is_recent, is_itself = F.col("is_recent"), F.col("parent") == F.col("uri")
+    concerned = F.when(is_recent, enclosing_uris(F.col("uri"))).otherwise(F.array("uri"))
+    return (
+        removals.select("uri", is_recent, F.explode(concerned).alias("parent"))
+        .groupBy("parent")
+        .agg(
+            (F.bool_or(is_itself) & F.bool_or(is_recent)).alias("is_involved"),
+            F.bool_or(is_itself & is_recent).alias("is_recent"),
+        )
+        .where("is_involved")
+        .drop("is_involved")
+    )
+
+
 def last_sweeps(steps: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """For each linked ``parent`` and ``child``, the ``position`` of the last sweep, or null if none.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graphwake.harvest import Harvest
 from graphwake.operators import dispatch, intake, resources
 from graphwake.operators.dispatch import SinkSpec
-from graphwake.operators.steps import message_changes
+from graphwake.operators.steps import message_changes, step_totals
 from graphwake.sources.tables import Tables
 from graphwake.storage.folders import output_folder
 from graphwake.storage.journal import published
@@ -25,8 +25,13 @@ class DryRun:
         self._content_types = {spec.content_type for spec in self.specs}
         self.harvest = Harvest(tables)
         self.harvest.prepare(self._content_types)
-        messages = intake.accepted_messages(tables.read("change_events"), tables.vocabulary, "received_ts")
-        self.steps = self.harvest.steps(message_changes(messages))
+        self._messages = intake.accepted_messages(tables.read("change_events"), tables.vocabulary, "received_ts")
+
+    def steps(self) -> DataFrame:
+        return self.harvest.steps(message_changes(self._messages))
+
+    def step_totals(self) -> DataFrame:
+        return step_totals(self._messages, self.harvest.chains)
 
     def with_status(self, rows: DataFrame) -> DataFrame:
         return self.harvest.with_status(rows, self._content_types)
@@ -36,7 +41,7 @@ class DryRun:
         return dispatch.per_sink(self.with_status(rows), self.specs)
 
     def deliveries(self) -> DataFrame:
-        return self.routed(self.steps).where(F.col("outcome").isin(*dispatch.DELIVERED))
+        return self.routed(self.steps()).where(F.col("outcome").isin(*dispatch.DELIVERED))
 
 
 def message_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -51,31 +56,31 @@ def message_intake(spark: SparkSession, data_dir: str, output: str | None = None
 
 def parent_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps of each message: its own, and for a binary's description those of its parents."""
-    return DryRun(Tables(spark, data_dir), specs=[]).steps.select("seq", "depth", "uri", "action")
+    return DryRun(Tables(spark, data_dir), specs=[]).steps().select("seq", "depth", "uri", "action")
 
 
 def dispatch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every step and registered sink: update, remove, skip, or why that can't be done."""
     run = DryRun(Tables(spark, data_dir))
-    return run.routed(run.steps).select("seq", "depth", "sink", "uri", "outcome")
+    return run.routed(run.steps()).select("seq", "depth", "sink", "uri", "outcome")
 
 
 def dispatch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many steps each sink would be delivered, skip, reject or miss, per repository."""
     run = DryRun(Tables(spark, data_dir))
-    return dispatch.outcome_report(run.routed(dispatch.step_totals(run.steps)))
+    return dispatch.outcome_report(run.routed(run.step_totals()))
 
 
 def collapse_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink a backlog to the deliveries that each sink needs, so that a busy resource is written once."""
     run = DryRun(Tables(spark, data_dir))
-    return dispatch.collapsed_deliveries(run.with_status(run.steps), run.specs)
+    return dispatch.collapsed_deliveries(run.with_status(run.steps()), run.specs)
 
 
 def retry_worklist(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per sink, the resources whose latest updates failed for want of content, and since when."""
     run = DryRun(Tables(spark, data_dir))
-    last_runs = run.routed(dispatch.updates_since_last_removal(run.steps))
+    last_runs = run.routed(dispatch.updates_since_last_removal(run.steps()))
     retries = last_runs.where(F.col("outcome").isin(*dispatch.RETRIABLE)).select(
         "sink",
         "uri",
@@ -96,11 +101,9 @@ def harvest_targets(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     tables = Tables(spark, data_dir)
     triples, headers, vocabulary = tables.read("triples"), tables.read("link_headers"), tables.vocabulary
-    updates = DryRun(tables, specs=[]).steps.where(intake.is_update())
+    updates = DryRun(tables, specs=[]).step_totals().where(intake.is_update())
     known = (
-        updates.groupBy("uri")
-        .agg(F.count("*").alias("steps"))
-        .join(resources.description_links(headers), "uri", "left")
+        updates.join(resources.description_links(headers), "uri", "left")
         .join(resources.indexable_uris(triples, vocabulary).withColumn("indexable", F.lit(True)), "uri", "left")
         .join(resources.found_transforms(triples, headers, vocabulary), "uri", "left")
     )

@@ -18,14 +18,13 @@ from graphwake.storage.journal import INITIAL, Journal
 
 NOT_EXPRESSIBLE = "not_expressible"
 
-_ORIGIN = ("uri", "seq", "request_id", "position")
-
 
 class RdfFiles(StoredSink):
     """Each resource's graph as a file, which an update rewrites and a removal empties.
 
     Files are kept as pieces (see ``operators.rdf_writers``), so that a graph of any size is written
-    by as many tasks as it needs. A file is the pieces of the last write to its path.
+    by as many tasks as it needs. One empty piece of each write tells its origin, and a file is the pieces
+    from the batch of the last write to its path.
     """
 
     content_type = ContentType.RDF
@@ -70,33 +69,31 @@ class RdfFiles(StoredSink):
 
     def write(self, writes: DataFrame, with_content: WithContent, batch: str) -> None:
         """Store one write per ``path``: the resource's graph for an update, no bytes for a removal."""
-        files = writes.select("path", "action", *(name for name in _ORIGIN if name in writes.columns))
-        updates = files.where(is_update())
-        # The writers shuffle every triple, so the triples meet the other columns only afterwards.
-        graphs = skew_join(self.format.pieces(with_content(updates.select("uri"))), updates, "uri")
-        pieces = stacked(graphs, empty_pieces(files.where(~is_update())))
+        updates = writes.where(is_update()).select("uri", "path")
+        pieces = stacked(empty_pieces(writes), self.format.pieces(with_content(updates).drop("uri")))
         stored = {"content": F.col("text").cast("binary"), "bytes": F.octet_length("text"), "batch": F.lit(batch)}
         self.table.append(pieces.withColumns(stored), batch)
 
     def read(self) -> DataFrame:
         """The pieces of the current files."""
-        return _last_writes(self.table.read())
+        return _current(self.table.read())
 
     def listing(self) -> DataFrame:
         """One row per file: ``path``, the origin of its last write, and what it holds.
 
         ``subject_count`` is 0 for N-Triples, and both counts are for a file that came as initial content.
         """
-        writes = self.table.read().groupBy("path", "batch", *_ORIGIN).agg(
+        pieces = self.table.read()
+        totals = pieces.groupBy("path", "batch").agg(
             F.sum("bytes").alias("bytes"),
             F.count_if(F.col("slot") == Slot.OPENING.value).alias("subject_count"),
             F.count_if(F.col("slot") == Slot.TRIPLE.value).alias("triple_count"),
         )
-        return last_per_key(writes.withColumn("write", F.struct("position", "batch")), ["path"], "write")
+        return _last_writes(pieces).join(totals, ["path", "batch"])
 
     def open(self, path: str) -> Iterator[bytes]:
         """The content of one file, piece by piece, so that it never has to fit into memory."""
-        pieces = _last_writes(self.table.read().where(F.col("path") == path))
+        pieces = _current(self.table.read().where(F.col("path") == path))
         for piece in pieces.orderBy("section", "slot", "content").select("content").toLocalIterator():
             yield bytes(piece["content"])
 
@@ -108,5 +105,9 @@ class RdfFiles(StoredSink):
 
 
 def _last_writes(pieces: DataFrame) -> DataFrame:
-    last = pieces.groupBy("path").agg(F.max(F.struct("position", "batch")).alias("write"))
-    return skew_join(pieces, last.select("path", "write.*"), ["path", "position", "batch"], "left_semi")
+    origins = pieces.where(F.col("position").isNotNull())
+    return last_per_key(origins.select("path", "batch", "uri", "seq", "request_id", "position"), ["path"], "position")
+
+
+def _current(pieces: DataFrame) -> DataFrame:
+    return skew_join(pieces, _last_writes(pieces), ["path", "batch"], "left_semi")

@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphwake.functions.rdf_terms import TRIPLE_COLUMNS, TRIPLE_SCHEMA, URI
-from graphwake.functions.uris import enclosing_uris
 from graphwake.operators.dispatch import ContentType
 from graphwake.operators.frames import stacked
 from graphwake.operators.intake import REMOVE, UPDATE, is_removal, is_update
-from graphwake.operators.joins import having_key_in, skew_join
+from graphwake.operators.joins import skew_join
 from graphwake.operators.picks import last_per_key
 from graphwake.operators.steps import POSITION_TYPE, position_after
-from graphwake.operators.sweeps import INITIAL_GRAPH, graph_name, last_sweeps, links_to_child
+from graphwake.operators.sweeps import INITIAL_GRAPH, graph_name, last_sweeps, links_to_child, removals_involved
 from graphwake.sinks.base import Batch, StoredSink, WithContent
 from graphwake.storage.folders import Location
 from graphwake.storage.journal import Journal
@@ -44,14 +43,16 @@ class TripleStore(StoredSink):
         return _as_inserts(initial, F.lit(INITIAL_GRAPH))
 
     def apply(self, batch: Batch) -> None:
-        changes = _changes(batch.deliveries, batch.with_content, batch.name)
+        # A graph is inserted once, at the position of its resource's last update.
+        last_updates = last_per_key(batch.deliveries.where(is_update()).select("uri", "position"), ["uri"], "position")
+        changes = _changes(batch.deliveries, batch.with_content(batch.scratch.store(last_updates)), batch.name)
         self.table.append(stacked(changes, self._sweeps_after(changes, batch)), batch.name)
 
     def refresh(self, resources: DataFrame, with_content: WithContent) -> None:
         """Update every ``uri`` at one instant, so that all deletions come before all insertions."""
         updates = resources.withColumns({"action": F.lit(UPDATE), "position": position_after(self.table.read())})
         batch = f"refresh-{self.table.next_serial()}"
-        self.table.append(_changes(updates, with_content, batch), batch)
+        self.table.append(_changes(updates, with_content(updates), batch), batch)
 
     def purge(self, subjects: DataFrame) -> None:
         """Write the store anew without the triples of the URIs in the column ``s`` of ``subjects``."""
@@ -78,15 +79,14 @@ class TripleStore(StoredSink):
         stored = self.table.read()
         steps = stacked(_steps(stored), _steps(changes)).withColumnRenamed("s", "uri")
         first_tick = batch.deliveries.agg(F.min("position.tick")).first()[0]
-        recent = steps.where(is_removal() & (F.col("position.tick") >= F.lit(first_tick)))
-        if recent.isEmpty():
+        removals = steps.where(is_removal()).withColumn("is_recent", F.col("position.tick") >= F.lit(first_tick))
+        parents = batch.scratch.store(removals_involved(removals))
+        if parents.isEmpty():
             return self.table.no_rows()
 
-        parents = recent.select(F.col("uri").alias("parent")).distinct()
-        enclosing = parents.select(F.explode(enclosing_uris(F.col("parent"))).alias("parent"))
-        involved = having_key_in(steps.where(is_removal()).select(F.col("uri").alias("parent")), enclosing, "parent")
-        links = having_key_in(_child_links(stacked(stored, changes)), involved, "parent")
-        return having_key_in(last_sweeps(steps, links, batch.scratch), parents, "parent").select(
+        links = skew_join(_child_links(stacked(stored, changes)), parents, "parent", "left_semi")
+        sweeps = last_sweeps(steps, links, batch.scratch)
+        return skew_join(sweeps, parents.where("is_recent"), "parent", "left_semi").select(
             F.lit(_SWEEP).alias("action"),
             F.col("child").alias("s"),
             F.col("parent").alias("swept_by"),
@@ -95,12 +95,10 @@ class TripleStore(StoredSink):
         )
 
 
-def _changes(deliveries: DataFrame, with_content: WithContent, batch: str) -> DataFrame:
-    """The steps, and each updated resource's graph once, at the position of its last update."""
+def _changes(steps: DataFrame, graphs: DataFrame, batch: str) -> DataFrame:
     graph = graph_name(F.col("uri"), batch)
-    steps = deliveries.select("action", F.col("uri").alias("s"), "position", F.when(is_update(), graph).alias("graph"))
-    last_updates = deliveries.where(is_update()).groupBy("uri").agg(F.max("position").alias("position"))
-    return stacked(steps, _as_inserts(with_content(last_updates), graph).drop("uri"))
+    deletions = steps.select("action", F.col("uri").alias("s"), "position", F.when(is_update(), graph).alias("graph"))
+    return stacked(deletions, _as_inserts(graphs, graph).drop("uri"))
 
 
 def _as_inserts(triples: DataFrame, graph: Column) -> DataFrame:

@@ -4,13 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphwake.functions import json_text
-from graphwake.functions.fields import named_field
+from graphwake.functions.fields import FIELDS_TYPE
 from graphwake.operators.frames import computed_once
 from graphwake.sources.fetches import current_attempts, succeeded
 
 OK = "ok"
 
 
+def _listing(opening: str, item: str, closing: str) -> str:
+    return rf"{opening}{_GAP}(?:{item}{_GAP}(?:,{_GAP}{item}{_GAP})*+)?+{closing}"
+
+
+# Nearly every body is one object whose lists hold only items that Spark's parser hands over unchanged.
+# One match proves that, and then one parse is enough. All other bodies are taken apart step by step.
+_GAP = r"[ \t\n\r]*+"
+_PLAIN_LIST = _listing(r"\[", rf"(?:{json_text.STRING}|-?[1-9]\d{{0,17}}|0|true|false)", r"\]")
+_PLAIN_OBJECT = _listing(r"\{", f"{json_text.STRING}{_GAP}:{_GAP}{_PLAIN_LIST}", r"\}")
+_PLAIN_BODY = rf"\A{_GAP}\[{_GAP}{_PLAIN_OBJECT}{_GAP}\]{_GAP}\z"
+
+
 def parsed_responses(transform_results: DataFrame) -> DataFrame:
     """The current response for each URI and transform key, with its ``verdict`` and ``fields``.
 
@@ -25,14 +37,16 @@ def parsed_responses(transform_results: DataFrame) -> DataFrame:
     Later objects aren't looked into, and of members with one name only the last counts.
     """
     responses = current_attempts(transform_results, ("uri", "transform_key"))
-    body, items, fields = F.col("body"), F.col("items"), F.col("fields")
+    body, is_plain, items, fields = F.col("body"), F.col("is_plain"), F.col("items"), F.col("fields")
+    plain_members = F.map_entries(F.get(F.from_json(body, "array<map<string, array<string>>>"), 0))
+    first_object = F.when(F.forall(items, lambda item: item.startswith("{")), F.get(items, 0))
+    other_members = F.transform(json_text.object_members(first_object), _untagged_member)
     parsed = (
-        responses.withColumn("is_json", succeeded() & json_text.is_json(body))
-        .withColumn("tagged", F.when(F.col("is_json"), json_text.tag_scalars(body)))
-        .withColumn("items", json_text.array_items(F.col("tagged")))
-        .withColumn("has_shape", (F.size(items) > 0) & F.forall(items, lambda item: item.startswith("{")))
-        .withColumn("members", F.when(F.col("has_shape"), json_text.object_members(F.get(items, 0))))
-        .withColumn("fields", F.transform(json_text.last_of_each_name(F.col("members")), _as_field))
+        responses.withColumn("is_plain", succeeded() & F.coalesce(body.rlike(_PLAIN_BODY), F.lit(False)))
+        .withColumn("is_json", is_plain | (succeeded() & json_text.is_json(body)))
+        .withColumn("items", F.when(F.col("is_json") & ~is_plain, json_text.array_items(json_text.tag_scalars(body))))
+        .withColumn("members", F.when(is_plain, plain_members).otherwise(other_members))
+        .withColumn("fields", json_text.last_of_each_name(F.col("members")).cast(FIELDS_TYPE))
     )
     verdict = (
         F.when(~succeeded(), "fetch_failed")
@@ -46,10 +60,11 @@ def parsed_responses(transform_results: DataFrame) -> DataFrame:
     return judged.select(*responses.columns, "verdict", usable_fields.alias("fields"))
 
 
-def _as_field(member: Column) -> Column:
+def _untagged_member(member: Column) -> Column:
     """A member that isn't an array gets a null list, and an item that isn't a scalar a null value."""
     items = F.when(member["value"].startswith("["), json_text.array_items(member["value"]))
-    return named_field(json_text.untagged(member["key"]), F.transform(items, json_text.untagged))
+    values = F.transform(items, json_text.untagged)
+    return F.struct(json_text.untagged(member["key"]).alias("key"), values.alias("value"))
 
 
 def _has_gaps(values: Column) -> Column:

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -17,28 +18,29 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @cached_property
     def hadoop(self):
         """The JVM's file system and path objects for this location."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
-        file_system, path = self.hadoop()
+        file_system, path = self.hadoop
         return file_system.exists(path)
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match ``pattern``, sorted."""
-        file_system, path = (self / pattern).hadoop()
+        file_system, path = (self / pattern).hadoop
         return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
     def size(self) -> int:
         """The bytes of all files at or below this location."""
-        file_system, path = self.hadoop()
+        file_system, path = self.hadoop
         return file_system.getContentSummary(path).getLength()
 
     def fingerprint(self) -> tuple[int, ...]:
         """Numbers that change when a table at this location is added to or written anew."""
-        file_system, path = self.hadoop()
+        file_system, path = self.hadoop
         return (file_system.getFileStatus(path).getModificationTime(), self.size()) if self.exists() else ()
 
 

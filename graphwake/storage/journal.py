@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from graphwake.operators.joins import skew_join
 from graphwake.operators.picks import first_per_key, last_per_key
 from graphwake.parallel import concurrently
 from graphwake.storage.folders import Location
@@ -114,11 +115,11 @@ class Journal:
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
-        columns = [
-            (F.col(field.name) if field.name in given else F.lit(None)).cast(field.dataType).alias(field.name)
+        casts = [
+            f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) {field.name}"
             for field in self.schema
         ]
-        return rows.select(columns)
+        return rows.selectExpr(*casts)
 
     def _write(self, rows: DataFrame, batch: str, serial: int, generation: str | None) -> None:
         number = f"{serial:09d}"
@@ -162,17 +163,12 @@ class Ledger(Journal):
 
     def unseen(self, rows: DataFrame) -> DataFrame | None:
         """The rows whose key isn't recorded yet, one for each, or None if there are none."""
-        lowest = rows.agg(F.min(self.key)).first()[0]
-        if lowest is None:
-            return None
-        unique = rows.dropDuplicates([self.key])
         if self.exists():
+            lowest = rows.agg(F.min(self.key)).first()[0]
             # The bound lets Parquet skip all of the record but its end.
-            recent = self.read().where(F.col(self.key) >= lowest).select(self.key)
-            unique = unique.join(recent, self.key, "left_anti")
-            if unique.isEmpty():
-                return None
-        return unique
+            recent = self.read().where(F.col(self.key) >= F.lit(lowest)).select(self.key)
+            rows = skew_join(rows, recent, self.key, "left_anti")
+        return None if rows.isEmpty() else rows.dropDuplicates([self.key])
 
     def record(self, rows: DataFrame) -> str:
         """Append ``rows`` as a new batch and return its name."""

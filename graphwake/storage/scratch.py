@@ -16,9 +16,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._folder = fresh_folder(spark, "scratch")
-        file_system, path = self._folder.hadoop()
-        file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
+        self._is_used = False
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Cut the lineage of ``rows`` by writing them.
@@ -26,15 +24,21 @@ class Scratch:
         Unlike a checkpoint, a Parquet table tells the optimizer its true size and lets later
         steps read only the columns and row groups they need.
         """
+        if not self._is_used:
+            file_system, folder = self._folder.hadoop
+            file_system.mkdirs(folder)
+            file_system.deleteOnExit(folder)
+            self._is_used = True
         path = (self._folder / uuid.uuid4().hex).path
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def release(self) -> None:
         """Remove the folder that this object made. What it stored can't be read afterwards."""
-        file_system, path = self._folder.hadoop()
-        file_system.cancelDeleteOnExit(path)
-        file_system.delete(path, True)
+        if self._is_used:
+            file_system, folder = self._folder.hadoop
+            file_system.cancelDeleteOnExit(folder)
+            file_system.delete(folder, True)
 
     def __enter__(self) -> "Scratch":
         return self

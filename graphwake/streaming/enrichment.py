@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from graphwake.harvest import Harvest
 from graphwake.indexer import MESSAGE_RECORD
 from graphwake.operators import intake
-from graphwake.operators.joins import skew_join
+from graphwake.operators.joins import narrowed_to, skew_join
 from graphwake.parallel import concurrently
 from graphwake.sources.tables import Tables
 from graphwake.storage.folders import Location
@@ -56,4 +56,4 @@ def enriched_messages(messages: DataFrame, profiles: DataFrame) -> DataFrame:
         .otherwise("not_indexable")
     )
     facts = (F.when(intake.is_update(), F.col(name)).alias(name) for name in ("triple_count", "transform_key"))
-    return skew_join(messages, profiles, "uri", "left").select("seq", "uri", state.alias("state"), *facts)
+    return skew_join(messages, narrowed_to(profiles, messages, "uri"), "uri", "left").select("seq", "uri", state.alias("state"), *facts)

@@ -45,7 +45,7 @@ VERDICTS = {
 
 def judged(spark, bodies: list[str | None]) -> list[tuple]:
     rows = [(number, f"urn:{number}", "key", 200, body, at(0)) for number, body in enumerate(bodies)]
-    results = sorted(rows_of(parsed_responses(frame(spark, rows, SCHEMAS["transform_results"]))))
+    results = rows_of(parsed_responses(frame(spark, rows, SCHEMAS["transform_results"])).orderBy("fetch_id"))
     for row in results:
         assert row.fields is None or len({entry["field"] for entry in row.fields}) == len(row.fields)
     return [
