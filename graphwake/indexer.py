@@ -13,6 +13,7 @@ finished by the next one, and a sink that broke down catches up later without ho
 """
 
 import logging
+import time
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -87,6 +88,7 @@ class Indexer:
             concurrently(self.spark, *creations)
             return
 
+        self._keep_to_one_clock()
         self.harvest = self.harvest.refreshed()
         preparation = partial(self.harvest.prepare, self._content_types)
         unplanned, *_ = concurrently(self.spark, partial(self._take, arrivals), preparation, *creations)
@@ -96,6 +98,16 @@ class Indexer:
         concurrently(self.spark, self._set_unusable_aside, *deliveries)
         self._tidy_records()
 
+    def request_for(self, base_uri: str, recursive: bool = True) -> DataFrame:
+        """A reindex request made now. Its id is the time in microseconds."""
+        now = time.time_ns() // 1000
+        return self.spark.range(1).select(
+            F.lit(now).alias("request_id"),
+            F.lit(base_uri).alias("base_uri"),
+            F.lit(recursive).cast("string").alias("recursive_param"),
+            F.timestamp_micros(F.lit(now)).alias("requested_ts"),
+        )
+
     def raise_if_behind(self) -> None:
         if self._breakdowns:
             names = ", ".join(sorted(self._breakdowns))
@@ -123,6 +135,12 @@ class Indexer:
             arrivals[self.requests] = intake.answered_requests(new)
         return arrivals
 
+    def _keep_to_one_clock(self) -> None:
+        for other in set(Clock) - {self.clock}:
+            if (self.output / "clock" / other).exists():
+                raise ValueError(f"The steps in {self.output.path} are ordered by {other}, not by {self.clock}.")
+        (self.output / "clock" / self.clock).make_folder()
+
     def _take(self, arrivals: dict[Ledger, DataFrame]) -> dict[str, DataFrame]:
         """Record the arrivals, and return the changes of every batch that has no steps yet."""
         for ledger, rows in arrivals.items():
@@ -162,6 +180,7 @@ class Indexer:
         sink.create()
         for batch in _lacking(self.steps, self._failures[sink.name]):
             self._deliver(sink, batch)
+            logger.info("Sink %s has taken batch %s.", sink.name, batch)
         sink.tidy()
 
     def _deliver(self, sink: Sink, batch: str) -> None:

@@ -4,10 +4,15 @@ import operator
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, and that needs no Python worker."""
+    return spark.range(1).limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
+
+
 def stacked(*frames: DataFrame) -> DataFrame:
     """The rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -29,9 +29,11 @@ def peer_groups(triples: DataFrame, traits: Sequence[Column]) -> DataFrame:
     """
     hashes = F.array(*(F.when(trait.isNotNull(), F.xxhash64(trait)).otherwise(0) for trait in traits))
     shown = triples.select(F.col("doc_uri").alias("uri"), F.posexplode(hashes).alias("level", "trait"))
-    sets = [F.bit_xor(F.when(F.col("level") == level, F.col("trait"))) for level in range(len(traits))]
+    sets = [F.bit_xor(F.when(F.col("level") == level, F.col("trait")).otherwise(0)) for level in range(len(traits))]
     groups = F.array(*(F.xxhash64(*sets[: level + 1]) for level in range(len(traits))))
-    return shown.distinct().groupBy("uri").agg(groups.alias("peers"))
+    # The last level's zeros stay, so that a resource without any trait keeps its row.
+    needed = shown.where((F.col("trait") != 0) | (F.col("level") == len(traits) - 1))
+    return needed.distinct().groupBy("uri").agg(groups.alias("peers"))
 
 
 def with_commonest_label(rows: DataFrame, label: str, min_peers: Sequence[int]) -> DataFrame:

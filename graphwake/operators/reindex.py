@@ -34,6 +34,22 @@ def visits(requests: DataFrame, containment: LinkGraph) -> DataFrame:
     return stacked(skew_join(trees, recursive, "origin").select(*columns), single.select(*columns))
 
 
+def superseded_requests(requests: DataFrame, containment: LinkGraph) -> DataFrame:
+    """The accepted requests all of whose visits a later one makes too, with the last as ``superseded_by``.
+
+    A recursive request covers any that starts within its tree, and a single one only its own repeats.
+    """
+    latest = without_repeats(requests, Clock.SEQUENCE)
+    in_trees = visits(latest.where("is_recursive"), containment).withColumn("is_recursive", F.lit(True))
+    last_visits = stacked(in_trees, latest).groupBy("uri").agg(
+        F.max(F.when(F.col("is_recursive"), F.col("request_id"))).alias("last_tree"),
+        F.max("request_id").alias("last_visit"),
+    )
+    covering = F.when(F.col("is_recursive"), F.col("last_tree")).otherwise(F.col("last_visit"))
+    covered = skew_join(requests, last_visits, "uri").where(covering > F.col("request_id"))
+    return covered.select("request_id", "uri", "is_recursive", covering.alias("superseded_by"))
+
+
 def request_report(steps: DataFrame) -> DataFrame:
     """Per request, sink and outcome: the number of an indexer's ``steps`` and of their ``uris``."""
     sinks = steps.schema["outcomes"].dataType.names

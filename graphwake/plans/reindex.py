@@ -7,7 +7,7 @@ from graphwake.harvest import Harvest
 from graphwake.indexer import Indexer
 from graphwake.operators.frames import field_values
 from graphwake.operators.intake import answered_requests
-from graphwake.operators.reindex import accepted_requests, request_report, visits
+from graphwake.operators.reindex import accepted_requests, request_report, superseded_requests, visits
 from graphwake.sinks.registry import built_in_sink, registered_sinks
 from graphwake.sinks.triples import TripleStore
 from graphwake.sources.tables import Tables
@@ -27,6 +27,13 @@ def reindex_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits(requests, Harvest(tables).containment).select("request_id", "uri", "depth")
 
 
+def superseded_reindex_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting requests that needn't be run, because a later one visits everything they would."""
+    tables = Tables(spark, data_dir)
+    requests = accepted_requests(answered_requests(tables.read("reindex_requests")))
+    return superseded_requests(requests, Harvest(tables).containment)
+
+
 def reindex_all_sinks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Carry out all requests on every registered sink, and count each request's steps by outcome."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)

@@ -54,8 +54,8 @@ class Sink(ABC):
     """Whether updates of resources that aren't indexable are delivered too, with action 'unindex'."""
 
     def __init__(self, name: str):
-        if not re.fullmatch(r"[A-Za-z][\w-]*", name):
-            raise ValueError(f"{name!r} can't name a sink; use letters, digits, '-' and '_'.")
+        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+            raise ValueError(f"{name!r} can't name a sink; use letters, digits and '_'.")
         self.name = name
         self.spec = SinkSpec(name, self.content_type, self.collapse, self.writes_files)
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from graphwake.operators.dispatch import registered_specs
 from graphwake.operators.frames import stacked
 from graphwake.operators.rdf_writers import NTRIPLES, RdfFormat
-from graphwake.sinks.base import StoredSink
+from graphwake.sinks.base import Sink, StoredSink
+from graphwake.sinks.external import Outbox
 from graphwake.sinks.files import HistoryFiles, WriteOnceExportFiles
 from graphwake.sinks.rdf_files import RdfFiles
 from graphwake.sinks.recorder import Recorder
@@ -41,11 +42,12 @@ def built_in_sink(name: str, tables: Tables, output: Location, rdf_format: RdfFo
     raise ValueError(f"There is no built-in sink {name!r}; choose from {', '.join(SINK_NAMES)}.")
 
 
-def registered_sinks(tables: Tables, output: Location, rdf_format: RdfFormat = NTRIPLES) -> list[StoredSink]:
-    """The sinks that the table ``sinks`` lists, routed as it says."""
+def registered_sinks(tables: Tables, output: Location, rdf_format: RdfFormat = NTRIPLES) -> list[Sink]:
+    """The sinks that the table ``sinks`` lists, routed as it says. One that isn't built in gets an outbox."""
     sinks = []
     for spec in registered_specs(tables.read("sinks")):
-        sink = built_in_sink(spec.name, tables, output, rdf_format)
+        is_built_in = spec.name in SINK_NAMES
+        sink = built_in_sink(spec.name, tables, output, rdf_format) if is_built_in else Outbox(output, spec.name)
         sink.spec = spec
         sinks.append(sink)
     return sinks
@@ -57,6 +59,7 @@ def stored_files(tables: Tables, sink: str) -> DataFrame | None:
     return None if files is None else files.where(F.col("sink") == sink).select("path", "content")
 
 
-def inventory(sinks: Iterable[StoredSink]) -> DataFrame:
-    """Everything that the sinks hold, as ``sink``, ``entry`` and ``size``."""
-    return stacked(*(sink.sizes().select(F.lit(sink.name).alias("sink"), "entry", "size") for sink in sinks))
+def inventory(sinks: Iterable[Sink]) -> DataFrame:
+    """Everything that the stored sinks hold, as ``sink``, ``entry`` and ``size``."""
+    stored = [sink for sink in sinks if isinstance(sink, StoredSink)]
+    return stacked(*(sink.sizes().select(F.lit(sink.name).alias("sink"), "entry", "size") for sink in stored))

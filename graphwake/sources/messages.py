@@ -21,6 +21,8 @@ KAFKA_HEADERS = {
     "properties": "properties",
 }
 
+RECORDS_PER_BATCH = 50_000_000
+
 _MISFIT = "_corrupt_record"
 
 
@@ -46,12 +48,16 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     return with_parsed.select(*lines.columns, reason.alias("reason"), message.alias("message"))
 
 
-def readable(parsed_lines: DataFrame) -> DataFrame:
-    return parsed_lines.where(F.col("reason").isNull()).select("message.*")
-
-
-def unreadable(parsed_lines: DataFrame) -> DataFrame:
-    return parsed_lines.where(F.col("reason").isNotNull()).drop("message")
+def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """The messages of a topic from its start. Spark's Kafka connector must be on the class path."""
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "includeHeaders": True,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": RECORDS_PER_BATCH,
+    }
+    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
 def from_kafka_records(records: DataFrame, headers: Mapping[str, str] = KAFKA_HEADERS) -> DataFrame:

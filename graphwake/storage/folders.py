@@ -7,6 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Has Spark mark a complete write with a file ``_SUCCESS``, also on clusters that turn this off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class Location:
@@ -28,6 +31,10 @@ class Location:
         file_system, path = self.hadoop
         return file_system.exists(path)
 
+    def make_folder(self) -> None:
+        file_system, path = self.hadoop
+        file_system.mkdirs(path)
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match ``pattern``, sorted."""
         file_system, path = (self / pattern).hadoop

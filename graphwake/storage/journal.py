@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from graphwake.operators.joins import skew_join
 from graphwake.operators.picks import first_per_key, last_per_key
 from graphwake.parallel import concurrently
-from graphwake.storage.folders import Location
+from graphwake.storage.folders import MARK_SUCCESS, Location
 
 INITIAL, SNAPSHOT = "initial", "snapshot"
 
@@ -124,8 +124,7 @@ class Journal:
     def _write(self, rows: DataFrame, batch: str, serial: int, generation: str | None) -> None:
         number = f"{serial:09d}"
         target = self.folder / (generation or number) / f"{number}.{batch}.{uuid.uuid4().hex[:12]}"
-        writer = self._conformed(rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target.path)
+        self._conformed(rows).write.options(**MARK_SUCCESS).parquet(target.path)
 
 
 class KeyedTable(Journal):
@@ -170,11 +169,14 @@ class Ledger(Journal):
             rows = skew_join(rows, recent, self.key, "left_anti")
         return None if rows.isEmpty() else rows.dropDuplicates([self.key])
 
-    def record(self, rows: DataFrame) -> str:
-        """Append ``rows`` as a new batch and return its name."""
-        batch = f"{self.key}-{self.next_serial()}"
-        self.append(rows, batch)
-        return batch
+    def record(self, rows: DataFrame) -> None:
+        """Append rows that came from ``unseen`` as a new batch."""
+        self.append(rows, f"{self.key}-{self.next_serial()}")
+
+    def record_unseen(self, rows: DataFrame) -> None:
+        if (new := self.unseen(rows)) is not None:
+            self.record(new)
+            self.tidy()
 
 
 def published(folder: Location, **tables: DataFrame) -> list[DataFrame]:

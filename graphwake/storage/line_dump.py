@@ -4,17 +4,20 @@ A comment at the end of each line names the resource whose graph it belongs to,
 sorted into folders by a hash of that resource, so one graph is found without reading the others.
 """
 
+import time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphwake.functions.rdf_text import ntriples_line
-from graphwake.storage.folders import Location
+from graphwake.operators.frames import no_rows
+from graphwake.storage.folders import MARK_SUCCESS, Location
 
 _COMMENT = " # "
 
 
 class LineDump:
-    """A dump in ``folder``, which must not exist before it is written."""
+    """The dumps in ``folder``, of which the last complete one is read."""
 
     def __init__(self, folder: Location):
         self.folder = folder
@@ -27,12 +30,17 @@ class LineDump:
             _bucket(F.col("doc_uri"), F.lit(buckets)).alias("bucket"),
             F.lit(buckets).alias("buckets"),
         )
-        text.hint("rebalance", "bucket").write.partitionBy("buckets", "bucket").text(self.folder.path)
+        target = self.folder / f"{time.time_ns():020d}"
+        writer = text.hint("rebalance", "bucket").write.options(**MARK_SUCCESS)
+        writer.partitionBy("buckets", "bucket").text(target.path)
 
     def read(self, resource: str | None = None) -> DataFrame:
         """``doc_uri`` and ``line`` of all graphs, or of one resource's."""
-        reader = self.folder.spark.read.schema("value string, buckets int, bucket int")
-        text = reader.text(self.folder.path, lineSep="\n")
+        spark = self.folder.spark
+        dump = Location(spark, self.folder.glob("*/_SUCCESS")[-1].rpartition("/")[0])
+        if not dump.glob("buckets=*"):
+            return no_rows(spark, "doc_uri string, line string")
+        text = spark.read.text(dump.path, lineSep="\n")
         owner = F.substring_index("value", _COMMENT, -1)
         if resource is not None:
             in_bucket = F.col("bucket") == _bucket(F.lit(resource), F.col("buckets"))

@@ -35,17 +35,12 @@ class MessageEnricher:
             self.output.spark,
             lambda: self.enriched.unseen(messages.where(intake.is_accepted()).select("seq", "uri", "action")),
             lambda: self.harvest.profiles,
-            lambda: self._set_aside(messages.where(~intake.is_accepted())),
+            lambda: self.quarantine.record_unseen(messages.where(~intake.is_accepted())),
         )
         if accepted is not None:
             self.enriched.record(enriched_messages(accepted, profiles))
             self.enriched.tidy()
 
-    def _set_aside(self, messages: DataFrame) -> None:
-        if (new := self.quarantine.unseen(messages)) is not None:
-            self.quarantine.record(new)
-            self.quarantine.tidy()
-
 
 def enriched_messages(messages: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the ``state`` of each message's resource and, unless it is a removal, its size and transform."""

@@ -1,6 +1,8 @@
 """The indexer as a continuous job."""
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +13,12 @@ from graphwake.indexer import Indexer
 from graphwake.operators.frames import stacked
 from graphwake.operators.steps import Clock
 from graphwake.sinks.registry import built_in_sink, inventory, registered_sinks
+from graphwake.sources.messages import UNREADABLE_SCHEMA
 from graphwake.sources.tables import Tables
 from graphwake.storage.folders import Location, output_folder
 from graphwake.storage.journal import Journal
+from graphwake.storage.scratch import Scratch
+from graphwake.streaming.landing import sift_lines
 from graphwake.streaming.runner import start_stream
 
 
@@ -25,11 +30,33 @@ def start_indexing(
     Both go through one query, so they share a checkpoint and never write to a sink at the same time.
     Each progress report counts the rows that came in under the name 'arrivals'.
     """
-    streams = {"messages": messages} if requests is None else {"messages": messages, "requests": requests}
+    return _start(indexer, messages, requests, every, lambda batch, _number: batch)
+
+
+def start_indexing_lines(
+    indexer: Indexer, lines: DataFrame, requests: DataFrame | None = None, every: str | None = None
+) -> StreamingQuery:
+    """As ``start_indexing``, from parsed JSON lines. Those that are no message go to ``unreadable_lines``."""
+    set_aside = Journal(indexer.output / "unreadable_lines", UNREADABLE_SCHEMA)
+    return _start(indexer, lines, requests, every, partial(sift_lines, set_aside))
+
+
+def _start(
+    indexer: Indexer,
+    source: DataFrame,
+    requests: DataFrame | None,
+    every: str | None,
+    messages_in: Callable[[DataFrame, int], DataFrame],
+) -> StreamingQuery:
+    streams = {"messages": source} if requests is None else {"messages": source, "requests": requests}
     arrivals = stacked(*(stream.select(F.struct("*").alias(name)) for name, stream in streams.items()))
 
-    def process(batch: DataFrame, _number: int) -> None:
-        indexer.process(**{name: batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in streams})
+    def process(batch: DataFrame, number: int) -> None:
+        # The source is read once, however often the indexer looks at the batch.
+        with Scratch(indexer.spark) as scratch:
+            stored = scratch.store(batch)
+            shares = {name: stored.where(F.col(name).isNotNull()).select(f"{name}.*") for name in streams}
+            indexer.process(messages_in(shares["messages"], number), shares.get("requests"))
 
     observed = arrivals.observe("arrivals", *(F.count(name).alias(name) for name in streams))
     return start_stream(observed, process, indexer.output, every)

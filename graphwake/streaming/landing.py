@@ -1,9 +1,10 @@
 """Loading a landing folder of JSON message files into a table of messages."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from graphwake.sources.messages import MESSAGE_SCHEMA, UNREADABLE_SCHEMA, json_line_stream, readable, unreadable
+from graphwake.sources.messages import MESSAGE_SCHEMA, UNREADABLE_SCHEMA, json_line_stream
 from graphwake.storage.folders import Location
 from graphwake.storage.journal import Journal, Ledger
 from graphwake.storage.scratch import Scratch
@@ -25,10 +26,12 @@ class MessageLoader:
         return start_stream(json_line_stream(self.output.spark, landing_folder), self._load, self.output, every)
 
     def _load(self, lines: DataFrame, number: int) -> None:
-        self.messages.tidy()
-        self.quarantine.tidy(unless_holding=f"lines-{number}")
         with Scratch(self.output.spark) as scratch:
-            parsed = scratch.store(lines)
-            self.quarantine.append(unreadable(parsed), f"lines-{number}")
-            if (new := self.messages.unseen(readable(parsed))) is not None:
-                self.messages.record(new)
+            self.messages.record_unseen(sift_lines(self.quarantine, scratch.store(lines), number))
+
+
+def sift_lines(quarantine: Journal, lines: DataFrame, number: int) -> DataFrame:
+    """Put the unreadable lines of a stream's batch into ``quarantine``, and return the others' messages."""
+    quarantine.tidy(unless_holding=str(number))
+    quarantine.append(lines.where(F.col("reason").isNotNull()), str(number))
+    return lines.where(F.col("reason").isNull()).select("message.*")

@@ -1,7 +1,7 @@
 """Tables that a stream of change messages keeps up to date.
 
 No view uses a watermark, since a message counts however late it comes. Spark's state then grows with
-the number of messages, so run them with the RocksDB state store, as the command line does.
+the number of messages; it is spread over the cluster by key and kept on disk (see ``runner``).
 """
 
 from abc import ABC, abstractmethod

@@ -2,34 +2,11 @@
 
 import pytest
 
-from graphwake.plans import (
-    activity,
-    audits,
-    catalog,
-    dumps,
-    fields,
-    hierarchy,
-    loads,
-    lookups,
-    maintenance,
-    reindex,
-    routing,
-    sync,
-)
+from graphwake.jobs import ready_made_jobs
 from graphwake.statements import statement, statement_names
-from graphwake.streaming import indexing, monitors
 from tests.support import bag, sql_result
 
-MODULES = (
-    *(activity, audits, catalog, dumps, fields, hierarchy, loads, lookups, maintenance, reindex, routing, sync),
-    *(indexing, monitors),
-)
-JOBS = {
-    name: job
-    for module in MODULES
-    for name, job in vars(module).items()
-    if name in statement_names() and job.__module__ == module.__name__
-}
+JOBS = {name: job for name, job in ready_made_jobs().items() if name in statement_names()}
 
 
 @pytest.mark.parametrize("name", JOBS)
