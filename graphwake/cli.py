@@ -7,7 +7,6 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from graphwake.indexer import Indexer
 from graphwake.jobs import ready_made_jobs
@@ -166,6 +165,6 @@ def _parser() -> argparse.ArgumentParser:
     command(cat, output).add_argument("path")
     running = command(job, tables, result)
     running.add_argument("name", choices=ready_made_jobs(), metavar="NAME", help="see the command 'jobs'")
-    running.add_argument("--output", metavar="DIR", help="where a job that stores tables keeps them")
+    running.add_argument("--output", metavar="DIR", help="folder of the sinks or tables that the job works on")
     command(jobs)
     return parser

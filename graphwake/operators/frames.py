@@ -18,13 +18,14 @@ def stacked(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether a result is within the session's size limit for a broadcast, without computing it.
+def is_small(rows: DataFrame, share: float = 1) -> bool:
+    """Whether a result is within the session's size limit for a broadcast, or that ``share`` of it.
 
-    This is the optimizer's own check. It goes by file sizes, and after a join errs far on the large side.
+    This is the optimizer's own check and runs no job. It goes by file sizes, and after a join errs far on
+    the large side.
     """
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimate <= share * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -17,6 +17,9 @@ from graphwake.storage.scratch import Scratch
 
 _BLOCK = "_block"
 
+# The share of the broadcast limit, by default 1 MB, below which Spark would use a single task anyway.
+_TINY = 0.1
+
 
 class Fold(NamedTuple):
     """An aggregate of ``value`` whose partial results, possibly null, can be merged."""
@@ -42,7 +45,7 @@ def over_earlier_rows(
     rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], scratch: Scratch, **folds: Fold
 ) -> DataFrame:
     """Add, for each fold, its aggregate over the earlier rows of the same key."""
-    if is_small(rows):
+    if is_small(rows, _TINY):
         return rows.withColumns(_running(folds, key, order))
 
     # Range bounds are sampled anew by every evaluation, so the blocks are fixed by storing them.

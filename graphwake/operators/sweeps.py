@@ -77,7 +77,7 @@ def last_sweeps(steps: DataFrame, links: DataFrame, scratch: Scratch) -> DataFra
 
 def _attempts(steps: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """Each removal with each graph that was ``added_at`` or after the parent's previous step."""
-    own_steps = having_key_in(steps.withColumnRenamed("uri", "parent"), links, "parent")
+    own_steps = scratch.store(having_key_in(steps.withColumnRenamed("uri", "parent"), links, "parent"))
     previous = highest(F.struct("position", "graph"))
     start = F.struct(initial_position().alias("position"), F.lit(INITIAL_GRAPH).alias("graph"))
     removals = (

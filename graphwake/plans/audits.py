@@ -1,4 +1,7 @@
-"""Checks that find where the sinks and the repositories have drifted apart. None changes anything."""
+"""Checks that find where the sinks and the repositories have drifted apart. None changes anything.
+
+A job looks at the sinks in an indexer's ``output`` folder or, without one, at their tables among the inputs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,24 +14,25 @@ from graphwake.operators.joins import flag_key_in
 from graphwake.operators.rdf_writers import NTRIPLES
 from graphwake.plans.routing import DryRun
 from graphwake.sinks.files import EXPORT_EXTENSION
+from graphwake.sinks.holdings import Holdings
 from graphwake.sources.tables import Tables
 
 
-def search_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_index_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Name each search document that is missing, stale, orphaned or in sync."""
     tables = Tables(spark, data_dir)
-    return audits.document_states(expected_documents(tables), tables.read("search_docs")).drop("fields")
+    return audits.document_states(expected_documents(tables), Holdings(tables, output).documents()).drop("fields")
 
 
-def triple_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def triple_store_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare the triple store with the graphs of the indexable resources, subject by subject."""
     tables = Tables(spark, data_dir)
     triples = tables.read("triples")
     expected = resources.with_graphs(resources.indexable_uris(triples, tables.vocabulary), triples)
-    return audits.subject_states(expected, tables.read("store_triples"))
+    return audits.subject_states(expected, Holdings(tables, output).triples())
 
 
-def file_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_store_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find missing, wrongly empty and orphaned files among the snapshots and exports."""
     tables = Tables(spark, data_dir)
     extensions = {"snapshots": NTRIPLES.extension, "exports": EXPORT_EXTENSION}
@@ -42,7 +46,7 @@ def file_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("stem", file_path(F.col("uri")))
         .select("uri", F.inline(F.array(*files)))
     )
-    return audits.file_states(expected, tables.read("stored_files"))
+    return audits.file_states(expected, Holdings(tables, output).file_sizes())
 
 
 def containment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +60,11 @@ def containment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def dangling_references(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored triples that still point to resources that are gone, which a removal never clears."""
     tables = Tables(spark, data_dir)
     gone = intake.gone_resources(intake.accepted_rows(tables.read("change_events"), tables.vocabulary))
-    return subtrees.links_to_gone(tables.read("store_triples"), gone).select("s", "p", "o", "removed_seq")
+    return subtrees.links_to_gone(Holdings(tables, output).triples(), gone).select("s", "p", "o", "removed_seq")
 
 
 def history_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,15 +74,15 @@ def history_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.name_collisions(flag_key_in(run.deliveries(), fieldless, "uri", "has_no_fields"))
 
 
-def repository_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def repository_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per repository and type: how many resources are indexable, and how many reached the two indexes."""
     tables = Tables(spark, data_dir)
     triples, vocabulary = tables.read("triples"), tables.vocabulary
     reached = audits.memberships(
         ["uri"],
         keyed=resources.found_transforms(triples, tables.read("link_headers"), vocabulary),
-        in_search=tables.read("search_docs").withColumnRenamed("id", "uri"),
-        in_store=tables.read("store_triples").withColumnRenamed("s", "uri"),
+        in_search=Holdings(tables, output).documents().withColumnRenamed("id", "uri"),
+        in_store=Holdings(tables, output).triples().withColumnRenamed("s", "uri"),
     )
     standing = resources.resource_marks(triples, vocabulary).join(reached, "uri", "left")
     return audits.coverage(standing, resources.own_types(triples, vocabulary))

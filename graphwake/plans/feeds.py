@@ -34,8 +34,8 @@ def triple_store_patch(spark: SparkSession, data_dir: str, output: str | None =
     before, after = _before_and_after(Tables(spark, data_dir), folder, "triples")
     changed = memberships(list(TRIPLE_COLUMNS), before=before, after=after).where(F.col("before") != F.col("after"))
     operation = F.when(F.col("after"), "A").otherwise("D")
-    patch = changed.select("s", operation.alias("operation"), F.concat_ws(" ", operation, ntriples_line()).alias("line"))
-    return published(folder, patch=patch)[0]
+    line = F.concat_ws(" ", operation, ntriples_line())
+    return published(folder, patch=changed.select("s", operation.alias("operation"), line.alias("line")))[0]
 
 
 def search_update_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

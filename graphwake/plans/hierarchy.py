@@ -24,7 +24,8 @@ def container_children(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = _containment(tables).distinct().toDF("parent", "child")
     harvested = resources.resource_uris(tables.read("triples")).toDF("child")
     nested = (child == parent) | lies_below(child, parent)
-    return flag_key_in(pairs, harvested, "child", "harvested").select(parent, child, "harvested", nested.alias("nested"))
+    flagged = flag_key_in(pairs, harvested, "child", "harvested")
+    return flagged.select(parent, child, "harvested", nested.alias("nested"))
 
 
 def resource_reachability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Questions to the triple store and the search index. Each job has sample questions as its defaults."""
+"""Questions to the triple store and the search index, with sample questions as their defaults.
+
+Each job asks the sinks in an indexer's ``output`` folder or, without one, their tables among the inputs.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -10,6 +13,7 @@ from graphwake.functions.rdf_terms import LITERAL, URI
 from graphwake.operators import documents, patterns
 from graphwake.operators.documents import Search
 from graphwake.operators.patterns import Pattern, literal, uri, variable
+from graphwake.sinks.holdings import Holdings
 from graphwake.sources.tables import Tables
 from graphwake.storage.scratch import Scratch
 
@@ -34,47 +38,55 @@ SAMPLE_SEARCHES = {
 }
 
 
-def describe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _held(spark: SparkSession, data_dir: str, output: str | None) -> Holdings:
+    return Holdings(Tables(spark, data_dir), output)
+
+
+def describe_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For every URI in the triple store, how many triples are about it and how many point to it."""
-    return patterns.degree_counts(Tables(spark, data_dir).read("store_triples"))
+    return patterns.degree_counts(_held(spark, data_dir, output).triples())
 
 
-def match_triples(spark: SparkSession, data_dir: str, asked: Mapping[str, Pattern] = SAMPLE_PATTERNS) -> DataFrame:
+def match_triples(
+    spark: SparkSession, data_dir: str, output: str | None = None, asked: Mapping[str, Pattern] = SAMPLE_PATTERNS
+) -> DataFrame:
     """The stored triples that match each named pattern."""
-    return patterns.matching_triples(Tables(spark, data_dir).read("store_triples"), asked)
+    return patterns.matching_triples(_held(spark, data_dir, output).triples(), asked)
 
 
 def graph_pattern_join(
-    spark: SparkSession, data_dir: str, asked: Sequence[Pattern] = WORKS_IN_CONTEXT
+    spark: SparkSession, data_dir: str, output: str | None = None, asked: Sequence[Pattern] = WORKS_IN_CONTEXT
 ) -> DataFrame:
     """The solutions of several joined patterns: by default, works with their parents' and subjects' titles."""
-    return patterns.joint_solutions(Tables(spark, data_dir).read("store_triples"), asked)
+    return patterns.joint_solutions(_held(spark, data_dir, output).triples(), asked)
 
 
-def transitive_subject_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def transitive_subject_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every concept that a work falls under, through any number of broader terms."""
-    tables = Tables(spark, data_dir)
-    subject, broader = tables.vocabulary.subject, tables.vocabulary.broader
-    reached = patterns.chained_matches(tables.read("store_triples"), subject, broader, Scratch(spark))
+    held = _held(spark, data_dir, output)
+    vocabulary = held.tables.vocabulary
+    reached = patterns.chained_matches(held.triples(), vocabulary.subject, vocabulary.broader, Scratch(spark))
     return reached.toDF("work", "concept", "distance")
 
 
-def find_documents(spark: SparkSession, data_dir: str, asked: Mapping[str, Search] = SAMPLE_SEARCHES) -> DataFrame:
+def find_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None, asked: Mapping[str, Search] = SAMPLE_SEARCHES
+) -> DataFrame:
     """The id and title of the documents that each named search finds by exact field values."""
-    found = documents.matching_documents(Tables(spark, data_dir).read("search_docs"), asked)
+    found = documents.matching_documents(_held(spark, data_dir, output).documents(), asked)
     return found.select("search_name", "id", first_value(F.col("fields"), "title").alias("title"))
 
 
-def get_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def get_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What the search index holds for each URI that a reindex request names."""
-    tables = Tables(spark, data_dir)
-    summaries = tables.read("search_docs").withColumns(
-        {"title": first_value(F.col("fields"), "title"), "value_count": value_count(F.col("fields"))}
+    held, fields = _held(spark, data_dir, output), F.col("fields")
+    summaries = held.documents().select(
+        "id", first_value(fields, "title").alias("title"), value_count(fields).alias("value_count"), "indexed_ts"
     )
-    asked = tables.read("reindex_requests").select(F.col("base_uri").alias("id"))
+    asked = held.tables.read("reindex_requests").select(F.col("base_uri").alias("id"))
     return documents.documents_by_id(summaries, asked).select("id", "found", "title", "value_count", "indexed_ts")
 
 
-def field_facets(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def field_facets(spark: SparkSession, data_dir: str, output: str | None = None, top: int = 10) -> DataFrame:
     """The most used values of every field in the search index, except the id."""
-    return documents.facets(Tables(spark, data_dir).read("search_docs"), top).where(F.col("field") != ID_FIELD)
+    return documents.facets(_held(spark, data_dir, output).documents(), top).where(F.col("field") != ID_FIELD)

@@ -17,6 +17,7 @@ from graphwake.operators.frames import field_values, stacked
 from graphwake.operators.joins import skew_join
 from graphwake.operators.steps import position_after
 from graphwake.sinks.files import WriteOnceExportFiles, with_checksum
+from graphwake.sinks.holdings import Holdings
 from graphwake.sinks.registry import stored_files
 from graphwake.sinks.search import LoggedSearchIndex, SearchIndex
 from graphwake.sinks.triples import TripleStore
@@ -41,11 +42,11 @@ def replace_triples(spark: SparkSession, data_dir: str, output: str | None = Non
     return store.read()
 
 
-def affected_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+def affected_subjects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Preview which subjects each removal, taken alone, would clear from the triple store."""
     tables = Tables(spark, data_dir)
     removals = intake.accepted_rows(tables.read("change_events"), tables.vocabulary).where(intake.is_removal())
-    return subtrees.subjects_cleared_by(removals, tables.read("store_triples"))
+    return subtrees.subjects_cleared_by(removals, Holdings(tables, output).triples())
 
 
 def purge_subtrees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,7 +62,7 @@ def purge_subtrees(spark: SparkSession, data_dir: str, output: str | None = None
     (purged,) = published(folder, purged_subjects=subtrees.subjects_under(before, gone))
     store.purge(purged)
 
-    sides = stacked(before.select("s", F.lit(True).alias("before")), store.read().select("s", F.lit(True).alias("after")))
+    sides = stacked(before.withColumn("before", F.lit(True)), store.read().withColumn("after", F.lit(True)))
     counts = sides.groupBy("s").agg(F.count("before").alias("triples_before"), F.count("after").alias("triples_after"))
     return counts.join(purged, "s", "left").select(
         "s", F.col("root").alias("removed_by"), "triples_before", "triples_after"

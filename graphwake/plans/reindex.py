@@ -1,7 +1,6 @@
 """Reindexing: update single resources or whole trees on request, without any change message."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from graphwake.harvest import Harvest
 from graphwake.indexer import Indexer

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graphwake.functions.json_text import is_json
 from graphwake.operators.frames import computed_once
-from graphwake.sources.tables import BYTES_PER_BATCH, SCHEMAS
+from graphwake.sources.tables import FILE_STREAM_OPTIONS, SCHEMAS
 
 MESSAGE_SCHEMA = SCHEMAS["change_events"]
 UNREADABLE_SCHEMA = "file string, raw string, reason string"
@@ -28,7 +28,7 @@ _MISFIT = "_corrupt_record"
 
 def json_line_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files that land in ``folder``, parsed as by ``parse_json_lines``."""
-    lines = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH).text(folder)
+    lines = spark.readStream.options(**FILE_STREAM_OPTIONS).text(folder)
     return parse_json_lines(lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("raw")))
 
 

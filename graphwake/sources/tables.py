@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from graphwake.functions.fields import FIELDS_TYPE
 from graphwake.functions.rdf_terms import TRIPLE_SCHEMA
 from graphwake.storage.folders import Location
+from graphwake.storage.graphs import GraphTable
 from graphwake.vocabulary import Vocabulary
 
 SCHEMAS = {
@@ -32,21 +33,28 @@ SCHEMAS = {
     "sinks": "sink string, content_type string, collapse string, writes_files boolean",
 }
 
-# How much of a backlog of files a stream takes into one batch.
-BYTES_PER_BATCH = 8 * 1024**3
+# A backlog is taken in bounded batches. By default Spark would skip a file that turns up a week late.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 8 * 1024**3, "maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder in which each table is a Parquet file, or a folder of them, named ``NAME.parquet``."""
+    """A folder in which each table is a Parquet file, or a folder of them, named ``NAME.parquet``.
+
+    Once a harvest has been merged into the folder, its table ``graphs`` stands in for ``triples``.
+    """
 
     spark: SparkSession
     folder: str
 
     def location(self, name: str) -> Location:
+        if name == "triples" and self._merged_graphs.exists():
+            return self._merged_graphs.folder
         return Location(self.spark, self.folder) / f"{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        if name == "triples" and self._merged_graphs.exists():
+            return self._merged_graphs.current()
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name).path)
 
     def read_if_present(self, name: str) -> DataFrame | None:
@@ -56,8 +64,11 @@ class Tables:
         """The table's rows, and those of any file that is added to it later."""
         # A stream refuses the plain path of a single file, but takes a pattern that matches it.
         pattern = Location(self.spark, self.folder) / f"{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        return reader.parquet(pattern.path)
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS).parquet(pattern.path)
+
+    @cached_property
+    def _merged_graphs(self) -> GraphTable:
+        return GraphTable(Location(self.spark, self.folder) / "graphs")
 
     @cached_property
     def vocabulary(self) -> Vocabulary:

@@ -12,7 +12,7 @@ from graphwake.storage.journal import INITIAL, Journal
 GRAPH_COLUMNS = ["doc_uri", *TRIPLE_COLUMNS]
 
 
-class GraphTable:
+class GraphTable(Journal):
     """Graphs that are replaced whole.
 
     A merge writes only the new graphs and, as a row without a triple, a mark that voids each old one.
@@ -20,23 +20,25 @@ class GraphTable:
     """
 
     def __init__(self, folder: Location):
-        self.table = Journal(folder, f"doc_uri string, {TRIPLE_SCHEMA}, serial bigint")
+        super().__init__(folder, f"doc_uri string, {TRIPLE_SCHEMA}, serial bigint")
 
     def create(self, triples: DataFrame) -> None:
         """Start the table from ``triples``, unless it exists."""
-        if not self.table.exists():
-            self.table.append(triples.distinct().withColumn("serial", F.lit(0)), INITIAL)
+        if not self.exists():
+            self.append(triples.distinct(), INITIAL)
 
     def merge(self, graphs: DataFrame, voided: DataFrame) -> None:
         """Void the graph of each ``doc_uri`` in ``voided``, and add ``graphs``, which must be among them."""
-        if self.table.is_fragmented():
-            self.table.replace(self.read().withColumn("serial", F.lit(0)))
-        serial = self.table.next_serial()
-        changes = stacked(graphs, voided.select("doc_uri")).withColumn("serial", F.lit(serial))
-        self.table.append(changes, f"merge-{serial}")
-
-    def read(self) -> DataFrame:
-        rows, is_mark = self.table.read(), F.col("p").isNull()
-        marks = rows.where(is_mark).groupBy("doc_uri").agg(F.max("serial").alias("valid_from"))
-        current = skew_join(rows.where(~is_mark), marks, "doc_uri", "left")
-        return current.where(F.col("serial") >= F.zeroifnull("valid_from")).select(GRAPH_COLUMNS)
+        serial = self.next_serial()
+        self.append(stacked(graphs, voided.select("doc_uri")).withColumn("serial", F.lit(serial)), f"merge-{serial}")
+        self.tidy()
+
+    def current(self) -> DataFrame:
+        # Looking for marks only where they can be lets Spark see that they are few, and leave the rest in place.
+        is_mark = F.col("p").isNull()
+        marks = self.read_later_parts().where(is_mark).groupBy("doc_uri").agg(F.max("serial").alias("valid_from"))
+        judged = skew_join(self.read().where(~is_mark), marks, "doc_uri", "left")
+        return judged.where(F.zeroifnull("serial") >= F.zeroifnull("valid_from")).select(GRAPH_COLUMNS)
+
+    def compact(self) -> None:
+        self.replace(self.current())

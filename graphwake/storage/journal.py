@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from graphwake.operators.frames import is_small
 from graphwake.operators.joins import skew_join
 from graphwake.operators.picks import first_per_key, last_per_key
 from graphwake.parallel import concurrently
@@ -77,6 +78,10 @@ class Journal:
         """All rows, or those of one batch."""
         return self._scan([part for part in self.parts() if batch in (None, part.batch)])
 
+    def read_later_parts(self) -> DataFrame:
+        """The rows of all parts but the oldest, which is usually by far the largest."""
+        return self._scan(self.parts()[1:])
+
     def no_rows(self) -> DataFrame:
         return self._conformed(self.spark.range(1).limit(0))
 
@@ -147,7 +152,15 @@ class KeyedTable(Journal):
 
     def current(self) -> DataFrame:
         parts = self.parts()
-        return self.winners(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
+        rows = self._scan(parts)
+        if len(parts) < 2:
+            return rows
+        if is_small(rows) or not is_small(touched := self._scan(parts[1:]).select(self.key)):
+            return self.winners(rows)
+        # A few recent batches are no reason to shuffle a large table.
+        contested = rows.join(F.broadcast(touched), self.key, "left_semi")
+        untouched = self._scan(parts[:1]).join(F.broadcast(touched), self.key, "left_anti")
+        return untouched.unionByName(self.winners(contested))
 
     def compact(self) -> None:
         self.replace(self.current())

@@ -12,6 +12,7 @@ from graphwake.parallel import concurrently
 from graphwake.sources.tables import Tables
 from graphwake.storage.folders import Location
 from graphwake.storage.journal import Ledger
+from graphwake.storage.scratch import Scratch
 from graphwake.streaming.runner import start_stream
 
 ENRICHED_SCHEMA = "seq bigint, uri string, state string, triple_count bigint, transform_key string"
@@ -29,17 +30,16 @@ class MessageEnricher:
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_stream(intake.judged_messages(events, self.harvest.vocabulary), self._store, self.output, every)
 
-    def _store(self, messages: DataFrame, _number: int) -> None:
+    def _store(self, batch: DataFrame, _number: int) -> None:
         self.harvest = self.harvest.refreshed()
-        accepted, profiles, _ = concurrently(
-            self.output.spark,
-            lambda: self.enriched.unseen(messages.where(intake.is_accepted()).select("seq", "uri", "action")),
-            lambda: self.harvest.profiles,
-            lambda: self.quarantine.record_unseen(messages.where(~intake.is_accepted())),
-        )
-        if accepted is not None:
-            self.enriched.record(enriched_messages(accepted, profiles))
-            self.enriched.tidy()
+        with Scratch(self.output.spark) as scratch:
+            messages, profiles = concurrently(
+                scratch.spark, lambda: scratch.store(batch), lambda: self.harvest.profiles
+            )
+            self.quarantine.record_unseen(messages.where(~intake.is_accepted()))
+            if (accepted := self.enriched.unseen(messages.where(intake.is_accepted()))) is not None:
+                self.enriched.record(enriched_messages(accepted, profiles))
+                self.enriched.tidy()
 
 
 def enriched_messages(messages: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -51,4 +51,5 @@ def enriched_messages(messages: DataFrame, profiles: DataFrame) -> DataFrame:
         .otherwise("not_indexable")
     )
     facts = (F.when(intake.is_update(), F.col(name)).alias(name) for name in ("triple_count", "transform_key"))
-    return skew_join(messages, narrowed_to(profiles, messages, "uri"), "uri", "left").select("seq", "uri", state.alias("state"), *facts)
+    known = skew_join(messages, narrowed_to(profiles, messages, "uri"), "uri", "left")
+    return known.select("seq", "uri", state.alias("state"), *facts)

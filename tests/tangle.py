@@ -12,7 +12,8 @@ from tests.model import file_path
 from tests.support import BASE, V, at, link, text
 
 _DAY = 86_400
-_WORDS = ["", " a", "b", "B", "velmorith", "quendrask", "12", "-7", 'q"\\', "x\ny\r\t", "\xe9", "\U0001f600", "\N{FULLWIDTH TILDE}"]
+_WORDS = ["", " a", "b", "B", "velmorith", "quendrask", "12", "-7"]
+_WORDS += ['q"\\', "x\ny\r\t", "\xe9", "\U0001f600", "\N{FULLWIDTH TILDE}"]
 _KEYS = ["dc", "default", "DC"]
 _TYPES = ["urn:work#Book", "urn:work#Photo", "urn:work#Collection"]
 _BROKEN_BODIES = [None, "", "[]", "[{}]", '{"a": []}', '[{"a": "[1]"}]', '[{"a": [null]}]', '[{"a": ["x"]}, 1]', "[{"]

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives exactly the rows of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from graphwake.jobs import ready_made_jobs
@@ -9,10 +11,22 @@ from tests.support import bag, sql_result
 JOBS = {name: job for name, job in ready_made_jobs().items() if name in statement_names()}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tangled_dir):
+    """The selected jobs' results as futures. On so few rows a job mostly waits, so several run at once."""
+
+    def run(name: str) -> tuple:
+        result = JOBS[name](spark, tangled_dir)
+        return result.columns, bag(result)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_statement(spark, tangled_dir, name):
-    result = JOBS[name](spark, tangled_dir)
+def test_job_matches_its_statement(results, tangled_dir, name):
     columns, expected = sql_result(tangled_dir, statement(name))
     assert expected, "the input should give the job something to return"
-    assert result.columns == columns
-    assert bag(result) == expected
+    assert results[name].result() == (columns, expected)

@@ -39,7 +39,7 @@ def test_numbering_starts_at_zero_for_each_key(spark, scratch):
 def test_latest_event_before_each_probe(spark, scratch):
     events = [("hot", time) for time in range(10, 200, 50)] + [("other", 0)]
     probes = [("hot", time) for time in range(200)] + [("alone", 5)]
-    schema = "key string, time int"
-    result = with_latest_before(frame(spark, probes, schema), frame(spark, events, schema), ["key"], "time", "seen", scratch)
+    frames = [frame(spark, rows, "key string, time int") for rows in (probes, events)]
+    result = with_latest_before(*frames, ["key"], "time", "seen", scratch)
     expected = [(key, time, max((t for k, t in events if k == key and t < time), default=None)) for key, time in probes]
     assert bag(result.select("key", "time", "seen")) == Counter(expected)

@@ -22,7 +22,8 @@ def value_lists(result) -> dict[tuple[str, str], list[str]]:
 
 def test_every_kind_of_path(spark, make_tables):
     def noted(uri: str, note: str) -> list[tuple]:
-        return [(uri, "uri", "urn:source", "b", "bnode", None, None), ("b", "bnode", "urn:note", note, "literal", None, None)]
+        source = (uri, "uri", "urn:source", "b", "bnode", None, None)
+        return [source, ("b", "bnode", "urn:note", note, "literal", None, None)]
 
     book = [text("book", V.has_transform, "k"), link("book", V.subject, "cats"), text("book", V.subject, "pets")]
     triples = [
