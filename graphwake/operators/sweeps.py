@@ -9,6 +9,8 @@ That is settled for whole graphs and never for single links, so a container with
 many removals costs their sum and not their product.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from graphwake.operators.intake import is_removal
 from graphwake.operators.joins import having_key_in, skew_join
 from graphwake.operators.ordered import highest, over_earlier_rows, with_latest_before
 from graphwake.operators.steps import initial_position
+from graphwake.parallel import concurrently
 from graphwake.storage.scratch import Scratch
 
 # Stands for the store's initial content where a graph is named.
@@ -60,24 +63,26 @@ def removals_involved(removals: DataFrame) -> DataFrame:
     )
 
 
-def last_sweeps(steps: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+def last_sweeps(parents: DataFrame, steps: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """For each linked ``parent`` and ``child``, the ``position`` of the last sweep, or null if none.
 
-    ``steps`` has ``uri``, ``action``, ``position`` and, for an update, the ``graph`` that it adds.
-    ``links`` has ``parent``, ``child`` and the ``graph`` that holds the link. With a parent, it must
-    hold the links of all removed URIs that the parent lies below.
+    ``parents`` comes from ``removals_involved``. ``steps`` has ``uri``, ``action``, ``position`` and, for an
+    update, the ``graph`` that it adds. ``links`` has ``parent``, ``child`` and the ``graph`` that holds the link.
     """
-    links = scratch.store(links.distinct())
-    attempts = scratch.store(_attempts(steps, links, scratch))
+    links, own_steps = concurrently(
+        scratch.spark,
+        partial(scratch.store, skew_join(links, parents, "parent", "left_semi").distinct()),
+        partial(scratch.store, skew_join(steps.withColumnRenamed("uri", "parent"), parents, "parent", "left_semi")),
+    )
+    attempts = scratch.store(_attempts(having_key_in(own_steps, links, "parent"), steps, links, scratch))
     sweeps = _undisturbed(attempts, links, scratch)
     last = sweeps.groupBy("parent", "graph").agg(F.max("position").alias("position"))
     per_link = skew_join(links, last, ["parent", "graph"], "left")
     return per_link.groupBy("parent", "child").agg(F.max("position").alias("position"))
 
 
-def _attempts(steps: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+def _attempts(own_steps: DataFrame, steps: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """Each removal with each graph that was ``added_at`` or after the parent's previous step."""
-    own_steps = scratch.store(having_key_in(steps.withColumnRenamed("uri", "parent"), links, "parent"))
     previous = highest(F.struct("position", "graph"))
     start = F.struct(initial_position().alias("position"), F.lit(INITIAL_GRAPH).alias("graph"))
     removals = (

@@ -1,5 +1,7 @@
 """The triple store."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from graphwake.operators.joins import skew_join
 from graphwake.operators.picks import last_per_key
 from graphwake.operators.steps import POSITION_TYPE, position_after
 from graphwake.operators.sweeps import INITIAL_GRAPH, graph_name, last_sweeps, links_to_child, removals_involved
+from graphwake.parallel import concurrently
 from graphwake.sinks.base import Batch, StoredSink, WithContent
 from graphwake.storage.folders import Location
 from graphwake.storage.journal import Journal
+from graphwake.storage.scratch import Scratch
 
 _INSERT, _SWEEP = "insert", "sweep"
 
@@ -43,10 +47,19 @@ class TripleStore(StoredSink):
         return _as_inserts(initial, F.lit(INITIAL_GRAPH))
 
     def apply(self, batch: Batch) -> None:
+        """Commit the steps with their graphs, and then the sweeps, which are worked out from the table."""
         # A graph is inserted once, at the position of its resource's last update.
-        last_updates = last_per_key(batch.deliveries.where(is_update()).select("uri", "position"), ["uri"], "position")
-        changes = _changes(batch.deliveries, batch.with_content(batch.scratch.store(last_updates)), batch.name)
-        self.table.append(stacked(changes, self._sweeps_after(changes, batch)), batch.name)
+        updates = batch.deliveries.where(is_update()).select("uri", "position")
+        graphs = batch.with_content(last_per_key(updates, ["uri"], "position"))
+        changes = _changes(batch.deliveries, graphs, batch.name)
+        steps = _steps(stacked(self.table.read(), changes)).withColumnRenamed("s", "uri")
+        _, parents = concurrently(
+            self.table.spark,
+            partial(self.table.append, changes, batch.name),
+            partial(_removed_parents, steps, batch),
+        )
+        if not parents.isEmpty():
+            self.table.append(self._sweeps_by(parents, batch.scratch), f"{batch.name}-sweeps")
 
     def refresh(self, resources: DataFrame, with_content: WithContent) -> None:
         """Update every ``uri`` at one instant, so that all deletions come before all insertions."""
@@ -74,18 +87,9 @@ class TripleStore(StoredSink):
         inserts = needed.groupBy("action", *TRIPLE_COLUMNS, "graph").agg(F.max("position").alias("position"))
         self.table.replace(stacked(inserts, _steps(log), _sweeps(log)))
 
-    def _sweeps_after(self, changes: DataFrame, batch: Batch) -> DataFrame:
-        """The sweeps that a batch can have changed: those of the removals from its first step on."""
-        stored = self.table.read()
-        steps = stacked(_steps(stored), _steps(changes)).withColumnRenamed("s", "uri")
-        first_tick = batch.deliveries.agg(F.min("position.tick")).first()[0]
-        removals = steps.where(is_removal()).withColumn("is_recent", F.col("position.tick") >= F.lit(first_tick))
-        parents = batch.scratch.store(removals_involved(removals))
-        if parents.isEmpty():
-            return self.table.no_rows()
-
-        links = skew_join(_child_links(stacked(stored, changes)), parents, "parent", "left_semi")
-        sweeps = last_sweeps(steps, links, batch.scratch)
+    def _sweeps_by(self, parents: DataFrame, scratch: Scratch) -> DataFrame:
+        log = self.table.read()
+        sweeps = last_sweeps(parents, _steps(log).withColumnRenamed("s", "uri"), _child_links(log), scratch)
         return skew_join(sweeps, parents.where("is_recent"), "parent", "left_semi").select(
             F.lit(_SWEEP).alias("action"),
             F.col("child").alias("s"),
@@ -95,6 +99,13 @@ class TripleStore(StoredSink):
         )
 
 
+def _removed_parents(steps: DataFrame, batch: Batch) -> DataFrame:
+    """A batch can change the sweeps only of the removals from its first step on."""
+    first_tick = batch.deliveries.agg(F.min("position.tick")).first()[0]
+    removals = steps.where(is_removal()).withColumn("is_recent", F.col("position.tick") >= F.lit(first_tick))
+    return batch.scratch.store(removals_involved(removals))
+
+
 def _changes(steps: DataFrame, graphs: DataFrame, batch: str) -> DataFrame:
     graph = graph_name(F.col("uri"), batch)
     deletions = steps.select("action", F.col("uri").alias("s"), "position", F.when(is_update(), graph).alias("graph"))
