@@ -26,7 +26,7 @@ class LineDump:
         """Write each graph's distinct lines. A bucket that one huge graph swells is split over tasks."""
         lines = triples.select("doc_uri", ntriples_line().alias("line")).distinct()
         text = lines.select(
-            F.concat("line", F.lit(_COMMENT), F.url_encode("doc_uri")).alias("value"),
+            _commented(F.col("line"), F.col("doc_uri")).alias("value"),
             _bucket(F.col("doc_uri"), F.lit(buckets)).alias("bucket"),
             F.lit(buckets).alias("buckets"),
         )
@@ -41,12 +41,19 @@ class LineDump:
         if not dump.glob("buckets=*"):
             return no_rows(spark, "doc_uri string, line string")
         text = spark.read.text(dump.path, lineSep="\n")
-        owner = F.substring_index("value", _COMMENT, -1)
+        comment = F.substring_index("value", _COMMENT, -1)
+        owner, original = (F.url_decode(F.get(F.split(comment, " "), place)) for place in (0, 1))
         if resource is not None:
-            in_bucket = F.col("bucket") == _bucket(F.lit(resource), F.col("buckets"))
-            text = text.where(in_bucket & (owner == F.url_encode(F.lit(resource))))
-        line = F.left("value", F.length("value") - F.length(owner) - len(_COMMENT))
-        return text.select(F.url_decode(owner).alias("doc_uri"), line.alias("line"))
+            text = text.where((F.col("bucket") == _bucket(F.lit(resource), F.col("buckets"))) & (owner == resource))
+        line = F.left("value", F.length("value") - F.length(comment) - len(_COMMENT))
+        return text.select(owner.alias("doc_uri"), F.coalesce(original, line).alias("line"))
+
+
+def _commented(line: Column, owner: Column) -> Column:
+    """A faulty URI can bring a line feed into a line. It is escaped, and the comment keeps the original."""
+    original = F.when(line.contains("\n"), F.url_encode(line))
+    escaped = F.replace(line, F.lit("\n"), F.lit("\\u000A"))
+    return F.concat(escaped, F.lit(_COMMENT), F.concat_ws(" ", F.url_encode(owner), original))
 
 
 def _bucket(uri: Column, buckets: Column) -> Column:
