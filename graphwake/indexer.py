@@ -1,6 +1,6 @@
 """The indexer: takes change messages and reindex requests, and keeps a set of sinks in step.
 
-Every batch passes three stages, each of which leaves a table in the output folder::
+A batch is taken in, planned and delivered, and each stage leaves its tables in the output folder::
 
     messages/  requests/    what was taken in, with its verdict or answer
     quarantine/             the messages that can't be used, with their raw headers
@@ -9,7 +9,8 @@ Every batch passes three stages, each of which leaves a table in the output fold
     failures/NAME/          the steps that failed or were rejected at each sink
 
 A stage does whatever batches the stage before has and it lacks. So a run that stopped anywhere is
-finished by the next one, and a sink that broke down catches up later without holding up the others.
+finished by the next one, and a sink that broke down, was left out of a run or is new catches up later
+without holding up the others.
 """
 
 import logging
@@ -28,7 +29,7 @@ from graphwake.parallel import concurrently
 from graphwake.sinks.base import UNINDEX, Batch, Sink
 from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.storage.folders import Location
-from graphwake.storage.journal import Journal, Ledger
+from graphwake.storage.journal import SNAPSHOT, Journal, Ledger
 from graphwake.storage.scratch import Scratch
 
 logger = logging.getLogger(__name__)
@@ -71,8 +72,9 @@ class Indexer:
         self.requests = Ledger(output / "requests", REQUEST_RECORD, "request_id")
         self.quarantine = Journal(output / "quarantine", MESSAGE_RECORD)
         self.steps = Journal(output / "steps", f"{STEP_SCHEMA}, outcomes struct<{outcomes}>")
-        self._failures = {sink.name: Journal(output / "failures" / sink.name, FAILURE_RECORD) for sink in sinks}
+        self._failures = {sink.name: self._failure_log(sink.name) for sink in sinks}
         self._content_types = {sink.spec.content_type for sink in sinks}
+        self._planned_here: set[str] = set()
         self._breakdowns: dict[str, Exception] = {}
 
     def run(self, messages: DataFrame | None = None, requests: DataFrame | None = None) -> None:
@@ -94,6 +96,7 @@ class Indexer:
         unplanned, *_ = concurrently(self.spark, partial(self._take, arrivals), preparation, *creations)
         for batch, changes in unplanned.items():
             self._plan(changes, batch)
+        self._planned_here = set(unplanned)
         deliveries = [partial(self._shielded, sink, partial(self._catch_up, sink)) for sink in self.sinks]
         concurrently(self.spark, self._set_unusable_aside, *deliveries)
         self._tidy_records()
@@ -120,7 +123,12 @@ class Indexer:
 
     def outcomes(self, sink: Sink, batch: str | None = None) -> DataFrame:
         """The steps so far, or those of one batch, with their ``outcome`` at one sink."""
-        return self.steps.read(batch).withColumn("outcome", F.col("outcomes")[sink.name]).drop("outcomes")
+        steps = self.steps.read(batch).withColumn("outcome", F.col("outcomes")[sink.name]).drop("outcomes")
+        if batch in self._planned_here or steps.where(F.col("outcome").isNull()).isEmpty():
+            return steps
+        # Some steps were planned by a run that didn't have this sink.
+        routed = self.harvest.with_status(steps, [sink.spec.content_type])
+        return routed.withColumn("outcome", F.coalesce("outcome", dispatch.outcome(sink.spec))).select(steps.columns)
 
     def failures(self) -> DataFrame:
         """Every step that failed or was rejected, with its ``sink`` and ``reason``."""
@@ -178,24 +186,26 @@ class Indexer:
 
     def _catch_up(self, sink: Sink) -> None:
         sink.create()
-        for batch in _lacking(self.steps, self._failures[sink.name]):
-            self._deliver(sink, batch)
-            logger.info("Sink %s has taken batch %s.", sink.name, batch)
+        log, parts = self._failures[sink.name], self.steps.parts()
+        if parts and parts[0].batch == SNAPSHOT and not log.exists():
+            self._deliver(sink, self.outcomes(sink, SNAPSHOT), f"history-{parts[0].serial}")
+        for batch in _lacking(self.steps, log):
+            self._deliver(sink, self.outcomes(sink, batch), batch)
         sink.tidy()
 
-    def _deliver(self, sink: Sink, batch: str) -> None:
+    def _deliver(self, sink: Sink, steps: DataFrame, batch: str) -> None:
         """Apply one batch to one sink. Its failure log, even if empty, marks the batch as done."""
-        steps, outcome = self.outcomes(sink, batch), F.col("outcome")
-        wanted = (*dispatch.DELIVERED, dispatch.SKIPPED) if sink.unindexes else dispatch.DELIVERED
-        action = F.when(outcome == dispatch.SKIPPED, UNINDEX).otherwise(F.col("action"))
-        deliveries = steps.where(outcome.isin(*wanted))
+        outcome = F.col("outcome")
+        deliveries = steps.where(outcome.isin(*dispatch.DELIVERED))
         if sink.unindexes:
-            deliveries = deliveries.withColumn("action", action)
-        with_content = partial(self.harvest.with_content, sink.content_type)
+            unmarked = steps.where(outcome == dispatch.SKIPPED)
+            deliveries = stacked(deliveries, unmarked.withColumn("action", F.lit(UNINDEX)))
         failed = steps.where(outcome.isin(*dispatch.FAILED)).withColumn("reason", outcome)
+        with_content = partial(self.harvest.with_content, sink.content_type)
         with Scratch(self.spark) as scratch:
             refused = sink.apply(Batch(batch, deliveries.drop("outcome"), with_content, scratch))
             self._failures[sink.name].append(failed if refused is None else stacked(failed, refused), batch)
+        logger.info("Sink %s has taken batch %s.", sink.name, batch)
 
     def _shielded(self, sink: Sink, work: Callable[[], None]) -> None:
         """Do one sink's work so that its breakdown is noted and stops nothing else."""
@@ -210,15 +220,23 @@ class Indexer:
     def _has_unfinished_batches(self) -> bool:
         stages = [(self.messages, self.quarantine), (self.messages, self.steps), (self.requests, self.steps)]
         stages += [(self.steps, log) for log in self._failures.values()]
-        return any(_lacking(earlier, later) for earlier, later in stages)
+        is_any_sink_new = self.steps.exists() and not all(log.exists() for log in self._failures.values())
+        return is_any_sink_new or any(_lacking(earlier, later) for earlier, later in stages)
 
     def _tidy_records(self, force: bool = False) -> None:
-        # Compacting forgets batch names. Earlier stages go first, so that no batch looks unfinished.
-        if (force or self.steps.is_fragmented()) and not self._has_unfinished_batches():
-            for table in (self.messages, self.requests, self.quarantine, self.steps, *self._failures.values()):
+        """Compacting forgets batch names, so it waits for every sink that the folder has ever had."""
+        if not (force or self.steps.is_fragmented()) or self._has_unfinished_batches():
+            return
+        logs = [self._failure_log(path.rpartition("/")[2]) for path in self.output.glob("failures/*")]
+        if not any(_lacking(self.steps, log) for log in logs):
+            # Earlier stages go first, so that a stop in between leaves no batch looking unfinished.
+            for table in (self.messages, self.requests, self.quarantine, self.steps, *logs):
                 if table.exists():
                     table.compact()
 
+    def _failure_log(self, sink_name: str) -> Journal:
+        return Journal(self.output / "failures" / sink_name, FAILURE_RECORD)
+
 
 def _lacking(earlier: Journal, later: Journal) -> list[str]:
     done = set(later.batches())

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from graphwake.operators.frames import is_small
+from graphwake.operators.frames import is_small, stacked
 from graphwake.operators.joins import skew_join
 from graphwake.operators.picks import first_per_key, last_per_key
 from graphwake.parallel import concurrently
@@ -139,7 +139,7 @@ class KeyedTable(Journal):
     than once. A single batch must hold each key at most once.
     """
 
-    def __init__(self, folder: Location, schema: str, key: Sequence[str], order: str, first_wins=False):
+    def __init__(self, folder: Location, schema: str, key: Sequence[str], order: str, first_wins: bool = False):
         super().__init__(folder, schema)
         self.key = list(key)
         self.order = order
@@ -175,12 +175,22 @@ class Ledger(Journal):
 
     def unseen(self, rows: DataFrame) -> DataFrame | None:
         """The rows whose key isn't recorded yet, one for each, or None if there are none."""
-        if self.exists():
-            lowest = rows.agg(F.min(self.key)).first()[0]
-            # The bound lets Parquet skip all of the record but its end.
-            recent = self.read().where(F.col(self.key) >= F.lit(lowest)).select(self.key)
-            rows = skew_join(rows, recent, self.key, "left_anti")
-        return None if rows.isEmpty() else rows.dropDuplicates([self.key])
+        key = F.col(self.key)
+        if not self.exists():
+            return None if rows.isEmpty() else rows.dropDuplicates([self.key])
+        (lowest, highest), (mark,) = concurrently(
+            self.spark, rows.agg(F.min(key), F.max(key)).first, self.read().agg(F.max(key)).first
+        )
+        if lowest is None:
+            return None
+        shares = [rows.where(key > mark)] if highest > mark else []
+        if lowest <= mark:
+            # Only keys are shuffled to find stragglers, and Parquet skips the record's older files.
+            older = rows.where(key <= mark)
+            stragglers = older.select(key).distinct().join(self.read().where(key >= lowest), self.key, "left_anti")
+            if not stragglers.isEmpty():
+                shares.append(skew_join(older, stragglers, self.key, "left_semi"))
+        return stacked(*shares).dropDuplicates([self.key]) if shares else None
 
     def record(self, rows: DataFrame) -> None:
         """Append rows that came from ``unseen`` as a new batch."""

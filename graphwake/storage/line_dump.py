@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphwake.functions.rdf_text import ntriples_line
-from graphwake.operators.frames import no_rows
 from graphwake.storage.folders import MARK_SUCCESS, Location
 
 _COMMENT = " # "
@@ -39,7 +38,7 @@ class LineDump:
         spark = self.folder.spark
         dump = Location(spark, self.folder.glob("*/_SUCCESS")[-1].rpartition("/")[0])
         if not dump.glob("buckets=*"):
-            return no_rows(spark, "doc_uri string, line string")
+            return spark.range(0).select(F.lit("").alias("doc_uri"), F.lit("").alias("line"))
         text = spark.read.text(dump.path, lineSep="\n")
         comment = F.substring_index("value", _COMMENT, -1)
         owner, original = (F.url_decode(F.get(F.split(comment, " "), place)) for place in (0, 1))

@@ -135,6 +135,17 @@ def test_a_sink_that_breaks_down_holds_up_no_other_and_catches_up(spark, make_ta
     assert bag(flaky.read()) == bag(steady.read())
 
 
+def test_sinks_that_are_new_or_were_left_out_of_a_run_catch_up(spark, make_tables, output):
+    tables = Tables(spark, make_tables(triples=graph(f"{BASE}/a")))
+    first, second = Recorder(output, "first"), Recorder(output, "second")
+    for sink, arrived in ((first, update(1, "/a")), (second, removal(2, "/b"))):
+        indexer = Indexer(tables, [sink], output)
+        indexer.run(messages(spark, [arrived]))
+        indexer.compact()
+    Indexer(tables, [first], output).run()
+    assert bag(first.read()) == bag(second.read()) == Counter([(f"{BASE}/a", True, False), (f"{BASE}/b", False, True)])
+
+
 class Spy(Sink):
     def __init__(self, name, content_type):
         self.content_type = content_type
