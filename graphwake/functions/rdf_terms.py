@@ -12,12 +12,16 @@ URI, BLANK_NODE, LITERAL = "uri", "bnode", "literal"
 TRIPLE_COLUMNS = ("s", "s_kind", "p", "o", "o_kind", "o_datatype", "o_lang")
 TRIPLE_SCHEMA = ", ".join(f"{name} string" for name in TRIPLE_COLUMNS)
 
-# The letters that can start a name, and all characters that can continue one. XML uses the same sets.
-NAME_LETTERS = (
-    r"A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C-\u200D"
-    r"\u2070-\u218F\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD\x{10000}-\x{EFFFF}"
+# The letters beyond ASCII that can start a name, and the marks that can only continue one. XML has the same.
+_LETTERS = (
+    r"\xC0-\xD6\xD8-\xF6\xF8-\x{2FF}\x{370}-\x{37D}\x{37F}-\x{1FFF}\x{200C}-\x{200D}\x{2070}-\x{218F}"
+    r"\x{2C00}-\x{2FEF}\x{3001}-\x{D7FF}\x{F900}-\x{FDCF}\x{FDF0}-\x{FFFD}\x{10000}-\x{EFFFF}"
 )
-NAME_CHARACTERS = rf"{NAME_LETTERS}_\-0-9\u00B7\u0300-\u036F\u203F-\u2040"
+_MARKS = r"\xB7\x{300}-\x{36F}\x{203F}-\x{2040}"
+
+# Java tests a long character class range by range, so ASCII is kept from ever meeting one.
+NAME_LETTER = rf"\p{{Alpha}}|(?=\P{{ASCII}})[{_LETTERS}]"
+NAME_CHARACTERS = rf"\w++|-|(?=\P{{ASCII}})[{_LETTERS}{_MARKS}]"
 
 # A numeric escape must name a character, so half of a surrogate pair isn't one.
 _SURROGATE = "[dD][89a-fA-F]"

@@ -29,7 +29,7 @@ _XML_ESCAPES = {
 _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 # The longest XML name that ends a predicate and leaves something over to be its namespace.
-_XML_LOCAL_NAME = rf"(?!\A)[{terms.NAME_LETTERS}_][{terms.NAME_CHARACTERS}.]*+\z"
+_XML_LOCAL_NAME = rf"(?!\A)(?:{terms.NAME_LETTER}|_)(?:{terms.NAME_CHARACTERS}|\.)*+\z"
 
 # Names that RDF/XML uses for its own syntax and so can't write as properties.
 _XML_SYNTAX_NAMES = ("RDF", "Description", "ID", "about", "parseType", "resource", "nodeID", "datatype", "li")

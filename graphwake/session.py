@@ -4,16 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# When adaptive execution splits the partition of a hot URI (see operators.joins). It goes by compressed bytes,
+# and rows that share a URI compress so well that Spark's defaults would leave millions of them in one task.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 SETTINGS = {
-    # Joins on hot URIs are split by adaptive execution (see operators.joins).
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2,000 partitions Spark reports only average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
     # The indexer runs the same few hundred generated classes for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression triples the time spent building plans.
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -23,3 +28,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("graphwake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the session has no value of its own for, and return their keys."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphwake.functions.fields import FIELDS_TYPE
 from graphwake.functions.rdf_terms import TRIPLE_SCHEMA
+from graphwake.session import SKEW_SETTINGS, set_defaults
 from graphwake.storage.folders import Location
 from graphwake.storage.graphs import GraphTable
 from graphwake.vocabulary import Vocabulary
@@ -41,12 +42,16 @@ FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 8 * 1024**3, "maxFileAge": "36500d"
 class Tables:
     """A folder in which each table is a Parquet file, or a folder of them, named ``NAME.parquet``.
 
-    Once a harvest has been merged into the folder, its table ``graphs`` stands in for ``triples``.
+    Once a harvest has been merged into the folder, its table ``graphs`` stands in for ``triples``. Opening
+    a folder gives the session the skew thresholds that suit these tables, unless it has its own.
     """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        set_defaults(self.spark, SKEW_SETTINGS)
+
     def location(self, name: str) -> Location:
         if name == "triples" and self._merged_graphs.exists():
             return self._merged_graphs.folder

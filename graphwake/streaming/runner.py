@@ -1,11 +1,11 @@
 """Starting a stream whose batches are handled by a function."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from graphwake.session import set_defaults
 from graphwake.storage.folders import Location
 
 # State is never dropped here, so it belongs on disk and not on the heap, and is saved by its changes.
@@ -28,19 +28,10 @@ def start_stream(
     """
     writer = stream.writeStream.foreachBatch(on_batch).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # A query copies the session's settings when it starts.
-    with _unless_set(stream.sparkSession, _STATE_STORE):
-        return writer.option("checkpointLocation", (output / "checkpoint").path).start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Give the session, for a while, those of ``settings`` that it has no value of its own for."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+    # A query copies the session's settings when it starts, so other queries needn't be left with these.
+    borrowed = set_defaults(stream.sparkSession, _STATE_STORE)
     try:
-        yield
+        return writer.option("checkpointLocation", (output / "checkpoint").path).start()
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key in borrowed:
+            stream.sparkSession.conf.unset(key)
