@@ -14,8 +14,9 @@ from graphwake.functions.uris import repository_of
 _REGISTER_BITS = 14
 
 # A quantile is off by at most one in this many ranks.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 
+_MERGE_LANES = 256
 _DAYS_PER_WEEK = 7
 
 
@@ -58,8 +59,15 @@ def frequent_uris(messages: DataFrame, share: float) -> DataFrame:
     The frequent-items sketch is sized so that its counts are off by at most a quarter of ``share``.
     """
     can_qualify, tracked = int(2 / share), int(20 / share)
-    leaders = F.call_function("approx_top_k", F.col("uri"), F.lit(can_qualify), F.lit(tracked))
-    summary = messages.agg(leaders.alias("leaders"), F.count("*").alias("total"))
+    # The tasks' sketches are merged in two tiers, so that no one task receives them all.
+    lanes = messages.groupBy((F.spark_partition_id() % _MERGE_LANES).alias("lane")).agg(
+        F.expr(f"approx_top_k_accumulate(uri, {tracked})").alias("sketch"), F.count("*").alias("total")
+    )
+    # Grouping by a constant gives no row for no messages, where combining no sketches would fail.
+    summary = lanes.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {can_qualify})").alias("leaders"),
+        F.sum("total").alias("total"),
+    )
     estimates = summary.select(F.inline("leaders").alias("uri", "messages"), "total")
     return estimates.where(F.col("messages") >= 0.75 * share * F.col("total"))
 
