@@ -1,6 +1,7 @@
 """The repositories' current state, as a harvester left it in the input tables."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from graphwake.functions.fields import with_id
 from graphwake.operators import resources
 from graphwake.operators.dispatch import ContentType
-from graphwake.operators.frames import stacked
-from graphwake.operators.joins import narrowed_to, skew_join
+from graphwake.operators.frames import is_small, stacked
+from graphwake.operators.joins import having_key_in, narrowed_to, skew_join
 from graphwake.operators.steps import parent_chains, steps_of
 from graphwake.operators.traversal import LinkGraph
 from graphwake.parallel import concurrently
@@ -22,7 +23,8 @@ from graphwake.storage.scratch import Scratch
 # Why a resource can lack named fields, besides the verdicts on a response.
 NO_KEY, NEVER_FETCHED = "no_transform_key", "never_fetched"
 
-_HARVESTED_TABLES = ("triples", "link_headers", "transform_results", "export_documents")
+# The harvested tables, each with the column that says whose row it is.
+_OWNER_COLUMNS = {"triples": "doc_uri", "link_headers": "uri", "transform_results": "uri", "export_documents": "uri"}
 
 
 def resource_fields(tables: Tables) -> DataFrame:
@@ -54,6 +56,16 @@ def expected_documents(tables: Tables) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Excerpt(Tables):
+    """Input tables of which only the harvested rows of some ``uris`` are read."""
+
+    uris: DataFrame
+
+    def read(self, name: str) -> DataFrame:
+        return narrowed_to(super().read(name), self.uris.toDF(_OWNER_COLUMNS[name]), _OWNER_COLUMNS[name])
+
+
 class Harvest:
     """Lookups into the harvested tables, for routing steps and fetching their content.
 
@@ -61,11 +73,12 @@ class Harvest:
     with one narrow row per resource and leave the graphs alone.
     """
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, scratch: Scratch | None = None):
         self.tables = tables
         self.vocabulary = tables.vocabulary
         self._version = self._current_version()
-        self._scratch = Scratch(tables.spark)
+        self._scratch = scratch or Scratch(tables.spark)
+        self._has_served = False
 
     def refreshed(self) -> "Harvest":
         """This harvest if its tables are unchanged. Otherwise a new one, and this one is spent."""
@@ -74,11 +87,22 @@ class Harvest:
         self._scratch.release()
         return Harvest(self.tables)
 
+    def serving(self, steps: DataFrame, scratch: Scratch) -> "Harvest":
+        """The harvest to look up ``steps`` in: this one, or one of just their resources, kept in ``scratch``.
+
+        Deriving the lookups for every resource pays for a large batch, or once the harvest has outlasted one.
+        """
+        has_outlasted_a_batch, self._has_served = self._has_served, True
+        if has_outlasted_a_batch or not is_small(steps.select("uri")):
+            return self
+        headers = having_key_in(self.tables.read("link_headers"), steps, "uri")
+        descriptions = resources.description_links(headers).select(F.col("described_by").alias("uri"))
+        uris = scratch.store(stacked(steps.select("uri"), descriptions).distinct())
+        return Harvest(_Excerpt(self.tables.spark, self.tables.folder, uris), scratch)
+
     def prepare(self, content_types: Collection[str]) -> None:
         """Derive, side by side, the lookups that sinks of these content types need, and no others."""
-        lookups = [lambda: self.chains]
-        if content_types:
-            lookups.append(lambda: self.marks)
+        lookups = [lambda: self.marks] if content_types else []
         if ContentType.NAMED_FIELDS in content_types:
             lookups.append(lambda: self.fields)
         if ContentType.EXPORT in content_types:
@@ -153,4 +177,4 @@ class Harvest:
         return rows
 
     def _current_version(self) -> list[tuple[int, ...]]:
-        return [self.tables.location(name).fingerprint() for name in _HARVESTED_TABLES]
+        return [self.tables.location(name).fingerprint() for name in _OWNER_COLUMNS]

@@ -74,7 +74,6 @@ class Indexer:
         self.steps = Journal(output / "steps", f"{STEP_SCHEMA}, outcomes struct<{outcomes}>")
         self._failures = {sink.name: self._failure_log(sink.name) for sink in sinks}
         self._content_types = {sink.spec.content_type for sink in sinks}
-        self._planned_here: set[str] = set()
         self._breakdowns: dict[str, Exception] = {}
 
     def run(self, messages: DataFrame | None = None, requests: DataFrame | None = None) -> None:
@@ -92,13 +91,14 @@ class Indexer:
 
         self._keep_to_one_clock()
         self.harvest = self.harvest.refreshed()
-        preparation = partial(self.harvest.prepare, self._content_types)
-        unplanned, *_ = concurrently(self.spark, partial(self._take, arrivals), preparation, *creations)
-        for batch, changes in unplanned.items():
-            self._plan(changes, batch)
-        self._planned_here = set(unplanned)
-        deliveries = [partial(self._shielded, sink, partial(self._catch_up, sink)) for sink in self.sinks]
-        concurrently(self.spark, self._set_unusable_aside, *deliveries)
+        lookups = [lambda: self.harvest.chains]
+        if is_small(self.harvest.triples):
+            lookups.append(partial(self.harvest.prepare, self._content_types))
+        unplanned, *_ = concurrently(self.spark, partial(self._take, arrivals), *lookups, *creations)
+        with Scratch(self.spark) as scratch:
+            planned = {batch: self._plan(changes, batch, scratch) for batch, changes in unplanned.items()}
+            deliveries = [partial(self._shielded, sink, partial(self._catch_up, sink, planned)) for sink in self.sinks]
+            concurrently(self.spark, self._set_unusable_aside, *deliveries)
         self._tidy_records()
 
     def request_for(self, base_uri: str, recursive: bool = True) -> DataFrame:
@@ -123,8 +123,8 @@ class Indexer:
 
     def outcomes(self, sink: Sink, batch: str | None = None) -> DataFrame:
         """The steps so far, or those of one batch, with their ``outcome`` at one sink."""
-        steps = self.steps.read(batch).withColumn("outcome", F.col("outcomes")[sink.name]).drop("outcomes")
-        if batch in self._planned_here or steps.where(F.col("outcome").isNull()).isEmpty():
+        steps = self._planned_outcomes(sink, batch)
+        if steps.where(F.col("outcome").isNull()).isEmpty():
             return steps
         # Some steps were planned by a run that didn't have this sink.
         routed = self.harvest.with_status(steps, [sink.spec.content_type])
@@ -170,30 +170,38 @@ class Indexer:
             tick = F.lit(self.messages.read().agg(F.coalesce(F.max("seq"), F.lit(FIRST_TICK))).first()[0])
         return visit_changes(reindex.visits(requests, self.harvest.containment), tick)
 
-    def _plan(self, changes: DataFrame, batch: str) -> None:
+    def _plan(self, changes: DataFrame, batch: str, scratch: Scratch) -> Harvest:
+        """Store a batch's steps with their outcomes, and return the harvest that decided them."""
+        harvest, steps = self.harvest, self.harvest.steps(changes)
+        if not is_small(harvest.triples):
+            # Only once they are stored can the steps be known to be few, which spares the harvest a shuffle.
+            steps = scratch.store(steps)
+            harvest = harvest.serving(steps, scratch)
+            harvest.prepare(self._content_types)
         outcomes = F.struct(*(dispatch.outcome(sink.spec).alias(sink.name) for sink in self.sinks))
-        with Scratch(self.spark) as scratch:
-            steps = self.harvest.steps(changes)
-            if is_small(changes) and not is_small(self.harvest.marks):
-                # Only once they are stored are the steps known to be few, which spares the lookups a shuffle.
-                steps = scratch.store(steps)
-            routed = self.harvest.with_status(steps, self._content_types)
-            self.steps.append(routed.withColumn("outcomes", outcomes), batch)
+        self.steps.append(harvest.with_status(steps, self._content_types).withColumn("outcomes", outcomes), batch)
+        return harvest
+
+    def _planned_outcomes(self, sink: Sink, batch: str | None) -> DataFrame:
+        return self.steps.read(batch).withColumn("outcome", F.col("outcomes")[sink.name]).drop("outcomes")
 
     def _set_unusable_aside(self) -> None:
         for batch in _lacking(self.messages, self.quarantine):
             self.quarantine.append(self.messages.read(batch).where(~intake.is_accepted()), batch)
 
-    def _catch_up(self, sink: Sink) -> None:
+    def _catch_up(self, sink: Sink, just_planned: dict[str, Harvest]) -> None:
         sink.create()
         log, parts = self._failures[sink.name], self.steps.parts()
         if parts and parts[0].batch == SNAPSHOT and not log.exists():
-            self._deliver(sink, self.outcomes(sink, SNAPSHOT), f"history-{parts[0].serial}")
+            self._deliver(sink, f"history-{parts[0].serial}", self.outcomes(sink, SNAPSHOT), self.harvest)
         for batch in _lacking(self.steps, log):
-            self._deliver(sink, self.outcomes(sink, batch), batch)
+            if batch in just_planned:
+                self._deliver(sink, batch, self._planned_outcomes(sink, batch), just_planned[batch])
+            else:
+                self._deliver(sink, batch, self.outcomes(sink, batch), self.harvest)
         sink.tidy()
 
-    def _deliver(self, sink: Sink, steps: DataFrame, batch: str) -> None:
+    def _deliver(self, sink: Sink, batch: str, steps: DataFrame, harvest: Harvest) -> None:
         """Apply one batch to one sink. Its failure log, even if empty, marks the batch as done."""
         outcome = F.col("outcome")
         deliveries = steps.where(outcome.isin(*dispatch.DELIVERED))
@@ -201,7 +209,7 @@ class Indexer:
             unmarked = steps.where(outcome == dispatch.SKIPPED)
             deliveries = stacked(deliveries, unmarked.withColumn("action", F.lit(UNINDEX)))
         failed = steps.where(outcome.isin(*dispatch.FAILED)).withColumn("reason", outcome)
-        with_content = partial(self.harvest.with_content, sink.content_type)
+        with_content = partial(harvest.with_content, sink.content_type)
         with Scratch(self.spark) as scratch:
             refused = sink.apply(Batch(batch, deliveries.drop("outcome"), with_content, scratch))
             self._failures[sink.name].append(failed if refused is None else stacked(failed, refused), batch)

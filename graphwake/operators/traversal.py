@@ -3,17 +3,17 @@
 Going down level by level costs one pass over the links per level. Here the links are also composed
 with themselves into jumps of 2, 4, 8... links, so a depth of d takes about log2(d) passes. In a
 tree every table of jumps is smaller than the one before. Where a hub would make it much larger,
-the composing stops and the walk goes on at the stride it has reached, with the same result.
+the composing stops and the walk goes on at the stride it has reached, with the same result. A small
+walk through a large graph doesn't compose at first: it is broadcast, and the links are only scanned.
 """
 
-import itertools
 import threading
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphwake.operators.frames import stacked
+from graphwake.operators.frames import is_small, stacked
 from graphwake.operators.joins import having_key_in, skew_join
 from graphwake.parallel import concurrently
 from graphwake.storage.scratch import Scratch
@@ -21,6 +21,9 @@ from graphwake.storage.scratch import Scratch
 # Jumps are composed only while that yields at most this many pairs per link of the graph.
 MAX_PAIRS_PER_LINK = 4
 
+# From this depth on even a small walk composes jumps.
+DEEP = 16
+
 
 class LinkGraph:
     """A directed graph, given as rows of ``src`` and ``dst``.
@@ -54,17 +57,19 @@ class LinkGraph:
     ) -> DataFrame:
         tail, head = ("dst", "src") if backwards else ("src", "dst")
         reached = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("depth")).distinct()
-        horizon = 0
-        for wanted_level in itertools.count():
+        horizon = level = 0
+        while True:
             # Every depth up to the horizon is final. The last `stride` depths lead to the next ones.
-            jumps, stride = self._jumps_at(wanted_level)
+            jumps, stride = self._jumps_at(level)
             band = reached.where(F.col("depth") > horizon - stride)
             moved = skew_join(band, jumps.withColumnRenamed(tail, "node"), "node").select(
                 "origin", F.col(head).alias("node"), (F.col("depth") + stride).alias("depth")
             )
             horizon += stride
             advance = partial(self._settle, _best(stacked(reached, moved), per, prefer), horizon)
-            look_ahead = partial(self._jumps_at, wanted_level + 1)
+            if horizon >= DEEP or is_small(jumps) or not is_small(band):
+                level += 1
+            look_ahead = partial(self._jumps_at, level)
             (reached, finished), _ = concurrently(self._scratch.spark, advance, look_ahead)
             if finished:
                 return reached

@@ -9,6 +9,7 @@ from graphwake.harvest import Harvest
 from graphwake.operators import dispatch, intake, resources
 from graphwake.operators.dispatch import SinkSpec
 from graphwake.operators.steps import message_changes, step_totals
+from graphwake.parallel import concurrently
 from graphwake.sources.tables import Tables
 from graphwake.storage.folders import output_folder
 from graphwake.storage.journal import published
@@ -24,7 +25,7 @@ class DryRun:
         self.specs = dispatch.registered_specs(tables.read("sinks")) if specs is None else specs
         self._content_types = {spec.content_type for spec in self.specs}
         self.harvest = Harvest(tables)
-        self.harvest.prepare(self._content_types)
+        concurrently(tables.spark, lambda: self.harvest.chains, lambda: self.harvest.prepare(self._content_types))
         self._messages = intake.accepted_messages(tables.read("change_events"), tables.vocabulary, "received_ts")
 
     def steps(self) -> DataFrame:

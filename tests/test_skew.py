@@ -1,13 +1,16 @@
 """A key that holds a third of the rows is spread over tasks, and a small batch shuffles no large table."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from graphwake.indexer import Indexer
 from graphwake.operators.joins import narrowed_to, skew_join
 from graphwake.operators.rdf_writers import RDF_FORMATS
-from graphwake.sinks.registry import inventory, registered_sinks
-from graphwake.sources.tables import Tables
+from graphwake.operators.traversal import DEEP, LinkGraph
+from graphwake.sinks.registry import built_in_sink, inventory, registered_sinks
+from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.storage.journal import KeyedTable
 from tests.model import SequentialIndexer
 from tests.support import bag, frame, read_table, rows_of
@@ -95,6 +98,31 @@ def test_reading_a_large_table_with_a_small_batch_on_top(spark, output):
     assert sorted(rows_of(table.current().groupBy("version").count())) == [(1, ROWS - 1), (2, 2)]
 
 
+@pytest.mark.usefixtures("scaled_down")
+def test_a_small_walk_through_a_large_graph_composes_jumps_only_when_it_gets_deep(spark, scratch, monkeypatch):
+    composed, compose = [], LinkGraph._compose
+    monkeypatch.setattr(LinkGraph, "_compose", lambda graph: composed.append(1) or compose(graph))
+    chain = spark.range(5000).selectExpr("string(id) AS src", "string(id + 1) AS dst")
+    graph = LinkGraph(chain, scratch)
+    for depth in (3, 20):
+        origin = spark.range(1).select(F.lit(str(5000 - depth)).alias("origin"))
+        reached = {row.node: row.depth for row in rows_of(graph.reach(origin))}
+        assert reached == {str(5000 - depth + level): level for level in range(depth + 1)}
+        assert bool(composed) == (depth > DEEP)
+
+
+def test_a_small_batch_derives_lookups_for_its_own_resources_only(spark, medium_dir, output, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    tables, events = Tables(spark, medium_dir), sorted(set(read_table(medium_dir, "change_events")))
+    sinks = [built_in_sink(name, tables, output) for name in ("search", "snapshots", "exports")]
+    indexer = Indexer(tables, sinks, output)
+    for arrived, is_derived_whole in ((events[:150], False), (events[150:300], True)):
+        indexer.run(frame(spark, arrived, SCHEMAS["change_events"]))
+        assert ("fields" in vars(indexer.harvest)) == is_derived_whole
+    expected = SequentialIndexer(medium_dir).take_messages(events[:300]).inventory()
+    assert bag(inventory(sinks)) == Counter(row for row in expected if row[0] in {sink.name for sink in sinks})
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_the_indexer_gives_the_same_result_without_any_shortcut_for_small_inputs(spark, tangled_dir, output):
     tables = Tables(spark, tangled_dir)
