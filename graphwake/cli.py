@@ -71,6 +71,15 @@ def compact(options: argparse.Namespace) -> None:
     _indexer(_session(), options).compact()
 
 
+def status(options: argparse.Namespace) -> None:
+    """Tell how many batches each sink is behind, and exit with 1 if any is."""
+    waiting = _indexer(_session(), options).waiting_batches()
+    for name, batches in waiting.items():
+        print(f"{name}: {len(batches)} waiting")
+    if any(waiting.values()):
+        sys.exit(1)
+
+
 def failures(options: argparse.Namespace) -> None:
     """Count the steps that failed or were rejected, by sink and reason."""
     logged = _indexer(_session(), options).failures()
@@ -160,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     reindexing.add_argument("--base-uri", help="where to start; without it, the table of requests is read")
     reindexing.add_argument("--recursive", action=argparse.BooleanOptionalAction, default=True)
     command(compact, tables, output, indexing)
+    command(status, tables, output, indexing)
     command(failures, tables, output, indexing, result)
     command(show, tables, output, result).add_argument("sink", choices=SINK_NAMES)
     command(cat, output).add_argument("path")

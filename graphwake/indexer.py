@@ -117,7 +117,8 @@ class Indexer:
             raise SinksBehind(f"These sinks are behind: {names}") from next(iter(self._breakdowns.values()))
 
     def compact(self) -> None:
-        """Rewrite every table of the output folder as one part. This also happens by itself when due."""
+        """Finish any open batch, then rewrite every table as one part. This also happens by itself when due."""
+        self.run()
         concurrently(self.spark, *(partial(sink.tidy, force=True) for sink in self.sinks))
         self._tidy_records(force=True)
 
@@ -130,6 +131,12 @@ class Indexer:
         routed = self.harvest.with_status(steps, [sink.spec.content_type])
         return routed.withColumn("outcome", F.coalesce("outcome", dispatch.outcome(sink.spec))).select(steps.columns)
 
+    def waiting_batches(self) -> dict[str, list[str]]:
+        """For each sink, the batches that were taken in and that it hasn't finished."""
+        return {
+            name: _lacking(self.messages, log) + _lacking(self.requests, log) for name, log in self._failures.items()
+        }
+
     def failures(self) -> DataFrame:
         """Every step that failed or was rejected, with its ``sink`` and ``reason``."""
         logs = (log.read().withColumn("sink", F.lit(name)) for name, log in self._failures.items())

@@ -13,11 +13,10 @@ _KEY_HASH = "_key_hash"
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join so that adaptive execution can spread a hot key over many tasks.
 
-    Spark splits an oversized partition only if both sides come straight from a shuffle and no later
-    step counts on the join's partitioning. A join next to an aggregation on the same key meets
-    neither condition, and its hot key silently stays in one task. Joining on a throwaway hash of the
-    key as well gives the join shuffles of its own. The hash also sorts faster than URIs do, which
-    all begin alike.
+    Spark splits an oversized partition only if both sides come straight from a shuffle. A side that an
+    aggregation or another join has already partitioned by the key doesn't, and then the hot key silently
+    stays in one task. Joining on a throwaway hash of the key as well gives the join shuffles of its own.
+    The hash also sorts faster than URIs do, which all begin alike.
 
     For outer, semi and anti joins the hot key must be on the left. No broadcast is forced: Spark
     picks one only for a side that it finds to be under its size threshold.

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 # When adaptive execution splits the partition of a hot URI (see operators.joins). It goes by compressed bytes,
 # and rows that share a URI compress so well that Spark's defaults would leave millions of them in one task.
 SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",

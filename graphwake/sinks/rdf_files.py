@@ -81,7 +81,7 @@ class RdfFiles(StoredSink):
     def listing(self) -> DataFrame:
         """One row per file: ``path``, the origin of its last write, and what it holds.
 
-        ``subject_count`` is 0 for N-Triples, and both counts are for a file that came as initial content.
+        Subjects aren't counted in N-Triples, and a file that came as initial content has only its ``bytes``.
         """
         pieces = self.table.read()
         totals = pieces.groupBy("path", "batch").agg(

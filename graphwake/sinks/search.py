@@ -27,7 +27,7 @@ class SearchIndex(TableSink):
     columns = f"fields {FIELDS_TYPE}, indexed_ts timestamp"
 
     def __init__(
-        self, output: Location, name: str = "search", initial: DataFrame | None = None, unindexes=False
+        self, output: Location, name: str = "search", initial: DataFrame | None = None, unindexes: bool = False
     ):
         super().__init__(output, name, initial)
         self.unindexes = unindexes
@@ -79,7 +79,9 @@ class DocumentIndex(TableSink):
     content_type = ContentType.NAMED_FIELDS
     columns = f"fields {FIELDS_TYPE}"
 
-    def __init__(self, output: Location, name="documents", index_name="resources", index_type="resource"):
+    def __init__(
+        self, output: Location, name: str = "documents", index_name: str = "resources", index_type: str = "resource"
+    ):
         if not (index_name.isidentifier() and index_type.isidentifier()):
             raise ValueError("An index's name and type may hold only letters, digits and '_'.")
         self.index_name, self.index_type = index_name, index_type

@@ -31,6 +31,8 @@ def test_backlog_then_reading_its_results(folders, output, capsys):
     main(["cat", "repo.example/8080/rest/a.ttl", "--output", output.path])
     lines = [f"<{A}>", f"    <{V.contains}> <{B}> ;", f"    <{V.rdf_type}> <{V.indexable}> ;", "    ."]
     assert capsys.readouterr().out.splitlines() == lines
+    main(["status", *folders, *sinks])
+    assert capsys.readouterr().out == "snapshots: 0 waiting\n"
     main(["failures", *folders, *sinks])
     assert "|snapshots|retrieval_failed|    1|" in capsys.readouterr().out
 

@@ -129,6 +129,7 @@ def test_a_sink_that_breaks_down_holds_up_no_other_and_catches_up(spark, make_ta
     with pytest.raises(SinksBehind, match="flaky"):
         indexer.run(messages(spark, [update(1, "/a"), removal(2, "/b")]))
     assert (steady.read().count(), flaky.read().count()) == (2, 0)
+    assert indexer.waiting_batches() == {"flaky": ["seq-1"], "recorder": []}
 
     flaky.is_down = False
     indexer.run()

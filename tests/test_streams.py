@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from graphwake.sources.messages import from_kafka_records
 from graphwake.statements import statement
+from graphwake.storage.journal import Journal
 from graphwake.streaming import indexing, monitors
 from graphwake.streaming.landing import MessageLoader
 from tests.support import add_file, at, bag, frame, sql_result
@@ -43,7 +44,8 @@ def crash_after_each_batch(monkeypatch) -> None:
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_random_cuts_a_crash_and_restarts(spark, make_tables, output, monkeypatch, job):
+def test_random_cuts_a_crash_restarts_and_frequent_compaction(spark, make_tables, output, monkeypatch, job):
+    monkeypatch.setattr(Journal, "is_fragmented", lambda table: len(table.parts()) > 1)
     rows, rng = tangled_tables(seed=5), random.Random(0)
     streamed = {name: rows.pop(name) for name in ["change_events", *JOBS[job]]}
     shuffled = {name: rng.sample(table, len(table)) for name, table in streamed.items()}
