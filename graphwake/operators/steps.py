@@ -45,7 +45,14 @@ class Clock(StrEnum):
     """Messages and requests go by their time of arrival."""
 
 
-def position(tick, lane, number=0, level=0, visited="", rank=0) -> Column:
+def position(
+    tick: Column | int,
+    lane: Column | int,
+    number: Column | int = 0,
+    level: Column | int = 0,
+    visited: Column | str = "",
+    rank: Column | int = 0,
+) -> Column:
     """A position from columns or constants."""
     return F.struct(*(F.lit(part) for part in (tick, lane, number, level, visited, rank))).cast(POSITION_TYPE)
 
@@ -86,7 +93,7 @@ def visit_changes(visits: DataFrame, tick: Column) -> DataFrame:
     )
 
 
-def _place(tick, **others) -> list[Column]:
+def _place(tick: Column, **others: Column | int | str) -> list[Column]:
     """All of a position but the rank, which only the cascade knows, as plain columns."""
     return [F.lit(value).alias(name) for name, value in {"tick": tick, **others}.items()]
 

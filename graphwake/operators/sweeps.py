@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from graphwake.functions.rdf_terms import URI
 from graphwake.functions.uris import enclosing_uris, lies_below
 from graphwake.operators.frames import stacked
-from graphwake.operators.intake import is_removal
+from graphwake.operators.intake import is_removal, is_update
 from graphwake.operators.joins import having_key_in, skew_join
-from graphwake.operators.ordered import highest, over_earlier_rows, with_latest_before
+from graphwake.operators.ordered import highest, lowest, over_earlier_rows, with_latest_before
 from graphwake.operators.steps import initial_position
 from graphwake.parallel import concurrently
 from graphwake.storage.scratch import Scratch
@@ -99,11 +99,33 @@ def _attempts(own_steps: DataFrame, steps: DataFrame, links: DataFrame, scratch:
     foreign = links.where(is_foreign).select("parent", "graph")
     if foreign.isEmpty():
         return attempts
-    asked = skew_join(removals, foreign.distinct(), "parent")
-    additions = having_key_in(steps, foreign, "graph")
-    answered = with_latest_before(asked, additions, ["graph"], "position", "added_at", scratch)
-    in_time = answered.where(F.col("added_at") >= F.col("previous.position"))
-    return stacked(attempts, in_time.drop("previous"))
+    spans = removals.select("parent", "position", F.col("previous.position").alias("since"))
+    return stacked(attempts, _foreign_attempts(scratch.store(spans), steps, foreign.distinct(), scratch))
+
+
+def _foreign_attempts(removals: DataFrame, steps: DataFrame, pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each pair of a parent and another's graph: the removals that the graph was added before.
+
+    A pair is searched from the side with fewer steps, so neither a parent that many graphs speak of nor
+    a graph that speaks of many parents has all its steps repeated for each of them.
+    """
+    additions = scratch.store(having_key_in(steps.where(is_update()), pairs, "graph").select("graph", "position"))
+    pairs = skew_join(pairs, removals.groupBy("parent").agg(F.count("*").alias("removals")), "parent")
+    pairs = skew_join(pairs, additions.groupBy("graph").agg(F.count("*").alias("additions")), "graph")
+    has_fewer_removals = F.col("removals") <= F.col("additions")
+
+    looking_back = skew_join(removals, pairs.where(has_fewer_removals), "parent")
+    found_back = with_latest_before(looking_back, additions, ["graph"], "position", "added_at", scratch)
+
+    looking_ahead = stacked(skew_join(additions, pairs.where(~has_fewer_removals), "graph"), removals)
+    removal = lowest(F.when(F.col("graph").isNull(), F.struct("position", "since")))
+    found_ahead = (
+        over_earlier_rows(looking_ahead, ["parent"], [F.desc("position")], scratch, removal=removal)
+        .where(F.col("graph").isNotNull())
+        .select("parent", "graph", F.col("position").alias("added_at"), "removal.*")
+    )
+    in_time = stacked(found_back, found_ahead).where(F.col("added_at") >= F.col("since"))
+    return in_time.groupBy(_ATTEMPT).agg(F.max("added_at").alias("added_at"))
 
 
 def _undisturbed(attempts: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:

@@ -28,8 +28,9 @@ def expected_after_messages(folder: str) -> SequentialIndexer:
     return SequentialIndexer(folder).take_messages(read_table(folder, "change_events"))
 
 
-def test_stream_fills_all_sinks_like_a_single_consumer(spark, sample_dir):
-    assert bag(index_changes_stream(spark, sample_dir)) == expected_after_messages(sample_dir).inventory()
+def test_stream_fills_all_sinks_like_a_single_consumer(spark, sample_dir, output):
+    assert bag(index_changes_stream(spark, sample_dir, output.path)) == expected_after_messages(sample_dir).inventory()
+    assert len(output.glob("steps/*/*")) == 3
 
 
 def test_shuffled_batches_restarts_and_compaction_change_nothing(spark, make_tables, output):
