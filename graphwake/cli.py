@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from graphwake.indexer import Indexer
 from graphwake.jobs import ready_made_jobs
 from graphwake.operators.intake import STARTED, answered_requests
+from graphwake.operators.patterns import Pattern, Term
 from graphwake.operators.rdf_writers import RDF_FORMATS
 from graphwake.operators.steps import Clock
+from graphwake.plans.lookups import find_documents, match_triples
 from graphwake.session import build_session
 from graphwake.sinks.rdf_files import RdfFiles
 from graphwake.sinks.registry import DEFAULT_SINKS, SINK_NAMES, built_in_sink, registered_sinks
@@ -93,6 +95,19 @@ def show(options: argparse.Namespace) -> None:
     _hand_over(sink.read().drop("position"), options)
 
 
+def find(options: argparse.Namespace) -> None:
+    """Find the search documents that hold all of the given values."""
+    conditions = [tuple(condition.partition("=")[::2]) for condition in options.conditions]
+    found = find_documents(_session(), options.tables, options.output, {"asked": conditions})
+    _hand_over(found.drop("search_name"), options)
+
+
+def match(options: argparse.Namespace) -> None:
+    """Find the stored triples with the given subject, predicate and object, or any of them."""
+    pattern = Pattern(Term(options.subject), options.predicate, Term(options.object))
+    _hand_over(match_triples(_session(), options.tables, options.output, {"asked": pattern}).drop("pattern"), options)
+
+
 def cat(options: argparse.Namespace) -> None:
     """Print one stored RDF file."""
     sys.stdout.buffer.writelines(RdfFiles(Location(_session(), options.output)).open(options.path))
@@ -107,8 +122,8 @@ def job(options: argparse.Namespace) -> None:
 
 def jobs(_options: argparse.Namespace) -> None:
     """List the ready-made jobs."""
-    for name, function in sorted(ready_made_jobs().items()):
-        print(f"{name:29}{inspect.getdoc(function).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(function).splitlines()[0] for name, function in ready_made_jobs().items()}
+    sys.stdout.write("".join(f"{name:29}{summary}\n" for name, summary in sorted(summaries.items())))
 
 
 def _session() -> SparkSession:
@@ -141,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         "--sinks",
         nargs="+",
         choices=SINK_NAMES,
+        metavar="SINK",
         help=f"default: those of the table 'sinks', or without it {', '.join(DEFAULT_SINKS)}",
     )
     indexing.add_argument("--rdf-format", choices=RDF_FORMATS, default="ntriples", help="of the sink 'snapshots'")
@@ -172,6 +188,10 @@ def _parser() -> argparse.ArgumentParser:
     command(status, tables, output, indexing)
     command(failures, tables, output, indexing, result)
     command(show, tables, output, result).add_argument("sink", choices=SINK_NAMES)
+    command(find, tables, output, result).add_argument("conditions", nargs="+", metavar="FIELD=VALUE")
+    matching = command(match, tables, output, result)
+    for part in ("--subject", "--predicate", "--object"):
+        matching.add_argument(part)
     command(cat, output).add_argument("path")
     running = command(job, tables, result)
     running.add_argument("name", choices=ready_made_jobs(), metavar="NAME", help="see the command 'jobs'")

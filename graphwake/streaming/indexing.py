@@ -63,17 +63,18 @@ def _start(
 
 
 def replayed(archive: DataFrame, order: str, batches: int, folder: Location) -> DataFrame:
-    """A table that no longer grows as a stream of about ``batches`` batches, lowest ``order`` first.
+    """A table as a stream of about ``batches`` batches, lowest ``order`` first.
 
     An archive's own files can be too large for a batch, or out of order, which makes the triple store
-    redo work. So it is first filed anew into ``folder``, in slices of its range of ``order``.
+    redo work. So it is first filed anew into ``folder``, in slices of its range of ``order``. A later
+    call uses the same slices unless the table has grown; then all its rows come again.
     """
-    lowest, highest = archive.agg(F.zeroifnull(F.min(order)), F.zeroifnull(F.max(order))).first()
+    lowest, highest, rows = archive.agg(F.zeroifnull(F.min(order)), F.zeroifnull(F.max(order)), F.count("*")).first()
     width = (highest - lowest) // batches + 1
     slices = Journal(folder, archive.schema)
     for number, start in enumerate(range(lowest, highest + 1, width)):
         end = min(start + width - 1, highest)
-        slices.append(archive.where(F.col(order).between(start, end)), f"slice-{number}")
+        slices.append(archive.where(F.col(order).between(start, end)), f"slice-{number}-of-{rows}-rows")
 
     names = ",".join(f"{part.generation}/{part.path.rpartition('/')[2]}" for part in slices.parts())
     files_per_batch = math.ceil(len(slices.read().inputFiles()) / batches)

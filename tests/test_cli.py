@@ -58,6 +58,20 @@ def test_streaming_from_a_landing_folder(spark, folders, output, tmp_path):
     assert (output / "unreadable_lines").exists()
 
 
+def test_asking_the_live_sinks(make_tables, output, capsys):
+    documents = [(uri, [{"field": "subject", "vals": [value]}], None) for uri, value in ((A, "a=b"), (B, "other"))]
+    folder = make_tables(search_docs=documents, store_triples=[link(A, V.contains, B), link(B, V.has_parent, A)])
+    folders = ["--tables", folder, "--output", output.path]
+    with pytest.raises(FileNotFoundError, match="no sink 'search'"):
+        main(["find", "subject=a=b", *folders])
+    main(["backlog", *folders, "--sinks", "search", "triples"])
+    main(["find", "subject=a=b", *folders])
+    assert capsys.readouterr().out.count(BASE) == 1
+    main(["match", "--object", B, *folders])
+    shown = capsys.readouterr().out
+    assert V.contains in shown and V.has_parent not in shown
+
+
 def test_listing_and_running_jobs(folders, capsys):
     main(["jobs"])
     assert len(capsys.readouterr().out.splitlines()) == len(ready_made_jobs())

@@ -14,7 +14,7 @@ from graphwake.statements import statement
 from graphwake.storage.journal import Journal
 from graphwake.streaming import indexing, monitors
 from graphwake.streaming.landing import MessageLoader
-from tests.support import add_file, at, bag, frame, sql_result
+from tests.support import BASE, add_file, at, bag, frame, removal, sql_result
 from tests.tangle import tangled_tables
 
 # Each job, with the tables that it reads as streams besides the messages.
@@ -62,6 +62,14 @@ def test_random_cuts_a_crash_restarts_and_frequent_compaction(spark, make_tables
     assert bag(result) == sql_result(folder, statement(job.__name__))[1]
 
 
+def test_replaying_an_archive_again_takes_what_was_added_to_it(spark, make_tables, output):
+    folder = make_tables(sinks=[("recorder", "NO_CONTENT", "ALL", False)])
+    for seq, identifier in enumerate(["/a", "/b"]):
+        add_file(folder, "change_events", [removal(seq, identifier)])
+        result = indexing.index_changes_stream(spark, folder, output.path, batches=1)
+    assert bag(result.select("entry")) == Counter([(f"{BASE}/a",), (f"{BASE}/b",)])
+
+
 def test_landing_folder(spark, output, tmp_path):
     message = {"seq": 1, "message_id": " \xe9\n", "base_url": "", "received_ts": "2025-03-03T00:00:00.000123Z"}
     good = json.dumps(message)
