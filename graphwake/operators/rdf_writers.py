@@ -7,7 +7,7 @@ Each writer takes triples together with further columns that tell the files apar
 columns with ``section``, ``slot`` and ``text``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from enum import IntEnum
 
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from graphwake.functions import rdf_text
 from graphwake.functions.rdf_terms import TRIPLE_COLUMNS
-from graphwake.operators.frames import stacked
 
 # The sections of a file sort in this order. Each subject has a section of its own.
 _HEAD, _BODY, _FOOT = "0", "1", "2"
@@ -33,47 +32,52 @@ class Slot(IntEnum):
 
 def ntriples_pieces(graphs: DataFrame) -> DataFrame:
     line = _piece(F.lit(_BODY), Slot.TRIPLE, F.concat(rdf_text.ntriples_line(), F.lit("\n")))
-    return _pieces(graphs, line).distinct()
+    return _one_piece_each(graphs, line).distinct()
 
 
 def turtle_pieces(graphs: DataFrame) -> DataFrame:
     """Each subject is written once, followed by its predicates and objects. This is valid N3 too."""
-    return _by_subject(graphs.distinct(), rdf_text.turtle_subject(), rdf_text.turtle_property(), "    .\n")
+    return _by_subject(graphs, rdf_text.turtle_subject(), rdf_text.turtle_property(), "    .\n")
 
 
 def rdf_xml_pieces(graphs: DataFrame) -> DataFrame:
     """One description element per subject. Every triple must pass ``rdf_text.fits_rdf_xml``."""
-    triples = graphs.distinct()
-    body = _by_subject(triples, rdf_text.xml_subject(), rdf_text.xml_property(), rdf_text.XML_SUBJECT_END)
-    frame = _pieces(
-        triples.drop(*TRIPLE_COLUMNS).distinct(),
-        _piece(F.lit(_HEAD), Slot.FRAME, F.lit(rdf_text.XML_START)),
-        _piece(F.lit(_FOOT), Slot.FRAME, F.lit(rdf_text.XML_END)),
-    )
-    return stacked(body, frame)
+    frame = {_HEAD: rdf_text.XML_START, _FOOT: rdf_text.XML_END}
+    return _by_subject(graphs, rdf_text.xml_subject(), rdf_text.xml_property(), rdf_text.XML_SUBJECT_END, frame)
 
 
 def empty_pieces(files: DataFrame) -> DataFrame:
     """A file of no bytes for each row."""
-    return _pieces(files, _piece(F.lit(_HEAD), Slot.FRAME, F.lit("")))
+    return _one_piece_each(files, _piece(F.lit(_HEAD), Slot.FRAME, F.lit("")))
 
 
-def _by_subject(triples: DataFrame, opening: Column, statement: Column, closing: str) -> DataFrame:
+def _by_subject(
+    graphs: DataFrame, opening: Column, statement: Column, closing: str, frame: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One aggregation finds the distinct triples, the subjects and, for a ``frame``, the files."""
+    file = _file_columns(graphs)
+    levels = [graphs.columns, [*file, "s", "s_kind"], *([file] if frame else [])]
+    rows = graphs.groupingSets(levels, *graphs.columns).count().drop("count")
+
     section = F.concat_ws(" ", F.lit(_BODY), "s_kind", "s")
-    subjects = triples.drop("p", "o", "o_kind", "o_datatype", "o_lang").distinct()
-    return stacked(
-        _pieces(triples, _piece(section, Slot.TRIPLE, statement)),
-        _pieces(subjects, _piece(section, Slot.OPENING, opening), _piece(section, Slot.CLOSING, F.lit(closing))),
-    )
+    around_subject = F.array(_piece(section, Slot.OPENING, opening), _piece(section, Slot.CLOSING, F.lit(closing)))
+    pieces = F.when(F.col("p").isNotNull(), F.array(_piece(section, Slot.TRIPLE, statement)))
+    pieces = pieces.when(F.col("s").isNotNull(), around_subject)
+    if frame:
+        pieces = pieces.otherwise(F.array(*(_piece(F.lit(at), Slot.FRAME, F.lit(text)) for at, text in frame.items())))
+    return rows.select(*file, F.inline(pieces))
 
 
 def _piece(section: Column, slot: Slot, text: Column) -> Column:
     return F.struct(section.alias("section"), F.lit(slot.value).alias("slot"), text.alias("text"))
 
 
-def _pieces(rows: DataFrame, *pieces: Column) -> DataFrame:
-    file_columns = [name for name in rows.columns if name not in TRIPLE_COLUMNS]
-    return rows.select(*file_columns, F.inline(F.array(*pieces)))
+def _one_piece_each(rows: DataFrame, piece: Column) -> DataFrame:
+    return rows.select(*_file_columns(rows), F.inline(F.array(piece)))
+
+
+def _file_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name not in TRIPLE_COLUMNS]
 
 
 @dataclass(frozen=True)

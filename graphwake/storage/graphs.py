@@ -34,11 +34,21 @@ class GraphTable(Journal):
         self.tidy()
 
     def current(self) -> DataFrame:
-        # Looking for marks only where they can be lets Spark see that they are few, and leave the rest in place.
-        is_mark = F.col("p").isNull()
-        marks = self.read_later_parts().where(is_mark).groupBy("doc_uri").agg(F.max("serial").alias("valid_from"))
-        judged = skew_join(self.read().where(~is_mark), marks, "doc_uri", "left")
-        return judged.where(F.zeroifnull("serial") >= F.zeroifnull("valid_from")).select(GRAPH_COLUMNS)
+        return self._not_voided(self._all_triples()).select(GRAPH_COLUMNS)
+
+    def sizes(self) -> DataFrame:
+        """Each current graph's ``doc_uri`` and ``triple_count``."""
+        versions = self._all_triples().groupBy("doc_uri", "serial").agg(F.count("*").alias("triple_count"))
+        return self._not_voided(versions).select("doc_uri", "triple_count")
 
     def compact(self) -> None:
         self.replace(self.current())
+
+    def _all_triples(self) -> DataFrame:
+        return self.read().where(F.col("p").isNotNull())
+
+    def _not_voided(self, rows: DataFrame) -> DataFrame:
+        # Looking for marks only where they can be lets Spark see that they are few, and leave the rest in place.
+        marks = self.read_later_parts().where(F.col("p").isNull())
+        judged = skew_join(rows, marks.groupBy("doc_uri").agg(F.max("serial").alias("valid_from")), "doc_uri", "left")
+        return judged.where(F.zeroifnull("serial") >= F.zeroifnull("valid_from"))
