@@ -1,3 +1,10 @@
 """Keep search indexes, triple stores and file stores in step with linked-data repositories."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# The few functions that run on executors travel with their tasks, so the library needn't be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,6 +1,7 @@
 """A Spark session set up for the library's jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +38,14 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     for key in missing:
         spark.conf.set(key, settings[key])
     return missing
+
+
+@contextmanager
+def defaults_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``set_defaults``, but the session is as before once the ``with`` block is left."""
+    applied = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
