@@ -11,12 +11,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from graphwake.llm.frames import lasting
 from graphwake.llm.vectors import as_matrix, is_finite
-from graphwake.operators.frames import computed_once
 
 # A segment holds about so many components, and a task meets so many segments with so many queries.
 _SEGMENT_VALUES = 1 << 18
@@ -29,14 +28,16 @@ _CACHED_WORDS = 1 << 11
 _MATCH_SCHEMA = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.int64()})
 
 
-def quantized(vectors: DataFrame, scale: float, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+def quantized(
+    vectors: DataFrame, scale: float, id_column: str = "vec_id", vector_column: str = "embedding"
+) -> DataFrame:
     """Rows (id, vector) with each component x turned into floor(scale * x), in double precision.
 
     Left out are rows without an id, and vectors that are null, hold a null or non-finite component, or are so
     long that an inner product might not fit into 64 bits. Other columns are ignored.
     """
     scaled = F.transform(vector_column, lambda component: component.cast("double") * scale)
-    rows = computed_once(vectors.select(F.col(id_column).cast("long").alias("id"), scaled.alias("raw")), scaled=F.col("raw"))
+    rows = vectors.select(F.col(id_column).cast("long").alias("id"), scaled.alias("scaled"))
     squares = F.aggregate("scaled", F.lit(0.0), lambda total, value: total + (F.abs(value) + 1) * (F.abs(value) + 1))
     usable = rows.where(F.col("id").isNotNull() & is_finite(F.col("scaled")) & (squares < 2.0**63))
     return usable.select("id", F.transform("scaled", lambda value: F.floor(value)).alias("vector"))
@@ -59,7 +60,8 @@ def build_index(rows: DataFrame) -> DataFrame:
     # Of rows that share an id, the one with the least vector counts.
     distinct = rows.groupBy("id").agg(F.min("vector").alias("vector"))
     by_segment = distinct.withColumn("segment", F.pmod(F.xxhash64("id"), segments)).groupBy("segment")
-    return lasting(by_segment.applyInArrow(slice_segment, "segment long, ids array<long>, lowest array<long>, slices binary"))
+    schema = "segment long, ids array<long>, lowest array<long>, slices binary"
+    return lasting(by_segment.applyInArrow(slice_segment, schema))
 
 
 def top_k(index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool = True) -> DataFrame:
@@ -75,8 +77,9 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool = True
     index_blocks = max(1, math.ceil(segments / _TILE_SEGMENTS), min(segments, 2 * cores))
     query_blocks = max(1, math.ceil(queries.count() / _TILE_QUERIES))
 
-    def in_tiles(rows: DataFrame, own: str, block, facing: str, blocks: int):
-        dealt = rows.withColumn(own, block.cast("int")).withColumn(facing, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    def in_tiles(rows: DataFrame, own: str, block: Column, facing: str, blocks: int) -> GroupedData:
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        dealt = rows.withColumn(own, block.cast("int")).withColumn(facing, every_block)
         return dealt.groupBy("index_block", "query_block")
 
     def search(some_segments: pa.Table, some_queries: pa.Table) -> pa.Table:

@@ -37,7 +37,8 @@ class BlockedBloomFilter:
         blocks = F.broadcast(self.blocks) if self.size <= _BROADCAST_BLOCKS else self.blocks
         rows, found = looked_up(rows, _block(value, self.size), blocks)
         are_set = (F.col(found)["words"][word].bitwiseAND(_bit(value, word)) != 0 for word in range(_WORDS))
-        return rows.withColumn(flag, reduce(operator.and_, are_set, F.col(found).isNotNull() & value.isNotNull())).drop(found)
+        passes = reduce(operator.and_, are_set, F.col(found).isNotNull() & value.isNotNull())
+        return rows.withColumn(flag, passes).drop(found)
 
 
 def _block(value: Column, size: int) -> Column:

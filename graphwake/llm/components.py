@@ -29,7 +29,8 @@ def components(links: DataFrame, scratch: Scratch, known: DataFrame | None = Non
 def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the ids in ``column`` by their components. An id without a label is its own component."""
     labels = labels.select(F.col("id").alias(column), F.col("component").alias("_label"))
-    return skew_join(rows, labels, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    labelled = skew_join(rows, labels, column, "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
 def _flattened(forest: DataFrame, scratch: Scratch) -> DataFrame:

@@ -65,7 +65,8 @@ def _stated(texts: DataFrame, templates: Mapping[str, Sequence[str]], threshold:
     is_license_file = F.col("key.path").rlike(_LICENSE_FILE)
     whole = F.array(F.when(is_license_file, F.col("text")))
     cuts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n[^\p{L}\p{N}]*\n"), whole))
-    passages = texts.where(F.arrays_overlap(_terms(F.col("text")), key_terms)).select("key", F.explode(cuts).alias("cut"))
+    promising = texts.where(F.arrays_overlap(_terms(F.col("text")), key_terms))
+    passages = promising.select("key", F.explode(cuts).alias("cut"))
     passages = computed_once(passages, terms=_terms(F.col("cut"))).where(F.arrays_overlap("terms", key_terms))
     passages = _mostly_known(passages, vectors, threshold)
     passages = scratch.store(passages.select("key", "terms", F.md5(F.array_join("terms", " ")).alias("passage")))
@@ -73,7 +74,7 @@ def _stated(texts: DataFrame, templates: Mapping[str, Sequence[str]], threshold:
     # The same notice stands in countless files, and is compared once.
     matches = _best_templates(passages.select("passage", "terms").distinct(), vectors, len(wordings))
     matches = skew_join(passages.drop("terms"), matches.where(F.col("match.similarity") >= threshold), "passage")
-    unmatched = F.struct(F.lit(0.0).alias("evidence"), F.lit(UNRECOGNIZED).alias("license"), F.lit(None).alias("similarity"))
+    unmatched = F.expr(f"named_struct('evidence', 0D, 'license', '{UNRECOGNIZED}', 'similarity', NULL)")
     candidates = matches.select("key", "match").union(texts.where(is_license_file).select("key", unmatched))
 
     origin = F.when(is_license_file, "license_file").otherwise("header")
@@ -87,7 +88,8 @@ def _terms(text: Column) -> Column:
 
 
 def _term_frequencies(rows: DataFrame, *key: str) -> DataFrame:
-    return rows.select(*key, F.explode("terms").alias("term")).groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    occurrences = rows.select(*key, F.explode("terms").alias("term"))
+    return occurrences.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _rarest(template_count: int) -> float:
@@ -146,7 +148,8 @@ def _best_templates(passages: DataFrame, vectors: DataFrame, template_count: int
     rarities = F.broadcast(vectors.select("term", "idf").distinct())
     value = F.col("tf") * F.coalesce("idf", F.lit(_rarest(template_count)))
     weighted = _term_frequencies(passages, "passage").join(rarities, "term", "left")
-    unit = weighted.select("passage", "term", (value / F.sqrt(F.sum(value * value).over(Window.partitionBy("passage")))).alias("value"))
+    length = F.sqrt(F.sum(value * value).over(Window.partitionBy("passage")))
+    unit = weighted.select("passage", "term", (value / length).alias("value"))
     cosines = (
         unit.join(F.broadcast(vectors), "term")
         .groupBy("passage", "template", "license", "norm")
@@ -174,5 +177,6 @@ def _inherited(directories: DataFrame, stated: DataFrame) -> DataFrame:
     licensed = stated.where("finding.origin = 'license_file'").groupBy(place.alias("ancestor"))
     licensed = licensed.agg(F.max("finding").withField("origin", F.lit("inherited")).alias("finding"))
     ancestors = directories.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("key.directories"))))
-    ancestors = ancestors.withColumn("ancestor", _place(F.col("key.repository"), F.slice("key.directories", 1, "depth")))
+    ancestor = _place(F.col("key.repository"), F.slice("key.directories", 1, "depth"))
+    ancestors = ancestors.withColumn("ancestor", ancestor)
     return skew_join(ancestors, licensed, "ancestor").groupBy("key").agg(F.max_by("finding", "depth").alias("finding"))

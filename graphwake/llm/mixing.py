@@ -99,7 +99,8 @@ def _leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     supply, weight = F.col("supply"), F.col("weight")
     siblings = Window.partitionBy("parent")
     for depth in depths:
-        nodes = supplies.where(supply > 0).groupBy(F.slice(path, 1, depth).alias("path")).agg(F.sum(supply).alias("supply"))
+        nodes = supplies.where(supply > 0).groupBy(F.slice(path, 1, depth).alias("path"))
+        nodes = nodes.agg(F.sum(supply).alias("supply"))
         nodes = nodes.withColumns({"weight": recipe.weight(path, depth), "parent": F.slice(path, 1, depth - 1)})
         # If all siblings that run out sooner are exhausted, the others get this many tokens per unit of weight.
         # Any other guess at who is exhausted gives less than the right one.

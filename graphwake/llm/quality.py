@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from graphwake.llm.arrays import GOLDEN, mixed, offsets_of, owners_of, run_starts
+from graphwake.llm.arrays import GOLDEN, offsets_of, owners_of, run_starts
 from graphwake.llm.frames import of_texts
 from graphwake.llm.training import bounded_sample, fit_logistic, logistic, usable_examples
 from graphwake.llm.words import ALPHANUMERIC, PUNCTUATION, Words, portions, sequence_hashes
@@ -77,7 +77,8 @@ def train_quality(examples: DataFrame, cost: float = 1.0, sample_bytes: int = 24
 
     folds, margins = np.arange(len(texts)) % _CALIBRATION_FOLDS, np.zeros(len(texts))
     for fold in np.unique(folds):
-        plane = _fit_hyperplane([texts[row] for row in np.flatnonzero(folds != fold)], sample.labels[folds != fold], cost)
+        others = np.flatnonzero(folds != fold)
+        plane = _fit_hyperplane([texts[row] for row in others], sample.labels[others], cost)
         held_out = texts[fold::_CALIBRATION_FOLDS]
         margins[folds == fold] = plane.margins(np.concatenate(held_out), np.array([len(text) for text in held_out]))
     inputs = np.stack([np.ones(len(texts)), margins], axis=1)

@@ -197,7 +197,8 @@ def _tree_leaves(stretches: DataFrame, window: int) -> DataFrame:
         reported = np.concatenate([repeated[runs], passed_on])
         ends = starts[reported] + np.concatenate([np.diff(runs, append=len(repeated)) + window - 1, lengths])
         texts = pa.concat_arrays([pa.nulls(len(runs), pa.string()), pc.binary_join(spelled, " ")])
-        return pa.table({"key": group["key"].take(rows[reported]), "start": starts[reported], "end": ends, "text": texts})
+        keys = group["key"].take(rows[reported])
+        return pa.table({"key": keys, "start": starts[reported], "end": ends, "text": texts})
 
     return stretches.groupBy("group").applyInArrow(search, _after_key(stretches, "start long, end long, text string"))
 

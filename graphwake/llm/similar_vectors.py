@@ -110,7 +110,8 @@ def measured_recall(
 
 def _rows(vectors: DataFrame, id_column: str, vector_column: str, scope_column: str | None) -> DataFrame:
     scope = F.col(scope_column) if scope_column else F.lit(0)
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), scope.alias("scope"), F.col(vector_column).alias("vector"))
+    identity, vector = F.col(id_column).cast("long"), F.col(vector_column)
+    rows = vectors.select(identity.alias("id"), scope.alias("scope"), vector.alias("vector"))
     return rows.dropna(subset="id")
 
 

@@ -54,7 +54,8 @@ def token_pieces(
                 owners, numbers = owners_of(piece_counts), ranges(0, piece_counts)
                 lengths = np.minimum(counts[owners] - numbers * max_length, max_length)
                 places = {"piece": numbers.astype(np.int32), "start": numbers * max_length, "length": lengths}
-                yield pa.record_batch({"id": batch["id"][rows].take(owners), **places, "ids": binary_array(ids, lengths)})
+                documents_of_pieces = batch["id"][rows].take(owners)
+                yield pa.record_batch({"id": documents_of_pieces, **places, "ids": binary_array(ids, lengths)})
 
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids binary"

@@ -79,10 +79,11 @@ def judge_urls(
     checked, found = looked_up(probed.where(F.col(is_possible)), F.col(key), listed.hint("shuffle_hash"))
     judged = checked.unionByName(probed.where(~F.col(is_possible)), allowMissingColumns=True)
 
-    parts = {"host": host_of(url), "path": path_of(url), "canonical_url": F.col(key), "listed": F.col(found).isNotNull()}
+    parts = {"host": host_of(url), "path": path_of(url), "canonical_url": F.col(key), "listed": F.isnotnull(found)}
     rule = _fitting_rule(F.col("host"), F.col("path"), rules)
     verdict = F.coalesce(rule["verdict"], F.when(F.col("listed"), BLOCK).otherwise(ALLOW))
-    return judged.withColumns(parts).withColumns({"rule": rule["name"], "verdict": verdict}).drop(key, is_possible, found)
+    judged = judged.withColumns(parts).drop(key, is_possible, found)
+    return judged.withColumns({"rule": rule["name"], "verdict": verdict})
 
 
 def _fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
