@@ -38,7 +38,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A document that loses all its words goes. One that loses none is unchanged, also if its text is null or empty.
     """
-    cleaned = remove_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")), queries.REPEAT_WORDS)
+    wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
+    cleaned = remove_repeats(wrapped, queries.REPEAT_WORDS)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
     changed = {"text": F.col("text"), "n_chars": n_chars}
     columns = (changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns)
