@@ -4,10 +4,10 @@ One dictionary is trained on toxic text and one on ordinary text. A text is cut
 compressed with both. A window is flagged if the toxic dictionary saves at least a calibrated number of bytes, and
 the numbers of flagged and of all windows give the score.
 
-Toxic and ordinary texts consist mostly of the same words, and chance differences in how two dictionaries cover
-those would drown the few words that matter. So each dictionary is trained on its texts without the words that
-both classes use alike. And every word is spelled as a code of fixed width, so that a short word saves as many
-bytes as a long one, and a word that merely looks like another saves none.
+Toxic and ordinary texts consist mostly of the same words. Which of the rarer ones end up in a dictionary is chance,
+and would drown the few words that matter. So a dictionary is trained on its texts with only the common words and
+those typical of its class left in. And every word is spelled as a code of fixed width, so that a short word saves
+as many bytes as a long one, and a word that merely looks like another saves none.
 """
 
 from dataclasses import dataclass
@@ -25,16 +25,19 @@ from graphwake.llm.frames import of_texts, workspace
 from graphwake.llm.training import Sample, bounded_sample, fit_logistic, logistic, usable_examples
 from graphwake.llm.words import ALPHANUMERIC, Words, portions, sequence_hashes
 
-_CODE_BYTES = 16
-_DICTIONARY_BYTES = 1 << 17
+_CODE_BYTES = 32
+_DICTIONARY_BYTES = 1 << 19
 _COMPRESSION_LEVEL = 3
 
-# A word belongs to a class if it is so many times more frequent there, with this log-likelihood ratio.
+# A word is common if this share of all texts has it.
+_COMMON_SHARE = 0.1
+
+# A word is typical of a class if it is so many times more frequent there, with this log-likelihood ratio.
 _LIFT = 6
 _EVIDENCE = 8
 
 # The savings in bytes among which the threshold for a window is chosen, and the folds used for choosing.
-_THRESHOLDS = (2, 4, 6, 9, 12, 18, 24, 36)
+_THRESHOLDS = (4, 8, 12, 16, 20, 24, 36, 64)
 _FOLDS = 4
 
 
@@ -135,9 +138,9 @@ class _Vocabulary:
         is_used = self._is_first & (self._folds != without_fold)
         classes = [(is_used & (self._labels == label))[self._owners] for label in (0, 1)]
         counts = [np.bincount(self._words[in_class], minlength=len(self._hashes)) for in_class in classes]
-        trained = []
+        is_common, trained = counts[0] + counts[1] >= _COMMON_SHARE * is_used.sum(), []
         for in_class, own, other in zip(classes, counts, reversed(counts)):
-            kept = np.flatnonzero(in_class & _is_typical(own, other)[self._words])
+            kept = np.flatnonzero(in_class & (is_common | _is_typical(own, other))[self._words])
             texts = np.split(self._hashes[self._words[kept]], run_starts(self._owners[kept])[1:])
             trained.append(_trained_dictionary([_spelled(text) for text in texts]))
         return Dictionaries(*trained)
@@ -154,7 +157,7 @@ def _is_typical(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 def _trained_dictionary(texts: list[bytes]) -> bytes:
     try:
         trained = zstandard.train_dictionary(
-            _DICTIONARY_BYTES, texts, k=4 * _CODE_BYTES, d=8, split_point=1.0, level=_COMPRESSION_LEVEL
+            _DICTIONARY_BYTES, texts, k=2 * _CODE_BYTES, d=8, split_point=1.0, level=_COMPRESSION_LEVEL
         )
     except zstandard.ZstdError:
         # The trainer refuses so little text that it can serve as a dictionary as it is.
@@ -184,7 +187,8 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _spelled(hashes: np.ndarray) -> bytes:
-    return np.stack([hashes, mixed(hashes)], axis=1).astype("<u8", copy=False).tobytes()
+    codes = mixed(hashes[:, None] + np.arange(_CODE_BYTES // 8, dtype=np.uint64))
+    return codes.astype("<u8", copy=False).tobytes()
 
 
 def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
