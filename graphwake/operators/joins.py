@@ -9,6 +9,9 @@ from graphwake.operators.frames import is_small, stacked
 
 _KEY_HASH = "_key_hash"
 
+# Sizes are known from compressed files, so a broadcast is forced only well within the session's limit.
+FORCED_BROADCAST_SHARE = 0.25
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join so that adaptive execution can spread a hot key over many tasks.
@@ -50,7 +53,7 @@ def narrowed_to(table: DataFrame, batch: DataFrame, on: str) -> DataFrame:
     if is_small(table):
         return table
     keys = batch.select(on).distinct()
-    return table.join(F.broadcast(keys), on, "left_semi") if is_small(keys) else table
+    return table.join(F.broadcast(keys), on, "left_semi") if is_small(keys, FORCED_BROADCAST_SHARE) else table
 
 
 def flag_key_in(rows: DataFrame, others: DataFrame, on: str, flag: str) -> DataFrame:

@@ -15,6 +15,7 @@ SKEW_SETTINGS = {
 }
 
 SETTINGS = {
+    **SKEW_SETTINGS,
     # Above 2,000 partitions Spark reports only average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
@@ -32,20 +33,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those of ``settings`` that the session has no value of its own for, and return their keys."""
+@contextmanager
+def defaults_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the session has no value of its own for, until the block is left."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])
-    return missing
-
-
-@contextmanager
-def defaults_for_now(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Like ``set_defaults``, but the session is as before once the ``with`` block is left."""
-    applied = set_defaults(spark, settings)
     try:
         yield
     finally:
-        for key in applied:
+        for key in missing:
             spark.conf.unset(key)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphwake.functions.fields import FIELDS_TYPE
 from graphwake.functions.rdf_terms import TRIPLE_SCHEMA
-from graphwake.session import SKEW_SETTINGS, set_defaults
 from graphwake.storage.folders import Location
 from graphwake.storage.graphs import GraphTable
+from graphwake.storage.journal import Journal
 from graphwake.vocabulary import Vocabulary
 
 SCHEMAS = {
@@ -31,6 +31,7 @@ SCHEMAS = {
     "search_docs": f"id string, fields {FIELDS_TYPE}, indexed_ts timestamp",
     "stored_files": "path string, sink string, content binary, written_ts timestamp",
     "field_mappings": "transform_key string, rdf_type string, field string, predicate string",
+    "transform_programs": "transform_key string, rdf_type string, field string, path string",
     "sinks": "sink string, content_type string, collapse string, writes_files boolean",
 }
 
@@ -42,24 +43,23 @@ FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 8 * 1024**3, "maxFileAge": "36500d"
 class Tables:
     """A folder in which each table is a Parquet file, or a folder of them, named ``NAME.parquet``.
 
-    Once a harvest has been merged into the folder, its table ``graphs`` stands in for ``triples``. Opening
-    a folder gives the session the skew thresholds that suit these tables, unless it has its own.
+    Once a harvest has been merged into the folder, its table ``graphs`` stands in for ``triples``.
     """
 
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        set_defaults(self.spark, SKEW_SETTINGS)
+    def kept(self, name: str) -> Journal | None:
+        """The table that stands in for the one of this name, if the library keeps one."""
+        return self._merged_graphs if name == "triples" and self._merged_graphs.exists() else None
 
     def location(self, name: str) -> Location:
-        if name == "triples" and self._merged_graphs.exists():
-            return self._merged_graphs.folder
-        return Location(self.spark, self.folder) / f"{name}.parquet"
+        kept = self.kept(name)
+        return kept.folder if kept else Location(self.spark, self.folder) / f"{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        if name == "triples" and self._merged_graphs.exists():
-            return self._merged_graphs.current()
+        if kept := self.kept(name):
+            return kept.current()
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name).path)
 
     def read_if_present(self, name: str) -> DataFrame | None:

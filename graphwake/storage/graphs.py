@@ -1,4 +1,4 @@
-"""The table of current graphs, into which further harvests are merged."""
+"""Tables whose rows are replaced in whole groups, such as the graphs into which further harvests are merged."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,47 +8,55 @@ from graphwake.operators.frames import stacked
 from graphwake.operators.joins import skew_join
 from graphwake.storage.folders import Location
 from graphwake.storage.journal import INITIAL, Journal
+from graphwake.storage.scope import EVERYTHING, Scope
 
 GRAPH_COLUMNS = ["doc_uri", *TRIPLE_COLUMNS]
 
 
-class GraphTable(Journal):
-    """Graphs that are replaced whole.
+class GroupTable(Journal):
+    """Groups of rows, of any size, that share a ``key`` and are replaced whole.
 
-    A merge writes only the new graphs and, as a row without a triple, a mark that voids each old one.
-    Both land in one commit, so no graph is ever half replaced.
+    A merge writes only the new groups and, as a row without the ``required`` column, a mark that voids each
+    old one. Both land in one commit, so no group is ever half replaced.
     """
 
-    def __init__(self, folder: Location):
-        super().__init__(folder, f"doc_uri string, {TRIPLE_SCHEMA}, serial bigint")
+    def __init__(self, folder: Location, schema: str, key: str, required: str):
+        super().__init__(folder, f"{schema}, serial bigint", lookup_key=key)
+        self._is_mark = F.col(required).isNull()
 
-    def create(self, triples: DataFrame) -> None:
-        """Start the table from ``triples``, unless it exists."""
-        if not self.exists():
-            self.append(triples.distinct(), INITIAL)
-
-    def merge(self, graphs: DataFrame, voided: DataFrame) -> None:
-        """Void the graph of each ``doc_uri`` in ``voided``, and add ``graphs``, which must be among them."""
+    def merge(self, groups: DataFrame, voided: DataFrame) -> None:
+        """Void the group of each key in ``voided``, and add ``groups``, which must be among them."""
         serial = self.next_serial()
-        self.append(stacked(graphs, voided.select("doc_uri")).withColumn("serial", F.lit(serial)), f"merge-{serial}")
+        rows = stacked(groups, voided.select(self.lookup_key)).withColumn("serial", F.lit(serial))
+        self.append(rows, f"merge-{serial}")
         self.tidy()
 
-    def current(self) -> DataFrame:
-        return self._not_voided(self._all_triples()).select(GRAPH_COLUMNS)
-
-    def sizes(self) -> DataFrame:
-        """Each current graph's ``doc_uri`` and ``triple_count``."""
-        versions = self._all_triples().groupBy("doc_uri", "serial").agg(F.count("*").alias("triple_count"))
-        return self._not_voided(versions).select("doc_uri", "triple_count")
+    def current(self, scope: Scope = EVERYTHING) -> DataFrame:
+        rows = self._not_voided(self.read(scope=scope).where(~self._is_mark), scope)
+        return rows.select(self.schema.names[:-1])
 
-    def compact(self) -> None:
-        self.replace(self.current())
+    def sizes(self, name: str) -> DataFrame:
+        """Each current group's key and, as ``name``, its number of rows."""
+        versions = self.read().where(~self._is_mark).groupBy(self.lookup_key, "serial").agg(F.count("*").alias(name))
+        return self._not_voided(versions, EVERYTHING).select(self.lookup_key, name)
 
-    def _all_triples(self) -> DataFrame:
-        return self.read().where(F.col("p").isNotNull())
-
-    def _not_voided(self, rows: DataFrame) -> DataFrame:
+    def _not_voided(self, rows: DataFrame, scope: Scope) -> DataFrame:
         # Looking for marks only where they can be lets Spark see that they are few, and leave the rest in place.
-        marks = self.read_later_parts().where(F.col("p").isNull())
-        judged = skew_join(rows, marks.groupBy("doc_uri").agg(F.max("serial").alias("valid_from")), "doc_uri", "left")
+        if not (later_parts := self.parts()[1:]):
+            return rows
+        marks = self.scan(later_parts, scope).where(self._is_mark)
+        valid_from = marks.groupBy(self.lookup_key).agg(F.max("serial").alias("valid_from"))
+        judged = skew_join(rows, valid_from, self.lookup_key, "left")
         return judged.where(F.zeroifnull("serial") >= F.zeroifnull("valid_from"))
+
+
+class GraphTable(GroupTable):
+    """The current graph of each ``doc_uri``."""
+
+    def __init__(self, folder: Location):
+        super().__init__(folder, f"doc_uri string, {TRIPLE_SCHEMA}", key="doc_uri", required="p")
+
+    def create(self, triples: DataFrame) -> None:
+        """Start the table from ``triples``, unless it exists."""
+        if not self.exists():
+            self.append(triples.distinct(), INITIAL)

@@ -5,14 +5,18 @@ batch is written to a new folder, and readers combine the folders::
 
     table/000001/000001.initial.<attempt>/
     table/000001/000002.<batch>.<attempt>/
-    table/000003/000003.snapshot.<attempt>/     a new generation, which replaces the older ones
+    table/000001/000003.<batch>.<attempt>/
+    table/000001/000004.merged-2.<attempt>/     stands for the parts from number 2 on
+    table/000005/000005.snapshot.<attempt>/     a new generation, which replaces the older ones
 
 A folder counts once Spark has committed it with ``_SUCCESS``, so an interrupted write is never
-seen. Nothing is overwritten, renamed or removed. A table has one writer at a time.
+seen. Nothing is overwritten or renamed. A table has one writer at a time.
 """
 
+import time
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -21,15 +25,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from graphwake.operators.frames import is_small, stacked
-from graphwake.operators.joins import skew_join
+from graphwake.operators.joins import FORCED_BROADCAST_SHARE, skew_join
 from graphwake.operators.picks import first_per_key, last_per_key
 from graphwake.parallel import concurrently
 from graphwake.storage.folders import MARK_SUCCESS, Location
+from graphwake.storage.scope import BUCKET, EVERYTHING, SMALL_PAGES, Scope, bucket_of
 
-INITIAL, SNAPSHOT = "initial", "snapshot"
+INITIAL, SNAPSHOT, _MERGED = "initial", "snapshot", "merged-"
 
-# With fewer parts than the first number a table is never worth compacting, with the second always.
-FEW_PARTS, TOO_MANY_PARTS = 16, 512
+# A table with this many parts is tidied.
+FEW_PARTS = 16
+
+# How long readers may go on using a part after it was merged or replaced.
+RETENTION_SECONDS = 6 * 3600
+
+# For each table, the parts that this process wrote, and when it found each to be superseded.
+_own_parts: dict[str, dict[str, float | None]] = defaultdict(dict)
 
 
 class Part(NamedTuple):
@@ -47,47 +58,83 @@ class Part(NamedTuple):
         serial, batch, _attempt = name.split(".")
         return cls(generation, int(serial), batch, path)
 
+    @property
+    def is_rewrite(self) -> bool:
+        return self.batch == SNAPSHOT or self.batch.startswith(_MERGED)
+
 
 class Journal:
-    """An append-only table in which every named batch lands completely and at most once."""
+    """An append-only table in which every named batch lands completely and at most once.
+
+    With a ``lookup_key``, the rows of a few of its values can be read without scanning the table.
+    """
 
-    def __init__(self, folder: Location, schema: str | StructType):
+    def __init__(self, folder: Location, schema: str | StructType, lookup_key: str | None = None):
         self.spark = folder.spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.lookup_key = lookup_key
 
     def parts(self) -> list[Part]:
-        """The committed folders of the newest generation, oldest first."""
+        """The committed folders that make up the table, oldest first."""
         for generation in reversed(self.folder.glob("[0-9]*")):
-            if markers := Location(self.spark, generation).glob("*/_SUCCESS"):
-                return [Part.marked_by(marker) for marker in markers]
+            parts = []
+            for part in map(Part.marked_by, Location(self.spark, generation).glob("*/_SUCCESS")):
+                if part.batch.startswith(_MERGED):
+                    parts = [older for older in parts if older.serial < int(part.batch.removeprefix(_MERGED))]
+                parts.append(part)
+            if parts:
+                return parts
         return []
 
-    def exists(self) -> bool:
-        return bool(self.parts())
+    def settled_parts(self) -> list[Part]:
+        """The parts up to the last rewrite. Their batches no longer go by name."""
+        parts = self.parts()
+        return parts[: _settled_count(parts)]
 
     def batches(self) -> list[str]:
-        """The batches appended since the table was last replaced, oldest first."""
-        return [part.batch for part in self.parts() if part.batch != SNAPSHOT]
+        """The batches appended since the table was last tidied or replaced, oldest first."""
+        parts = self.parts()
+        return [part.batch for part in parts[_settled_count(parts) :]]
+
+    def exists(self) -> bool:
+        return bool(self.parts())
 
     def next_serial(self) -> int:
         """A number above that of every write so far."""
         return _next_serial(self.parts())
 
-    def read(self, batch: str | None = None) -> DataFrame:
-        """All rows, or those of one batch."""
-        return self._scan([part for part in self.parts() if batch in (None, part.batch)])
+    def read(self, batch: str | None = None, scope: Scope = EVERYTHING) -> DataFrame:
+        """All rows or those of one batch, as far as their lookup key is in ``scope``."""
+        return self.scan([part for part in self.parts() if batch in (None, part.batch)], scope)
+
+    def current(self, scope: Scope = EVERYTHING) -> DataFrame:
+        """The rows that count, which in a plain journal are all."""
+        return self.read(scope=scope)
 
-    def read_later_parts(self) -> DataFrame:
-        """The rows of all parts but the oldest, which is usually by far the largest."""
-        return self._scan(self.parts()[1:])
+    def read_after(self, serial: int) -> DataFrame:
+        """The rows written after the part with this number, and perhaps older ones that were rewritten since."""
+        return self.scan([part for part in self.parts() if part.serial > serial])
+
+    def scan(self, parts: Sequence[Part], scope: Scope = EVERYTHING) -> DataFrame:
+        if not parts:
+            return self.no_rows()
+        paths = [part.path for part in parts]
+        if scope == EVERYTHING:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(StructType([*self.schema]).add(BUCKET, "integer")).parquet(*paths)
+        return rows.where(scope.covers(self.lookup_key)).drop(BUCKET)
+
+    def scope_of(self, keys: DataFrame) -> Scope:
+        """A scope for reading the rows whose lookup key is in the one column of ``keys``."""
+        return Scope.of(keys, self.folder.size()) if self.exists() else EVERYTHING
 
     def no_rows(self) -> DataFrame:
         return self._conformed(self.spark.range(1).limit(0))
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add a batch, unless an earlier attempt already did. Columns that it lacks are null."""
-        if not batch.replace("-", "").replace("_", "").isalnum() or batch == SNAPSHOT:
+        if not batch.replace("-", "").replace("_", "").isalnum() or batch == SNAPSHOT or batch.startswith(_MERGED):
             raise ValueError(f"{batch!r} can't name a batch; use letters, digits, '-' and '_'.")
         parts = self.parts()
         if all(part.batch != batch for part in parts):
@@ -98,25 +145,37 @@ class Journal:
         self._write(rows, SNAPSHOT, self.next_serial(), generation=None)
 
     def is_fragmented(self) -> bool:
-        """Whether compacting pays. Waiting until the table has doubled keeps the cost per row constant."""
-        parts = self.parts()
-        if len(parts) < FEW_PARTS:
-            return False
-        oldest, whole = Location(self.spark, parts[0].path), self.folder / parts[0].generation
-        return len(parts) >= TOO_MANY_PARTS or whole.size() >= 2 * oldest.size()
+        return len(self.parts()) >= FEW_PARTS
 
     def compact(self) -> None:
         """Rewrite the table as one part."""
-        self.replace(self.read())
+        self.replace(self.current())
+
+    def merge_recent(self, compact: Callable[[], None] | None = None) -> None:
+        """Merge the recent parts into one, and leave alone each part that is larger than all later ones together.
 
-    def tidy(self, unless_holding: str | None = None) -> None:
-        """Compact if that pays. It forgets batch names, so name a batch that may be coming again."""
+        So a row is rewritten only when its part doubles. Once the oldest part has, the table is compacted, by
+        ``compact`` if that is given.
+        """
+        parts = self.parts()
+        sizes = [Location(self.spark, part.path).size() for part in parts]
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(parts) - 1)
+        if first == 0:
+            (compact or self.compact)()
+        else:
+            rows = self._merged(self.scan(parts[first:]))
+            self._write(rows, f"{_MERGED}{parts[first].serial}", _next_serial(parts), parts[0].generation)
+
+    def tidy(self, unless_holding: str | None = None, compact: Callable[[], None] | None = None) -> None:
+        """Merge parts if there are many. That forgets batch names, so name a batch that may be coming again."""
         if self.is_fragmented() and unless_holding not in self.batches():
-            self.compact()
+            self.merge_recent(compact)
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        paths = [part.path for part in parts]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.no_rows()
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(BUCKET) if self.lookup_key else rows
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
@@ -127,20 +186,35 @@ class Journal:
         return rows.selectExpr(*casts)
 
     def _write(self, rows: DataFrame, batch: str, serial: int, generation: str | None) -> None:
-        number = f"{serial:09d}"
-        target = self.folder / (generation or number) / f"{number}.{batch}.{uuid.uuid4().hex[:12]}"
-        self._conformed(rows).write.options(**MARK_SUCCESS).parquet(target.path)
+        number, rows = f"{serial:09d}", self._conformed(rows)
+        name = f"{generation or number}/{number}.{batch}.{uuid.uuid4().hex[:12]}"
+        rows = rows.withColumn(BUCKET, bucket_of(self.lookup_key)) if self.lookup_key else rows
+        self._arranged(rows).write.options(**MARK_SUCCESS, **SMALL_PAGES).parquet((self.folder / name).path)
+        _own_parts[self.folder.path][name] = None
+        if serial > 1 and (generation is None or batch.startswith(_MERGED)):
+            self._expire()
+
+    def _expire(self) -> None:
+        """Remove the superseded parts that this process wrote itself, once their retention is over."""
+        own, now = _own_parts[self.folder.path], time.monotonic()
+        in_use = {"/".join(part.path.split("/")[-2:]) for part in self.parts()}
+        for name in own.keys() - in_use:
+            own[name] = own[name] or now
+            if now - own[name] >= RETENTION_SECONDS:
+                file_system, path = (self.folder / name).hadoop
+                file_system.delete(path, True)
+                del own[name]
 
 
 class KeyedTable(Journal):
     """A table with one current row per key: the one with the highest ``order``, or the lowest.
 
     Since ``order`` decides and not the time of writing, batches may come in any sequence and more
-    than once. A single batch must hold each key at most once.
+    than once. A single batch must hold each key at most once. Rows are looked up by the key's first column.
     """
 
     def __init__(self, folder: Location, schema: str, key: Sequence[str], order: str, first_wins: bool = False):
-        super().__init__(folder, schema)
+        super().__init__(folder, schema, lookup_key=key[0])
         self.key = list(key)
         self.order = order
         self.first_wins = first_wins
@@ -150,27 +224,28 @@ class KeyedTable(Journal):
         pick = first_per_key if self.first_wins else last_per_key
         return pick(rows, self.key, self.order)
 
-    def current(self) -> DataFrame:
+    def current(self, scope: Scope = EVERYTHING) -> DataFrame:
         parts = self.parts()
-        rows = self._scan(parts)
+        rows = self.scan(parts, scope)
         if len(parts) < 2:
             return rows
-        if is_small(rows) or not is_small(touched := self._scan(parts[1:]).select(self.key)):
+        touched = self.scan(parts[1:], scope).select(self.key)
+        if is_small(rows) or not is_small(touched, FORCED_BROADCAST_SHARE):
             return self.winners(rows)
         # A few recent batches are no reason to shuffle a large table.
         contested = rows.join(F.broadcast(touched), self.key, "left_semi")
-        untouched = self._scan(parts[:1]).join(F.broadcast(touched), self.key, "left_anti")
+        untouched = self.scan(parts[:1], scope).join(F.broadcast(touched), self.key, "left_anti")
         return untouched.unionByName(self.winners(contested))
 
-    def compact(self) -> None:
-        self.replace(self.current())
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.winners(rows)
 
 
 class Ledger(Journal):
     """A record of everything taken in, with each value of a rising numeric ``key`` at most once."""
 
-    def __init__(self, folder: Location, schema: str, key: str):
-        super().__init__(folder, schema)
+    def __init__(self, folder: Location, schema: str, key: str, lookup_key: str | None = None):
+        super().__init__(folder, schema, lookup_key)
         self.key = key
 
     def unseen(self, rows: DataFrame) -> DataFrame | None:
@@ -178,18 +253,17 @@ class Ledger(Journal):
         key = F.col(self.key)
         if not self.exists():
             return None if rows.isEmpty() else rows.dropDuplicates([self.key])
-        (lowest, highest), (mark,) = concurrently(
-            self.spark, rows.agg(F.min(key), F.max(key)).first, self.read().agg(F.max(key)).first
-        )
+        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
         if lowest is None:
             return None
-        shares = [rows.where(key > mark)] if highest > mark else []
-        if lowest <= mark:
-            # Only keys are shuffled to find stragglers, and Parquet skips the record's older files.
-            older = rows.where(key <= mark)
-            stragglers = older.select(key).distinct().join(self.read().where(key >= lowest), self.key, "left_anti")
-            if not stragglers.isEmpty():
-                shares.append(skew_join(older, stragglers, self.key, "left_semi"))
+        # Parquet skips the rest of the record, and only keys are shuffled to find stragglers.
+        known = self.read().where(key.between(lowest, highest)).select(key)
+        if (mark := known.agg(F.max(key)).first()[0]) is None:
+            return rows.dropDuplicates([self.key])
+        older, shares = rows.where(key <= mark), [rows.where(key > mark)] if highest > mark else []
+        stragglers = older.select(key).distinct().join(known, self.key, "left_anti")
+        if not stragglers.isEmpty():
+            shares.append(skew_join(older, stragglers, self.key, "left_semi"))
         return stacked(*shares).dropDuplicates([self.key]) if shares else None
 
     def record(self, rows: DataFrame) -> None:
@@ -201,6 +275,29 @@ class Ledger(Journal):
             self.record(new)
             self.tidy()
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(BUCKET if self.lookup_key else self.key)
+
+
+class Follower(Journal):
+    """A table that is derived batch by batch from a ``source``, and remembers how far it has got."""
+
+    def __init__(self, folder: Location, schema: str, source: Journal, lookup_key: str | None = None):
+        super().__init__(folder, schema, lookup_key)
+        self.source = source
+
+    def mark(self) -> int:
+        """The number of the last part of the source that is known to be dealt with; 0 if none is."""
+        batches = self.batches()
+        return int(batches[-1].rpartition("-")[2]) if batches else 0
+
+    def is_behind(self) -> bool:
+        return self.mark() < self.source.next_serial() - 1
+
+    def advance(self, rows: DataFrame) -> None:
+        """Append what the source's parts after the mark gave. The rows and the new mark are one commit."""
+        self.append(rows, f"{self.next_serial()}-through-{self.source.next_serial() - 1}")
+
 
 def published(folder: Location, **tables: DataFrame) -> list[DataFrame]:
     """Write each named table into ``folder``, in place of any earlier one, and read them back."""
@@ -215,3 +312,7 @@ def published(folder: Location, **tables: DataFrame) -> list[DataFrame]:
 
 def _next_serial(parts: Sequence[Part]) -> int:
     return parts[-1].serial + 1 if parts else 1
+
+
+def _settled_count(parts: Sequence[Part]) -> int:
+    return max((place for place, part in enumerate(parts, start=1) if part.is_rewrite), default=0)

@@ -1,0 +1,56 @@
+"""Reading the rows of a few keys from a large Parquet table without scanning it.
+
+Such a table has a column ``bucket``, a hash of its key, and its files are sorted by it and written in small pages.
+A filter on the buckets of the wanted keys then lets Parquet skip all other row groups and pages.
+"""
+
+from dataclasses import dataclass
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BUCKET = "bucket"
+SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
+
+# A bucket is the upper 20 bits of a key's 32-bit hash.
+_SHIFT = 12
+
+# Parquet skips single pages for lists of up to ten values, and only row groups for longer ones.
+_SHORT_LIST, _SHORT_LISTS = 10, 25
+
+# Naming one more key pays for every so many bytes of a table, up to a number that a plan can hold.
+_BYTES_PER_KEY, _MOST_KEYS = 16 * 1024**2, 100_000
+
+
+def bucket_of(key: str) -> Column:
+    return F.shiftright(F.hash(key), _SHIFT)
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The hashes of some keys, or None for all keys. A scope may take in more keys than were asked for."""
+
+    hashes: frozenset[int] | None = None
+
+    @classmethod
+    def of(cls, keys: DataFrame, table_bytes: int) -> "Scope":
+        """The scope of the values in the one column of ``keys``, for reading a table of that size."""
+        limit = min(_MOST_KEYS, _SHORT_LIST * _SHORT_LISTS + table_bytes // _BYTES_PER_KEY)
+        hashes = keys.select(F.hash(*keys.columns)).distinct().take(limit + 1)
+        return cls(frozenset(value for (value,) in hashes)) if len(hashes) <= limit else EVERYTHING
+
+    def __or__(self, other: "Scope") -> "Scope":
+        return EVERYTHING if EVERYTHING in (self, other) else Scope(self.hashes | other.hashes)
+
+    def covers(self, key: str) -> Column:
+        """Whether a row of a table with buckets of ``key`` is in the scope."""
+        if not self.hashes:
+            return F.lit(self.hashes is None)
+        buckets = sorted({value >> _SHIFT for value in self.hashes})
+        lists = batched(buckets, _SHORT_LIST if len(buckets) <= _SHORT_LIST * _SHORT_LISTS else len(buckets))
+        in_bucket = " OR ".join(f"{BUCKET} IN ({', '.join(map(str, values))})" for values in lists)
+        return F.expr(f"({BUCKET} IS NULL OR {in_bucket}) AND hash({key}) IN ({', '.join(map(str, self.hashes))})")
+
+
+EVERYTHING = Scope()

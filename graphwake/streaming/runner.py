@@ -5,9 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from graphwake.session import set_defaults
+from graphwake.session import defaults_for_now
 from graphwake.storage.folders import Location
 
+CHECKPOINT = "checkpoint"
+
 # State is never dropped here, so it belongs on disk and not on the heap, and is saved by its changes.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,9 +31,5 @@ def start_stream(
     writer = stream.writeStream.foreachBatch(on_batch).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts, so other queries needn't be left with these.
-    borrowed = set_defaults(stream.sparkSession, _STATE_STORE)
-    try:
-        return writer.option("checkpointLocation", (output / "checkpoint").path).start()
-    finally:
-        for key in borrowed:
-            stream.sparkSession.conf.unset(key)
+    with defaults_for_now(stream.sparkSession, _STATE_STORE):
+        return writer.option("checkpointLocation", (output / CHECKPOINT).path).start()

@@ -4,15 +4,18 @@ from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.storage import journal
 from graphwake.storage.folders import shared_root
 from graphwake.storage.journal import Journal, KeyedTable, Ledger
+from graphwake.storage.mirror import Mirror
 from graphwake.storage.scratch import Scratch
-from tests.support import bag, frame
+from tests.support import add_file, arrow_table, bag, frame, rows_of
 
 
 def test_a_batch_lands_once_and_a_failed_write_is_never_seen(spark, output):
@@ -39,7 +42,7 @@ def test_replacing_leaves_earlier_readers_their_files(spark, output):
     assert (before.count(), table.read().count(), table.batches()) == (4, 1, [])
 
 
-@pytest.mark.parametrize("name", ["../elsewhere", "a.b", "", "snapshot"])
+@pytest.mark.parametrize("name", ["../elsewhere", "a.b", "", "snapshot", "merged-1"])
 def test_batch_names_cannot_lead_elsewhere(spark, output, name):
     with pytest.raises(ValueError, match="can't name a batch"):
         Journal(output, "id bigint").append(spark.range(1), name)
@@ -60,6 +63,63 @@ def test_order_decides_in_a_keyed_table_also_after_compaction(spark, output, mon
     assert bag(table.current().select("value")) == Counter([(value,)])
 
 
+def test_tidying_merges_small_parts_and_leaves_a_large_base_alone(spark, output, monkeypatch):
+    monkeypatch.setattr(journal, "FEW_PARTS", 4)
+    table = KeyedTable(output, "id bigint, version int", ["id"], "version")
+    table.append(spark.range(100_000).withColumn("version", F.lit(0)), "base")
+    base = table.parts()[0]
+    for version in range(1, 8):
+        table.append(spark.range(version, version + 2, 1, 1).withColumn("version", F.lit(version)), str(version))
+        table.tidy()
+        assert table.parts()[0] == base and len(table.parts()) < 4
+    assert table.batches() == []
+    assert dict(rows_of(table.current().where("version > 0"))) == {**{key: key for key in range(1, 8)}, 8: 7}
+
+
+def test_superseded_parts_expire_only_after_their_retention_and_if_this_process_wrote_them(spark, output, monkeypatch):
+    spark.range(1).write.parquet(f"{output.path}/000000001/000000001.snapshot.earlier")
+    table = Journal(output, "id bigint")
+    table.replace(spark.range(2))
+    table.replace(spark.range(3))
+    assert len(output.glob("*/*")) == 3
+    monkeypatch.setattr(journal, "RETENTION_SECONDS", 0)
+    table.replace(spark.range(4))
+    assert [spark.read.parquet(part).count() for part in output.glob("*/*")] == [1, 4]
+
+
+def test_the_rows_of_a_few_keys_are_read_without_a_scan(spark, output):
+    table = Journal(output, "id string", lookup_key="id")
+    table.append(spark.range(200_000, numPartitions=1), "all")
+    wanted = spark.range(0, 200_000, 15_000).select(F.col("id").cast("string"))
+    found = table.read(scope=table.scope_of(wanted))
+    assert sorted(found.collect()) == sorted(wanted.collect())
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 20_000
+
+
+def test_a_mirror_reads_only_added_files_and_starts_anew_if_one_changed(spark, make_tables, output):
+    tables, schema = Tables(spark, make_tables(link_headers=[("a", 0, None)])), SCHEMAS["link_headers"]
+
+    def refreshed() -> list[list[str]]:
+        mirror = Mirror(output, tables.location("link_headers"), schema, "uri")
+        mirror.refresh()
+        return [sorted(row.uri for row in rows_of(mirror.scan([part]))) for part in mirror.parts()]
+
+    assert refreshed() == refreshed() == [["a"]]
+    add_file(tables.folder, "link_headers", [("b", 0, None)])
+    assert refreshed() == [["a"], ["b"]]
+    pq.write_table(arrow_table([("c", 0, None)], schema), f"{tables.folder}/link_headers.parquet/part-0.parquet")
+    assert refreshed() == [["b", "c"]]
+
+
+def test_opening_tables_leaves_the_session_as_it_was(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = dict(session.conf.getAll)
+    Tables(session, sample_dir).read("sinks").count()
+    assert dict(session.conf.getAll) == before
+
+
 def test_a_ledger_takes_each_key_once(spark, output):
     ledger = Ledger(output, "id bigint", "id")
     assert ledger.unseen(spark.range(0)) is None
