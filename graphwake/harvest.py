@@ -1,8 +1,9 @@
 """The repositories' current state, as a harvester left it in the input tables."""
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,21 +11,36 @@ from pyspark.sql import functions as F
 from graphwake.functions.fields import with_id
 from graphwake.operators import resources
 from graphwake.operators.dispatch import ContentType
-from graphwake.operators.frames import is_small, stacked
-from graphwake.operators.joins import having_key_in, narrowed_to, skew_join
+from graphwake.operators.frames import stacked
+from graphwake.operators.joins import narrowed_to, skew_join
 from graphwake.operators.steps import parent_chains, steps_of
 from graphwake.operators.traversal import LinkGraph
 from graphwake.parallel import concurrently
 from graphwake.sources.fetches import judged_exports
-from graphwake.sources.tables import Tables
+from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.sources.transforms import OK, parsed_responses
+from graphwake.storage.folders import Location
+from graphwake.storage.journal import Journal
+from graphwake.storage.mirror import Mirror
+from graphwake.storage.scope import EVERYTHING, Scope
 from graphwake.storage.scratch import Scratch
 
 # Why a resource can lack named fields, besides the verdicts on a response.
 NO_KEY, NEVER_FETCHED = "no_transform_key", "never_fetched"
 
-# The harvested tables, each with the column that says whose row it is.
-_OWNER_COLUMNS = {"triples": "doc_uri", "link_headers": "uri", "transform_results": "uri", "export_documents": "uri"}
+# The harvested tables that each kind of content comes from, besides the graphs.
+CONTENT_TABLES = {
+    ContentType.NAMED_FIELDS: ("link_headers", "transform_results"),
+    ContentType.EXPORT: ("export_documents",),
+}
+
+# The lookups of a harvest that are derived from each table.
+_DEPENDANTS = {
+    "triples": ("triples", "marks", "profiles", "chains", "containment", "fields"),
+    "link_headers": ("profiles", "fields"),
+    "transform_results": ("fields",),
+    "export_documents": ("exported",),
+}
 
 
 def resource_fields(tables: Tables) -> DataFrame:
@@ -56,49 +72,30 @@ def expected_documents(tables: Tables) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _Excerpt(Tables):
-    """Input tables of which only the harvested rows of some ``uris`` are read."""
-
-    uris: DataFrame
-
-    def read(self, name: str) -> DataFrame:
-        return narrowed_to(super().read(name), self.uris.toDF(_OWNER_COLUMNS[name]), _OWNER_COLUMNS[name])
-
-
 class Harvest:
     """Lookups into the harvested tables, for routing steps and fetching their content.
 
-    Each lookup table is derived on first use and stored, so that later batches and other sinks join
-    with one narrow row per resource and leave the graphs alone.
+    Each lookup table is derived on first use and stored, so that all sinks join with one narrow row per
+    resource and leave the graphs alone. Leaving a ``with`` block releases them.
     """
 
-    def __init__(self, tables: Tables, scratch: Scratch | None = None):
+    def __init__(self, tables: Tables):
         self.tables = tables
         self.vocabulary = tables.vocabulary
-        self._version = self._current_version()
-        self._scratch = scratch or Scratch(tables.spark)
-        self._has_served = False
+        self._scratches: dict[str, Scratch] = defaultdict(partial(Scratch, tables.spark))
 
-    def refreshed(self) -> "Harvest":
-        """This harvest if its tables are unchanged. Otherwise a new one, and this one is spent."""
-        if self._current_version() == self._version:
-            return self
-        self._scratch.release()
-        return Harvest(self.tables)
+    def forget(self, tables: Collection[str] = tuple(_DEPENDANTS)) -> None:
+        """Release the lookups that stem from these tables. Results that were built on them can't be read any more."""
+        for lookup in {lookup for name in tables for lookup in _DEPENDANTS[name]}:
+            vars(self).pop(lookup, None)
+            if lookup in self._scratches:
+                self._scratches.pop(lookup).release()
 
-    def serving(self, steps: DataFrame, scratch: Scratch) -> "Harvest":
-        """The harvest to look up ``steps`` in: this one, or one of just their resources, kept in ``scratch``.
+    def __enter__(self) -> "Harvest":
+        return self
 
-        Deriving the lookups for every resource pays for a large batch, or once the harvest has outlasted one.
-        """
-        has_outlasted_a_batch, self._has_served = self._has_served, True
-        if has_outlasted_a_batch or not is_small(steps.select("uri")):
-            return self
-        headers = having_key_in(self.tables.read("link_headers"), steps, "uri")
-        descriptions = resources.description_links(headers).select(F.col("described_by").alias("uri"))
-        uris = scratch.store(stacked(steps.select("uri"), descriptions).distinct())
-        return Harvest(_Excerpt(self.tables.spark, self.tables.folder, uris), scratch)
+    def __exit__(self, *_exception) -> None:
+        self.forget()
 
     def prepare(self, content_types: Collection[str]) -> None:
         """Derive, side by side, the lookups that sinks of these content types need, and no others."""
@@ -116,30 +113,30 @@ class Harvest:
     @cached_property
     def marks(self) -> DataFrame:
         marks = resources.resource_marks(self.triples, self.vocabulary)
-        return self._scratch.store(marks.select("uri", "indexable"))
+        return self._scratches["marks"].store(marks.select("uri", "indexable"))
 
     @cached_property
     def profiles(self) -> DataFrame:
         keys = resources.found_transforms(self.triples, self.tables.read("link_headers"), self.vocabulary)
         profiles = resources.resource_profiles(self.triples, self.vocabulary)
-        return self._scratch.store(profiles.join(keys.drop("source_uri"), "uri", "left"))
+        return self._scratches["profiles"].store(profiles.join(keys.drop("source_uri"), "uri", "left"))
 
     @cached_property
     def chains(self) -> DataFrame:
-        return parent_chains(self.triples, self.vocabulary, self._scratch)
+        return parent_chains(self.triples, self.vocabulary, self._scratches["chains"])
 
     @cached_property
     def containment(self) -> LinkGraph:
-        return LinkGraph(resources.containment_links(self.triples, self.vocabulary), self._scratch)
+        return LinkGraph(resources.containment_links(self.triples, self.vocabulary), self._scratches["containment"])
 
     @cached_property
     def fields(self) -> DataFrame:
-        return self._scratch.store(resource_fields(self.tables))
+        return self._scratches["fields"].store(resource_fields(self.tables))
 
     @cached_property
     def exported(self) -> DataFrame:
         usable = judged_exports(self.tables.read("export_documents")).where("usable")
-        return self._scratch.store(usable.select("uri", F.col("usable").alias("has_export")))
+        return self._scratches["exported"].store(usable.select("uri", F.col("usable").alias("has_export")))
 
     def steps(self, changes: DataFrame) -> DataFrame:
         """The changes and the parent updates that they cascade to."""
@@ -176,5 +173,62 @@ class Harvest:
             return skew_join(rows, exports.where("usable").select("uri", "content"), "uri")
         return rows
 
-    def _current_version(self) -> list[tuple[int, ...]]:
-        return [self.tables.location(name).fingerprint() for name in _OWNER_COLUMNS]
+
+@dataclass(frozen=True)
+class _Excerpt(Tables):
+    """The harvested rows of the resources in a ``scope``, read from tables that are sorted for that."""
+
+    copies: Mapping[str, Journal]
+    scope: Scope
+
+    def read(self, name: str) -> DataFrame:
+        return self.copies[name].current(self.scope)
+
+
+class BatchHarvest(Harvest):
+    """A harvest that reads only what one batch after another needs.
+
+    It keeps a mirror of the graphs and of the ``other_tables`` under ``folder``, to which only new files are added.
+    A lookup is derived again only if the batch needs other resources, or a table that it reads has changed.
+    Without ``whole_graphs``, only the triples that route steps are mirrored.
+    """
+
+    def __init__(self, tables: Tables, folder: Location, other_tables: Collection[str], whole_graphs: bool):
+        super().__init__(tables)
+        self.source = tables
+        self._mirrors = {
+            name: Mirror(folder / name, tables.location(name), SCHEMAS[name], "uri") for name in other_tables
+        }
+        mirror = partial(Mirror, source=tables.location("triples"), schema=SCHEMAS["triples"], key="doc_uri")
+        if whole_graphs:
+            self._mirrors["triples"] = mirror(folder / "triples")
+        else:
+            reduce = partial(resources.routing_triples, vocabulary=self.vocabulary)
+            self._mirrors["triples"] = mirror(folder / "routing_triples", reduce=reduce, recipe=repr(self.vocabulary))
+        self._copies: dict[str, Journal] = {}
+        self._versions: dict[str, tuple] = {}
+
+    def synchronize(self) -> None:
+        """Take in what the harvester has written since the last call."""
+        self._copies = {name: self.source.kept(name) or mirror for name, mirror in self._mirrors.items()}
+        concurrently(self.source.spark, *(copy.refresh for copy in self._copies.values() if isinstance(copy, Mirror)))
+
+    def focus(self, rows: DataFrame) -> None:
+        """From now on answer for the ``uri`` of these rows and the parents that they cascade to."""
+        size = self._copies["triples"].folder.size()
+        scope, wider = None, Scope.of(rows.select("uri"), size)
+        while wider != scope:
+            scope = wider
+            self.tables = _Excerpt(self.source.spark, self.source.folder, self._copies, scope)
+            if scope != EVERYTHING:
+                wider = scope | Scope.of(self._further_uris(), size)
+        versions = {name: (scope, copy.parts()) for name, copy in self._copies.items()}
+        self.forget([name for name, version in versions.items() if version != self._versions.get(name)])
+        self._versions = versions
+
+    def _further_uris(self) -> DataFrame:
+        """The parents and descriptions of the resources in view."""
+        parents = resources.cascade_parents(self.tables.read("triples"), self.vocabulary).select("parent")
+        if "transform_results" not in self._copies:
+            return parents
+        return parents.union(resources.description_links(self.tables.read("link_headers")).select("described_by"))

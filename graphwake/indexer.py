@@ -7,10 +7,11 @@ A batch is taken in, planned and delivered, and each stage leaves its tables in
     steps/                  the steps they turn into, with the outcome at each sink
     sinks/NAME/             what each stored sink holds
     failures/NAME/          the steps that failed or were rejected at each sink
+    mirrors/                the harvested tables, sorted so that a batch reads only its own resources
 
 A stage does whatever batches the stage before has and it lacks. So a run that stopped anywhere is
 finished by the next one, and a sink that broke down, was left out of a run or is new catches up later
-without holding up the others.
+without holding up the others. Outcomes and content always come from the same state of the harvest.
 """
 
 import logging
@@ -21,15 +22,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphwake.harvest import Harvest
-from graphwake.operators import dispatch, intake, reindex
-from graphwake.operators.frames import is_small, stacked
-from graphwake.operators.steps import FIRST_TICK, STEP_SCHEMA, Clock, message_changes, visit_changes
+from graphwake.harvest import CONTENT_TABLES, BatchHarvest, Harvest
+from graphwake.operators import dispatch, intake, reindex, resources
+from graphwake.operators.dispatch import NOT_DUE, ContentType
+from graphwake.operators.frames import stacked
+from graphwake.operators.joins import having_key_in
+from graphwake.operators.steps import FIRST_TICK, STEP_SCHEMA, Clock, message_changes, positions_after, visit_changes
+from graphwake.operators.traversal import LinkGraph
 from graphwake.parallel import concurrently
-from graphwake.sinks.base import UNINDEX, Batch, Sink
+from graphwake.sinks.base import UNINDEX, Batch, Sink, WithContent
+from graphwake.sources.messages import is_ordered_by_seq
 from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.storage.folders import Location
-from graphwake.storage.journal import SNAPSHOT, Journal, Ledger
+from graphwake.storage.journal import Journal, Ledger
 from graphwake.storage.scratch import Scratch
 
 logger = logging.getLogger(__name__)
@@ -46,7 +51,8 @@ class SinksBehind(RuntimeError):
 class Indexer:
     """Feeds ``sinks`` from the harvested ``tables`` and keeps its records under ``output``.
 
-    With ``merge_repeats``, of the requests in a batch that ask for the same thing only the last is
+    Without a ``clock`` it keeps to that of the folder, and a new folder goes by ``seq`` if that orders its
+    messages. With ``merge_repeats``, of the requests in a batch that ask for the same thing only the last is
     carried out. That changes nothing for sinks that keep only a resource's last update.
     """
 
@@ -55,17 +61,21 @@ class Indexer:
         tables: Tables,
         sinks: Sequence[Sink],
         output: Location,
-        clock: Clock = Clock.SEQUENCE,
+        clock: Clock | None = None,
         merge_repeats: bool = False,
     ):
         if not sinks or len({sink.name.lower() for sink in sinks}) < len(sinks):
             raise ValueError("An indexer needs at least one sink, and each sink a name of its own.")
         self.spark = tables.spark
+        self.tables = tables
         self.sinks = list(sinks)
         self.output = output
         self.clock = clock
         self.merge_repeats = merge_repeats
-        self.harvest = Harvest(tables)
+
+        needs = {kind for sink in sinks for kind in (sink.content_type, sink.spec.content_type)}
+        other_tables = [name for kind in needs for name in CONTENT_TABLES.get(kind, ())]
+        self.harvest = BatchHarvest(tables, output / "mirrors", other_tables, whole_graphs=ContentType.RDF in needs)
 
         outcomes = ", ".join(f"`{sink.name}`: string" for sink in sinks)
         self.messages = Ledger(output / "messages", MESSAGE_RECORD, "seq")
@@ -73,33 +83,46 @@ class Indexer:
         self.quarantine = Journal(output / "quarantine", MESSAGE_RECORD)
         self.steps = Journal(output / "steps", f"{STEP_SCHEMA}, outcomes struct<{outcomes}>")
         self._failures = {sink.name: self._failure_log(sink.name) for sink in sinks}
-        self._content_types = {sink.spec.content_type for sink in sinks}
         self._breakdowns: dict[str, Exception] = {}
 
     def run(self, messages: DataFrame | None = None, requests: DataFrame | None = None) -> None:
-        """As ``process``, but raise ``SinksBehind`` at the end if a sink broke down."""
-        self.process(messages, requests)
+        """As ``process``, but then release the lookups, and raise ``SinksBehind`` if a sink broke down."""
+        try:
+            self.process(messages, requests)
+        finally:
+            self.harvest.forget()
         self.raise_if_behind()
 
     def process(self, messages: DataFrame | None = None, requests: DataFrame | None = None) -> None:
         """Take the messages and requests not seen before, and bring every sink up to date."""
+        self._breakdowns.clear()
         arrivals = self._unseen(messages, requests)
         creations = [partial(self._shielded, sink, sink.create) for sink in self.sinks]
-        if not arrivals and not self._has_unfinished_batches():
+        if arrivals or self._has_unfinished_batches():
+            self.keep_to_one_clock(messages)
+            records = [partial(ledger.record, rows) for ledger, rows in arrivals.items()]
+            concurrently(self.spark, self.harvest.synchronize, *records, *creations)
+            concurrently(self.spark, self._set_unusable_aside, self._work_off_batches)
+            self._tidy_records()
+        else:
             concurrently(self.spark, *creations)
-            return
-
-        self._keep_to_one_clock()
-        self.harvest = self.harvest.refreshed()
-        lookups = [lambda: self.harvest.chains]
-        if is_small(self.harvest.triples):
-            lookups.append(partial(self.harvest.prepare, self._content_types))
-        unplanned, *_ = concurrently(self.spark, partial(self._take, arrivals), *lookups, *creations)
-        with Scratch(self.spark) as scratch:
-            planned = {batch: self._plan(changes, batch, scratch) for batch, changes in unplanned.items()}
-            deliveries = [partial(self._shielded, sink, partial(self._catch_up, sink, planned)) for sink in self.sinks]
-            concurrently(self.spark, self._set_unusable_aside, *deliveries)
-        self._tidy_records()
+        concurrently(self.spark, *(partial(self._shielded, sink, sink.finish_run) for sink in self._working_sinks()))
+
+    def redeliver(self, due: DataFrame, batch: str) -> None:
+        """Update each ``uri`` again at its ``sink``, as if that had been asked at ``arrived_ts``.
+
+        The updates come after all steps so far, in the order of their URIs, and don't cascade. A ``batch`` that
+        was planned before is only finished.
+        """
+        asked = due.groupBy("uri").agg(F.collect_set("sink").alias("sinks"), F.max("arrived_ts").alias("arrived_ts"))
+        outcomes = (
+            F.when(F.array_contains("sinks", sink.name), intake.UPDATE).otherwise(NOT_DUE).alias(sink.name)
+            for sink in self.sinks
+        )
+        step = {"action": F.lit(intake.UPDATE), "depth": F.lit(0), "outcomes": F.struct(*outcomes)}
+        position = positions_after(self.steps.read(), F.col("uri"))
+        self.steps.append(asked.withColumns({**step, "position": position}), batch)
+        self.run()
 
     def request_for(self, base_uri: str, recursive: bool = True) -> DataFrame:
         """A reindex request made now. Its id is the time in microseconds."""
@@ -111,24 +134,36 @@ class Indexer:
             F.timestamp_micros(F.lit(now)).alias("requested_ts"),
         )
 
+    def keep_to_one_clock(self, messages: DataFrame | None) -> None:
+        """Settle what orders the steps, or raise if the folder's clock can't order such messages."""
+        seq_orders = messages is None or is_ordered_by_seq(messages)
+        in_use = next((clock for clock in Clock if (self.output / "clock" / clock).exists()), None)
+        clock = self.clock or in_use or (Clock.SEQUENCE if seq_orders else Clock.ARRIVAL)
+        if in_use not in (None, clock):
+            raise ValueError(f"The steps in {self.output.path} are ordered by {in_use}, not by {clock}.")
+        if clock == Clock.SEQUENCE and not seq_orders:
+            raise ValueError(f"Messages from several partitions can only be ordered by {Clock.ARRIVAL}.")
+        self.clock = clock
+        (self.output / "clock" / clock).make_folder()
+
     def raise_if_behind(self) -> None:
         if self._breakdowns:
             names = ", ".join(sorted(self._breakdowns))
             raise SinksBehind(f"These sinks are behind: {names}") from next(iter(self._breakdowns.values()))
 
     def compact(self) -> None:
-        """Finish any open batch, then rewrite every table as one part. This also happens by itself when due."""
+        """Finish any open batch, then rewrite every table as one part. Small parts are merged without being asked."""
         self.run()
         concurrently(self.spark, *(partial(sink.tidy, force=True) for sink in self.sinks))
         self._tidy_records(force=True)
 
     def outcomes(self, sink: Sink, batch: str | None = None) -> DataFrame:
-        """The steps so far, or those of one batch, with their ``outcome`` at one sink."""
-        steps = self._planned_outcomes(sink, batch)
+        """The steps so far, or those of one batch, with the ``outcome`` that was planned at one sink."""
+        steps = _at(sink, self.steps.read(batch))
         if steps.where(F.col("outcome").isNull()).isEmpty():
             return steps
         # Some steps were planned by a run that didn't have this sink.
-        routed = self.harvest.with_status(steps, [sink.spec.content_type])
+        routed = Harvest(self.tables).with_status(steps, [sink.spec.content_type])
         return routed.withColumn("outcome", F.coalesce("outcome", dispatch.outcome(sink.spec))).select(steps.columns)
 
     def waiting_batches(self) -> dict[str, list[str]]:
@@ -150,24 +185,23 @@ class Indexer:
             arrivals[self.requests] = intake.answered_requests(new)
         return arrivals
 
-    def _keep_to_one_clock(self) -> None:
-        for other in set(Clock) - {self.clock}:
-            if (self.output / "clock" / other).exists():
-                raise ValueError(f"The steps in {self.output.path} are ordered by {other}, not by {self.clock}.")
-        (self.output / "clock" / self.clock).make_folder()
-
-    def _take(self, arrivals: dict[Ledger, DataFrame]) -> dict[str, DataFrame]:
-        """Record the arrivals, and return the changes of every batch that has no steps yet."""
-        for ledger, rows in arrivals.items():
-            ledger.record(rows)
-        changes = {}
+    def _work_off_batches(self) -> None:
+        """Deliver the planned steps that any sink lacks, then plan and deliver what was taken in."""
+        if history := self.steps.settled_parts():
+            newcomers = [sink for sink in self._working_sinks() if not self._failures[sink.name].exists()]
+            self._catch_up(newcomers, f"history-{history[-1].serial}", partial(self.steps.scan, history))
+        lacking = {sink.name: _lacking(self.steps, self._failures[sink.name]) for sink in self.sinks}
+        for batch in self.steps.batches():
+            behind = [sink for sink in self._working_sinks() if batch in lacking[sink.name]]
+            self._catch_up(behind, batch, partial(self.steps.read, batch))
+
         for batch in _lacking(self.messages, self.steps):
-            changes[batch] = message_changes(self.messages.read(batch).where(intake.is_accepted()), self.clock)
+            self._take_on(batch, message_changes(self.messages.read(batch).where(intake.is_accepted()), self.clock))
         for batch in _lacking(self.requests, self.steps):
-            changes[batch] = self._request_changes(self.requests.read(batch))
-        return changes
+            with Scratch(self.spark) as scratch:
+                self._take_on(batch, self._request_changes(self.requests.read(batch), scratch))
 
-    def _request_changes(self, answers: DataFrame) -> DataFrame:
+    def _request_changes(self, answers: DataFrame, scratch: Scratch) -> DataFrame:
         requests = reindex.accepted_requests(answers)
         if self.merge_repeats:
             requests = reindex.without_repeats(requests, self.clock)
@@ -175,40 +209,58 @@ class Indexer:
             tick = F.unix_micros("requested_ts")
         else:
             tick = F.lit(self.messages.read().agg(F.coalesce(F.max("seq"), F.lit(FIRST_TICK))).first()[0])
-        return visit_changes(reindex.visits(requests, self.harvest.containment), tick)
-
-    def _plan(self, changes: DataFrame, batch: str, scratch: Scratch) -> Harvest:
-        """Store a batch's steps with their outcomes, and return the harvest that decided them."""
-        harvest, steps = self.harvest, self.harvest.steps(changes)
-        if not is_small(harvest.triples):
-            # Only once they are stored can the steps be known to be few, which spares the harvest a shuffle.
-            steps = scratch.store(steps)
-            harvest = harvest.serving(steps, scratch)
-            harvest.prepare(self._content_types)
+        links = resources.containment_links(self.tables.read("triples"), self.tables.vocabulary)
+        return visit_changes(reindex.visits(requests, LinkGraph(links, scratch)), tick)
+
+    def _take_on(self, batch: str, changes: DataFrame) -> None:
+        """Store a new batch's steps with their outcomes, and deliver them."""
+        self.harvest.focus(changes)
+        prepare = partial(self.harvest.prepare, _content_types(self.sinks))
+        steps, _ = concurrently(self.spark, partial(self.harvest.steps, changes), prepare)
         outcomes = F.struct(*(dispatch.outcome(sink.spec).alias(sink.name) for sink in self.sinks))
-        self.steps.append(harvest.with_status(steps, self._content_types).withColumn("outcomes", outcomes), batch)
-        return harvest
+        judged = self.harvest.with_status(steps, _content_types(self.sinks)).withColumn("outcomes", outcomes)
+        self.steps.append(judged, batch)
+        self._deliver(self._working_sinks(), batch, self.steps.read(batch))
 
-    def _planned_outcomes(self, sink: Sink, batch: str | None) -> DataFrame:
-        return self.steps.read(batch).withColumn("outcome", F.col("outcomes")[sink.name]).drop("outcomes")
+    def _catch_up(self, sinks: Sequence[Sink], batch: str, read_steps: Callable[[], DataFrame]) -> None:
+        """Deliver steps that were planned earlier. The harvest may have changed since, so they are judged again."""
+        if not sinks:
+            return
+        steps, planned = read_steps(), F.col("outcomes")
+        self.harvest.focus(steps)
+        self.harvest.prepare(_content_types(sinks))
+        outcomes = (
+            F.when(planned[sink.name] == NOT_DUE, NOT_DUE).otherwise(dispatch.outcome(sink.spec)).alias(sink.name)
+            for sink in sinks
+        )
+        judged = self.harvest.with_status(steps, _content_types(sinks)).withColumn("outcomes", F.struct(*outcomes))
+        with Scratch(self.spark) as scratch:
+            self._deliver(sinks, batch, scratch.store(judged.select(steps.columns)))
 
     def _set_unusable_aside(self) -> None:
         for batch in _lacking(self.messages, self.quarantine):
             self.quarantine.append(self.messages.read(batch).where(~intake.is_accepted()), batch)
 
-    def _catch_up(self, sink: Sink, just_planned: dict[str, Harvest]) -> None:
-        sink.create()
-        log, parts = self._failures[sink.name], self.steps.parts()
-        if parts and parts[0].batch == SNAPSHOT and not log.exists():
-            self._deliver(sink, f"history-{parts[0].serial}", self.outcomes(sink, SNAPSHOT), self.harvest)
-        for batch in _lacking(self.steps, log):
-            if batch in just_planned:
-                self._deliver(sink, batch, self._planned_outcomes(sink, batch), just_planned[batch])
-            else:
-                self._deliver(sink, batch, self.outcomes(sink, batch), self.harvest)
-        sink.tidy()
-
-    def _deliver(self, sink: Sink, batch: str, steps: DataFrame, harvest: Harvest) -> None:
+    def _deliver(self, sinks: Sequence[Sink], batch: str, steps: DataFrame) -> None:
+        """Apply a batch to sinks side by side. Its graphs are fetched once for all sinks that want them."""
+        graph_sinks = [sink for sink in sinks if sink.content_type == ContentType.RDF]
+        sharing = graph_sinks if len(graph_sinks) > 1 else []
+
+        def delivery(sink: Sink, with_content: WithContent) -> Callable[[], None]:
+            return partial(self._shielded, sink, partial(self._apply, sink, batch, _at(sink, steps), with_content))
+
+        def deliver_graphs() -> None:
+            updated = steps.where(intake.is_update()).select(F.col("uri").alias("doc_uri"))
+            with Scratch(self.spark) as scratch:
+                graphs = scratch.store(having_key_in(self.harvest.triples, updated, "doc_uri"))
+                with_graphs = partial(resources.with_graphs, triples=graphs)
+                concurrently(self.spark, *(delivery(sink, with_graphs) for sink in sharing))
+
+        fetching = (sink for sink in sinks if sink not in sharing)
+        deliveries = [delivery(sink, partial(self.harvest.with_content, sink.content_type)) for sink in fetching]
+        concurrently(self.spark, *deliveries, *([deliver_graphs] if sharing else []))
+
+    def _apply(self, sink: Sink, batch: str, steps: DataFrame, with_content: WithContent) -> None:
         """Apply one batch to one sink. Its failure log, even if empty, marks the batch as done."""
         outcome = F.col("outcome")
         deliveries = steps.where(outcome.isin(*dispatch.DELIVERED))
@@ -216,7 +268,6 @@ class Indexer:
             unmarked = steps.where(outcome == dispatch.SKIPPED)
             deliveries = stacked(deliveries, unmarked.withColumn("action", F.lit(UNINDEX)))
         failed = steps.where(outcome.isin(*dispatch.FAILED)).withColumn("reason", outcome)
-        with_content = partial(harvest.with_content, sink.content_type)
         with Scratch(self.spark) as scratch:
             refused = sink.apply(Batch(batch, deliveries.drop("outcome"), with_content, scratch))
             self._failures[sink.name].append(failed if refused is None else stacked(failed, refused), batch)
@@ -229,8 +280,9 @@ class Indexer:
         except Exception as error:
             logger.exception("Sink %s broke down and will be tried again.", sink.name)
             self._breakdowns[sink.name] = error
-        else:
-            self._breakdowns.pop(sink.name, None)
+
+    def _working_sinks(self) -> list[Sink]:
+        return [sink for sink in self.sinks if sink.name not in self._breakdowns]
 
     def _has_unfinished_batches(self) -> bool:
         stages = [(self.messages, self.quarantine), (self.messages, self.steps), (self.requests, self.steps)]
@@ -239,7 +291,7 @@ class Indexer:
         return is_any_sink_new or any(_lacking(earlier, later) for earlier, later in stages)
 
     def _tidy_records(self, force: bool = False) -> None:
-        """Compacting forgets batch names, so it waits for every sink that the folder has ever had."""
+        """Tidying forgets batch names, so it waits for every sink that the folder has ever had."""
         if not (force or self.steps.is_fragmented()) or self._has_unfinished_batches():
             return
         logs = [self._failure_log(path.rpartition("/")[2]) for path in self.output.glob("failures/*")]
@@ -247,12 +299,20 @@ class Indexer:
             # Earlier stages go first, so that a stop in between leaves no batch looking unfinished.
             for table in (self.messages, self.requests, self.quarantine, self.steps, *logs):
                 if table.exists():
-                    table.compact()
+                    (table.compact if force else table.merge_recent)()
 
     def _failure_log(self, sink_name: str) -> Journal:
         return Journal(self.output / "failures" / sink_name, FAILURE_RECORD)
 
 
+def _at(sink: Sink, steps: DataFrame) -> DataFrame:
+    return steps.withColumn("outcome", F.col("outcomes")[sink.name]).drop("outcomes")
+
+
+def _content_types(sinks: Sequence[Sink]) -> set[str]:
+    return {sink.spec.content_type for sink in sinks}
+
+
 def _lacking(earlier: Journal, later: Journal) -> list[str]:
     done = set(later.batches())
     return [batch for batch in earlier.batches() if batch not in done]

@@ -17,6 +17,9 @@ RETRIEVAL_FAILED = "retrieval_failed"
 NO_TRANSFORM = "error_no_content"
 REJECTED = "rejected"
 
+# The outcome of a repeated update at the sinks that it isn't repeated for.
+NOT_DUE = "not_due"
+
 DELIVERED = (UPDATE, REMOVE)
 RETRIABLE = (RETRIEVAL_FAILED, NO_TRANSFORM)
 FAILED = (*RETRIABLE, REJECTED)

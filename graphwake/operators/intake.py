@@ -66,6 +66,11 @@ def last_seq_before(events: DataFrame, time: datetime) -> int | None:
     return events.where(F.col("received_ts") < time).agg(F.max("seq")).first()[0]
 
 
+def arrived_by(events: DataFrame, time: datetime | None) -> DataFrame:
+    """Every message up to the last that was received before ``time``, or all of them for None."""
+    return events if time is None else events.where(F.col("seq") <= F.lit(last_seq_before(events, time)))
+
+
 def gone_resources(messages: DataFrame) -> DataFrame:
     """The URIs whose last message is a removal, with its ``removed_seq``."""
     last = messages.groupBy("uri").agg(

@@ -46,9 +46,9 @@ def rdf_xml_pieces(graphs: DataFrame) -> DataFrame:
     return _by_subject(graphs, rdf_text.xml_subject(), rdf_text.xml_property(), rdf_text.XML_SUBJECT_END, frame)
 
 
-def empty_pieces(files: DataFrame) -> DataFrame:
-    """A file of no bytes for each row."""
-    return _one_piece_each(files, _piece(F.lit(_HEAD), Slot.FRAME, F.lit("")))
+def sole_pieces(files: DataFrame, text: Column) -> DataFrame:
+    """For each row, a file that consists of ``text``."""
+    return _one_piece_each(files, _piece(F.lit(_HEAD), Slot.FRAME, text))
 
 
 def _by_subject(
@@ -87,11 +87,12 @@ class RdfFormat:
     extension: str
     pieces: Callable[[DataFrame], DataFrame]
     fits: Callable[[], Column] | None = None
+    empty_graph: str = ""
 
 
 NTRIPLES = RdfFormat(".nt", ntriples_pieces)
 TURTLE = RdfFormat(".ttl", turtle_pieces)
 N3 = RdfFormat(".n3", turtle_pieces)
-RDF_XML = RdfFormat(".rdf.xml", rdf_xml_pieces, rdf_text.fits_rdf_xml)
+RDF_XML = RdfFormat(".rdf.xml", rdf_xml_pieces, rdf_text.fits_rdf_xml, rdf_text.XML_START + rdf_text.XML_END)
 
 RDF_FORMATS = {"ntriples": NTRIPLES, "turtle": TURTLE, "n3": N3, "rdf-xml": RDF_XML}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphwake.functions.links import description_target
-from graphwake.functions.rdf_terms import LITERAL, is_about_resource, is_link
+from graphwake.functions.rdf_terms import LITERAL, TRIPLE_COLUMNS, is_about_resource, is_link
 from graphwake.operators.joins import skew_join
 from graphwake.vocabulary import Vocabulary
 
@@ -50,6 +50,32 @@ def _marks(vocabulary: Vocabulary) -> list[Column]:
     ]
 
 
+def graph_digests(triples: DataFrame, key: str = "doc_uri") -> DataFrame:
+    """For each ``key`` a ``digest`` of its set of triples, which neither their order nor repeats change."""
+    triple = F.xxhash64(*TRIPLE_COLUMNS, F.col("o_datatype").isNull())
+    return triples.select(key, triple.alias("triple")).distinct().groupBy(key).agg(F.bit_xor("triple").alias("digest"))
+
+
+def routing_triples(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The triples that decide where a step goes. Of a graph's others, one blank row shows that it exists."""
+    decides = F.col("p").isin(vocabulary.rdf_type, vocabulary.has_parent, vocabulary.has_transform)
+    terms = (F.when(decides, F.col(name)).otherwise("").alias(name) for name in TRIPLE_COLUMNS)
+    return triples.select("doc_uri", *terms).distinct()
+
+
+def cascade_parents(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each binary's description that has a parent, as ``uri``, with the smallest as ``parent``."""
+    names_parent = is_link(vocabulary.has_parent) & is_about_resource()
+    is_description = marks_binary_description(vocabulary)
+    return (
+        triples.where(names_parent | is_description)
+        .groupBy(_uri())
+        .agg(F.min(F.when(names_parent, F.col("o"))).alias("parent"), F.bool_or(is_description).alias("passes"))
+        .where(F.col("passes") & F.col("parent").isNotNull())
+        .drop("passes")
+    )
+
+
 def resource_uris(triples: DataFrame) -> DataFrame:
     return triples.select(_uri()).distinct()
 

@@ -10,10 +10,9 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphwake.functions.rdf_terms import is_about_resource, is_link
 from graphwake.operators.intake import UPDATE, is_update
 from graphwake.operators.joins import skew_join
-from graphwake.operators.resources import marks_binary_description
+from graphwake.operators.resources import cascade_parents
 from graphwake.storage.scratch import Scratch
 from graphwake.vocabulary import Vocabulary
 
@@ -70,6 +69,12 @@ def position_after(rows: DataFrame) -> Column:
     return position(*last[:-1], rank=max(last["rank"], 0) + 1)
 
 
+def positions_after(steps: DataFrame, uri: Column) -> Column:
+    """Positions in the order of ``uri``, after all ``steps`` and before any later message or request."""
+    tick, lane, number, level, *_ = steps.agg(F.coalesce(F.max("position"), initial_position())).first()[0]
+    return position(tick, lane, number, level + 1, visited=uri)
+
+
 def message_changes(messages: DataFrame, clock: Clock = Clock.SEQUENCE) -> DataFrame:
     """The change that each accepted message announces, ready for ``steps_of``."""
     tick = F.col("seq") if clock == Clock.SEQUENCE else F.unix_micros("received_ts")
@@ -104,15 +109,8 @@ def parent_chains(triples: DataFrame, vocabulary: Vocabulary, scratch: Scratch)
     The chain starts with the resource itself and goes on to its smallest parent, and further while
     the parent is a description too. It ends before it would repeat a URI.
     """
-    names_parent = is_link(vocabulary.has_parent) & is_about_resource()
-    is_description = marks_binary_description(vocabulary)
-    chains = scratch.store(
-        triples.where(names_parent | is_description)
-        .groupBy(F.col("doc_uri").alias("uri"))
-        .agg(F.min(F.when(names_parent, F.col("o"))).alias("parent"), F.bool_or(is_description).alias("passes"))
-        .where(F.col("passes") & F.col("parent").isNotNull())
-        .select("uri", F.array("uri", "parent").alias("chain"), F.lit(True).alias("is_open"))
-    )
+    parents = cascade_parents(triples, vocabulary)
+    chains = scratch.store(parents.select("uri", F.array("uri", "parent").alias("chain"), F.lit(True).alias("is_open")))
     while True:
         longer = chains
         for _ in range(_CHAIN_GROWTH - 1):

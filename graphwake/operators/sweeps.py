@@ -35,9 +35,9 @@ def links_to_child() -> Column:
     return (F.col("o_kind") == URI) & lies_below(F.col("o"), F.col("s"))
 
 
-def graph_name(uri: Column, batch: str) -> Column:
-    """Names a resource's graph as one batch saw it. Later batches may see another."""
-    return F.concat(F.lit(f"{batch} "), uri)
+def graph_name(uri: Column, digest: Column) -> Column:
+    """Names one version of a resource's graph after its content."""
+    return F.concat(F.hex(digest), F.lit(" "), uri)
 
 
 def _resource_of(graph: Column) -> Column:
@@ -63,16 +63,20 @@ def removals_involved(removals: DataFrame) -> DataFrame:
     )
 
 
-def last_sweeps(parents: DataFrame, steps: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+def last_sweeps(
+    parents: DataFrame, steps: DataFrame, links: DataFrame, scratch: Scratch, nearby_steps: DataFrame | None = None
+) -> DataFrame:
     """For each linked ``parent`` and ``child``, the ``position`` of the last sweep, or null if none.
 
     ``parents`` comes from ``removals_involved``. ``steps`` has ``uri``, ``action``, ``position`` and, for an
     update, the ``graph`` that it adds. ``links`` has ``parent``, ``child`` and the ``graph`` that holds the link.
+    Given ``nearby_steps``, which include all steps of the parents, the others are seldom read.
     """
+    nearby = (steps if nearby_steps is None else nearby_steps).withColumnRenamed("uri", "parent")
     links, own_steps = concurrently(
         scratch.spark,
         partial(scratch.store, skew_join(links, parents, "parent", "left_semi").distinct()),
-        partial(scratch.store, skew_join(steps.withColumnRenamed("uri", "parent"), parents, "parent", "left_semi")),
+        partial(scratch.store, skew_join(nearby, parents, "parent", "left_semi")),
     )
     attempts = scratch.store(_attempts(having_key_in(own_steps, links, "parent"), steps, links, scratch))
     sweeps = _undisturbed(attempts, links, scratch)

@@ -14,6 +14,7 @@ from graphwake.operators.intake import is_update
 from graphwake.operators.steps import POSITION_TYPE, initial_position
 from graphwake.storage.folders import Location
 from graphwake.storage.journal import INITIAL, Journal, KeyedTable
+from graphwake.storage.scope import EVERYTHING, Scope
 from graphwake.storage.scratch import Scratch
 
 UNINDEX = "unindex"
@@ -69,6 +70,10 @@ class Sink(ABC):
         Applying a batch a second time must leave the sink as it is.
         """
 
+    def finish_run(self) -> None:
+        """Called once the sink has taken all batches of a run, even if there were none."""
+        self.tidy()
+
     def tidy(self, force: bool = False) -> None:
         """Do upkeep between batches if it is due, or ``force`` is set."""
 
@@ -93,8 +98,13 @@ class StoredSink(Sink):
         return initial
 
     def tidy(self, force: bool = False) -> None:
-        if self.table.is_fragmented() or (force and self.table.exists()):
+        if force and self.table.exists():
             self.compact()
+        self.table.tidy(compact=self.compact)
+
+    def key_of_delivery(self) -> Column:
+        """The entry of the sink that a delivery is for."""
+        return F.col("uri")
 
     def compact(self) -> None:
         """Rewrite the table without the rows that can no longer matter."""
@@ -133,9 +143,6 @@ class TableSink(StoredSink):
     def table_folder(self) -> Location:
         return self.folder
 
-    def key_of_delivery(self) -> Column:
-        return F.col("uri")
-
     def size_of_row(self) -> Column:
         return F.lit(0)
 
@@ -152,8 +159,8 @@ class TableSink(StoredSink):
         self.table.append(self._rows_for(self.table.winners(self._keyed(batch)), batch), batch.name)
         return None
 
-    def read(self) -> DataFrame:
-        return self.table.current().where(~F.col("deleted").eqNullSafe(True)).drop("deleted")
+    def read(self, scope: Scope = EVERYTHING) -> DataFrame:
+        return self.table.current(scope).where(~F.col("deleted").eqNullSafe(True)).drop("deleted")
 
     def sizes(self) -> DataFrame:
         return self.read().select(F.col(self.key).alias("entry"), self.size_of_row().cast("bigint").alias("size"))

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from graphwake.functions.fields import fields_text
 from graphwake.functions.uris import file_path, history_name
 from graphwake.operators.dispatch import Collapse, ContentType
+from graphwake.operators.frames import stacked
 from graphwake.operators.joins import skew_join
 from graphwake.sinks.base import Batch, TableSink, WithContent
 from graphwake.storage.folders import Location
 
 EXPORT_EXTENSION = ".jcr.xml"
 
-FILE_EXISTS = "file_exists"
+FILE_EXISTS, DISPLACED = "file_exists", "displaced"
+
+_WRITE = ("seq", "request_id", "uri", "action")
 
 
 def with_checksum(files: DataFrame) -> DataFrame:
@@ -83,17 +86,29 @@ class ExportFiles(TableSink):
 
 
 class WriteOnceExportFiles(ExportFiles):
-    """An export store in which the first write to a path stays, even the empty file of a removal."""
+    """An export store in which the first write to a path stays, even the empty file of a removal.
+
+    A stream must end the same however it is cut. So with ``in_step_order``, a write that comes in a later batch
+    but from an earlier step takes the file's place, and the write that loses it is logged as 'displaced'.
+    """
 
     collapse = Collapse.FIRST
 
+    def __init__(
+        self, output: Location, name: str = "exports", initial: DataFrame | None = None, in_step_order: bool = False
+    ):
+        super().__init__(output, name, initial)
+        self.in_step_order = in_step_order
+
     def apply(self, batch: Batch) -> DataFrame:
         candidates = batch.scratch.store(self.table.winners(self._keyed(batch)))
-        existing = self.table.read().join(candidates, "path", "left_semi")
-        created = existing.groupBy("path").agg(F.min("position").alias("created_at"))
-        # A file that is no older than a candidate stems from this very batch, or from one that overtook it.
-        is_first = F.col("created_at").isNull() | (F.col("position") <= F.col("created_at"))
-        writes = candidates.join(created, "path", "left").where(is_first)
+        earlier_parts = [part for part in self.table.parts() if part.batch != batch.name]
+        existing = self.table.scan(earlier_parts, self.table.scope_of(candidates.select("path")))
+        holders = existing.groupBy("path").agg(F.min(F.struct("position", *_WRITE)).alias("holder"))
+
+        comes_first = F.lit(self.in_step_order) & (F.col("position") < F.col("holder.position"))
+        writes = candidates.join(holders, "path", "left").where(F.col("holder").isNull() | comes_first)
         self.table.append(self._rows_for(writes, batch), batch.name)
         refused = batch.deliveries.join(writes, ["uri", "position"], "left_anti")
-        return refused.withColumn("reason", F.lit(FILE_EXISTS))
+        displaced = writes.where(F.col("holder").isNotNull()).select("holder.*", F.lit(DISPLACED).alias("reason"))
+        return stacked(refused.withColumn("reason", F.lit(FILE_EXISTS)), displaced)

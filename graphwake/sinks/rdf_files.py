@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphwake.functions.uris import file_path
@@ -11,7 +11,7 @@ from graphwake.operators.frames import stacked
 from graphwake.operators.intake import is_update
 from graphwake.operators.joins import flag_key_in, skew_join
 from graphwake.operators.picks import last_per_key
-from graphwake.operators.rdf_writers import NTRIPLES, RdfFormat, Slot, empty_pieces
+from graphwake.operators.rdf_writers import NTRIPLES, RdfFormat, Slot, sole_pieces
 from graphwake.sinks.base import ORIGIN_SCHEMA, Batch, StoredSink, WithContent
 from graphwake.storage.folders import Location
 from graphwake.storage.journal import INITIAL, Journal
@@ -23,7 +23,7 @@ class RdfFiles(StoredSink):
     """Each resource's graph as a file, which an update rewrites and a removal empties.
 
     Files are kept as pieces (see ``operators.rdf_writers``), so that a graph of any size is written
-    by as many tasks as it needs. One empty piece of each write tells its origin, and a file is the pieces
+    by as many tasks as it needs. One piece of each write tells its origin, and a file is the pieces
     from the batch of the last write to its path.
     """
 
@@ -41,7 +41,7 @@ class RdfFiles(StoredSink):
         super().__init__(output, name, initial)
         self.format = rdf_format
         pieces = "path string, section string, slot int, content binary, bytes bigint, batch string"
-        self.table = Journal(self.folder, f"{pieces}, {ORIGIN_SCHEMA}")
+        self.table = Journal(self.folder, f"{pieces}, {ORIGIN_SCHEMA}", lookup_key="path")
 
     def imported(self, initial: DataFrame) -> DataFrame:
         return initial.withColumns({"bytes": F.octet_length("content"), "batch": F.lit(INITIAL)})
@@ -59,8 +59,11 @@ class RdfFiles(StoredSink):
         self.write(batch.scratch.store(writes), batch.with_content, batch.name)
         return None if failed is None else failed.withColumn("reason", F.lit(NOT_EXPRESSIBLE))
 
+    def key_of_delivery(self) -> Column:
+        return file_path(F.col("uri"), self.format.extension)
+
     def with_path(self, resources: DataFrame) -> DataFrame:
-        return resources.withColumn("path", file_path(F.col("uri"), self.format.extension))
+        return resources.withColumn("path", self.key_of_delivery())
 
     def inexpressible(self, graphs: DataFrame) -> DataFrame:
         """The ``uri`` of each graph that this sink's format can't express."""
@@ -68,9 +71,10 @@ class RdfFiles(StoredSink):
         return graphs.where(misfit).select("uri").distinct()
 
     def write(self, writes: DataFrame, with_content: WithContent, batch: str) -> None:
-        """Store one write per ``path``: the resource's graph for an update, no bytes for a removal."""
+        """Store one write per ``path``: the resource's graph for an update, an empty graph for a removal."""
         updates = writes.where(is_update()).select("uri", "path")
-        pieces = stacked(empty_pieces(writes), self.format.pieces(with_content(updates).drop("uri")))
+        origins = sole_pieces(writes, F.when(is_update(), "").otherwise(self.format.empty_graph))
+        pieces = stacked(origins, self.format.pieces(with_content(updates).drop("uri")))
         stored = {"content": F.col("text").cast("binary"), "bytes": F.octet_length("text"), "batch": F.lit(batch)}
         self.table.append(pieces.withColumns(stored), batch)
 
@@ -93,7 +97,8 @@ class RdfFiles(StoredSink):
 
     def open(self, path: str) -> Iterator[bytes]:
         """The content of one file, piece by piece, so that it never has to fit into memory."""
-        pieces = _current(self.table.read().where(F.col("path") == path))
+        scope = self.table.scope_of(self.table.spark.range(1).select(F.lit(path).alias("path")))
+        pieces = _current(self.table.read(scope=scope).where(F.col("path") == path))
         for piece in pieces.orderBy("section", "slot", "content").select("content").toLocalIterator():
             yield bytes(piece["content"])
 

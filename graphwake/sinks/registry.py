@@ -22,8 +22,13 @@ SINK_NAMES = ("search", "documents", "triples", "history", "snapshots", "exports
 DEFAULT_SINKS = ("triples", "history", "snapshots", "exports")
 
 
-def built_in_sink(name: str, tables: Tables, output: Location, rdf_format: RdfFormat = NTRIPLES) -> StoredSink:
-    """The sink of this name. On first use it starts from its table among ``tables``, if there is one."""
+def built_in_sink(
+    name: str, tables: Tables, output: Location, rdf_format: RdfFormat = NTRIPLES, is_streamed: bool = False
+) -> StoredSink:
+    """The sink of this name. On first use it starts from its table among ``tables``, if there is one.
+
+    Only where it ``is_streamed`` can a late message displace a write-once export.
+    """
     match name:
         case "search":
             return SearchIndex(output, name, tables.read_if_present("search_docs"))
@@ -36,18 +41,22 @@ def built_in_sink(name: str, tables: Tables, output: Location, rdf_format: RdfFo
         case "snapshots":
             return RdfFiles(output, name, stored_files(tables, name), rdf_format)
         case "exports":
-            return WriteOnceExportFiles(output, name, stored_files(tables, name))
+            return WriteOnceExportFiles(output, name, stored_files(tables, name), in_step_order=is_streamed)
         case "recorder":
             return Recorder(output, name)
     raise ValueError(f"There is no built-in sink {name!r}; choose from {', '.join(SINK_NAMES)}.")
 
 
-def registered_sinks(tables: Tables, output: Location, rdf_format: RdfFormat = NTRIPLES) -> list[Sink]:
+def registered_sinks(
+    tables: Tables, output: Location, rdf_format: RdfFormat = NTRIPLES, is_streamed: bool = False
+) -> list[Sink]:
     """The sinks that the table ``sinks`` lists, routed as it says. One that isn't built in gets an outbox."""
     sinks = []
     for spec in registered_specs(tables.read("sinks")):
-        is_built_in = spec.name in SINK_NAMES
-        sink = built_in_sink(spec.name, tables, output, rdf_format) if is_built_in else Outbox(output, spec.name)
+        if spec.name in SINK_NAMES:
+            sink = built_in_sink(spec.name, tables, output, rdf_format, is_streamed)
+        else:
+            sink = Outbox(output, spec.name)
         sink.spec = spec
         sinks.append(sink)
     return sinks

@@ -11,7 +11,7 @@ from graphwake.operators.joins import flag_key_in
 from graphwake.operators.picks import last_per_key
 from graphwake.sinks.base import Batch, TableSink, WithContent
 from graphwake.storage.folders import Location
-from graphwake.storage.journal import INITIAL
+from graphwake.storage.journal import INITIAL, Journal
 
 # Every value of a search document weighs the same.
 BOOST = 1.0
@@ -48,19 +48,20 @@ class LoggedSearchIndex(SearchIndex):
 
     collapse = Collapse.ALL
 
+    def __init__(self, output: Location, name: str, initial: DataFrame | None = None):
+        super().__init__(output, name, initial)
+        self.table = Journal(self.table.folder, self.table.schema, lookup_key=self.key)
+
     def apply(self, batch: Batch) -> None:
         self.table.append(self._rows_for(self._keyed(batch), batch), batch.name)
 
     def read(self) -> DataFrame:
-        return self.table.winners(self.table.read()).where(F.col("deleted").isNull()).drop("deleted")
+        return last_per_key(self.table.read(), [self.key], "position").where(F.col("deleted").isNull()).drop("deleted")
 
     def entries(self) -> DataFrame:
         """The log, without the documents that the index started from."""
         return self.table.read().where(F.col("action").isNotNull())
 
-    def compact(self) -> None:
-        self.table.replace(self.table.read())
-
     def compact_through(self, seq: int) -> None:
         """Of the entries up to ``seq``, keep only those that a replay needs. The swap is atomic.
 

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphwake.functions.rdf_terms import TRIPLE_COLUMNS, TRIPLE_SCHEMA, URI
+from graphwake.functions.uris import enclosing_uris
 from graphwake.operators.dispatch import ContentType
 from graphwake.operators.frames import stacked
 from graphwake.operators.intake import REMOVE, UPDATE, is_removal, is_update
-from graphwake.operators.joins import skew_join
+from graphwake.operators.joins import flag_key_in, having_key_in, skew_join
 from graphwake.operators.picks import last_per_key
+from graphwake.operators.resources import graph_digests
 from graphwake.operators.steps import POSITION_TYPE, position_after
 from graphwake.operators.sweeps import INITIAL_GRAPH, graph_name, last_sweeps, links_to_child, removals_involved
 from graphwake.parallel import concurrently
@@ -19,7 +21,7 @@ from graphwake.storage.folders import Location
 from graphwake.storage.journal import Journal
 from graphwake.storage.scratch import Scratch
 
-_INSERT, _SWEEP = "insert", "sweep"
+_INSERT, _STORED, _SWEEP = "insert", "stored", "sweep"
 
 
 class TripleStore(StoredSink):
@@ -28,10 +30,12 @@ class TripleStore(StoredSink):
     An update deletes the triples whose subject is the resource and inserts the resource's whole graph.
     A removal deletes them too, and those of the children below it that it links to at that moment.
 
-    A batch never rewrites the store. It appends rows whose ``action`` says what they are:
+    A batch never rewrites the store, and a version of a graph is written only once, so the update of an
+    unchanged container costs one row. A row's ``action`` says what it is:
 
-    - 'insert': a triple. If it links to a child, ``graph`` says where it came from.
-    - 'update' or 'remove': a step, which deletes what was inserted for the subject ``s`` before it.
+    - 'insert': a triple of a ``graph``. It is added by every update that names this graph.
+    - 'stored': the note that all triples of a ``graph`` of the resource ``s`` are in the table.
+    - 'update' or 'remove': a step, which deletes what was added for the subject ``s`` before it.
     - 'sweep': the same for a child ``s`` that went with its parent ``swept_by``. A step that comes
       late can change whether it did, so the row with the highest ``serial`` counts.
     """
@@ -41,55 +45,94 @@ class TripleStore(StoredSink):
     def __init__(self, output: Location, name: str = "triples", initial: DataFrame | None = None):
         super().__init__(output, name, initial)
         bookkeeping = f"position {POSITION_TYPE}, graph string, swept_by string, serial bigint"
-        self.table = Journal(self.folder, f"action string, {TRIPLE_SCHEMA}, {bookkeeping}")
+        self.table = Journal(self.folder, f"action string, {TRIPLE_SCHEMA}, {bookkeeping}", lookup_key="s")
 
     def imported(self, initial: DataFrame) -> DataFrame:
-        return _as_inserts(initial, F.lit(INITIAL_GRAPH))
+        return initial.withColumns({"action": F.lit(_INSERT), "graph": F.lit(INITIAL_GRAPH)})
 
     def apply(self, batch: Batch) -> None:
-        """Commit the steps with their graphs, and then the sweeps, which are worked out from the table."""
-        # A graph is inserted once, at the position of its resource's last update.
-        updates = batch.deliveries.where(is_update()).select("uri", "position")
-        graphs = batch.with_content(last_per_key(updates, ["uri"], "position"))
-        changes = _changes(batch.deliveries, graphs, batch.name)
-        steps = _steps(stacked(self.table.read(), changes)).withColumnRenamed("s", "uri")
-        _, parents = concurrently(
-            self.table.spark,
-            partial(self.table.append, changes, batch.name),
-            partial(_removed_parents, steps, batch),
-        )
+        """Commit the steps with their new graphs, and then the sweeps, which are worked out from the table."""
+        _, parents = concurrently(self.table.spark, partial(self._commit, batch), partial(self._removed_parents, batch))
         if not parents.isEmpty():
             self.table.append(self._sweeps_by(parents, batch.scratch), f"{batch.name}-sweeps")
 
     def refresh(self, resources: DataFrame, with_content: WithContent) -> None:
         """Update every ``uri`` at one instant, so that all deletions come before all insertions."""
         updates = resources.withColumns({"action": F.lit(UPDATE), "position": position_after(self.table.read())})
-        batch = f"refresh-{self.table.next_serial()}"
-        self.table.append(_changes(updates, with_content(updates), batch), batch)
+        with Scratch(self.table.spark) as scratch:
+            self._commit(Batch(f"refresh-{self.table.next_serial()}", updates, with_content, scratch))
 
     def purge(self, subjects: DataFrame) -> None:
         """Write the store anew without the triples of the URIs in the column ``s`` of ``subjects``."""
         purged = subjects.select("s", F.lit(URI).alias("s_kind"))
-        self.table.replace(skew_join(self.table.read(), purged, ["s", "s_kind"], "left_anti"))
-
-    def read(self) -> DataFrame:
-        log = self.table.read()
-        deletions = stacked(_steps(log), _sweeps(log))
-        return _with_last_deletion(log, deletions).where(_survives()).select(*TRIPLE_COLUMNS).distinct()
+        # Any graph may have lost triples, so none counts as stored any more.
+        log = self.table.read().where(F.col("action") != _STORED)
+        self.table.replace(skew_join(log, purged, ["s", "s_kind"], "left_anti"))
+
+    def read(self, subjects: DataFrame | None = None) -> DataFrame:
+        """All triples, or those of the subjects in the one column ``s`` of ``subjects``."""
+        log = about = self.table.read()
+        if subjects is not None:
+            about = having_key_in(self.table.read(scope=self.table.scope_of(subjects)), subjects, "s")
+        inserts = _with_last_changes(about, log, deletions=stacked(_steps(about), _sweeps(about)))
+        return inserts.where(_survives()).select(*TRIPLE_COLUMNS).distinct()
+
+    def subjects_touched_after(self, serial: int) -> DataFrame:
+        """Each subject ``s`` that the steps in the table's parts after this one can have changed."""
+        recent = self.table.read_after(serial)
+        added_again = recent.where(is_update()).join(_rows(recent, _STORED), "graph", "left_anti")
+        restated = having_key_in(_rows(self.table.read(), _INSERT), added_again, "graph")
+        return (recent if added_again.isEmpty() else stacked(recent, restated)).select("s").distinct()
 
     def sizes(self) -> DataFrame:
         return self.read().groupBy(F.col("s").alias("entry")).agg(F.count("*").alias("size"))
 
     def compact(self) -> None:
-        # Swept triples and old links stay, since a late step may undo a sweep or cause one.
+        """Keep each resource's latest graph whole, and of other graphs only what can still matter.
+
+        That includes swept triples and old links, since a late step may undo a sweep or cause one.
+        """
         log = self.table.read()
-        needed = _with_last_deletion(log, _steps(log)).where(_survives() | F.col("graph").isNotNull())
-        inserts = needed.groupBy("action", *TRIPLE_COLUMNS, "graph").agg(F.max("position").alias("position"))
-        self.table.replace(stacked(inserts, _steps(log), _sweeps(log)))
+        latest = having_key_in(_rows(log, _STORED), last_per_key(_steps(log), ["s"], "position"), "graph")
+        inserts = flag_key_in(_with_last_changes(log, log, deletions=_steps(log)), latest, "graph", "is_latest")
+        keeps_graph = F.col("is_latest") | links_to_child()
+        needed = (
+            inserts.where(keeps_graph | _survives())
+            .groupBy("action", *TRIPLE_COLUMNS, F.when(keeps_graph, F.col("graph")).alias("graph"))
+            .agg(F.max("position").alias("position"))
+        )
+        self.table.replace(stacked(needed, latest, _steps(log), _sweeps(log)))
+
+    def _commit(self, batch: Batch) -> None:
+        updated = batch.deliveries.where(is_update()).select("uri").distinct()
+        digests = graph_digests(batch.with_content(updated), "uri")
+        versions, scope = concurrently(
+            self.table.spark,
+            partial(batch.scratch.store, digests.withColumn("graph", graph_name(F.col("uri"), F.col("digest")))),
+            partial(self.table.scope_of, updated),
+        )
+        new = versions.join(_rows(self.table.read(scope=scope), _STORED), "graph", "left_anti")
+        steps = skew_join(batch.deliveries, versions, "uri", "left")
+        rows = stacked(
+            steps.withColumn("graph", F.when(is_update(), F.col("graph"))).withColumnRenamed("uri", "s"),
+            new.select(F.lit(_STORED).alias("action"), F.col("uri").alias("s"), "graph"),
+            batch.with_content(new).withColumn("action", F.lit(_INSERT)),
+        )
+        self.table.append(rows, batch.name)
+
+    def _removed_parents(self, batch: Batch) -> DataFrame:
+        """A batch can change the sweeps only of the removals from its first step on."""
+        first_tick = batch.deliveries.agg(F.min("position.tick")).first()[0]
+        later = self.table.read().where(F.col("position.tick") >= F.lit(first_tick)).withColumnRenamed("s", "uri")
+        recent = stacked(batch.deliveries, later).where(is_removal()).select("uri", F.lit(True).alias("is_recent"))
+        above = self.table.scope_of(recent.select(F.explode(enclosing_uris(F.col("uri")))))
+        older = _rows(self.table.read(scope=above), REMOVE).select(F.col("s").alias("uri"), F.lit(False))
+        return batch.scratch.store(removals_involved(recent.union(older)))
 
     def _sweeps_by(self, parents: DataFrame, scratch: Scratch) -> DataFrame:
-        log = self.table.read()
-        sweeps = last_sweeps(parents, _steps(log).withColumnRenamed("s", "uri"), _child_links(log), scratch)
+        nearby = self.table.read(scope=self.table.scope_of(parents.select("parent")))
+        all_steps, nearby_steps = (_steps(log).withColumnRenamed("s", "uri") for log in (self.table.read(), nearby))
+        sweeps = last_sweeps(parents, all_steps, _child_links(nearby), scratch, nearby_steps)
         return skew_join(sweeps, parents.where("is_recent"), "parent", "left_semi").select(
             F.lit(_SWEEP).alias("action"),
             F.col("child").alias("s"),
@@ -99,40 +142,30 @@ class TripleStore(StoredSink):
         )
 
 
-def _removed_parents(steps: DataFrame, batch: Batch) -> DataFrame:
-    """A batch can change the sweeps only of the removals from its first step on."""
-    first_tick = batch.deliveries.agg(F.min("position.tick")).first()[0]
-    removals = steps.where(is_removal()).withColumn("is_recent", F.col("position.tick") >= F.lit(first_tick))
-    return batch.scratch.store(removals_involved(removals))
-
-
-def _changes(steps: DataFrame, graphs: DataFrame, batch: str) -> DataFrame:
-    graph = graph_name(F.col("uri"), batch)
-    deletions = steps.select("action", F.col("uri").alias("s"), "position", F.when(is_update(), graph).alias("graph"))
-    return stacked(deletions, _as_inserts(graphs, graph).drop("uri"))
-
-
-def _as_inserts(triples: DataFrame, graph: Column) -> DataFrame:
-    return triples.withColumns({"action": F.lit(_INSERT), "graph": F.when(links_to_child(), graph)})
+def _rows(log: DataFrame, *actions: str) -> DataFrame:
+    return log.where(F.col("action").isin(*actions))
 
 
 def _steps(log: DataFrame) -> DataFrame:
-    return log.where(F.col("action").isin(UPDATE, REMOVE)).select("action", "s", "position", "graph")
+    return _rows(log, UPDATE, REMOVE).select("action", "s", "position", "graph")
 
 
 def _sweeps(log: DataFrame) -> DataFrame:
-    verdicts = log.where(F.col("action") == _SWEEP).select("action", "s", "swept_by", "position", "serial")
+    verdicts = _rows(log, _SWEEP).select("action", "s", "swept_by", "position", "serial")
     return last_per_key(verdicts, ["action", "s", "swept_by"], "serial")
 
 
 def _child_links(log: DataFrame) -> DataFrame:
-    links = log.where((F.col("action") == _INSERT) & F.col("graph").isNotNull())
+    links = _rows(log, _INSERT).where(links_to_child())
     return links.select(F.col("s").alias("parent"), F.col("o").alias("child"), "graph")
 
 
-def _with_last_deletion(log: DataFrame, deletions: DataFrame) -> DataFrame:
-    last = deletions.groupBy("s").agg(F.max("position").alias("deleted_at"))
-    return skew_join(log.where(F.col("action") == _INSERT), last, "s", "left")
+def _with_last_changes(about: DataFrame, log: DataFrame, deletions: DataFrame) -> DataFrame:
+    """The inserts among ``about``, with the ``position`` of their last addition and their subject's ``deleted_at``."""
+    added = _rows(log, UPDATE).groupBy("graph").agg(F.max("position").alias("added_at"))
+    deleted = deletions.groupBy("s").agg(F.max("position").alias("deleted_at"))
+    inserts = skew_join(_rows(about, _INSERT), added, "graph", "left")
+    return skew_join(inserts.withColumn("position", F.coalesce("added_at", "position")), deleted, "s", "left")
 
 
 def _survives() -> Column:

@@ -25,6 +25,9 @@ RECORDS_PER_BATCH = 50_000_000
 
 _MISFIT = "_corrupt_record"
 
+# Marks a column ``seq`` that tells messages apart, but doesn't order those of different partitions.
+_PARTITIONED = {"order": "within partitions"}
+
 
 def json_line_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files that land in ``folder``, parsed as by ``parse_json_lines``."""
@@ -63,9 +66,10 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
 def from_kafka_records(records: DataFrame, headers: Mapping[str, str] = KAFKA_HEADERS) -> DataFrame:
     """Turn the rows of Spark's Kafka source, read with ``includeHeaders``, into change messages.
 
-    ``seq`` is made of offset and partition, so it is unique in the topic and rises within each
-    partition. Key the records by repository, or by a subtree that no removal reaches across, so that
-    messages whose order matters share a partition. Of repeated headers the last counts.
+    ``seq`` is made of offset and partition, so it is unique in the topic. Offsets of different partitions
+    can't be compared, so the indexer orders these messages by the records' timestamps, and equal ones by
+    offset. Let the broker set them, with ``message.timestamp.type=LogAppendTime``. Of repeated headers
+    the last counts.
     """
     partition_bits = 16
 
@@ -74,8 +78,13 @@ def from_kafka_records(records: DataFrame, headers: Mapping[str, str] = KAFKA_HE
         return F.try_validate_utf8(F.try_element_at(matching, F.lit(-1))["value"].cast("string"))
 
     return records.select(
-        (F.shiftleft("offset", partition_bits) + F.col("partition")).alias("seq"),
+        (F.shiftleft("offset", partition_bits) + F.col("partition")).alias("seq", metadata=_PARTITIONED),
         *(header(headers[column]).alias(column) for column in KAFKA_HEADERS),
         F.col("timestamp").alias("ts"),
         F.col("timestamp").alias("received_ts"),
     )
+
+
+def is_ordered_by_seq(messages: DataFrame) -> bool:
+    """Whether ``seq`` rises with arrival across all these messages, which for Kafka's it doesn't."""
+    return not any(_PARTITIONED.items() <= column.metadata.items() for column in messages.schema)

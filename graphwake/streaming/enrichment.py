@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from graphwake.harvest import Harvest
+from graphwake.harvest import BatchHarvest
 from graphwake.indexer import MESSAGE_RECORD
 from graphwake.operators import intake
 from graphwake.operators.joins import narrowed_to, skew_join
@@ -23,7 +23,7 @@ class MessageEnricher:
 
     def __init__(self, tables: Tables, output: Location):
         self.output = output
-        self.harvest = Harvest(tables)
+        self.harvest = BatchHarvest(tables, output / "mirrors", ["link_headers"], whole_graphs=True)
         self.enriched = Ledger(output / "enriched", ENRICHED_SCHEMA, "seq")
         self.quarantine = Ledger(output / "quarantine", MESSAGE_RECORD, "seq")
 
@@ -31,14 +31,12 @@ class MessageEnricher:
         return start_stream(intake.judged_messages(events, self.harvest.vocabulary), self._store, self.output, every)
 
     def _store(self, batch: DataFrame, _number: int) -> None:
-        self.harvest = self.harvest.refreshed()
         with Scratch(self.output.spark) as scratch:
-            messages, profiles = concurrently(
-                scratch.spark, lambda: scratch.store(batch), lambda: self.harvest.profiles
-            )
+            messages, _ = concurrently(scratch.spark, lambda: scratch.store(batch), self.harvest.synchronize)
             self.quarantine.record_unseen(messages.where(~intake.is_accepted()))
             if (accepted := self.enriched.unseen(messages.where(intake.is_accepted()))) is not None:
-                self.enriched.record(enriched_messages(accepted, profiles))
+                self.harvest.focus(accepted)
+                self.enriched.record(enriched_messages(accepted, self.harvest.profiles))
                 self.enriched.tidy()
 
 

@@ -1,7 +1,7 @@
 """The indexer as a continuous job."""
 
-import math
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +15,32 @@ from graphwake.operators.steps import Clock
 from graphwake.sinks.registry import built_in_sink, inventory, registered_sinks
 from graphwake.sources.messages import UNREADABLE_SCHEMA
 from graphwake.sources.tables import Tables
-from graphwake.storage.folders import Location, output_folder
+from graphwake.storage.folders import output_folder
 from graphwake.storage.journal import Journal
 from graphwake.storage.scratch import Scratch
 from graphwake.streaming.landing import sift_lines
-from graphwake.streaming.runner import start_stream
+from graphwake.streaming.runner import CHECKPOINT, start_stream
+
+# A batch of the indexer holds about so many bytes of messages at most, even if one file brings more.
+BATCH_BYTES = 32 * 1024**3
+
+# A backlog is worked off in batches that span so much time of arrival, so a stop loses little work.
+BACKLOG_SPAN = timedelta(days=10)
 
 
 def start_indexing(
-    indexer: Indexer, messages: DataFrame, requests: DataFrame | None = None, every: str | None = None
+    indexer: Indexer,
+    messages: DataFrame,
+    requests: DataFrame | None = None,
+    every: str | None = None,
+    span: timedelta | None = None,
 ) -> StreamingQuery:
     """Feed ``indexer`` from a stream of change messages and, if given, one of reindex requests.
 
     Both go through one query, so they share a checkpoint and never write to a sink at the same time.
-    Each progress report counts the rows that came in under the name 'arrivals'.
+    Each progress report counts the rows that came in under the name 'arrivals'. For ``span`` see ``in_batches``.
     """
-    return _start(indexer, messages, requests, every, lambda batch, _number: batch)
+    return _start(indexer, messages, requests, every, span, lambda batch, _number: batch)
 
 
 def start_indexing_lines(
@@ -38,7 +48,7 @@ def start_indexing_lines(
 ) -> StreamingQuery:
     """As ``start_indexing``, from parsed JSON lines. Those that are no message go to ``unreadable_lines``."""
     set_aside = Journal(indexer.output / "unreadable_lines", UNREADABLE_SCHEMA)
-    return _start(indexer, lines, requests, every, partial(sift_lines, set_aside))
+    return _start(indexer, lines, requests, every, None, partial(sift_lines, set_aside))
 
 
 def _start(
@@ -46,51 +56,60 @@ def _start(
     source: DataFrame,
     requests: DataFrame | None,
     every: str | None,
+    span: timedelta | None,
     messages_in: Callable[[DataFrame, int], DataFrame],
 ) -> StreamingQuery:
     streams = {"messages": source} if requests is None else {"messages": source, "requests": requests}
     arrivals = stacked(*(stream.select(F.struct("*").alias(name)) for name, stream in streams.items()))
+    indexer.keep_to_one_clock(source)
 
     def process(batch: DataFrame, number: int) -> None:
         # The source is read once, however often the indexer looks at the batch.
         with Scratch(indexer.spark) as scratch:
             stored = scratch.store(batch)
             shares = {name: stored.where(F.col(name).isNotNull()).select(f"{name}.*") for name in streams}
-            indexer.process(messages_in(shares["messages"], number), shares.get("requests"))
+            *earlier, last = in_batches(messages_in(shares["messages"], number), span)
+            for messages in earlier:
+                indexer.process(messages)
+            indexer.process(last, shares.get("requests"))
 
     observed = arrivals.observe("arrivals", *(F.count(name).alias(name) for name in streams))
     return start_stream(observed, process, indexer.output, every)
 
 
-def replayed(archive: DataFrame, order: str, batches: int, folder: Location) -> DataFrame:
-    """A table as a stream of about ``batches`` batches, lowest ``order`` first.
-
-    An archive's own files can be too large for a batch, or out of order, which makes the triple store
-    redo work. So it is first filed anew into ``folder``, in slices of its range of ``order``. A later
-    call uses the same slices unless the table has grown; then all its rows come again.
-    """
-    lowest, highest, rows = archive.agg(F.zeroifnull(F.min(order)), F.zeroifnull(F.max(order)), F.count("*")).first()
-    width = (highest - lowest) // batches + 1
-    slices = Journal(folder, archive.schema)
-    for number, start in enumerate(range(lowest, highest + 1, width)):
-        end = min(start + width - 1, highest)
-        slices.append(archive.where(F.col(order).between(start, end)), f"slice-{number}-of-{rows}-rows")
-
-    names = ",".join(f"{part.generation}/{part.path.rpartition('/')[2]}" for part in slices.parts())
-    files_per_batch = math.ceil(len(slices.read().inputFiles()) / batches)
-    reader = folder.spark.readStream.schema(archive.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet((folder / f"{{{names}}}").path)
+def in_batches(messages: DataFrame, span: timedelta | None, batch_bytes: int = BATCH_BYTES) -> list[DataFrame]:
+    """Cut messages into ranges of ``seq``, lowest first: one per ``span`` of arrival, or more if that is too large."""
+    period = F.floor(F.unix_seconds("received_ts") / span.total_seconds()) if span else F.lit(None)
+    size = F.sum(F.octet_length(F.concat_ws("", "message_id", "base_url", "identifier", "event_type", "properties")))
+    ends = set()
+    for _, first, last, held in messages.groupBy(period).agg(F.min("seq"), F.max("seq"), size).collect():
+        parts = held // batch_bytes + 1
+        ends.update(first + (last - first) * part // parts for part in range(1, parts + 1))
+    starts, seq = [end + 1 for end in sorted(ends)[:-1]], F.col("seq")
+    lower_bounds, upper_bounds = [seq >= start for start in starts], [seq < start for start in starts]
+    return [messages.where(low & high) for low, high in zip([F.lit(True), *lower_bounds], [*upper_bounds, F.lit(True)])]
 
 
 def index_changes_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    span: timedelta | None = BACKLOG_SPAN,
 ) -> DataFrame:
-    """Stream the archived change messages through all registered sinks, and list what each then holds."""
+    """Stream the change messages through all registered sinks, and list what each then holds.
+
+    With an interval such as '30 seconds' as ``every``, it runs until its query is stopped. Messages are told apart
+    by ``seq`` alone. A stream never reads a file twice, so a job that resumes first looks through the whole source
+    for any that it lacks, in case a file was written anew.
+    """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
-    sinks = registered_sinks(tables, folder)
+    sinks = registered_sinks(tables, folder, is_streamed=True)
     indexer = Indexer(tables, sinks, folder)
-    messages = replayed(tables.read("change_events"), "seq", batches, folder / "replay")
-    start_indexing(indexer, messages).awaitTermination()
+    if (folder / CHECKPOINT).exists() and (missed := indexer.messages.unseen(tables.read("change_events"))) is not None:
+        for messages in in_batches(missed, span):
+            indexer.process(messages)
+    start_indexing(indexer, tables.stream("change_events"), every=every, span=span).awaitTermination()
     indexer.run()
     return inventory(sinks)
 

@@ -6,6 +6,7 @@ import unicodedata
 from collections import Counter, defaultdict
 from urllib.parse import quote_plus
 
+from tests import rdf_model
 from tests.support import V, read_table
 
 _ESCAPES = str.maketrans({"\\": "\\\\", '"': '\\"', "\n": "\\n", "\r": "\\r", "\t": "\\t"})
@@ -65,6 +66,17 @@ def current_attempts(rows: list[tuple], address) -> dict:
     return {address(row): row for row in sorted(rows, key=lambda row: row.fetch_id)}
 
 
+def triples_of(response: tuple) -> set[tuple]:
+    if response.status != 200 or response.body is None:
+        return set()
+    if response.media_type == "application/n-triples":
+        return rdf_model.read_ntriples(response.body.encode())
+    try:
+        return rdf_model.read_turtle(response.body) if response.media_type == "text/n3" else set()
+    except ValueError:
+        return set()
+
+
 def accepted_messages(rows: list[tuple]) -> list[tuple]:
     """Pairs of a message's URI and its row, in order."""
     readable = [row for row in set(rows) if None not in (row.message_id, row.base_url, row.identifier)]
@@ -73,12 +85,24 @@ def accepted_messages(rows: list[tuple]) -> list[tuple]:
 
 
 class Repository:
-    """Answers questions about single resources from the harvested tables."""
+    """Answers questions about single resources from the harvested tables.
+
+    It sees the fetches ``before`` a time, and has merged the RDF responses that there were at each time in ``merges``.
+    """
+
+    def __init__(self, folder: str, before=None, merges=()):
+        def fetched(name: str, time) -> list[tuple]:
+            return [row for row in read_table(folder, name) if time is None or row.fetched_ts < time]
 
-    def __init__(self, folder: str):
         self.graphs = defaultdict(set)
         for row in read_table(folder, "triples"):
             self.graphs[row.doc_uri].add(tuple(row[1:]))
+        for time in merges:
+            for uri, response in current_attempts(fetched("rdf_bodies", time), lambda row: row.uri).items():
+                if response.status in (404, 410):
+                    self.graphs.pop(uri, None)
+                elif triples := triples_of(response):
+                    self.graphs[uri] = triples
         self._objects = defaultdict(list)
         for uri, triples in self.graphs.items():
             for s, _, p, o, o_kind, _, _ in triples:
@@ -88,9 +112,9 @@ class Repository:
             unquoted = re.sub(r'"(describedby)"|"[^"]*"', r"\1", value or "").replace(" ", "")
             if unquoted.startswith("<") and "rel=describedby" in unquoted.partition(">")[2].split(";"):
                 self._descriptions[uri] = value[value.index("<") + 1 : value.index(">")]
-        responses = read_table(folder, "transform_results")
+        responses = fetched("transform_results", before)
         self._responses = current_attempts(responses, lambda row: (row.uri, row.transform_key))
-        self._exports = current_attempts(read_table(folder, "export_documents"), lambda row: row.uri)
+        self._exports = current_attempts(fetched("export_documents", before), lambda row: row.uri)
 
     def objects(self, uri: str, subject: str, predicate: str, kind: str = "uri") -> list[str]:
         return [o for o, o_kind in self._objects[uri, subject, predicate] if o_kind == kind]
@@ -128,6 +152,15 @@ class Repository:
         attempt = self._exports.get(uri)
         return attempt.content if attempt and attempt.status == 200 else None
 
+    def update_at(self, sink: tuple, uri: str) -> tuple[str, object]:
+        """The outcome of an update at a registered sink, and the content that it would get."""
+        if not self.is_indexable(uri):
+            return "skip_not_indexable" if self.graphs.get(uri) else "retrieval_failed", None
+        sources = {"NAMEDFIELDS": self.fields, "RDF": self.graphs.get, "JCRXML_PERSISTENCE": self.export}
+        if (content := sources.get(sink.content_type, bool)(uri)) is None:
+            return "retrieval_failed", None
+        return "rejected" if sink.writes_files and uri.endswith("/") else "update", content
+
 
 class SequentialIndexer:
     """The seven built-in sinks as dictionaries."""
@@ -160,6 +193,11 @@ class SequentialIndexer:
                     self._cascade(uri, time)
         return self
 
+    def take_updates(self, uris: list[str], time) -> "SequentialIndexer":
+        for uri in uris:
+            self._update(uri, time)
+        return self
+
     def stored_triples(self) -> Counter:
         return Counter(triple for triples in self.triples.values() for triple in triples)
 

@@ -2,19 +2,24 @@
 
 import random
 from collections import Counter, namedtuple
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from graphwake.indexer import SinksBehind
 from graphwake.sources.tables import SCHEMAS
 from graphwake.storage.folders import Location
+from graphwake.storage.journal import Journal
 from graphwake.vocabulary import Vocabulary
 
 V = Vocabulary()
@@ -57,6 +62,10 @@ def frame(spark, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def messages(spark, rows: list[tuple]) -> DataFrame:
+    return frame(spark, rows, SCHEMAS["change_events"])
+
+
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
     """Write every input table as a folder with one file. Tables that aren't given are empty."""
     for name in SCHEMAS:
@@ -116,6 +125,21 @@ def written(folder: Location, name: str) -> DataFrame:
     return folder.spark.read.parquet(*(folder / name).glob("*/*"))
 
 
+@contextmanager
+def stopping_before(table: str) -> Iterator[None]:
+    """Let a job stop, as if it were killed, where it would next write to the table whose path ends like this."""
+    write = Journal._write
+
+    def stopping(journal, *arguments, **named):
+        if journal.folder.path.endswith(table):
+            raise InterruptedError(f"made-up stop before {table}")
+        write(journal, *arguments, **named)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises((InterruptedError, SinksBehind)):
+        patch.setattr(Journal, "_write", stopping)
+        yield
+
+
 def _named_rows(table: pa.Table) -> list[tuple]:
     row = namedtuple("row", table.column_names, rename=True)
     return [row(*values) for values in zip(*(column.to_pylist() for column in table.columns))]

@@ -18,6 +18,16 @@ _KEYS = ["dc", "default", "DC"]
 _TYPES = ["urn:work#Book", "urn:work#Photo", "urn:work#Collection"]
 _BROKEN_BODIES = [None, "", "[]", "[{}]", '{"a": []}', '[{"a": "[1]"}]', '[{"a": [null]}]', '[{"a": ["x"]}, 1]', "[{"]
 
+PROGRAMS = [
+    ("default", None, "title", f"<{V.title}>"),
+    ("default", None, "title", f"<{V.has_parent}>/<{V.title}>[@en] | <{V.title}>"),
+    ("default", _TYPES[0], "trail", f"(<{V.has_parent}>)* / <{V.title}>"),
+    ("default", V.binary_description, "itself", f"(<{V.has_parent}>)*"),
+    ("dc", _TYPES[0], "topic", f"(<{V.subject}> | <{V.title}>)+"),
+    ("dc", _TYPES[0], "collection", f"(<{V.has_parent}>)+[<{V.rdf_type}> is <{_TYPES[2]}>]"),
+    ("dc", _TYPES[1], "sibling", f"(<{V.has_parent}> / ^<{V.has_parent}>)+ / (<{V.subject}> | <{V.broader}>)"),
+]
+
 
 def tangled_tables(seed: int, messages: int = 400) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
@@ -57,6 +67,7 @@ def tangled_tables(seed: int, messages: int = 400) -> dict[str, list[tuple]]:
             (rng.choice(_KEYS), rng.choice([None, *_TYPES]), field, predicate)
             for field, predicate in [("title", V.title), ("subject", V.subject), ("subject", V.contains)] * 4
         ],
+        "transform_programs": PROGRAMS,
         "sinks": [
             ("search", "NAMEDFIELDS", "LAST", False),
             ("documents", "NAMEDFIELDS", "LAST", False),

@@ -13,17 +13,28 @@ from graphwake.sinks.base import Sink
 from graphwake.sinks.recorder import Recorder
 from graphwake.sinks.registry import DEFAULT_SINKS, built_in_sink, inventory, registered_sinks
 from graphwake.sources.tables import SCHEMAS, Tables
-from graphwake.storage.journal import Journal
 from graphwake.streaming.indexing import index_changes_stream, start_indexing
 from tests.model import SequentialIndexer
-from tests.support import BASE, V, add_file, at, bag, frame, graph, link, read_table, removal, rows_of, text, update
+from tests.support import (
+    BASE,
+    V,
+    add_file,
+    at,
+    bag,
+    frame,
+    graph,
+    link,
+    messages,
+    read_table,
+    removal,
+    rows_of,
+    stopping_before,
+    text,
+    update,
+)
 from tests.tangle import tangled_tables
 
 
-def messages(spark, rows):
-    return frame(spark, rows, SCHEMAS["change_events"])
-
-
 def expected_after_messages(folder: str) -> SequentialIndexer:
     return SequentialIndexer(folder).take_messages(read_table(folder, "change_events"))
 
@@ -39,7 +50,7 @@ def test_shuffled_batches_restarts_and_compaction_change_nothing(spark, make_tab
     tables = Tables(spark, make_tables(**rows))
     for number, arrived in enumerate((events[:150], events[100:300], events[300:] + events[:20])):
         add_file(tables.folder, "change_events", arrived)
-        sinks = {sink.name: sink for sink in registered_sinks(tables, output)}
+        sinks = {sink.name: sink for sink in registered_sinks(tables, output, is_streamed=True)}
         indexer = Indexer(tables, list(sinks.values()), output)
         start_indexing(indexer, tables.stream("change_events")).awaitTermination()
         indexer.raise_if_behind()
@@ -91,19 +102,11 @@ def test_a_reindex_takes_its_place_between_the_messages(spark, make_tables, outp
 
 
 @pytest.mark.parametrize("stage", ["quarantine", "steps", "sinks/exports", "failures/exports"])
-def test_a_run_that_stopped_before_any_stage_is_finished_by_the_next(spark, make_tables, output, monkeypatch, stage):
+def test_a_run_that_stopped_before_any_stage_is_finished_by_the_next(spark, make_tables, output, stage):
     rows = {"triples": graph(f"{BASE}/a"), "export_documents": [(1, f"{BASE}/a", 200, b"<a/>", at(0))]}
     tables = Tables(spark, make_tables(**rows))
     arrived = [update(1, "/a"), update(2, "/a"), update(3, "/a b"), update(4, "/unknown")]
-    append = Journal.append
-
-    def stopping(journal, rows, batch):
-        if journal.folder.path.endswith(stage):
-            raise InterruptedError(stage)
-        append(journal, rows, batch)
-
-    with monkeypatch.context() as patch, pytest.raises((InterruptedError, SinksBehind)):
-        patch.setattr(Journal, "append", stopping)
+    with stopping_before(stage):
         Indexer(tables, [built_in_sink("exports", tables, output)], output).run(messages(spark, arrived))
 
     exports = built_in_sink("exports", tables, output)

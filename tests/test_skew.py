@@ -1,19 +1,18 @@
 """A key that holds a third of the rows is spread over tasks, and a small batch shuffles no large table."""
 
-from collections import Counter
-
 import pytest
 from pyspark.sql import functions as F
 
+from graphwake.harvest import BatchHarvest
 from graphwake.indexer import Indexer
 from graphwake.operators.joins import narrowed_to, skew_join
 from graphwake.operators.rdf_writers import RDF_FORMATS
 from graphwake.operators.traversal import DEEP, LinkGraph
-from graphwake.sinks.registry import built_in_sink, inventory, registered_sinks
+from graphwake.sinks.registry import inventory, registered_sinks
 from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.storage.journal import KeyedTable
 from tests.model import SequentialIndexer
-from tests.support import bag, frame, read_table, rows_of
+from tests.support import add_file, at, bag, frame, graph, read_table, rows_of
 
 ROWS = 90_000
 
@@ -111,16 +110,27 @@ def test_a_small_walk_through_a_large_graph_composes_jumps_only_when_it_gets_dee
         assert bool(composed) == (depth > DEEP)
 
 
-def test_a_small_batch_derives_lookups_for_its_own_resources_only(spark, medium_dir, output, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+def test_small_batches_read_only_their_own_resources_and_end_like_a_single_consumer(spark, medium_dir, output):
     tables, events = Tables(spark, medium_dir), sorted(set(read_table(medium_dir, "change_events")))
-    sinks = [built_in_sink(name, tables, output) for name in ("search", "snapshots", "exports")]
+    sinks = registered_sinks(tables, output)
     indexer = Indexer(tables, sinks, output)
-    for arrived, is_derived_whole in ((events[:150], False), (events[150:300], True)):
-        indexer.run(frame(spark, arrived, SCHEMAS["change_events"]))
-        assert ("fields" in vars(indexer.harvest)) == is_derived_whole
-    expected = SequentialIndexer(medium_dir).take_messages(events[:300]).inventory()
-    assert bag(inventory(sinks)) == Counter(row for row in expected if row[0] in {sink.name for sink in sinks})
+    for arrived in (events[:-300], events[-300:-150], events[-150:]):
+        indexer.process(frame(spark, arrived, SCHEMAS["change_events"]))
+    assert indexer.harvest.marks.count() < 2 * 150
+    assert bag(inventory(sinks)) == SequentialIndexer(medium_dir).take_messages(events).inventory()
+
+
+def test_a_new_export_leaves_the_lookups_from_other_tables_alone(spark, make_tables, output):
+    tables = Tables(spark, make_tables(triples=[row for n in range(400) for row in graph(f"urn:{n}")]))
+    harvest = BatchHarvest(tables, output, ["export_documents"], whole_graphs=False)
+    lookups = []
+    for fetch in range(2):
+        add_file(tables.folder, "export_documents", [(fetch, f"urn:{fetch}", 200, b"", at(0))])
+        harvest.synchronize()
+        harvest.focus(tables.read("triples").select(F.col("doc_uri").alias("uri")))
+        lookups.append((harvest.chains, harvest.marks))
+        assert harvest.exported.count() == fetch + 1
+    assert all(before is after for before, after in zip(*lookups))
 
 
 @pytest.mark.usefixtures("many_partitions")

@@ -2,21 +2,31 @@
 
 import json
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from graphwake.indexer import Indexer
+from graphwake.operators.steps import Clock
+from graphwake.sinks.triples import TripleStore
 from graphwake.sources.messages import from_kafka_records
+from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.statements import statement
 from graphwake.storage.journal import Journal
 from graphwake.streaming import indexing, monitors
 from graphwake.streaming.landing import MessageLoader
-from tests.support import BASE, add_file, at, bag, frame, removal, sql_result
+from tests.support import BASE, V, add_file, arrow_table, at, bag, frame, graph, messages, removal, rows_of, sql_result
 from tests.tangle import tangled_tables
 
+KAFKA_RECORD = "partition int, offset bigint, timestamp timestamp, headers array<struct<key: string, value: binary>>"
+
 # Each job, with the tables that it reads as streams besides the messages.
 JOBS = {
     monitors.live_state_stream: [],
@@ -62,12 +72,45 @@ def test_random_cuts_a_crash_restarts_and_frequent_compaction(spark, make_tables
     assert bag(result) == sql_result(folder, statement(job.__name__))[1]
 
 
-def test_replaying_an_archive_again_takes_what_was_added_to_it(spark, make_tables, output):
-    folder = make_tables(sinks=[("recorder", "NO_CONTENT", "ALL", False)])
-    for seq, identifier in enumerate(["/a", "/b"]):
-        add_file(folder, "change_events", [removal(seq, identifier)])
-        result = indexing.index_changes_stream(spark, folder, output.path, batches=1)
-    assert bag(result.select("entry")) == Counter([(f"{BASE}/a",), (f"{BASE}/b",)])
+def test_a_resumed_stream_takes_rewritten_and_added_files_and_copies_nothing_twice(spark, make_tables, output):
+    events = [removal(seq, f"/{seq}") for seq in range(4)]
+    folder = make_tables(sinks=[("recorder", "NO_CONTENT", "ALL", False)], change_events=events[:2])
+    indexing.index_changes_stream(spark, folder, output.path)
+    pq.write_table(arrow_table(events[1:3], SCHEMAS["change_events"]), f"{folder}/change_events.parquet/part-0.parquet")
+    assert indexing.index_changes_stream(spark, folder, output.path).count() == 3
+    add_file(folder, "change_events", events[3:])
+    result = indexing.index_changes_stream(spark, folder, output.path)
+    assert bag(result.select("entry")) == Counter((f"{BASE}/{seq}",) for seq in range(4))
+    assert [spark.read.parquet(part).count() for part in output.glob("messages/*/*")] == [2, 1, 1]
+
+
+def test_with_an_interval_the_stream_runs_until_it_is_stopped(spark, make_tables, output):
+    folder = make_tables(sinks=[("recorder", "NO_CONTENT", "ALL", False)], change_events=[removal(1, "/a")])
+
+    def wait_for_batch(number: int) -> None:
+        while not (job.done() or (output / f"checkpoint/commits/{number}").exists()):
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(indexing.index_changes_stream, spark, folder, output.path, every="1 second")
+        wait_for_batch(0)
+        add_file(f"{folder}/next", "change_events", [removal(2, "/b")])
+        Path(folder, "next/change_events.parquet/part-0.parquet").rename(f"{folder}/change_events.parquet/next.parquet")
+        wait_for_batch(1)
+        for query in spark.streams.active:
+            query.stop()
+    assert job.result().count() == 2
+
+
+def test_a_backlog_is_cut_by_time_and_by_bytes_into_ranges_of_seq(spark):
+    backlog = messages(spark, [removal(seq, "/a") for seq in range(100, 220)])
+
+    def batches(*limits) -> list[list[int]]:
+        return [sorted(row.seq for row in rows_of(batch)) for batch in indexing.in_batches(backlog, *limits)]
+
+    assert batches(timedelta(minutes=1)) == [[*range(100, 120)], [*range(120, 180)], [*range(180, 220)]]
+    by_bytes = batches(None, 2000)
+    assert sum(by_bytes, []) == [*range(100, 220)] and len(by_bytes) == 4
 
 
 def test_landing_folder(spark, output, tmp_path):
@@ -89,8 +132,25 @@ def test_landing_folder(spark, output, tmp_path):
 def test_kafka_headers_become_message_columns(spark):
     pairs = [("messageId", b"m"), ("identifier", b"/old"), ("identifier", b"/a"), ("baseURL", b"\xff")]
     headers = [{"key": key, "value": value} for key, value in pairs]
-    schema = "partition int, offset bigint, timestamp timestamp, headers array<struct<key: string, value: binary>>"
-    messages = from_kafka_records(frame(spark, [(3, 2, at(0), headers), (0, 0, at(1), None)], schema))
-    assert bag(messages) == Counter(
+    records = frame(spark, [(3, 2, at(0), headers), (0, 0, at(1), None)], KAFKA_RECORD)
+    assert bag(from_kafka_records(records)) == Counter(
         [(2 * 65536 + 3, "m", None, "/a", None, None, at(0), at(0)), (0, None, None, None, None, None, at(1), at(1))]
     )
+
+
+def test_a_removal_from_a_slower_kafka_partition_comes_after_an_earlier_reindex(spark, make_tables, output):
+    def record(partition: int, offset: int, second: int, identifier: str, event_type: str):
+        values = {"messageId": "m", "baseURL": BASE, "identifier": identifier, "eventType": event_type}
+        headers = [{"key": key, "value": value.encode()} for key, value in values.items()]
+        return from_kafka_records(frame(spark, [(partition, offset, at(second), headers)], KAFKA_RECORD))
+
+    tables, store = Tables(spark, make_tables(triples=graph(f"{BASE}/a"))), TripleStore(output)
+    first = record(0, 100, 1, "/other", V.node_added)
+    with pytest.raises(ValueError, match="only be ordered by arrival"):
+        Indexer(tables, [store], output, Clock.SEQUENCE).run(first)
+    Indexer(tables, [store], output).run(first)
+    request = frame(spark, [(1, f"{BASE}/a", "false", at(2))], SCHEMAS["reindex_requests"])
+    Indexer(tables, [store], output).run(requests=request)
+    assert store.read().count() == 1
+    Indexer(tables, [store], output).run(record(1, 5, 3, "/a", V.node_removed))
+    assert store.read().count() == 0
