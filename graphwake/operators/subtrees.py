@@ -10,14 +10,14 @@ from graphwake.operators.sweeps import links_to_child
 
 
 def subjects_under(triples: DataFrame, roots: DataFrame) -> DataFrame:
-    """The URI subjects ``s`` at or below any ``uri`` of ``roots``, each with the longest as ``root``.
+    """The URI subjects ``s`` at or below any ``uri`` of ``roots``: the longest as ``root``, and their ``triple_count``.
 
     A subject looks up its own prefixes, so this is a join on equal keys and not a nested loop.
     """
-    subjects = triples.where(F.col("s_kind") == URI).select("s").distinct()
-    prefixes = subjects.select("s", F.explode(enclosing_uris(F.col("s"))).alias("uri"))
-    longest = having_key_in(prefixes, roots, "uri").groupBy("s").agg(F.max(F.length("uri")).alias("length"))
-    return longest.select("s", F.left("s", "length").alias("root"))
+    subjects = triples.where(F.col("s_kind") == URI).groupBy("s").agg(F.count("*").alias("triple_count"))
+    prefixes = having_key_in(subjects.withColumn("uri", F.explode(enclosing_uris(F.col("s")))), roots, "uri")
+    longest = prefixes.groupBy("s", "triple_count").agg(F.max(F.length("uri")).alias("length"))
+    return longest.select("s", F.left("s", "length").alias("root"), "triple_count")
 
 
 def subjects_cleared_by(removed: DataFrame, triples: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphwake.functions.fields import FIELDS_TYPE
 from graphwake.functions.uris import names_a_file
 from graphwake.harvest import expected_documents
 from graphwake.indexer import Indexer
@@ -24,7 +25,7 @@ from graphwake.sinks.triples import TripleStore
 from graphwake.sources.fetches import judged_exports
 from graphwake.sources.tables import Tables
 from graphwake.storage.folders import output_folder
-from graphwake.storage.journal import published
+from graphwake.storage.journal import Journal
 from graphwake.storage.scratch import Scratch
 
 # Log entries for messages received before this time are compacted, unless the caller names another.
@@ -52,23 +53,36 @@ def affected_subjects(spark: SparkSession, data_dir: str, output: str | None = N
 def purge_subtrees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clear everything under resources that are gone from the triple store, linked or not, at any depth.
 
-    One row per subject, with the gone URI that took it and its number of triples before and after.
+    One row per subject, with the gone URI that took it and its number of triples before and after. What is
+    purged is first added to the log ``purged_subjects``, and the report comes from there, so a rerun gives it again.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     store = TripleStore(folder, initial=tables.read_if_present("store_triples"))
     store.create()
-    before = store.read()
     gone = intake.gone_resources(intake.accepted_rows(tables.read("change_events"), tables.vocabulary))
-    (purged,) = published(folder, purged_subjects=subtrees.subjects_under(before, gone))
-    store.purge(purged)
-
-    sides = stacked(before.withColumn("before", F.lit(True)), store.read().withColumn("after", F.lit(True)))
-    counts = sides.groupBy("s").agg(F.count("before").alias("triples_before"), F.count("after").alias("triples_after"))
-    return counts.join(purged, "s", "left").select(
-        "s", F.col("root").alias("removed_by"), "triples_before", "triples_after"
+    log = Journal(folder / "purged_subjects", "s string, root string, triple_count bigint, run bigint")
+    purged = _logged(log, subtrees.subjects_under(store.read(), gone))
+    if not purged.isEmpty():
+        store.purge(purged)
+
+    return stacked(log.read(), store.read().select("s", "p")).groupBy("s").agg(
+        F.max_by("root", "run").alias("removed_by"),
+        (F.zeroifnull(F.max_by("triple_count", "run")) + F.count("p")).alias("triples_before"),
+        F.count("p").alias("triples_after"),
     )
 
 
+def _logged(log: Journal, changes: DataFrame) -> DataFrame:
+    """Add the changes that a ``run`` is about to make to a log, and read them back.
+
+    After a stop, a change that wasn't made yet is logged again by the next run. None is ever made unlogged.
+    """
+    log.tidy()
+    run = log.next_serial()
+    log.append(changes.withColumn("run", F.lit(run)), f"run-{run}")
+    return log.read(f"run-{run}")
+
+
 def export_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill the write-once export store for all indexable resources, and tell which files are out of date.
 
@@ -101,7 +115,7 @@ def export_backfill(spark: SparkSession, data_dir: str, output: str | None = Non
 def search_index_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Insert missing search documents, replace stale ones, and delete those that shouldn't be there.
 
-    Unlike a reindex this deletes, and it logs what it does under ``repairs``. A stored document whose
+    Unlike a reindex this deletes, and it adds what it does to the log ``repairs``. A stored document whose
     transform fails at present is kept. Returns the index, one row per value, with each document's ``change``.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
@@ -114,7 +128,8 @@ def search_index_repair(spark: SparkSession, data_dir: str, output: str | None =
         .when(state.isin("orphan", "unmarked"), "deleted")
     )
     states = audits.document_states(expected_documents(tables), index.read())
-    (repairs,) = published(folder, repairs=states.withColumn("action", action).dropna(subset="action"))
+    log = Journal(folder / "repairs", f"id string, state string, action string, fields {FIELDS_TYPE}, run bigint")
+    repairs = _logged(log, states.withColumn("action", action).dropna(subset="action"))
 
     position = position_after(index.table.read())
     origin = {"deleted": F.col("action") == "deleted", "position": position, "indexed_ts": F.current_timestamp()}

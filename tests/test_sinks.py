@@ -2,21 +2,40 @@
 
 import json
 from collections import Counter
-from contextlib import nullcontext
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from graphwake.harvest import Harvest
 from graphwake.indexer import Indexer
 from graphwake.operators.dispatch import ContentType
-from graphwake.plans import audits, catalog, feeds, loads, maintenance, sync
-from graphwake.sinks.external import ServiceSink
-from graphwake.sinks.registry import registered_sinks
+from graphwake.operators.resources import with_graphs
+from graphwake.operators.steps import position
+from graphwake.plans import audits, catalog, loads, maintenance, sync
+from graphwake.sinks.base import Batch
+from graphwake.sinks.registry import built_in_sink, registered_sinks
 from graphwake.sinks.search import DocumentIndex, LoggedSearchIndex
+from graphwake.sinks.triples import TripleStore
 from graphwake.sources.tables import SCHEMAS, Tables
 from tests.model import SequentialIndexer
-from tests.rdf_model import read_ntriples_line
-from tests.support import BASE, V, at, bag, frame, graph, link, read_table, removal, rows_of, text, update, written
+from tests.support import (
+    BASE,
+    V,
+    at,
+    bag,
+    frame,
+    graph,
+    link,
+    messages,
+    read_table,
+    removal,
+    rows_of,
+    stopping_before,
+    text,
+    update,
+    written,
+)
 
 A, B, C = f"{BASE}/a", f"{BASE}/a/b", f"{BASE}/a/b/c"
 FAMILY = [
@@ -67,33 +86,42 @@ def test_a_path_that_climbs_writes_nothing_outside_the_output(spark, make_tables
     assert {path.name for path in tmp_path.iterdir()} == {"input", "output"}
 
 
-def test_a_service_is_called_for_last_steps_only_and_its_errors_are_logged(spark, make_tables, output, tmp_path):
-    calls = Path(tmp_path, "calls.jsonl")
+def test_updating_an_unchanged_container_adds_one_row(spark, make_tables, output, scratch):
+    triples = graph(A, *(link(A, V.contains, f"{A}/{child}") for child in range(1000)))
+    harvest, store = Harvest(Tables(spark, make_tables(triples=triples))), TripleStore(output)
+    for tick in range(20):
+        steps = frame(spark, [(A, "update")], "uri string, action string").withColumn("position", position(tick, 0))
+        store.apply(Batch(str(tick), steps, partial(harvest.with_content, ContentType.RDF), scratch))
+        store.tidy()
+    assert store.table.read().count() == len(triples) + 20 + 1
+    store.compact()
+    assert (store.table.read().count(), store.read().count()) == (len(triples) + 20 + 1, len(triples))
 
-    class Client:
-        def update(self, uri, content):
-            if "broken" in content:
-                raise ValueError("made-up refusal")
-            self.note(uri, content)
 
-        def remove(self, uri):
-            self.note(uri, None)
+def test_a_graph_that_changes_back_is_whole_again_also_after_compaction(spark, output):
+    versions = {title: graph(A, text(A, V.title, title), text(B, V.title, title)) for title in ("first", "second")}
+    store, updated = TripleStore(output), frame(spark, [(A,)], "uri string")
+    for compacts, title in ((False, "first"), (False, "second"), (True, "first"), (False, "second")):
+        store.refresh(updated, partial(with_graphs, triples=frame(spark, versions[title], SCHEMAS["triples"])))
+        if compacts:
+            store.compact()
+        assert {tuple(row) for row in rows_of(store.read()) if row.s == A} == {row[1:] for row in versions[title][:2]}
+    assert {row.o for row in rows_of(store.read()) if row.s == B} == {"first", "second"}
 
-        def note(self, *call):
-            with calls.open("a") as log:
-                log.write(json.dumps(call) + "\n")
 
-    bodies = {A: '[{"title": ["x"]}]', B: '[{"broken": []}]'}
-    folder = make_tables(
-        triples=[row for uri in bodies for row in graph(uri, text(uri, V.has_transform, "k"))],
-        transform_results=[(n, uri, "k", 200, body, at(0)) for n, (uri, body) in enumerate(bodies.items())],
-    )
-    service = ServiceSink(output, "service", ContentType.NAMED_FIELDS, lambda: nullcontext(Client()))
-    indexer = Indexer(Tables(spark, folder), [service], output)
-    for events in ([update(2, "/a"), update(3, "/a"), update(4, "/a/b"), removal(5, "/a/b/c")], [removal(1, "/a")]):
-        indexer.run(frame(spark, events, SCHEMAS["change_events"]))
-    assert sorted(map(json.loads, calls.read_text().splitlines())) == [[A, {"title": ["x"]}], [C, None]]
-    assert bag(indexer.failures().select("seq", "reason")) == Counter([(4, "ValueError: made-up refusal")])
+@pytest.mark.parametrize(
+    ("is_streamed", "file", "logged"), [(False, (5, 4), (3, "file_exists")), (True, (3, 0), (5, "displaced"))]
+)
+def test_only_in_a_stream_does_a_late_step_displace_an_export(spark, make_tables, output, is_streamed, file, logged):
+    tables = Tables(spark, make_tables(triples=graph(A), export_documents=[(1, A, 200, b"<a/>", at(0))]))
+    exports = built_in_sink("exports", tables, output, is_streamed=is_streamed)
+    indexer = Indexer(tables, [exports], output)
+    indexer.run(messages(spark, [update(5, "/a")]))
+    with stopping_before("failures/exports"):
+        indexer.run(messages(spark, [removal(3, "/a")]))
+    indexer.run()
+    assert rows_of(exports.read().select("seq", "bytes")) == [file]
+    assert rows_of(indexer.failures().select("seq", "reason")) == [logged]
 
 
 def test_a_registered_sink_that_is_not_built_in_gets_an_outbox(spark, make_tables, output):
@@ -104,29 +132,6 @@ def test_a_registered_sink_that_is_not_built_in_gets_an_outbox(spark, make_table
     assert bag(outbox.table.read().select("seq", "action")) == Counter([(1, "update"), (2, "remove")])
 
 
-def test_the_patch_turns_the_initial_store_into_the_final_one(spark, tangled_dir):
-    store = {tuple(row) for row in read_table(tangled_dir, "store_triples")}
-    for row in rows_of(feeds.triple_store_patch(spark, tangled_dir)):
-        triple = read_ntriples_line(row.line.removeprefix(row.operation))
-        assert (triple in store) == (row.operation == "D")
-        store ^= {triple}
-    assert Counter(store) == final_model(tangled_dir).stored_triples()
-
-
-def test_the_feed_turns_the_initial_index_into_the_final_one(spark, sample_dir):
-    def filled(fields: dict) -> dict:
-        return {name: values for name, values in fields.items() if values}
-
-    index = {uri: filled(fields) for uri, fields in SequentialIndexer(sample_dir).search.items()}
-    for row in rows_of(feeds.search_update_feed(spark, sample_dir)):
-        if row.operation == "delete":
-            del index[row.id]
-        else:
-            assert index.get(row.id) != filled(json.loads(row.document))
-            index[row.id] = filled(json.loads(row.document))
-    assert index == {uri: filled(fields) for uri, fields in final_model(sample_dir).search.items()}
-
-
 def test_the_compacted_log_replays_to_the_same_index_and_compacts_no_further(spark, sample_dir, output):
     entries = bag(maintenance.search_log_compaction(spark, sample_dir, output.path))
     replayed = rows_of(LoggedSearchIndex(output, "search_log").read())
@@ -137,10 +142,10 @@ def test_the_compacted_log_replays_to_the_same_index_and_compacts_no_further(spa
 def test_a_repaired_index_passes_the_audit_and_needs_no_second_repair(spark, tangled_dir, output):
     unwanted = audits.search_index_audit(spark, tangled_dir).where("state IN ('orphan', 'unmarked')").select("id")
     maintenance.search_index_repair(spark, tangled_dir, output.path)
-    assert bag(written(output, "repairs").where("action = 'deleted'").select("id")) == bag(unwanted)
     states = {row.state for row in rows_of(audits.search_index_audit(spark, tangled_dir, output.path))}
     assert states == {"in_sync", "no_content"}
     assert {row.change for row in rows_of(maintenance.search_index_repair(spark, tangled_dir, output.path))} == {"kept"}
+    assert bag(written(output, "repairs").where("action = 'deleted'").select("id")) == bag(unwanted)
 
 
 def test_refreshing_purging_and_backfilling_again_change_nothing(spark, tangled_dir, output):
@@ -150,7 +155,7 @@ def test_refreshing_purging_and_backfilling_again_change_nothing(spark, tangled_
     first, second = twice(maintenance.replace_triples)
     assert Counter(first) == Counter(second)
     first, second = twice(maintenance.purge_subtrees)
-    assert Counter(second) == Counter((r.s, None, r.triples_after, r.triples_after) for r in first if r.triples_after)
+    assert Counter(first) == Counter(second) and any(row.removed_by for row in second)
     first, second = twice(maintenance.export_backfill)
     assert {r.uri for r in first if r.result == "inserted"} <= {r.uri for r in second if r.result == "same"}
     assert {row.result for row in second} == {"same", "differs"}
