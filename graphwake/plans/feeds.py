@@ -1,55 +1,148 @@
-"""The net effect of a run of the indexer, as text that an outside server can take in bulk.
+"""Bringing outside servers in step: call by call, or with the net effect of each run as text to load in bulk.
 
-Such a server is then sent each thing that really changed once, and not every step.
+A bulk job adds one numbered ``feed`` per run and keeps all earlier ones. A feed is what its sink holds now against
+what the server has been told so far, for the keys that unpublished batches touched. So wherever a run stops, the
+next one publishes each change once.
 """
 
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphwake.functions.fields import differing_field_count
-from graphwake.functions.rdf_terms import TRIPLE_COLUMNS
+from graphwake.functions.fields import FIELDS_TYPE, differing_field_count, value_count
+from graphwake.functions.rdf_terms import TRIPLE_COLUMNS, TRIPLE_SCHEMA
 from graphwake.functions.rdf_text import ntriples_line
 from graphwake.indexer import Indexer
-from graphwake.operators.audits import memberships
+from graphwake.operators.dispatch import ContentType
+from graphwake.operators.frames import stacked
+from graphwake.operators.intake import arrived_by
+from graphwake.operators.joins import having_key_in
+from graphwake.plans.sync import BACKLOG_SCHEDULE
+from graphwake.sinks.base import StoredSink
+from graphwake.sinks.external import Client, ServiceSink
 from graphwake.sinks.registry import built_in_sink
+from graphwake.sinks.stand_in import StandInClient, stand_in_documents
 from graphwake.sources.tables import Tables
 from graphwake.storage.folders import Location, output_folder
-from graphwake.storage.journal import published
+from graphwake.storage.journal import SNAPSHOT, Follower
+from graphwake.storage.scope import EVERYTHING
+from graphwake.storage.scratch import Scratch
 
 
-def _before_and_after(tables: Tables, folder: Location, sink_name: str) -> tuple[DataFrame, DataFrame]:
-    sink = built_in_sink(sink_name, tables, folder)
+def _feeds(
+    tables: Tables,
+    folder: Location,
+    sink: StoredSink,
+    feeds: Follower,
+    held: Callable[[DataFrame | None], DataFrame],
+    touched_after: Callable[[int], DataFrame],
+    difference: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Run the indexer, publish the ``difference`` between what was told and what is ``held``, and return all feeds."""
     sink.create()
-    before = sink.read()
+    if not feeds.exists():
+        # Feed 0 is what the server starts with.
+        feeds.advance(held(None).withColumn("feed", F.lit(0)))
     Indexer(tables, [sink], folder).run(tables.read("change_events"))
-    return before, sink.read()
+
+    if feeds.is_behind():
+        mark = feeds.mark()
+        feeds.tidy()
+        with Scratch(tables.spark) as scratch:
+            keys, told = None, feeds.read()
+            # A table that was written anew no longer tells which keys went.
+            if not any(part.batch == SNAPSHOT and part.serial > mark for part in sink.table.parts()):
+                keys = scratch.store(touched_after(mark))
+                told = having_key_in(feeds.read(scope=feeds.scope_of(keys)), keys, feeds.lookup_key)
+            feeds.advance(difference(told, held(keys)).withColumn("feed", F.lit(feeds.next_serial() - 1)))
+    return feeds.read()
 
 
-def triple_store_patch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The triples that the new messages add to the store or delete from it, as lines of an RDF Patch.
+def triple_store_patch(spark: SparkSession, data_dir: str, output: str | None = None, after: int = 0) -> DataFrame:
+    """The triples that messages added to the store or deleted from it, as lines of RDF Patches.
 
-    No triple is both, so the lines can be applied in any order and in parallel.
+    Returns the feeds numbered above ``after``. Within one no triple is both added and deleted, so its lines can be
+    applied in any order and in parallel.
     """
-    folder = output_folder(spark, output)
-    before, after = _before_and_after(Tables(spark, data_dir), folder, "triples")
-    changed = memberships(list(TRIPLE_COLUMNS), before=before, after=after).where(F.col("before") != F.col("after"))
-    operation = F.when(F.col("after"), "A").otherwise("D")
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    store = built_in_sink("triples", tables, folder)
+    feeds = Follower(folder / "patches", f"feed bigint, {TRIPLE_SCHEMA}, is_deleted boolean", store.table, "s")
+
+    def difference(told: DataFrame, held: DataFrame) -> DataFrame:
+        is_there = F.max_by(~F.col("is_deleted").eqNullSafe(True), "feed").eqNullSafe(True)
+        is_held = F.bool_or(F.col("feed").isNull())
+        sides = stacked(told, held).groupBy(*TRIPLE_COLUMNS).agg(is_there.alias("is_there"), is_held.alias("is_held"))
+        return sides.where("is_there != is_held").withColumnRenamed("is_there", "is_deleted")
+
+    patches = _feeds(tables, folder, store, feeds, store.read, store.subjects_touched_after, difference)
+    operation = F.when(F.col("is_deleted"), "D").otherwise("A")
     line = F.concat_ws(" ", operation, ntriples_line())
-    return published(folder, patch=changed.select("s", operation.alias("operation"), line.alias("line")))[0]
+    return patches.where(F.col("feed") > after).select("s", operation.alias("operation"), line.alias("line"), "feed")
 
 
-def search_update_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The search documents that the new messages change, each as JSON to 'add', and the ids to 'delete'.
+def search_update_feed(spark: SparkSession, data_dir: str, output: str | None = None, after: int = 0) -> DataFrame:
+    """The search documents that messages changed, each as JSON to 'add', and the ids to 'delete'.
 
-    A document that is written again with the fields it already had is left out.
+    Returns the feeds numbered above ``after``. A document that is written again with the fields it had is left out.
     """
-    folder = output_folder(spark, output)
-    before, after = _before_and_after(Tables(spark, data_dir), folder, "search")
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    index = built_in_sink("search", tables, folder)
+    feeds = Follower(folder / "feeds", f"feed bigint, id string, fields {FIELDS_TYPE}", index.table, "id")
     old, new = F.col("old_fields"), F.col("fields")
-    both = after.select("id", new).join(before.select("id", new.alias("old_fields")), "id", "full")
-    feed = both.where(old.isNull() | new.isNull() | (differing_field_count(old, new) > 0)).select(
+
+    def held(ids: DataFrame | None) -> DataFrame:
+        documents = index.read(EVERYTHING if ids is None else index.table.scope_of(ids)).select("id", new)
+        return documents if ids is None else having_key_in(documents, ids, "id")
+
+    def touched_after(mark: int) -> DataFrame:
+        return index.table.read_after(mark).select("id")
+
+    def difference(told: DataFrame, documents: DataFrame) -> DataFrame:
+        both = documents.join(told.groupBy("id").agg(F.max_by(new, "feed").alias("old_fields")), "id", "full")
+        return both.where((old.isNull() != new.isNull()) | (differing_field_count(old, new) > 0))
+
+    return _feeds(tables, folder, index, feeds, held, touched_after, difference).where(F.col("feed") > after).select(
         "id",
         F.when(new.isNull(), "delete").otherwise("add").alias("operation"),
         F.to_json(F.map_from_entries(F.sort_array(new))).alias("document"),
+        "feed",
     )
-    return published(folder, feed=feed)[0]
+
+
+def outside_index_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    connect: Callable[[], AbstractContextManager[Client]] | None = None,
+    attempts: int = 3,
+    schedule: Sequence[datetime | None] = BACKLOG_SCHEDULE,
+) -> DataFrame:
+    """Deliver search documents through a client whose calls can fail, in one run for each time in ``schedule``.
+
+    One row per run and call: its ``attempts`` in that run and whether it was ``delivered``. Without ``connect``
+    the delivery is rehearsed with an unreliable stand-in, and ``value_count`` tells what that held after the run.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
+    stand_in = folder / "stand_in"
+    if connect is None:
+        stand_in.make_folder()
+    client = connect or partial(StandInClient, stand_in.uri())
+    service = ServiceSink(folder, "outside", ContentType.NAMED_FIELDS, client, attempts)
+    indexer, reports = Indexer(tables, [service], folder), []
+    for run, start in enumerate(schedule, start=1):
+        earlier = service.receipts.batches()
+        indexer.run(arrived_by(tables.read("change_events"), start))
+        made = [service.receipts.read(batch) for batch in service.receipts.batches() if batch not in earlier]
+        receipts = stacked(service.receipts.no_rows(), *made).withColumn("run", F.lit(run))
+        if connect is None:
+            documents = stand_in_documents(stand_in, tables.read("search_docs"))
+            reports.append(receipts.join(documents.withColumnRenamed("id", "uri"), "uri", "left"))
+        else:
+            reports.append(receipts.withColumn("fields", F.lit(None).cast(FIELDS_TYPE)))
+    tries = F.size("errors") + F.col("delivered").cast("int")
+    held = value_count(F.col("fields")).alias("value_count")
+    return stacked(*reports).select("run", "uri", "seq", "action", tries.alias("attempts"), "delivered", held)
