@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,12 @@ from graphwake.indexer import Indexer
 from graphwake.jobs import ready_made_jobs
 from graphwake.operators.intake import STARTED, answered_requests
 from graphwake.operators.patterns import Pattern, Term
-from graphwake.operators.rdf_writers import RDF_FORMATS
+from graphwake.operators.rdf_writers import RDF_FORMATS, RdfFormat
 from graphwake.operators.steps import Clock
 from graphwake.plans.lookups import find_documents, match_triples
 from graphwake.session import build_session
 from graphwake.sinks.rdf_files import RdfFiles
+from graphwake.sinks.rdf_folder import RdfFolder
 from graphwake.sinks.registry import DEFAULT_SINKS, SINK_NAMES, built_in_sink, registered_sinks
 from graphwake.sources.messages import json_line_stream, kafka_stream
 from graphwake.sources.tables import Tables
@@ -34,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def stream(options: argparse.Namespace) -> None:
     """Consume change messages as they come, and keep the sinks in step."""
     spark = _session()
-    indexer, source = _indexer(spark, options), Tables(spark, options.source or options.tables)
+    indexer, source = _indexer(spark, options, is_streamed=True), Tables(spark, options.source or options.tables)
     every = None if options.once else options.every
     requests = source.stream("reindex_requests") if options.with_requests else None
     if options.json_lines:
@@ -130,16 +132,26 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _indexer(spark: SparkSession, options: argparse.Namespace) -> Indexer:
+def _indexer(spark: SparkSession, options: argparse.Namespace, is_streamed: bool = False) -> Indexer:
     tables, output = Tables(spark, options.tables), Location(spark, options.output)
     rdf_format = RDF_FORMATS[options.rdf_format]
     if options.sinks is None and tables.location("sinks").exists():
-        sinks = registered_sinks(tables, output, rdf_format)
+        sinks = registered_sinks(tables, output, rdf_format, is_streamed)
     else:
-        sinks = [built_in_sink(name, tables, output, rdf_format) for name in options.sinks or DEFAULT_SINKS]
+        names = DEFAULT_SINKS if options.sinks is None else options.sinks
+        sinks = [built_in_sink(name, tables, output, rdf_format, is_streamed) for name in names]
+    if options.rdf_folder:
+        sinks.append(RdfFolder(output, options.rdf_folder))
     return Indexer(tables, sinks, output, options.clock)
 
 
+def _rdf_format(text: str) -> RdfFormat:
+    name, _, extension = text.partition(":")
+    if name not in RDF_FORMATS:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(RDF_FORMATS)}")
+    return replace(RDF_FORMATS[name], extension=extension or RDF_FORMATS[name].extension)
+
+
 def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
@@ -154,13 +166,20 @@ def _parser() -> argparse.ArgumentParser:
     indexing.add_argument("--source", metavar="DIR", help="folder of the messages and requests, if not --tables")
     indexing.add_argument(
         "--sinks",
-        nargs="+",
+        nargs="*",
         choices=SINK_NAMES,
         metavar="SINK",
         help=f"default: those of the table 'sinks', or without it {', '.join(DEFAULT_SINKS)}",
     )
     indexing.add_argument("--rdf-format", choices=RDF_FORMATS, default="ntriples", help="of the sink 'snapshots'")
-    indexing.add_argument("--clock", type=Clock, choices=Clock, default=Clock.SEQUENCE, help="what orders the steps")
+    indexing.add_argument("--clock", type=Clock, choices=Clock, help="what orders the steps of a new output folder")
+    indexing.add_argument(
+        "--rdf-folder",
+        nargs="+",
+        type=_rdf_format,
+        metavar="FORMAT[:EXTENSION]",
+        help=f"also keep whole files under 'files' in the output folder, as {', '.join(RDF_FORMATS)}",
+    )
     result.add_argument("--save", metavar="DIR", help="write the whole result to this new folder")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show without --save")
 
