@@ -1,6 +1,6 @@
 """Making named fields and search documents, and studying them before they go live."""
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,11 @@ from graphwake.harvest import expected_documents, resource_fields
 from graphwake.operators import documents, mappings, resources
 from graphwake.operators.frames import field_values
 from graphwake.operators.ordered import numbered
-from graphwake.operators.paths import Path, program_values
-from graphwake.plans.programs import STANDARD_PROGRAMS
+from graphwake.operators.paths import Automaton
+from graphwake.parallel import concurrently
+from graphwake.program_fields import program_starts
 from graphwake.sinks.search import BOOST
+from graphwake.sources.programs import Programs, read_programs
 from graphwake.sources.tables import Tables
 from graphwake.sources.transforms import OK
 from graphwake.storage.folders import output_folder
@@ -34,13 +36,14 @@ def _in_order(values: DataFrame, scratch: Scratch) -> DataFrame:
 
 def search_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the search document of every indexable resource for a bulk load, and log those without one."""
-    expected = Scratch(spark).store(expected_documents(Tables(spark, data_dir)).where("indexable"))
     is_ok = F.col("verdict") == OK
-    stored, _ = published(
-        output_folder(spark, output),
-        documents=expected.where(is_ok).select("id", "fields", F.lit(BOOST).cast("float").alias("boost")),
-        without_document=expected.where(~is_ok).select("id", "verdict"),
-    )
+    with Scratch(spark) as scratch:
+        expected = scratch.store(expected_documents(Tables(spark, data_dir)).where("indexable"))
+        stored, _ = published(
+            output_folder(spark, output),
+            documents=expected.where(is_ok).select("id", "fields", F.lit(BOOST).cast("float").alias("boost")),
+            without_document=expected.where(~is_ok).select("id", "verdict"),
+        )
     return field_values(stored, "id", "boost")
 
 
@@ -63,11 +66,23 @@ def mapping_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def path_program_fields(
-    spark: SparkSession, data_dir: str, programs: Mapping[str, Mapping[str, Path]] = STANDARD_PROGRAMS
+    spark: SparkSession, data_dir: str, output: str | None = None, programs: Programs | None = None
 ) -> DataFrame:
-    """Each resource's named fields by its transform's program, whose paths may cross resources.
+    """Each resource's named fields by the program for its transform key and type, whose paths may cross resources.
 
-    This spares asking the repository to transform each resource. Values are in code point order.
+    This spares asking the repository to transform each resource. The programs are those of the table
+    ``transform_programs`` unless others are given. Paths start at the subject that names the key, and follow what
+    any graph states. Values are in code point order. Resources whose key has no program for them are logged.
     """
-    tables, scratch = Tables(spark, data_dir), Scratch(spark)
-    return _in_order(program_values(_keys(tables), tables.read("triples"), programs, scratch), scratch)
+    tables = Tables(spark, data_dir)
+    programs = read_programs(tables.read("transform_programs")) if programs is None else programs
+    automaton = Automaton(programs.values())
+    with Scratch(spark) as scratch:
+        inputs = program_starts(tables, programs), automaton.moves(tables.read("triples"))
+        starts, moves = concurrently(spark, *(partial(scratch.store, rows) for rows in inputs))
+        values = automaton.values(automaton.walk(starts.dropna(subset="state"), moves, scratch))
+        return published(
+            output_folder(spark, output),
+            fields=_in_order(scratch.store(values), scratch),
+            without_program=starts.where(F.col("state").isNull()).select("uri", "transform_key"),
+        )[0]

@@ -4,12 +4,16 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from graphwake.operators.paths import Property
+from graphwake.operators.paths import Automaton, Property
 from graphwake.operators.patterns import Pattern, joint_solutions, variable
 from graphwake.plans.fields import path_program_fields
+from graphwake.plans.late_harvests import linked_fields_refresh
+from graphwake.program_fields import StoredFields
+from graphwake.sources.programs import parse_path
 from graphwake.sources.tables import SCHEMAS
-from tests.model import Repository, breadth_first
-from tests.support import V, bag, frame, graph, link, rows_of, text
+from tests.model import Repository
+from tests.path_model import program_fields
+from tests.support import V, at, bag, frame, graph, link, read_table, rows_of, stopping_before, text, written
 
 
 def value_lists(result) -> dict[tuple[str, str], list[str]]:
@@ -20,7 +24,7 @@ def value_lists(result) -> dict[tuple[str, str], list[str]]:
     return dict(lists)
 
 
-def test_every_kind_of_path(spark, make_tables):
+def test_every_kind_of_path(spark, make_tables, output):
     def noted(uri: str, note: str) -> list[tuple]:
         source = (uri, "uri", "urn:source", "b", "bnode", None, None)
         return [source, ("b", "bnode", "urn:note", note, "literal", None, None)]
@@ -36,16 +40,20 @@ def test_every_kind_of_path(spark, make_tables):
     ]
     title, subject, parent = Property(V.title), Property(V.subject), Property(V.has_parent)
     program = {
-        "subject": subject.literals() | subject / title,
+        "subject": subject | subject / title,
         "broader": subject / Property(V.broader).repeated() / title,
-        "english": subject / Property(V.broader).repeated() / title.literals("en"),
+        "english": subject / Property(V.broader).repeated() / title.in_language("EN-gb"),
         "set": parent.repeated().having(V.rdf_type, "urn:Set") / title,
         "part": ~parent,
         "note": Property("urn:source") / Property("urn:note"),
         "blank": Property("urn:source"),
+        "trail": parent.repeated(or_not_at_all=True),
     }
-    assert value_lists(path_program_fields(spark, make_tables(triples=triples * 2), {"k": program})) == {
-        ("book", "subject"): ["Cats", "pets"],
+    fields = path_program_fields(spark, make_tables(triples=triples * 2), output.path, {("k", None): program.items()})
+    assert rows_of(written(output, "without_program")) == [("page", "other")]
+    assert value_lists(fields) == {
+        ("book", "subject"): ["Cats", "cats", "pets"],
+        ("book", "trail"): ["book", "box", "set"],
         ("book", "broader"): ["Cats", "Tiere"],
         ("book", "english"): ["Cats"],
         ("book", "set"): ["Set"],
@@ -54,28 +62,67 @@ def test_every_kind_of_path(spark, make_tables):
     }
 
 
-def test_standard_programs_match_walking_each_resource_alone(spark, tangled_dir):
-    repository, objects = Repository(tangled_dir), defaultdict(lambda: defaultdict(set))
-    for triples in repository.graphs.values():
-        for s, s_kind, p, o, o_kind, _, _ in triples:
-            if s_kind == "uri":
-                objects[p, o_kind][s].add(o)
-
-    def follow(nodes, predicate: str, kind: str = "uri") -> set[str]:
-        return {end for node in nodes for end in objects[predicate, kind][node]}
-
-    expected = {}
-    for uri in list(repository.graphs):
-        source, key = repository.transform(uri)
-        if key in ("dc", "default"):
-            expected[uri, "parent_title"] = follow(follow({uri, source}, V.has_parent), V.title, "literal")
-        if key == "dc":
-            first = follow(follow({uri, source}, V.subject), V.broader)
-            broader = {node for start in first for node in breadth_first(objects[V.broader, "uri"], start)}
-            expected[uri, "broader_subject"] = follow(broader, V.title, "literal")
-
-    result = path_program_fields(spark, tangled_dir).where("field IN ('parent_title', 'broader_subject')")
-    assert value_lists(result) == {key: sorted(values) for key, values in expected.items() if values}
+def test_a_repeated_path_passes_blank_nodes_and_ends_at_literals(spark, make_tables):
+    through_blank = [("a", "uri", "p", "b1", "bnode", None, None), ("b1", "bnode", "p", "b", "uri", None, None)]
+    triples = graph("a", text("a", V.has_transform, "k"), text("a", "p", "lit"), *through_blank)
+    rules = [("k", None, "once", "<p>"), ("k", None, "twice", "<p> / <p>"), ("k", None, "repeated", "(<p>)+")]
+    assert value_lists(path_program_fields(spark, make_tables(triples=triples, transform_programs=rules))) == {
+        ("a", "once"): ["lit"],
+        ("a", "twice"): ["b"],
+        ("a", "repeated"): ["b", "lit"],
+    }
+
+
+def test_a_move_that_many_graphs_state_is_made_once(spark):
+    triples = [row for child in range(300) for row in graph(f"child{child}", text("parent", V.title, "Box"))]
+    assert Automaton([[("title", Property(V.title))]]).moves(frame(spark, triples, SCHEMAS["triples"])).count() == 1
+
+
+def test_path_text():
+    a, b, c = Property("urn:a/(x)|y"), Property("b"), Property("c")
+    assert parse_path("<urn:a/(x)|y> | ^<b>/<c>[@en-GB]") == a | ~b / c.in_language("en-GB")
+    assert parse_path("((<b>|<c>)*[<t> is <u>] / <c>)+") == ((b | c).repeated(True).having("t", "u") / c).repeated()
+    for faulty in ("", "<b> /", "(<b>", "<b>+", "<b> <c>", "b"):
+        with pytest.raises(ValueError, match="Unexpected"):
+            parse_path(faulty)
+
+
+@pytest.mark.parametrize("tables", ["tangled_dir", "sample_dir"])
+def test_programs_and_their_refresh_match_walking_each_resource_alone(spark, request, output, tables):
+    folder = request.getfixturevalue(tables)
+    rules = read_table(folder, "transform_programs")
+    old, new = Repository(folder), Repository(folder, merges=[None])
+    before, after = program_fields(old, rules), program_fields(new, rules)
+    assert value_lists(path_program_fields(spark, folder)) == {key: sorted(values) for key, values in before.items()}
+
+    expected = Counter()
+    for uri, field in {*before, *after}:
+        had, has = before.get((uri, field), set()), after.get((uri, field), set())
+        cause = "linked" if old.graphs.get(uri) == new.graphs.get(uri) else "own"
+        expected[uri, field, cause, len(has - had), len(had - has), len(has)] += had != has
+    assert bag(linked_fields_refresh(spark, folder, output.path)) == +expected
+    assert bag(StoredFields(output).values()) == Counter((*key, value) for key in after for value in after[key])
+
+
+def test_a_renamed_container_refreshes_only_its_children_also_after_a_stop(spark, make_tables, output):
+    def child(uri: str, parent: str) -> list[tuple]:
+        return graph(uri, text(uri, V.has_transform, "k"), link(uri, V.has_parent, parent))
+
+    boxes = [row for uri in ("urn:box", "urn:crate") for row in graph(uri, text(uri, V.title, "Old"))]
+    folder = make_tables(
+        triples=boxes + child("urn:moved", "urn:box") + child("urn:still", "urn:crate"),
+        transform_programs=[("k", None, "container", f"<{V.has_parent}> / <{V.title}>")],
+        rdf_bodies=[(1, "urn:box", 200, "text/n3", f'<urn:box> <{V.title}> "New" .', at(0))],
+    )
+    with stopping_before("changed_fields"):
+        linked_fields_refresh(spark, folder, output.path)
+    assert rows_of(linked_fields_refresh(spark, folder, output.path)) == [("urn:moved", "container", "linked", 1, 1, 1)]
+
+    stored = StoredFields(output)
+    parts = stored.table.parts()
+    assert {row.uri for row in rows_of(stored.table.scan(parts[1:]))} == {"urn:box", "urn:moved"}
+    assert linked_fields_refresh(spark, folder, output.path).isEmpty() and stored.table.parts() == parts
+    assert rows_of(stored.changes.read().select("uri")) == [("urn:moved",)]
 
 
 def test_a_variable_used_twice_must_have_one_value(spark):
