@@ -22,6 +22,10 @@ def succeeded() -> Column:
     return F.col("status").eqNullSafe(HTTP_OK)
 
 
+def has_body() -> Column:
+    return succeeded() & F.col("body").isNotNull()
+
+
 def current_attempts(log: DataFrame, address: Sequence[str] = ("uri",)) -> DataFrame:
     """The latest attempt for each address, even if it failed and an earlier one didn't."""
     return last_per_key(log, address, "fetch_id")
