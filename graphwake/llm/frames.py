@@ -41,9 +41,11 @@ def looked_up(rows: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame
 
     Returns the rows and the name of the new column, which is chosen not to clash with any of theirs.
     """
-    found = spare_name(rows, "found")
+    found, wanted = spare_name(rows, "found"), spare_name(rows, "wanted")
     packed = table.select(F.struct("*").alias(found))
-    return rows.join(packed, key == F.col(found)["key"], "left"), found
+    # With the key computed beforehand, a text that it is made from is shuffled only if the caller needs it.
+    joined = rows.withColumn(wanted, key).join(packed, F.col(wanted) == F.col(found)["key"], "left")
+    return joined.drop(wanted), found
 
 
 def of_texts(function: Callable[[pa.Array], np.ndarray | pa.Array], text: str, result_type: str) -> Column:
