@@ -298,8 +298,10 @@ class Indexer:
         if not any(_lacking(self.steps, log) for log in logs):
             # Earlier stages go first, so that a stop in between leaves no batch looking unfinished.
             for table in (self.messages, self.requests, self.quarantine, self.steps, *logs):
-                if table.exists():
-                    (table.compact if force else table.merge_recent)()
+                if force and table.exists():
+                    table.compact()
+                elif table.batches():
+                    table.merge_recent()
 
     def _failure_log(self, sink_name: str) -> Journal:
         return Journal(self.output / "failures" / sink_name, FAILURE_RECORD)

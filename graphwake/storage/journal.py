@@ -159,12 +159,12 @@ class Journal:
         """
         parts = self.parts()
         sizes = [Location(self.spark, part.path).size() for part in parts]
-        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(parts) - 1)
-        if first == 0:
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        if (first := next(outgrown, max(len(parts) - 1, 1))) == 0:
             (compact or self.compact)()
         else:
             rows = self._merged(self.scan(parts[first:]))
-            self._write(rows, f"{_MERGED}{parts[first].serial}", _next_serial(parts), parts[0].generation)
+            self._write(rows, f"{_MERGED}{_next_serial(parts[:first])}", _next_serial(parts), parts[0].generation)
 
     def tidy(self, unless_holding: str | None = None, compact: Callable[[], None] | None = None) -> None:
         """Merge parts if there are many. That forgets batch names, so name a batch that may be coming again."""
