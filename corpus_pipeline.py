@@ -76,7 +76,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet until the next one is."""
     docs, previous = queries.read_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
-        with previous:
-            previous = Scratch(spark)
-            docs = previous.store(stage(spark, docs, sf_dir))
+        current = Scratch(spark)
+        docs = current.store(stage(spark, docs, sf_dir))
+        previous.release()
+        previous = current
     return docs
