@@ -13,7 +13,7 @@ def components(links: DataFrame, scratch: Scratch, known: DataFrame | None = Non
     ``known`` is an earlier result to build on; the links must then be between its components.
 
     Every id is hooked to its smallest neighbour, the trees are flattened and become single nodes, and so on
-    until no link is left. Two rounds at least halve the nodes. No step gathers the links of one node.
+    until no link is left. Two passes at least halve the nodes. No step gathers the links of one node.
     """
     while True:
         ordered = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_KMEANS_ROUNDS = 12
+_KMEANS_PASSES = 12
 _CALIBRATION_PAIRS = 2000
 _DISTANCES_AT_ONCE = 1 << 21
 
@@ -85,7 +85,7 @@ def _distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 def _kmeans(points: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
     centroids = points[random.choice(len(points), size, replace=False)]
     parts = np.array_split(points, 1 + len(points) * size // _DISTANCES_AT_ONCE)
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_PASSES):
         nearest = np.concatenate([_distances(part, centroids).argmin(axis=1) for part in parts])
         sums, counts = np.zeros_like(centroids), np.bincount(nearest, minlength=size)[:, None]
         np.add.at(sums, nearest, points)

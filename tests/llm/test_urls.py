@@ -29,7 +29,7 @@ def test_spellings_of_one_page_have_one_canonical_form(spark):
         "http://a.example": "a.example",
         "http://a.example/#x?y": "a.example",
         "http://a.example:8080/X/": "a.example:8080/X",
-        "http://awww.example/?reference=1": "awww.example?reference=1",
+        "http://awww.example/?refresh=1": "awww.example?refresh=1",
         "a.example/x": None,
         "file:///x": None,
         None: None,
