@@ -5,7 +5,7 @@ Texts that share a band share a bucket. No bucket is ever expanded into pairs:
 1. Equal bags are linked at once, and one of them stands for the rest.
 2. Each member of a bucket is compared with the bucket's smallest id, its pivot. This settles a group of near
    copies of any size in linear time.
-3. Where the other members of a bucket are still in different classes, those outside the largest class are
+3. Where the other members of a bucket are still in different classes, the *strangers* to its largest class are
    compared with all of them, in tiles of bounded size. So no link within a bucket is lost.
 """
 
@@ -28,7 +28,7 @@ from graphwake.storage.scratch import Scratch
 
 # One side of a tile holds about this many shingles, and this many texts at most.
 _BLOCK_SHINGLES = 200_000
-_BLOCK_TEXTS = 400
+_BLOCK_TEXTS = 200
 
 
 @dataclass(frozen=True)
@@ -88,19 +88,18 @@ def _duplicates(texts: DataFrame, likeness: Likeness) -> DataFrame:
             F.min("id").alias("id"), F.first("load").alias("load"), F.first("buckets").alias("buckets")
         )
         copies = skew_join(sketches.selectExpr("digest", "id AS a"), distinct.selectExpr("digest", "id AS b"), "digest")
+        copies = scratch.store(copies.where("a != b").drop("digest"))
 
         banded = distinct.select("id", "load", F.explode("buckets").alias("bucket"))
         pivots = banded.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
         members = scratch.store(skew_join(banded, pivots, "bucket"))
-        texts = scratch.store(having_key_in(texts, members, "id"))
+        texts = scratch.store(texts.join(members.select("id").distinct(), "id", "left_semi").distinct())
 
         stars = members.selectExpr("pivot AS group", "id", "id = pivot AS is_probe", "load", "id AS component")
-        classes = components(_links(stars.distinct(), texts, likeness).union(copies.select("a", "b")), scratch)
+        classes = components(_links(stars.distinct(), texts, likeness).union(copies), scratch)
 
         unsettled = scratch.store(_unsettled(members, classes))
-        hopeful = _without_loners(unsettled, texts, likeness, scratch)
-        sides = F.when(F.col("is_stranger"), F.lit([True, False])).otherwise(F.lit([False]))
-        contenders = hopeful.select("group", "id", F.explode(sides).alias("is_probe"), "load", "component")
+        contenders = _contenders(_without_loners(unsettled, texts, likeness, scratch))
         return lasting(components(_links(contenders, texts, likeness), scratch, known=classes))
 
 
@@ -135,12 +134,23 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
         F.bit_xor("group").alias("group"),
         F.max_by("component", F.struct("size", "component")).alias("largest"),
         (F.sum("size") - F.max("size")).alias("strangers"),
+        F.count("*").alias("classes"),
     )
-    return (
-        skew_join(followers, buckets.where("strangers > 0"), "bucket")
-        .selectExpr("group", "id", "load", "component", "component != largest AS is_stranger", "strangers")
-        .distinct()
+    return skew_join(followers, buckets.where("classes > 1"), "bucket").drop("bucket")
+
+
+def _contenders(unsettled: DataFrame) -> DataFrame:
+    """Who must meet whom: strangers the largest class of their bucket, and each other if they are of several classes.
+
+    The first kind of group is one per class, not per bucket, so a large class is sent once and not once per band.
+    """
+    is_stranger = F.col("component") != F.col("largest")
+    among_strangers = is_stranger & (F.col("classes") > 2)
+    roles = F.array(
+        F.struct(F.col("largest").alias("group"), is_stranger.alias("is_probe")),
+        *(F.when(among_strangers, F.struct("group", F.lit(side).alias("is_probe"))) for side in (True, False)),
     )
+    return unsettled.select(F.inline(F.array_compact(roles)), "id", "load", "component").distinct()
 
 
 def _without_loners(unsettled: DataFrame, texts: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
