@@ -215,13 +215,13 @@ class BatchHarvest(Harvest):
 
     def focus(self, rows: DataFrame) -> None:
         """From now on answer for the ``uri`` of these rows and the parents that they cascade to."""
-        size = self._copies["triples"].folder.size()
-        scope, wider = None, Scope.of(rows.select("uri"), size)
+        scope_of = self._copies["triples"].scope_of
+        scope, wider = None, scope_of(rows.select("uri"))
         while wider != scope:
             scope = wider
             self.tables = _Excerpt(self.source.spark, self.source.folder, self._copies, scope)
             if scope != EVERYTHING:
-                wider = scope | Scope.of(self._further_uris(), size)
+                wider = scope | scope_of(self._further_uris())
         versions = {name: (scope, copy.parts()) for name, copy in self._copies.items()}
         self.forget([name for name, version in versions.items() if version != self._versions.get(name)])
         self._versions = versions

@@ -219,8 +219,12 @@ class Indexer:
         steps, _ = concurrently(self.spark, partial(self.harvest.steps, changes), prepare)
         outcomes = F.struct(*(dispatch.outcome(sink.spec).alias(sink.name) for sink in self.sinks))
         judged = self.harvest.with_status(steps, _content_types(self.sinks)).withColumn("outcomes", outcomes)
-        self.steps.append(judged, batch)
-        self._deliver(self._working_sinks(), batch, self.steps.read(batch))
+
+        def planned(_scratch: Scratch) -> DataFrame:
+            self.steps.append(judged, batch)
+            return self.steps.read(batch)
+
+        self._deliver(self._working_sinks(), batch, steps, planned)
 
     def _catch_up(self, sinks: Sequence[Sink], batch: str, read_steps: Callable[[], DataFrame]) -> None:
         """Deliver steps that were planned earlier. The harvest may have changed since, so they are judged again."""
@@ -234,31 +238,34 @@ class Indexer:
             for sink in sinks
         )
         judged = self.harvest.with_status(steps, _content_types(sinks)).withColumn("outcomes", F.struct(*outcomes))
-        with Scratch(self.spark) as scratch:
-            self._deliver(sinks, batch, scratch.store(judged.select(steps.columns)))
+        self._deliver(sinks, batch, steps, lambda scratch: scratch.store(judged.select(steps.columns)))
 
     def _set_unusable_aside(self) -> None:
         for batch in _lacking(self.messages, self.quarantine):
             self.quarantine.append(self.messages.read(batch).where(~intake.is_accepted()), batch)
 
-    def _deliver(self, sinks: Sequence[Sink], batch: str, steps: DataFrame) -> None:
-        """Apply a batch to sinks side by side. Its graphs are fetched once for all sinks that want them."""
-        graph_sinks = [sink for sink in sinks if sink.content_type == ContentType.RDF]
-        sharing = graph_sinks if len(graph_sinks) > 1 else []
-
-        def delivery(sink: Sink, with_content: WithContent) -> Callable[[], None]:
-            return partial(self._shielded, sink, partial(self._apply, sink, batch, _at(sink, steps), with_content))
-
-        def deliver_graphs() -> None:
-            updated = steps.where(intake.is_update()).select(F.col("uri").alias("doc_uri"))
-            with Scratch(self.spark) as scratch:
-                graphs = scratch.store(having_key_in(self.harvest.triples, updated, "doc_uri"))
-                with_graphs = partial(resources.with_graphs, triples=graphs)
-                concurrently(self.spark, *(delivery(sink, with_graphs) for sink in sharing))
-
-        fetching = (sink for sink in sinks if sink not in sharing)
-        deliveries = [delivery(sink, partial(self.harvest.with_content, sink.content_type)) for sink in fetching]
-        concurrently(self.spark, *deliveries, *([deliver_graphs] if sharing else []))
+    def _deliver(
+        self, sinks: Sequence[Sink], batch: str, steps: DataFrame, store_outcomes: Callable[[Scratch], DataFrame]
+    ) -> None:
+        """Store the outcomes of ``steps`` while their graphs are fetched, then feed the sinks side by side."""
+        with Scratch(self.spark) as scratch:
+            fetch = partial(self._graphs_for, sinks, steps, scratch)
+            judged, graphs = concurrently(self.spark, partial(store_outcomes, scratch), fetch)
+
+            def feed(sink: Sink) -> None:
+                with_content = partial(self.harvest.with_content, sink.content_type)
+                if sink.content_type == ContentType.RDF:
+                    with_content = partial(resources.with_graphs, triples=graphs)
+                self._shielded(sink, partial(self._apply, sink, batch, _at(sink, judged), with_content))
+
+            concurrently(self.spark, *(partial(feed, sink) for sink in sinks))
+
+    def _graphs_for(self, sinks: Sequence[Sink], steps: DataFrame, scratch: Scratch) -> DataFrame:
+        """The graphs to serve the steps from. If several sinks want them, they are fetched once for all."""
+        if sum(sink.content_type == ContentType.RDF for sink in sinks) < 2:
+            return self.harvest.triples
+        updated = steps.where(intake.is_update()).select(F.col("uri").alias("doc_uri"))
+        return scratch.store(having_key_in(self.harvest.triples, updated, "doc_uri"))
 
     def _apply(self, sink: Sink, batch: str, steps: DataFrame, with_content: WithContent) -> None:
         """Apply one batch to one sink. Its failure log, even if empty, marks the batch as done."""

@@ -19,6 +19,7 @@ from graphwake.parallel import concurrently
 from graphwake.sinks.base import Batch, StoredSink, WithContent
 from graphwake.storage.folders import Location
 from graphwake.storage.journal import Journal
+from graphwake.storage.scope import NOTHING, Scope
 from graphwake.storage.scratch import Scratch
 
 _INSERT, _STORED, _SWEEP = "insert", "stored", "sweep"
@@ -52,9 +53,10 @@ class TripleStore(StoredSink):
 
     def apply(self, batch: Batch) -> None:
         """Commit the steps with their new graphs, and then the sweeps, which are worked out from the table."""
-        _, parents = concurrently(self.table.spark, partial(self._commit, batch), partial(self._removed_parents, batch))
-        if not parents.isEmpty():
-            self.table.append(self._sweeps_by(parents, batch.scratch), f"{batch.name}-sweeps")
+        commit, find_parents = partial(self._commit, batch), partial(self._removed_parents, batch)
+        _, (parents, scope) = concurrently(self.table.spark, commit, find_parents)
+        if scope != NOTHING:
+            self.table.append(self._sweeps_by(parents, scope, batch.scratch), f"{batch.name}-sweeps")
 
     def refresh(self, resources: DataFrame, with_content: WithContent) -> None:
         """Update every ``uri`` at one instant, so that all deletions come before all insertions."""
@@ -120,17 +122,18 @@ class TripleStore(StoredSink):
         )
         self.table.append(rows, batch.name)
 
-    def _removed_parents(self, batch: Batch) -> DataFrame:
-        """A batch can change the sweeps only of the removals from its first step on."""
+    def _removed_parents(self, batch: Batch) -> tuple[DataFrame, Scope]:
+        """The removed URIs that matter, and their scope. A batch can change only the sweeps from its first step on."""
         first_tick = batch.deliveries.agg(F.min("position.tick")).first()[0]
         later = self.table.read().where(F.col("position.tick") >= F.lit(first_tick)).withColumnRenamed("s", "uri")
         recent = stacked(batch.deliveries, later).where(is_removal()).select("uri", F.lit(True).alias("is_recent"))
         above = self.table.scope_of(recent.select(F.explode(enclosing_uris(F.col("uri")))))
         older = _rows(self.table.read(scope=above), REMOVE).select(F.col("s").alias("uri"), F.lit(False))
-        return batch.scratch.store(removals_involved(recent.union(older)))
+        parents = batch.scratch.store(removals_involved(recent.union(older)))
+        return parents, self.table.scope_of(parents.select("parent"))
 
-    def _sweeps_by(self, parents: DataFrame, scratch: Scratch) -> DataFrame:
-        nearby = self.table.read(scope=self.table.scope_of(parents.select("parent")))
+    def _sweeps_by(self, parents: DataFrame, scope: Scope, scratch: Scratch) -> DataFrame:
+        nearby = self.table.read(scope=scope)
         all_steps, nearby_steps = (_steps(log).withColumnRenamed("s", "uri") for log in (self.table.read(), nearby))
         sweeps = last_sweeps(parents, all_steps, _child_links(nearby), scratch, nearby_steps)
         return skew_join(sweeps, parents.where("is_recent"), "parent", "left_semi").select(

@@ -50,11 +50,6 @@ class Location:
         file_system, path = self.hadoop
         return file_system.getContentSummary(path).getLength()
 
-    def fingerprint(self) -> tuple[int, ...]:
-        """Numbers that change when a table at this location is added to or written anew."""
-        file_system, path = self.hadoop
-        return (file_system.getFileStatus(path).getModificationTime(), self.size()) if self.exists() else ()
-
 
 def shared_root(spark: SparkSession) -> Location:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.

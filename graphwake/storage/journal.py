@@ -74,6 +74,7 @@ class Journal:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.lookup_key = lookup_key
+        self._sizes: dict[Part, int] = {}
 
     def parts(self) -> list[Part]:
         """The committed folders that make up the table, oldest first."""
@@ -127,7 +128,7 @@ class Journal:
 
     def scope_of(self, keys: DataFrame) -> Scope:
         """A scope for reading the rows whose lookup key is in the one column of ``keys``."""
-        return Scope.of(keys, self.folder.size()) if self.exists() else EVERYTHING
+        return Scope.of(keys, sum(map(self._size_of, self.parts())))
 
     def no_rows(self) -> DataFrame:
         return self._conformed(self.spark.range(1).limit(0))
@@ -158,7 +159,7 @@ class Journal:
         ``compact`` if that is given.
         """
         parts = self.parts()
-        sizes = [Location(self.spark, part.path).size() for part in parts]
+        sizes = [self._size_of(part) for part in parts]
         outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
         if (first := next(outgrown, max(len(parts) - 1, 1))) == 0:
             (compact or self.compact)()
@@ -171,6 +172,11 @@ class Journal:
         if self.is_fragmented() and unless_holding not in self.batches():
             self.merge_recent(compact)
 
+    def _size_of(self, part: Part) -> int:
+        if part not in self._sizes:
+            self._sizes[part] = Location(self.spark, part.path).size()
+        return self._sizes[part]
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance")
 

@@ -31,23 +31,20 @@ class Mirror(Journal):
         self.source = source
         self._reduce = reduce
         self._recipe = recipe
-        self._fingerprint = None
 
     def refresh(self) -> None:
-        fingerprint = self.source.fingerprint()
-        if fingerprint == self._fingerprint:
-            return
         _, until, copied_digest = (self.batches() or ["0_-1_none"])[-1].split("_")
         newest, old_digest, digest = self._listing(int(until))
+        if digest == copied_digest:
+            return
 
         batch, modified = f"{self.next_serial()}_{newest}_{digest}", F.unix_millis("_metadata.file_modification_time")
         rows = self.spark.read.schema(self.schema).parquet(self.source.path).where(modified <= newest)
         if old_digest != copied_digest:
             self._write(self._reduce(rows), batch, self.next_serial(), generation=None)
-        elif digest != old_digest:
+        else:
             self.tidy()
             self.append(self._reduce(rows.where(modified > int(until))), batch)
-        self._fingerprint = fingerprint
 
     def _listing(self, until: int) -> tuple[int, str, str]:
         """The time of the source's newest file, a digest of its files up to ``until``, and one of all."""

@@ -53,4 +53,4 @@ class Scope:
         return F.expr(f"({BUCKET} IS NULL OR {in_bucket}) AND hash({key}) IN ({', '.join(map(str, self.hashes))})")
 
 
-EVERYTHING = Scope()
+EVERYTHING, NOTHING = Scope(), Scope(frozenset())

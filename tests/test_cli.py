@@ -37,6 +37,12 @@ def test_backlog_then_reading_its_results(folders, output, capsys):
     assert "|snapshots|retrieval_failed|    1|" in capsys.readouterr().out
 
 
+def test_whole_files_in_a_chosen_format_and_extension(folders, output):
+    main(["backlog", *folders, "--sinks", "--rdf-folder", "ntriples:.txt"])
+    files = {path.name: len(path.read_text().splitlines()) for path in Path(output.path, "files").rglob("*.txt")}
+    assert files == {"a.txt": 2, "c.txt": 0}
+
+
 def test_reindexing_one_tree_and_refusing_a_bad_uri(spark, folders, tmp_path, capsys):
     main(["reindex", *folders, "--sinks", "recorder", "--base-uri", A])
     with pytest.raises(SystemExit):
