@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphwake.storage.folders import fresh_folder
 
+_unreleased: set["Scratch"] = set()
+
 
 class Scratch:
     """A folder of its own under ``spark.checkpoint.dir`` for results that are read more than once.
 
-    The folder is removed on leaving a ``with`` block, and otherwise when the application ends.
+    The folder is removed on leaving a ``with`` block. One that a job's returned DataFrame still reads is
+    removed by ``release_all``, or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._folder = fresh_folder(spark, "scratch")
-        self._is_used = False
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Cut the lineage of ``rows`` by writing them.
@@ -24,18 +26,19 @@ class Scratch:
         Unlike a checkpoint, a Parquet table tells the optimizer its true size and lets later
         steps read only the columns and row groups they need.
         """
-        if not self._is_used:
+        if self not in _unreleased:
             file_system, folder = self._folder.hadoop
             file_system.mkdirs(folder)
             file_system.deleteOnExit(folder)
-            self._is_used = True
+            _unreleased.add(self)
         path = (self._folder / uuid.uuid4().hex).path
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def release(self) -> None:
         """Remove the folder that this object made. What it stored can't be read afterwards."""
-        if self._is_used:
+        if self in _unreleased:
+            _unreleased.discard(self)
             file_system, folder = self._folder.hadoop
             file_system.cancelDeleteOnExit(folder)
             file_system.delete(folder, True)
@@ -45,3 +48,9 @@ class Scratch:
 
     def __exit__(self, *_exception) -> None:
         self.release()
+
+
+def release_all() -> None:
+    """Remove every scratch folder that this process made. A long-lived session calls this between its jobs."""
+    for scratch in list(_unreleased):
+        scratch.release()

@@ -14,7 +14,7 @@ from graphwake.storage import journal
 from graphwake.storage.folders import shared_root
 from graphwake.storage.journal import Journal, KeyedTable, Ledger
 from graphwake.storage.mirror import Mirror
-from graphwake.storage.scratch import Scratch
+from graphwake.storage.scratch import Scratch, release_all
 from tests.support import add_file, arrow_table, bag, frame, rows_of
 
 
@@ -136,6 +136,8 @@ def test_scratch_removes_its_own_folder_only(spark, scratch):
         assert file.exists()
     assert not file.exists()
     assert kept.count() == 3
+    release_all()
+    assert not Path(kept.inputFiles()[0].removeprefix("file://")).exists()
 
 
 def test_a_cluster_must_name_a_shared_folder():
