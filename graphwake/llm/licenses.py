@@ -22,6 +22,7 @@ from graphwake.storage.scratch import Scratch
 UNRECOGNIZED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
+_BLANK_LINE = r"\n[^\p{L}\p{N}]*\n"
 _TERM = r"[\p{L}\p{N}]++(?:(?<=\d)\.\d++)?"
 
 
@@ -60,15 +61,13 @@ def _stated(texts: DataFrame, templates: Mapping[str, Sequence[str]], threshold:
     """The finding of each license file, and of each other file in which a passage matches."""
     wordings = [(name, wording) for name, texts_of_license in templates.items() for wording in texts_of_license]
     vectors = scratch.store(_template_vectors(texts.sparkSession, wordings))
-    key_terms = _key_terms(vectors, threshold)
 
     is_license_file = F.col("key.path").rlike(_LICENSE_FILE)
-    whole = F.array(F.when(is_license_file, F.col("text")))
-    cuts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n[^\p{L}\p{N}]*\n"), whole))
-    promising = texts.where(F.arrays_overlap(_terms(F.col("text")), key_terms))
-    passages = promising.select("key", F.explode(cuts).alias("cut"))
-    passages = computed_once(passages, terms=_terms(F.col("cut"))).where(F.arrays_overlap("terms", key_terms))
-    passages = _mostly_known(passages, vectors, threshold)
+    by_line = F.transform(F.split("text", _BLANK_LINE), lambda paragraph: F.transform(F.split(paragraph, "\n"), _terms))
+    lines, paragraphs = F.flatten("by_line"), F.filter("by_line", lambda own_lines: F.size(own_lines) > 1)
+    cuts = F.concat(lines, F.transform(paragraphs, F.flatten), F.array(F.when(is_license_file, F.flatten(lines))))
+    passages = computed_once(texts, by_line=by_line).select("key", F.explode(cuts).alias("terms"))
+    passages = _promising(passages, vectors, threshold)
     passages = scratch.store(passages.select("key", "terms", F.md5(F.array_join("terms", " ")).alias("passage")))
 
     # The same notice stands in countless files, and is compared once.
@@ -113,33 +112,32 @@ def _template_vectors(spark: SparkSession, wordings: list[tuple[str, str]]) -> D
     )
 
 
-def _key_terms(vectors: DataFrame, threshold: float) -> Column:
+def _key_terms(vectors: DataFrame, threshold: float) -> list[str]:
     """Terms of which every matching passage has one.
 
     A template's shortest terms, which are the common ones in any text, can't reach the threshold on their own
     while their squared weights add up to less than its square. All its other terms are key terms.
     """
     squares = F.sum(F.col("weight") ** 2).over(Window.partitionBy("template").orderBy(F.length("term"), "term"))
-    return _term_array(vectors.withColumn("squares", squares).where(F.col("squares") >= threshold**2 - 1e-6))
+    return _term_list(vectors.withColumn("squares", squares).where(F.col("squares") >= threshold**2 - 1e-6))
 
 
-def _term_array(vectors: DataFrame) -> Column:
-    """Terms of the templates as a constant."""
-    return F.split(F.lit(" ".join(vectors.agg(F.sort_array(F.collect_set("term"))).first()[0])), " ")
+def _term_list(vectors: DataFrame) -> list[str]:
+    return vectors.agg(F.collect_set("term")).first()[0]
 
 
-def _mostly_known(passages: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Without the passages that can't reach the threshold, because too many of their terms are in no template.
+def _promising(passages: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Without the passages that can't reach the threshold: they have no key term, or too many unknown terms.
 
     The squared cosine is at most the known terms' share of a passage's squared length. This bounds that share from
     above, as if every unknown term occurred once, and the known ones were the rarest and all equally frequent.
     """
-    unknown, known = F.col("unknown"), F.col("kinds") - F.col("unknown")
-    counted = computed_once(
-        passages, kinds=F.size(F.array_distinct("terms")), unknown=F.size(F.array_except("terms", _term_array(vectors)))
-    )
+    key_terms, known_terms = _key_terms(vectors, threshold), _term_list(vectors)
+    keyed = passages.where(F.exists("terms", lambda term: term.isin(key_terms)))
+    keyed = computed_once(keyed, is_known=F.transform(F.array_distinct("terms"), lambda term: term.isin(known_terms)))
+    known, unknown = (F.size(F.array_remove("is_known", other)) for other in (False, True))
     known_squares = known * (1 + F.log(F.try_divide(F.size("terms") - unknown, known))) ** 2
-    return counted.where(known_squares * (1 - threshold**2) >= unknown * threshold**2 - 1e-6)
+    return keyed.where(known_squares * (1 - threshold**2) >= unknown * threshold**2 - 1e-6)
 
 
 def _best_templates(passages: DataFrame, vectors: DataFrame, template_count: int) -> DataFrame:
