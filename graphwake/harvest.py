@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from graphwake.functions.fields import with_id
 from graphwake.operators import resources
 from graphwake.operators.dispatch import ContentType
 from graphwake.operators.frames import stacked
-from graphwake.operators.joins import narrowed_to, skew_join
+from graphwake.operators.joins import having_key_in, narrowed_to, skew_join
 from graphwake.operators.steps import parent_chains, steps_of
 from graphwake.operators.traversal import LinkGraph
 from graphwake.parallel import concurrently
@@ -91,7 +92,7 @@ class Harvest:
             if lookup in self._scratches:
                 self._scratches.pop(lookup).release()
 
-    def __enter__(self) -> "Harvest":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_exception) -> None:
@@ -213,6 +214,22 @@ class BatchHarvest(Harvest):
         self._copies = {name: self.source.kept(name) or mirror for name, mirror in self._mirrors.items()}
         concurrently(self.source.spark, *(copy.refresh for copy in self._copies.values() if isinstance(copy, Mirror)))
 
+    def serials(self) -> dict[str, int]:
+        """The number of the last part of each table, by the name of its folder."""
+        return {copy.folder.name: copy.next_serial() - 1 for copy in self._copies.values()}
+
+    def touched_after(self, serials: Mapping[str, int]) -> DataFrame:
+        """The ``uri`` of every resource for which something has been harvested since ``serials`` was taken."""
+        owners = {
+            name: copy.read_after(serials.get(copy.folder.name, 0)).select(F.col(copy.lookup_key).alias("uri"))
+            for name, copy in self._copies.items()
+        }
+        if "transform_results" not in owners:
+            return stacked(*owners.values())
+        descriptions = resources.description_links(self._copies["link_headers"].current())
+        described = having_key_in(descriptions, owners["transform_results"].toDF("described_by"), "described_by")
+        return stacked(*owners.values(), described.select("uri"))
+
     def focus(self, rows: DataFrame) -> None:
         """From now on answer for the ``uri`` of these rows and the parents that they cascade to."""
         scope_of = self._copies["triples"].scope_of

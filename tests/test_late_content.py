@@ -92,7 +92,7 @@ def test_message_first_and_harvest_second_ends_with_the_new_content(spark, make_
     )
     tables = Tables(spark, folder)
     index = built_in_sink("search", tables, output)
-    for stop in ("redeliveries", "retries"):
+    for stop in ("redeliveries", "failures/search"):
         with stopping_before(stop):
             late_harvests.late_content_redelivery(spark, folder, output.path)
     parts = index.table.parts()
@@ -106,10 +106,32 @@ def test_message_first_and_harvest_second_ends_with_the_new_content(spark, make_
         uris["changed"]: ["new"],
         uris["reordered"]: ["1"],
     }
-    retries = Redelivery(Indexer(tables, [index], output)).retries.read()
+    retries = Redelivery(Indexer(tables, [index], output)).retries()
     assert rows_of(retries) == [(uris["failing"], "search", "retrieval_failed")]
 
 
+def test_a_running_indexer_delivers_again_only_what_a_new_file_brings(spark, make_tables, output):
+    about = A + V.description_suffix
+    folder = make_tables(
+        triples=graph(A, text(about, V.has_transform, "k")) + keyed(f"{BASE}/b"),
+        link_headers=[(A, 0, f"<{about}>; rel=describedby")],
+    )
+    index = built_in_sink("search", Tables(spark, folder), output)
+    indexer = Indexer(Tables(spark, folder), [index], output)
+    indexer.run(messages(spark, [update(1, "/a"), update(2, "/b")]))
+    redelivery = Redelivery(indexer)
+    redelivery.note()
+
+    add_file(folder, "transform_results", [(1, about, "k", 200, "[{}]", at(0))])
+    with stopping_before("content"):
+        redelivery.deliver(at(9))
+    redelivery.deliver(at(9))
+    assert [row.id for row in rows_of(index.table.read())] == [A]
+    assert rows_of(redelivery.log.read()) == [("search", A, "retry", at(9))]
+    assert [row.uri for row in rows_of(redelivery.retries())] == [f"{BASE}/b"]
+    assert [row.uri for row in rows_of(indexer.harvest.marks)] == [A]
+
+
 def test_a_removal_stands_and_the_update_is_logged_if_content_vanishes_during_an_outage(spark, make_tables, output):
     folder = make_tables(
         triples=keyed(A),
