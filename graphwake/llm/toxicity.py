@@ -25,7 +25,7 @@ from graphwake.llm.frames import of_texts, workspace
 from graphwake.llm.training import Sample, bounded_sample, fit_logistic, logistic, usable_examples
 from graphwake.llm.words import ALPHANUMERIC, Words, portions, sequence_hashes
 
-_CODE_BYTES = 32
+_CODE_BYTES = 48
 _DICTIONARY_BYTES = 1 << 19
 _COMPRESSION_LEVEL = 3
 
@@ -37,7 +37,7 @@ _LIFT = 6
 _EVIDENCE = 8
 
 # The savings in bytes among which the threshold for a window is chosen, and the folds used for choosing.
-_THRESHOLDS = (4, 8, 12, 16, 20, 24, 36, 64)
+_THRESHOLDS = (6, 12, 18, 24, 30, 36, 54, 96)
 _FOLDS = 4
 
 
@@ -79,6 +79,8 @@ def train_toxicity(examples: DataFrame, window_words: int = 32, sample_bytes: in
     with workspace(examples.sparkSession) as scratch:
         examples = scratch.store(usable_examples(examples))
         vocabulary = _Vocabulary(bounded_sample(examples, sample_bytes))
+        # Arrow would otherwise keep the sample's memory for the life of the application.
+        pa.default_memory_pool().release_unused()
         by_fold = [vocabulary.dictionaries(without_fold=fold) for fold in range(_FOLDS)]
         counts = of_texts(partial(_held_out_counts, by_fold, window_words), "text", "array<long>")
         tallies = (
@@ -95,7 +97,9 @@ def train_toxicity(examples: DataFrame, window_words: int = 32, sample_bytes: in
         rows = [(0, 0, 0, 0.01), *sorted(row[1:] for row in tallies if row.choice == choice)]
         labels, flagged, windows, texts = np.array(rows).T
         fits.append(fit_logistic(_inputs(flagged, windows), labels, texts))
-    best = int(np.argmin([loss for _, loss in fits]))
+    # Of thresholds that fit about equally well, the middle one leaves the most room on both sides.
+    good = [choice for choice, (_, loss) in enumerate(fits) if loss <= min(loss for _, loss in fits) + 1]
+    best = good[len(good) // 2]
     return ToxicityModel(vocabulary.dictionaries(), window_words, _THRESHOLDS[best], fits[best][0])
 
 
