@@ -166,7 +166,7 @@ def _verified(indexed: DataFrame, threshold: float) -> DataFrame:
         in_region = F.filter(cells, lambda cell: region_of(cell) == F.col("region"))
         return housed.withColumn("region", region).select(
             F.struct("scope", "region").alias("group"),
-            *("id", "vector", "copies", "home"),
+            *("id", "copies", "home"),
             in_region.alias("cells"),
             F.lit(is_probe).alias("is_probe"),
             F.lit(1).alias("load"),
@@ -183,7 +183,7 @@ def _verified(indexed: DataFrame, threshold: float) -> DataFrame:
     visited = F.filter("cells", lambda cell: cell >= F.col("home"))
     residents = members(region_of(F.col("home")), F.array("home"), is_probe=False)
     visitors = members(F.explode(F.array_distinct(F.transform(visited, region_of))), visited, is_probe=True)
-    tiles = tiled(residents.union(visitors), _BLOCK_VECTORS)
+    tiles = tiled(residents.union(visitors), _BLOCK_VECTORS).join(indexed.select("id", "vector"), "id")
     return tiles.groupBy("group", "tile").applyInArrow(verify, "id long, links long, smallest long")
 
 
