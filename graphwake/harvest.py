@@ -21,7 +21,7 @@ from graphwake.sources.fetches import judged_exports
 from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.sources.transforms import OK, parsed_responses
 from graphwake.storage.folders import Location
-from graphwake.storage.journal import Journal
+from graphwake.storage.journal import Journal, Part
 from graphwake.storage.mirror import Mirror
 from graphwake.storage.scope import EVERYTHING, Scope
 from graphwake.storage.scratch import Scratch
@@ -191,12 +191,14 @@ class BatchHarvest(Harvest):
 
     It keeps a mirror of the graphs and of the ``other_tables`` under ``folder``, to which only new files are added.
     A lookup is derived again only if the batch needs other resources, or a table that it reads has changed.
-    Without ``whole_graphs``, only the triples that route steps are mirrored.
+    Without ``whole_graphs``, only the triples that route steps are mirrored. ``whole`` answers for all resources,
+    as walking a tree needs, and keeps its lookups until the graphs change.
     """
 
     def __init__(self, tables: Tables, folder: Location, other_tables: Collection[str], whole_graphs: bool):
         super().__init__(tables)
         self.source = tables
+        self.whole = Harvest(tables)
         self._mirrors = {
             name: Mirror(folder / name, tables.location(name), SCHEMAS[name], "uri") for name in other_tables
         }
@@ -208,11 +210,18 @@ class BatchHarvest(Harvest):
             self._mirrors["triples"] = mirror(folder / "routing_triples", reduce=reduce, recipe=repr(self.vocabulary))
         self._copies: dict[str, Journal] = {}
         self._versions: dict[str, tuple] = {}
+        self._parts: dict[str, list[Part]] = {}
+
+    def __exit__(self, *_exception) -> None:
+        self.forget()
+        self.whole.forget()
 
     def synchronize(self) -> None:
         """Take in what the harvester has written since the last call."""
         self._copies = {name: self.source.kept(name) or mirror for name, mirror in self._mirrors.items()}
         concurrently(self.source.spark, *(copy.refresh for copy in self._copies.values() if isinstance(copy, Mirror)))
+        before, self._parts = self._parts, {name: copy.parts() for name, copy in self._copies.items()}
+        self.whole.forget([name for name, parts in self._parts.items() if parts != before.get(name)])
 
     def serials(self) -> dict[str, int]:
         """The number of the last part of each table, by the name of its folder."""
@@ -239,7 +248,7 @@ class BatchHarvest(Harvest):
             self.tables = _Excerpt(self.source.spark, self.source.folder, self._copies, scope)
             if scope != EVERYTHING:
                 wider = scope | scope_of(self._further_uris())
-        versions = {name: (scope, copy.parts()) for name, copy in self._copies.items()}
+        versions = {name: (scope, parts) for name, parts in self._parts.items()}
         self.forget([name for name, version in versions.items() if version != self._versions.get(name)])
         self._versions = versions
 

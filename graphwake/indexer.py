@@ -28,7 +28,6 @@ from graphwake.operators.dispatch import NOT_DUE, ContentType
 from graphwake.operators.frames import stacked
 from graphwake.operators.joins import having_key_in
 from graphwake.operators.steps import FIRST_TICK, STEP_SCHEMA, Clock, message_changes, positions_after, visit_changes
-from graphwake.operators.traversal import LinkGraph
 from graphwake.parallel import concurrently
 from graphwake.sinks.base import UNINDEX, Batch, Sink, WithContent
 from graphwake.sources.messages import is_ordered_by_seq
@@ -87,10 +86,8 @@ class Indexer:
 
     def run(self, messages: DataFrame | None = None, requests: DataFrame | None = None) -> None:
         """As ``process``, but then release the lookups, and raise ``SinksBehind`` if a sink broke down."""
-        try:
+        with self.harvest:
             self.process(messages, requests)
-        finally:
-            self.harvest.forget()
         self.raise_if_behind()
 
     def process(self, messages: DataFrame | None = None, requests: DataFrame | None = None) -> None:
@@ -198,10 +195,9 @@ class Indexer:
         for batch in _lacking(self.messages, self.steps):
             self._take_on(batch, message_changes(self.messages.read(batch).where(intake.is_accepted()), self.clock))
         for batch in _lacking(self.requests, self.steps):
-            with Scratch(self.spark) as scratch:
-                self._take_on(batch, self._request_changes(self.requests.read(batch), scratch))
+            self._take_on(batch, self._request_changes(self.requests.read(batch)))
 
-    def _request_changes(self, answers: DataFrame, scratch: Scratch) -> DataFrame:
+    def _request_changes(self, answers: DataFrame) -> DataFrame:
         requests = reindex.accepted_requests(answers)
         if self.merge_repeats:
             requests = reindex.without_repeats(requests, self.clock)
@@ -209,8 +205,7 @@ class Indexer:
             tick = F.unix_micros("requested_ts")
         else:
             tick = F.lit(self.messages.read().agg(F.coalesce(F.max("seq"), F.lit(FIRST_TICK))).first()[0])
-        links = resources.containment_links(self.tables.read("triples"), self.tables.vocabulary)
-        return visit_changes(reindex.visits(requests, LinkGraph(links, scratch)), tick)
+        return visit_changes(reindex.visits(requests, self.harvest.whole.containment), tick)
 
     def _take_on(self, batch: str, changes: DataFrame) -> None:
         """Store a new batch's steps with their outcomes, and deliver them."""

@@ -1,7 +1,7 @@
 """File stores.
 
 A file is a row of a table, keyed by its path. Billions of small files would overwhelm any shared file
-system, and a path that comes from a URI may hold '..', so it is never handed to one.
+system, and a path that comes from a URI may hold '..'. For real files see ``sinks.rdf_folder``.
 """
 
 from pyspark.sql import Column, DataFrame
