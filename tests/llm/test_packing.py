@@ -88,7 +88,8 @@ def test_odd_pieces(spark):
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_sequences_hold_exactly_the_tokenizers_ids(spark, name, by_word):
     rng = random.Random(1)
-    bits = [*" \t\n\x0b\x1c\x85\xa0 \x00^^'.1", "'s", "é", "́", "Σ", "İ", "\U0001f600", "Ba", "<|endoftext|>"]
+    bits = [*" \t\n\x0b\x1c\x85\xa0\N{LINE SEPARATOR}\x00^^'.1e", "'s", "Ba", "\U0001f600", "<|endoftext|>"]
+    bits += "\N{COMBINING ACUTE ACCENT}\N{GREEK CAPITAL LETTER SIGMA}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
     texts = ["".join(rng.choices(bits, k=rng.randrange(40))) for _ in range(300)]
     texts += [None, "", " ", prose(rng, 60_000), "x" * 3000, "a " * 63, "a " * 64, "same", "same"]
     ids = [*range(len(texts) - 2), None, None]
