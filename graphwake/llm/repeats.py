@@ -14,7 +14,9 @@ hash lowest. Equal windows have equal anchors, and a *stretch* of consecutive wi
 5. A document's repeated windows are merged into maximal spans.
 """
 
+import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,10 +52,10 @@ def remove_repeats(
     comes back, with what is left as its text and with n_words, n_removed and removed, the maximal spans of word
     numbers (end excluded). Columns of these names are replaced and all others kept. A text that loses nothing is
     unchanged; null stays null and has no words. Texts of any length are taken whole. Every row is a document,
-    whatever its id, null included, so repeated rows repeat each other. A task holds about ``group_words`` words.
+    whatever its id, null included, so repeated rows repeat each other. A tree seldom exceeds ``group_words`` words.
     """
     text = F.col(text_column).cast("string")
-    key = F.struct(F.col(id_column).alias("id"), F.hash(text).alias("version"))
+    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("version"))
     texts = documents.select(key.alias("key"), text.alias("text"))
 
     with workspace(documents.sparkSession) as scratch:
@@ -116,8 +118,7 @@ def _partitioned(anchors: DataFrame, window: int, group_words: int, scratch: Scr
     shared = scratch.store(counted.where("anchors > 1"))
     total = shared.agg(F.sum("load")).first()[0] or 0
     groups = _group_count(anchors, total, group_words)
-    # Several prefixes go into each group, which evens the groups out.
-    limit = max(total / groups / 4, 16 * window)
+    limit = max(total / groups, 16 * window)
 
     shifts = range(64 - _PATH_BITS, -1, -_PATH_BITS)
     ladder = F.array(*(F.xxhash64(F.lit(bits), F.shiftrightunsigned("path", bits)) for bits in shifts), "prefix")
@@ -135,15 +136,16 @@ def _partitioned(anchors: DataFrame, window: int, group_words: int, scratch: Scr
 
 
 def _group_count(rows: DataFrame, words: int, group_words: int) -> int:
-    """Enough groups for each to fit into memory, and for every task to get several."""
-    return max(math.ceil(words / group_words), 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """Enough groups for one of four times the mean size to fit into memory, and for tasks to get even shares."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(math.ceil(4 * words / group_words), 16 * tasks)
 
 
 def _stretches(planned: DataFrame) -> DataFrame:
     """The text of every planned stretch."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
+        for batch in _twice_at_most(in_portions(batches)):
             words, owners = Words(batch["text"]), pc.list_parent_indices(batch["stretches"]).to_numpy()
             starts, ends, groups, is_spread = batch["stretches"].flatten().flatten()
             begins = words.starts[words.firsts[owners] + starts.to_numpy()].tolist()
@@ -156,6 +158,13 @@ def _stretches(planned: DataFrame) -> DataFrame:
     return planned.mapInArrow(cut, _after_key(planned, "start long, group long, is_spread boolean, text string"))
 
 
+def _twice_at_most(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated rows share their key and so their result. Two of them show the repeat; more would swell a group."""
+    times_seen = defaultdict(itertools.count)
+    for batch in batches:
+        yield batch.filter([next(times_seen[repr(key)]) < 2 for key in batch["key"].to_pylist()])
+
+
 def suffix_subtree(symbols: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The tree of the suffixes of ``symbols`` that start at ``suffixes``, built down to ``depth``.
 

@@ -84,8 +84,7 @@ def test_odd_rows(spark):
         (4, f" \xa0first\n\n{run}\t last\x1c ", " \xa0first\n\nlast\x1c ", 42, 40),
         (None, f"{long} {run}", f"{long} ", 300_040, 40),
         (None, "x" * 600_000, "x" * 600_000, 1, 0),
-        (5, twice, "", 40, 40),
-        (5, twice, "", 40, 40),
+        *[(5, twice, "", 40, 40)] * 9,
         (5, "another text", "another text", 2, 0),
     ]
     ids, texts, *_ = zip(*expected)
