@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
 from graphwake.operators.frames import is_small, stacked
 
@@ -25,7 +26,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     picks one only for a side that it finds to be under its size threshold.
     """
     key = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*key)
+    key_hash = F.xxhash64(*(_comparable(name, left.schema[name].dataType, right.schema[name].dataType) for name in key))
     left, right = left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
     if how in ("left", "left_anti"):
         # If the right side turned out empty, Spark would drop the join, and the splitting with it.
@@ -33,6 +34,13 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.join(right, [_KEY_HASH, *key], how).drop(_KEY_HASH)
 
 
+def _comparable(name: str, one: DataType, other: DataType) -> Column:
+    """A key column in the same type on both sides. Equal numbers of different widths would hash differently."""
+    if one.simpleString() == other.simpleString():
+        return F.col(name)
+    return F.col(name).cast("double" if isinstance(one, NumericType) or isinstance(other, NumericType) else "string")
+
+
 def _unmatchable_row(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """A key of zeros with a hash that isn't its own."""
     zeros = (f"CAST(0 AS {kind}) `{name}`" for name, kind in rows.dtypes if name in (*key, _KEY_HASH))

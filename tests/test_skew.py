@@ -68,6 +68,14 @@ def test_the_row_that_keeps_a_side_from_being_empty_matches_nothing(spark):
         assert skew_join(rows, rows.limit(0), key, "left_anti").count() == 2
 
 
+@pytest.mark.parametrize("kind", ["int", "decimal(20, 0)", "double", "string"])
+def test_keys_of_different_types_match_as_in_a_plain_join(spark, kind):
+    rows = spark.range(5)
+    others = spark.range(3, 8).select(F.col("id").cast(kind))
+    for how in ("left_semi", "left_anti"):
+        assert bag(skew_join(rows, others, "id", how)) == bag(rows.join(others, "id", how))
+
+
 @pytest.mark.usefixtures("scaled_down")
 @pytest.mark.parametrize("name", RDF_FORMATS)
 def test_one_huge_graph_is_written_by_many_tasks(spark, name):
