@@ -7,7 +7,8 @@ the numbers of flagged and of all windows give the score.
 Toxic and ordinary texts consist mostly of the same words. Which of the rarer ones end up in a dictionary is chance,
 and would drown the few words that matter. So a dictionary is trained on its texts with only the common words and
 those typical of its class left in. And every word is spelled as a code of fixed width, so that a short word saves
-as many bytes as a long one, and a word that merely looks like another saves none.
+as many bytes as a long one. A longer word is followed by the code of its stem, so that an inflection or compound
+that no example has is still recognized.
 """
 
 from dataclasses import dataclass
@@ -20,12 +21,13 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphwake.llm.arrays import counted_within, list_array, mixed, owners_of, ranges, run_starts, run_sums
+from graphwake.llm.arrays import counted_within, list_array, mixed, offsets_of, owners_of, ranges, run_starts, run_sums
 from graphwake.llm.frames import of_texts, workspace
 from graphwake.llm.training import Sample, bounded_sample, fit_logistic, logistic, usable_examples
 from graphwake.llm.words import ALPHANUMERIC, Words, portions, sequence_hashes
 
 _CODE_BYTES = 48
+_STEM_BYTES = 6
 _DICTIONARY_BYTES = 1 << 19
 _COMPRESSION_LEVEL = 3
 
@@ -47,7 +49,7 @@ class Dictionaries:
     toxic: bytes
 
     def savings(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """By how many bytes each window of words is shorter under the toxic dictionary than under the other."""
+        """By how many bytes each window of terms is shorter under the toxic dictionary than under the other."""
         codes = memoryview(_spelled(hashes))
         windows = [codes[_CODE_BYTES * start : _CODE_BYTES * end] for start, end in zip(starts.tolist(), ends.tolist())]
         return _compressed_lengths(windows, self.ordinary) - _compressed_lengths(windows, self.toxic)
@@ -58,18 +60,18 @@ class ToxicityModel:
     """The dictionaries, the saving that flags a window, and the coefficients that turn counts into a score."""
 
     dictionaries: Dictionaries
-    window_words: int
+    window_terms: int
     threshold: int
     coefficients: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        words = _words(texts)
-        windows, starts, ends = _windows(words, self.window_words)
-        is_flagged = self.dictionaries.savings(words.hashes, starts, ends) >= self.threshold
+        terms = _Terms(texts)
+        windows, starts, ends = _windows(terms, self.window_terms)
+        is_flagged = self.dictionaries.savings(terms.hashes, starts, ends) >= self.threshold
         return logistic(_inputs(run_sums(is_flagged.astype(np.int64), windows), windows) @ self.coefficients)
 
 
-def train_toxicity(examples: DataFrame, window_words: int = 32, sample_bytes: int = 24 << 20) -> ToxicityModel:
+def train_toxicity(examples: DataFrame, window_terms: int = 32, sample_bytes: int = 24 << 20) -> ToxicityModel:
     """Learn from examples (text, label), where 1 is toxic and 0 ordinary. Other labels are ignored.
 
     The dictionaries are trained on a sample of at most ``sample_bytes``. Threshold and score are calibrated on all
@@ -82,7 +84,7 @@ def train_toxicity(examples: DataFrame, window_words: int = 32, sample_bytes: in
         # Arrow would otherwise keep the sample's memory for the life of the application.
         pa.default_memory_pool().release_unused()
         by_fold = [vocabulary.dictionaries(without_fold=fold) for fold in range(_FOLDS)]
-        counts = of_texts(partial(_held_out_counts, by_fold, window_words), "text", "array<long>")
+        counts = of_texts(partial(_held_out_counts, by_fold, window_terms), "text", "array<long>")
         tallies = (
             examples.select("label", counts.alias("counts"))
             .select("label", "counts", F.posexplode(F.slice("counts", 2, len(_THRESHOLDS))).alias("choice", "flagged"))
@@ -100,7 +102,7 @@ def train_toxicity(examples: DataFrame, window_words: int = 32, sample_bytes: in
     # Of thresholds that fit about equally well, the middle one leaves the most room on both sides.
     good = [choice for choice, (_, loss) in enumerate(fits) if loss <= min(loss for _, loss in fits) + 1]
     best = good[len(good) // 2]
-    return ToxicityModel(vocabulary.dictionaries(), window_words, _THRESHOLDS[best], fits[best][0])
+    return ToxicityModel(vocabulary.dictionaries(), window_terms, _THRESHOLDS[best], fits[best][0])
 
 
 def score_toxicity(
@@ -119,19 +121,30 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = 0.5, t
     return documents.where(of_texts(model.scores, text_column, "double") < limit)
 
 
+class _Terms:
+    """The lower-cased words of texts, each longer one followed by its stem. The attributes are as in ``Words``."""
+
+    def __init__(self, texts: pa.Array):
+        words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
+        longer = np.flatnonzero(words.ends - words.starts > _STEM_BYTES)
+        self.hashes = np.insert(words.hashes, longer + 1, words.stem_hashes(_STEM_BYTES)[longer])
+        self.counts = words.counts + np.bincount(words.owners[longer], minlength=len(texts))
+        self.firsts = offsets_of(self.counts)[:-1]
+
+
 class _Vocabulary:
-    """The distinct words of each text of a sample. Of near copies only the first is taken."""
+    """The distinct terms of each text of a sample. Of near copies only the first is taken."""
 
     def __init__(self, sample: Sample):
         owners, hashes, marks = [], [], []
         for rows in portions(sample.texts):
-            words = _words(sample.texts[rows])
-            texts, distinct, _ = counted_within(words.hashes, words.counts)
+            terms = _Terms(sample.texts[rows])
+            texts, distinct, _ = counted_within(terms.hashes, terms.counts)
             owners.append((texts + rows.start).astype(np.int32))
             hashes.append(distinct)
-            marks.append(_family_marks(words))
+            marks.append(_family_marks(terms))
         encoded = pa.chunked_array(hashes).dictionary_encode().combine_chunks()
-        self._hashes, self._words = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        self._hashes, self._terms = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
         self._owners, self._labels = np.concatenate(owners), sample.labels
 
         marks = np.concatenate(marks, axis=1)
@@ -141,17 +154,17 @@ class _Vocabulary:
     def dictionaries(self, without_fold: int = _FOLDS) -> Dictionaries:
         is_used = self._is_first & (self._folds != without_fold)
         classes = [(is_used & (self._labels == label))[self._owners] for label in (0, 1)]
-        counts = [np.bincount(self._words[in_class], minlength=len(self._hashes)) for in_class in classes]
+        counts = [np.bincount(self._terms[in_class], minlength=len(self._hashes)) for in_class in classes]
         is_common, trained = counts[0] + counts[1] >= _COMMON_SHARE * is_used.sum(), []
         for in_class, own, other in zip(classes, counts, reversed(counts)):
-            kept = np.flatnonzero(in_class & (is_common | _is_typical(own, other))[self._words])
-            texts = np.split(self._hashes[self._words[kept]], run_starts(self._owners[kept])[1:])
+            kept = np.flatnonzero(in_class & (is_common | _is_typical(own, other))[self._terms])
+            texts = np.split(self._hashes[self._terms[kept]], run_starts(self._owners[kept])[1:])
             trained.append(_trained_dictionary([_spelled(text) for text in texts]))
         return Dictionaries(*trained)
 
 
 def _is_typical(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Which words, given their counts in two classes, are beyond doubt far more frequent in the first."""
+    """Which terms, given their counts in two classes, are beyond doubt far more frequent in the first."""
     share, both = (own.sum() + 1) / (own.sum() + other.sum() + 2), np.maximum(own + other, 1)
     evidence = own * np.log(np.maximum(own, 1) / both / share)
     evidence += other * np.log(np.maximum(other, 1) / both / (1 - share))
@@ -175,40 +188,36 @@ def _compressed_lengths(windows: list[memoryview], dictionary: bytes) -> np.ndar
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
 
 
-def _held_out_counts(by_fold: list[Dictionaries], window_words: int, texts: pa.Array) -> pa.Array:
+def _held_out_counts(by_fold: list[Dictionaries], window_terms: int, texts: pa.Array) -> pa.Array:
     """For each text its number of windows, and then how many of them each threshold would flag."""
-    words = _words(texts)
-    windows, starts, ends = _windows(words, window_words)
-    folds, savings = np.repeat(_family_marks(words)[0] % _FOLDS, windows), np.zeros(len(starts), np.int64)
+    terms = _Terms(texts)
+    windows, starts, ends = _windows(terms, window_terms)
+    folds, savings = np.repeat(_family_marks(terms)[0] % _FOLDS, windows), np.zeros(len(starts), np.int64)
     for fold, dictionaries in enumerate(by_fold):
-        savings[folds == fold] = dictionaries.savings(words.hashes, starts[folds == fold], ends[folds == fold])
+        savings[folds == fold] = dictionaries.savings(terms.hashes, starts[folds == fold], ends[folds == fold])
     counts = [windows, *(run_sums((savings >= threshold).astype(np.int64), windows) for threshold in _THRESHOLDS)]
     return list_array(np.stack(counts, axis=1).ravel(), np.full(len(windows), len(counts)))
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words(pc.utf8_lower(texts), ALPHANUMERIC)
-
-
 def _spelled(hashes: np.ndarray) -> bytes:
     codes = mixed(hashes[:, None] + np.arange(_CODE_BYTES // 8, dtype=np.uint64))
     return codes.astype("<u8", copy=False).tobytes()
 
 
-def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How many windows each text has, and the words at which they start and end."""
-    windows = -(-words.counts // size)
+def _windows(terms: _Terms, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many windows each text has, and the terms at which they start and end."""
+    windows = -(-terms.counts // size)
     owners = owners_of(windows)
-    starts = words.firsts[owners] + size * ranges(0, windows)
-    return windows, starts, np.minimum(starts + size, (words.firsts + words.counts)[owners])
+    starts = terms.firsts[owners] + size * ranges(0, windows)
+    return windows, starts, np.minimum(starts + size, (terms.firsts + terms.counts)[owners])
 
 
-def _family_marks(words: Words) -> np.ndarray:
-    """Each text's lowest and highest hash of three words. Near copies nearly always share one of them."""
-    marks, is_long = np.zeros((2, len(words.counts)), np.uint64), words.counts >= 3
-    marks[:] = run_sums(words.hashes, words.counts)
-    counts = words.counts[is_long] - 2
-    triples = sequence_hashes(words.hashes, 3)[ranges(words.firsts[is_long], counts)]
+def _family_marks(terms: _Terms) -> np.ndarray:
+    """Each text's lowest and highest hash of three terms. Near copies nearly always share one of them."""
+    marks, is_long = np.zeros((2, len(terms.counts)), np.uint64), terms.counts >= 3
+    marks[:] = run_sums(terms.hashes, terms.counts)
+    counts = terms.counts[is_long] - 2
+    triples = sequence_hashes(terms.hashes, 3)[ranges(terms.firsts[is_long], counts)]
     for mark, extreme in zip(marks, (np.minimum, np.maximum)):
         mark[is_long] = extreme.reduceat(triples, np.cumsum(counts) - counts)
     return marks

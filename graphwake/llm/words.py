@@ -48,18 +48,26 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A hash of all bytes of each word, which are read eight at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         lengths = self.ends - self.starts
-        hashes = mixed(eight_from[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+        hashes = mixed(self._chunks(self.starts, lengths))
 
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         word, skipped = np.repeat(long, further), 8 * ranges(1, further)
-        chunks = eight_from[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
+        chunks = self._chunks(self.starts[word] + skipped, lengths[word] - skipped)
         hashes[long] += run_sums(mixed(chunks + skipped.view(np.uint64) * GOLDEN), further)
         return hashes + lengths.view(np.uint64)
 
+    def stem_hashes(self, size: int) -> np.ndarray:
+        """The hash that each word would have if it were cut to ``size`` bytes, which may be up to eight."""
+        lengths = np.minimum(self.ends - self.starts, size)
+        return mixed(self._chunks(self.starts, lengths)) + lengths.view(np.uint64)
+
+    def _chunks(self, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """As one number each, so many bytes from these places on, but no more than eight."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        return np.ndarray(len(self.data), "<u8", padded, strides=(1,))[places] & _LOW_BYTES[np.minimum(lengths, 8)]
+
 
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """For every place, a hash of the ``length`` values from there on, or of as many as are left."""

@@ -81,6 +81,17 @@ def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     assert scores[0] < 0.5 < scores[1]
 
 
+def test_a_form_of_an_insult_that_no_example_has_is_known_by_its_stem(spark):
+    rng = random.Random(6)
+
+    def rant(ending: int) -> str:
+        return edited(rng, prose(rng, 80), 2, [f"grobnik{ending}"])
+
+    examples = [(rant(ending), 1) for ending in range(60)] + [(prose(rng, 80), 0) for _ in range(240)]
+    scores = train_toxicity(frame(spark, examples, EXAMPLE)).scores(pa.array([prose(rng, 80), rant(1000)]))
+    assert scores[0] < 0.5 < scores[1]
+
+
 @pytest.mark.parametrize(("name", "without_examples"), [("toxicity", 0), ("quality", 1)])
 def test_one_class_or_none(spark, name, without_examples):
     rng, train = random.Random(5), CLASSIFIERS[name][1]

@@ -21,6 +21,11 @@ from tests.support import bag, frame, rows_of
 TEXTS = st.lists(st.none() | st.text("aaaaab\x00\xe9\xa0\x1c \t\n\x0b\x0c\r\U0001f600", max_size=60), max_size=6)
 
 
+def test_a_stem_hashes_like_the_word_that_it_spells():
+    words = Words(pa.array(["ab abcd abcde", None, "abcdefghijklm"]))
+    assert words.stem_hashes(4).tolist() == Words(pa.array(["ab abcd abcd abcd"])).hashes.tolist()
+
+
 @settings(deadline=None, database=None)
 @given(TEXTS)
 def test_words_are_those_of_the_pattern_and_only_equal_ones_hash_alike(texts):
