@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphwake.llm.frames import lasting, looked_up, spare_name
+from graphwake.operators.joins import flag_key_in
+
+# The copies of a piece stay together while they take no more than this share of a shard.
+_COPIES_SHARE = 0.01
 
 
 def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000, id_column: str = "doc_id") -> DataFrame:
@@ -18,8 +22,9 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000, id_column
     of about ``shard_pieces``, so that each has the same mix of lengths, and each shard is packed by one task. That
     costs about one partly filled sequence per shard. Equal lengths are taken in the order of id and piece.
 
-    Every row is packed, repeated rows and those with a null id too. A length that is null, under 1 or over the
-    capacity gets null for both. Columns named sequence_id or offset are replaced and all others kept.
+    Every row is packed, repeated rows and those with a null id too. The copies of a piece that is repeated very often
+    are spread over all shards; only then do places depend on how the input is partitioned. A length that is null,
+    under 1 or over the capacity gets null for both. Columns named sequence_id or offset are replaced, all others kept.
     """
     row = spare_name(pieces, "row")
     # Stored at once, since the numbers would differ if they were computed again.
@@ -37,12 +42,20 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000, id_column
         sequences = numbers * shards + shard["shard"][0].as_py()
         return pa.table({"key": shard["key"], "sequence_id": sequences[by_length], "offset": offsets[by_length]})
 
-    dealt = items.withColumn("shard", F.pmod(F.xxhash64("id", "piece", F.when(F.isnull("id"), F.col("key"))), shards))
+    dealt = _dealt(items, shards, _COPIES_SHARE * shard_pieces)
     places = dealt.groupBy("shard").applyInArrow(place, "key long, sequence_id long, offset long")
     placed, found = looked_up(pieces, F.col(row), places)
     return placed.withColumns({name: F.col(found)[name] for name in ("sequence_id", "offset")}).drop(row, found)
 
 
+def _dealt(items: DataFrame, shards: int, most_copies: float) -> DataFrame:
+    """Give each item a shard by its id and piece, or by its row's key if it has more than ``most_copies`` copies."""
+    items = items.withColumn("lot", F.xxhash64("id", "piece"))
+    frequent = items.groupBy("lot").count().where(F.col("count") > max(most_copies, 1))
+    shard = F.pmod(F.xxhash64("lot", F.when(F.col("is_frequent"), F.col("key"))), shards)
+    return flag_key_in(items, frequent, "lot", "is_frequent").withColumn("shard", shard).drop("lot", "is_frequent")
+
+
 def sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Join packed pieces up: sequence_id, length, ids, and the documents and offsets at which attention restarts."""
     parts = F.sort_array(F.collect_list(F.struct("offset", F.col(id_column).alias("document"), "ids")))

@@ -73,6 +73,15 @@ def test_shards_waste_little_and_ignore_partitioning(spark):
     assert len(lengths) <= math.ceil(sum(lengths) / 512) + 4
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_piece_that_makes_up_a_third_of_the_rows_is_spread_over_the_shards(spark, hot_id):
+    rows, shards = [(hot_id if n % 3 == 0 else n, 0, 100) for n in range(6000)], 12
+    packed = rows_of(pack(frame(spark, rows, PIECE).repartition(3), 512, shard_pieces=len(rows) // shards))
+    assert Counter(row[:3] for row in packed) == Counter(rows)
+    assert max(Counter(row.sequence_id % shards for row in packed).values()) < 1.3 * len(rows) / shards
+    assert len(sequence_lengths(packed, 512)) <= len(rows) / 5 + shards
+
+
 def test_odd_pieces(spark):
     rows = [(1, 0, 4), (1, 0, 4), (None, None, 2), (2, 0, None), (3, 0, 0), (4, 0, 11)]
     pieces = with_clashing(frame(spark, rows, PIECE), "row", "found", "key", "offset", "shard")
