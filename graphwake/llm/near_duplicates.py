@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from graphwake.llm.arrays import GOLDEN, binary_array, list_array, mixed
 from graphwake.llm.bag_minhash import digests, shingle_bags, signatures, similarities
 from graphwake.llm.components import components, relabelled
-from graphwake.llm.frames import lasting, spare_name, workspace
+from graphwake.llm.frames import lasting, looked_up, spare_name, workspace
 from graphwake.llm.tiles import smallest_linked, tiled
 from graphwake.llm.words import in_portions
 from graphwake.operators.joins import having_key_in, skew_join
@@ -68,11 +68,14 @@ def drop_near_duplicates(
 
     Rows without an id go. Of rows that share an id, one with the first text in code point order stays.
     """
-    duplicate, place = spare_name(documents, "duplicate"), spare_name(documents, "place")
-    duplicates = _duplicates(_texts(documents, id_column, text_column), likeness).select(F.col("id").alias(duplicate))
-    kept = documents.where(F.col(id_column).isNotNull()).join(duplicates, F.col(id_column) == F.col(duplicate), "anti")
-    same_id = Window.partitionBy(id_column).orderBy(F.asc_nulls_last(text_column))
-    return kept.withColumn(place, F.row_number().over(same_id)).where(F.col(place) == 1).drop(place)
+    duplicates = _duplicates(_texts(documents, id_column, text_column), likeness).select(F.col("id").alias("key"))
+    place, same_id = spare_name(documents, "place"), Window.partitionBy(id_column)
+    # Each task sends on one row per id, so no id swells the one shuffle that the ranking and the join share.
+    # The optimizer would move an anti join ahead of the ranking.
+    ranked = documents.withColumn(place, F.row_number().over(same_id.orderBy(F.asc_nulls_last(text_column))))
+    firsts = ranked.where(F.col(id_column).isNotNull() & (F.col(place) == 1)).drop(place)
+    rows, found = looked_up(firsts, F.col(id_column), duplicates)
+    return rows.where(F.col(found).isNull()).drop(found)
 
 
 def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -93,7 +96,7 @@ def _duplicates(texts: DataFrame, likeness: Likeness) -> DataFrame:
         banded = distinct.select("id", "load", F.explode("buckets").alias("bucket"))
         pivots = banded.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
         members = scratch.store(skew_join(banded, pivots, "bucket"))
-        texts = scratch.store(texts.join(members.select("id").distinct(), "id", "left_semi").distinct())
+        texts = scratch.store(having_key_in(texts, members, "id").distinct())
 
         stars = members.selectExpr("pivot AS group", "id", "id = pivot AS is_probe", "load", "id AS component")
         classes = components(_links(stars.distinct(), texts, likeness).union(copies), scratch)
