@@ -3,6 +3,9 @@
 Every vector lives in its nearest cell and visits the cells next nearest. Two vectors are compared by whichever
 lives in the cell with the lower number, so each pair is met once at most and links can be counted where they are
 found. Tasks report counts and components, never pairs, so a group of n near copies gives about n rows.
+
+A group so large that comparing its members would outweigh all other work is a crowd (see ``crowds``). Its members
+are linked by their number alone, and go through the index only to meet the vectors outside it.
 """
 
 import math
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from graphwake.llm.arrays import list_array, run_starts
 from graphwake.llm.components import components, relabelled
+from graphwake.llm.crowds import NO_CROWD, Crowds
 from graphwake.llm.frames import lasting, workspace
 from graphwake.llm.multi_index import ProductGrid, unit_rows
 from graphwake.llm.tiles import smallest_linked, tiled
@@ -28,6 +32,8 @@ _CELL_VECTORS = 8
 _BLOCK_VECTORS = 1024
 _SAMPLES_PER_CENTROID = 16
 
+_PLACE_TYPE = "struct<cells: array<int>, crowd: long, nearby_crowds: array<long>>"
+
 
 @dataclass(frozen=True)
 class Search:
@@ -61,8 +67,8 @@ def similar_vector_classes(
         usable = scratch.store(_usable(rows))
         distinct = usable.groupBy("scope", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         distinct = scratch.store(distinct)
-        indexed = scratch.store(distinct.withColumns(_cells(distinct, search)))
-        found = scratch.store(_verified(indexed, search.threshold))
+        indexed = scratch.store(distinct.withColumns(_places(distinct, search)).select("*", "place.*").drop("place"))
+        found = scratch.store(_verified(indexed, search.threshold).union(_within_crowds(indexed)))
 
         classes = components(found.selectExpr("id AS a", "smallest AS b"), scratch)
         links = found.select("id", "links").union(distinct.select("id", F.col("copies") - 1))
@@ -127,45 +133,64 @@ def _drawn(rows: DataFrame, size: int, count: int) -> pa.Table:
     return rows.where(lot < 2 * size).orderBy(lot, "id").limit(size).toArrow()
 
 
-def _cells(distinct: DataFrame, search: Search) -> dict[str, Column]:
-    """Fit the grid. Gives each vector's cells, its home first, and the number of cells that make a region."""
+def _places(distinct: DataFrame, search: Search) -> dict[str, Column]:
+    """Fit the grid. Gives each vector's place, with its home as first cell, and the number of cells in a region."""
     scopes = distinct.groupBy("scope").agg(F.count("*").alias("size"), F.max(F.size("vector")).alias("width"))
     count, largest, width = scopes.agg(F.sum("size"), F.max("size"), F.max("width")).first()
     if not count:
-        return {"cells": F.lit([0]), "region_cells": F.lit(1)}
+        return {"place": F.lit(None).cast(_PLACE_TYPE), "region_cells": F.lit(1)}
 
     size = math.ceil(math.sqrt(largest / _CELL_VECTORS))
     drawn = _drawn(distinct, max(1, min(8 * _SAMPLES_PER_CENTROID * size, search.sample_values // width)), count)
     sample = unit_rows(as_matrix(drawn["vector"], np.float64, width))
+    crowds = Crowds.among(sample, search.threshold, _BLOCK_VECTORS / count)
+    # A crowd counts once, or it would draw its share of the centroids into one spot.
+    sample = np.concatenate([crowds.centres, sample[crowds.own(sample) == NO_CROWD]])
     # Vectors lie unusually close to centroids that they helped to make, so others must measure the recall.
     fitting, measuring = sample[: math.ceil(0.75 * len(sample))], sample[-math.ceil(0.25 * len(sample)) :]
     grid = ProductGrid.fit(fitting, max(1, min(size, len(fitting) // _SAMPLES_PER_CENTROID)), search.seed)
     visits = grid.visits_for(measuring, search.threshold, search.recall, search.seed)
 
-    def visit(vectors: pa.Array) -> pa.Array:
-        cells = []
-        for first in range(0, len(vectors), _BLOCK_VECTORS):
-            block = unit_rows(as_matrix(vectors[first : first + _BLOCK_VECTORS], np.float64, width))
-            cells.append(np.stack(list(islice(grid.nearest_cells(block), visits)), axis=1))
-        return list_array(np.concatenate(cells, dtype=np.int32, axis=None), np.full(len(vectors), visits))
+    def place_block(vectors: pa.Array) -> pa.StructArray:
+        block = unit_rows(as_matrix(vectors, np.float64, width))
+        cells = np.stack(list(islice(grid.nearest_cells(block), visits)), axis=1, dtype=np.int32)
+        is_nearby = crowds.within_reach(block)
+        columns = {
+            "cells": list_array(cells.ravel(), np.full(len(block), visits)),
+            "crowd": crowds.own(block),
+            "nearby_crowds": list_array(np.nonzero(is_nearby)[1], is_nearby.sum(axis=1)),
+        }
+        return pa.record_batch(columns).to_struct_array()
+
+    def place(vectors: pa.Array) -> pa.Array:
+        firsts = range(0, len(vectors), _BLOCK_VECTORS)
+        return pa.concat_arrays([place_block(vectors[first : first + _BLOCK_VECTORS]) for first in firsts])
 
     region_cells = max(1, _BLOCK_VECTORS // 4 * grid.size**2 // largest)
-    return {"cells": F.arrow_udf(visit, "array<int>")("vector"), "region_cells": F.lit(region_cells)}
+    return {"place": F.arrow_udf(place, _PLACE_TYPE)("vector"), "region_cells": F.lit(region_cells)}
+
+
+def _within_crowds(indexed: DataFrame) -> DataFrame:
+    """For each member of a crowd: id, its links to the other members of its scope, and the smallest id of them."""
+    members = indexed.where(F.col("crowd") != NO_CROWD).select("id", "copies", "scope", "crowd")
+    totals = members.groupBy("scope", "crowd").agg(F.sum("copies").alias("size"), F.min("id").alias("smallest"))
+    return skew_join(members, totals, ["scope", "crowd"]).selectExpr("id", "size - copies AS links", "smallest")
 
 
 def _verified(indexed: DataFrame, threshold: float) -> DataFrame:
     """Per tile and linked vector: id, its links there, and the smallest id that these lead to.
 
-    A vector is sent once to each region of consecutive cells that it visits, not once to each cell.
+    A vector is sent once to each region of consecutive cells that it visits, not once to each cell. The members
+    of a crowd live apart from the other residents, where only outsiders within reach visit them.
     """
 
     def region_of(cell: Column) -> Column:
         return F.floor(cell / F.col("region_cells"))
 
-    def members(region: Column, cells: Column, is_probe: bool) -> DataFrame:
+    def members(region: Column, crowd: Column, cells: Column, is_probe: bool) -> DataFrame:
         in_region = F.filter(cells, lambda cell: region_of(cell) == F.col("region"))
-        return housed.withColumn("region", region).select(
-            F.struct("scope", "region").alias("group"),
+        return housed.withColumn("region", region).withColumn("crowd", crowd).select(
+            F.struct("scope", "region", "crowd").alias("group"),
             *("id", "copies", "home"),
             in_region.alias("cells"),
             F.lit(is_probe).alias("is_probe"),
@@ -181,8 +206,9 @@ def _verified(indexed: DataFrame, threshold: float) -> DataFrame:
 
     housed = indexed.withColumn("home", F.col("cells")[0])
     visited = F.filter("cells", lambda cell: cell >= F.col("home"))
-    residents = members(region_of(F.col("home")), F.array("home"), is_probe=False)
-    visitors = members(F.explode(F.array_distinct(F.transform(visited, region_of))), visited, is_probe=True)
+    residents = members(region_of(F.col("home")), F.col("crowd"), F.array("home"), is_probe=False)
+    regions, crowds = F.array_distinct(F.transform(visited, region_of)), F.array_prepend("nearby_crowds", NO_CROWD)
+    visitors = members(F.explode(regions), F.explode(crowds), visited, is_probe=True)
     tiles = tiled(residents.union(visitors), _BLOCK_VECTORS).join(indexed.select("id", "vector"), "id")
     return tiles.groupBy("group", "tile").applyInArrow(verify, "id long, links long, smallest long")
 

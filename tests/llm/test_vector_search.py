@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from graphwake.llm import bit_slices, queries, similar_vectors
 from graphwake.llm.bit_slices import added, build_index, quantized, top_k
+from graphwake.llm.crowds import NO_CROWD, Crowds
 from graphwake.llm.multi_index import ProductGrid, unit_rows
 from graphwake.llm.similar_vectors import Search, measured_recall, similar_vector_classes
 from graphwake.llm.statements import HIGHEST_INNER_PRODUCTS_SQL
@@ -129,6 +130,36 @@ def test_a_hot_group_copies_and_a_chain_are_counted_exactly_across_tiles(spark,
     assert bag(found) == Counter((n, links[n].sum(), root, n == root) for n, root in roots.items())
 
 
+def test_members_of_a_crowd_are_all_linked_and_vectors_out_of_reach_to_none():
+    rng = np.random.default_rng(4)
+    centres = unit_rows(rng.standard_normal((2, 3)))
+    vectors = turned(rng, centres[rng.integers(2, size=1500)], 1 - rng.random((1500, 1)) ** 6)
+    crowds, is_linked = Crowds.among(vectors, 0.93, least_share=0.1), vectors @ vectors.T >= 0.93
+    own, within_reach = crowds.own(vectors), crowds.within_reach(vectors)
+    assert set(own) == {NO_CROWD, 0, 1}
+    for crowd in (0, 1):
+        assert is_linked[own == crowd][:, own == crowd].all()
+        assert not is_linked[own == crowd][:, (own != crowd) & ~within_reach[:, crowd]].any()
+
+
+def test_near_copies_that_are_a_third_of_the_rows_are_counted_without_being_compared(spark, monkeypatch):
+    verified, compared = similar_vectors._verified, []
+
+    def watched(indexed, threshold):
+        found = verified(indexed, threshold)
+        compared.extend(rows_of(found))
+        return found
+
+    monkeypatch.setattr(similar_vectors, "_verified", watched)
+    rng = np.random.default_rng(5)
+    others = unit_rows(rng.standard_normal((4000, 32)))
+    vectors = np.concatenate([others, turned(rng, others[[0] * 2000], 0.995), others[:1]])
+    group = {0, *range(len(others), len(vectors))}
+    expected = [(n, len(group) - 1, 0, n == 0) if n in group else (n, 0, n, True) for n in range(len(vectors))]
+    assert bag(similar_vector_classes(embeddings(spark, vectors), Search(0.93))) == Counter(expected)
+    assert compared == []
+
+
 def test_classes_of_odd_rows(spark):
     linked = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1e300, 1e299], 0), (3, [1e-300], 0)]
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [NAN, 0.0], [INFINITY, 0.0]]
