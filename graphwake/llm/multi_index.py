@@ -58,25 +58,43 @@ class ProductGrid:
             frontier[each, row] = rows[each, row] + columns[each, visited[each, row]]
 
     def visits_for(self, sample: np.ndarray, cosine: float, recall: float, seed: int) -> int:
-        """How many cells a vector must visit to meet that share of its neighbours at exactly that cosine.
+        """How many cells a vector must visit to meet that share of its neighbours: all cells for a recall of 1.
 
-        These are the hardest neighbours to find. They are made by turning sample vectors by the threshold's angle,
-        in directions in which the sample varies.
+        The share must be reached for two kinds of neighbours. Those at exactly that cosine are made by turning sample
+        vectors by the threshold's angle, in directions in which the sample varies. The sample's own lone links
+        can be harder to find, since they lie where vectors are dense and cells are small.
         """
+        if recall >= 1:
+            return self.size**2
         random = np.random.default_rng(seed)
         vectors, towards, away = sample[random.integers(len(sample), size=(3, _CALIBRATION_PAIRS))]
         directions = towards - away + 1e-6 * random.standard_normal(vectors.shape)
         directions = unit_rows(directions - (directions * vectors).sum(axis=1, keepdims=True) * vectors)
-        homes = next(self.nearest_cells(cosine * vectors + np.sqrt(1 - cosine**2) * directions))
+        turned = cosine * vectors + np.sqrt(1 - cosine**2) * directions
+        return max(self._visits_to_meet(*pairs, recall) for pairs in ((vectors, turned), _lone_links(sample, cosine)))
 
-        is_met = np.zeros(len(vectors), bool)
+    def _visits_to_meet(self, vectors: np.ndarray, neighbours: np.ndarray, recall: float) -> int:
+        homes, is_met = next(self.nearest_cells(neighbours)), np.zeros(len(vectors), bool)
         for visits, cells in enumerate(self.nearest_cells(vectors), start=1):
             is_met |= cells == homes
-            if is_met.mean() >= recall:
+            if is_met.sum() >= recall * len(vectors):
                 return visits
         return self.size**2
 
 
+def _lone_links(sample: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors that reach the cosine with just one other of the sample, and these others, by brute force.
+
+    A vector with many links joins its class through any one of them, so it is the lone links that must be met.
+    """
+    pairs = []
+    for rows in np.array_split(np.arange(len(sample)), 1 + len(sample) ** 2 // _DISTANCES_AT_ONCE):
+        is_linked = sample[rows] @ sample.T >= cosine
+        is_linked[np.arange(len(rows)), rows] = False
+        pairs.append(np.stack([rows, is_linked.argmax(axis=1)])[:, is_linked.sum(axis=1) == 1])
+    return tuple(sample[np.concatenate(pairs, axis=1)])
+
+
 def _distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Squared distances, less the vectors' own squared lengths, which don't affect any order."""
     return (centroids**2).sum(axis=1) - 2 * vectors @ centroids.T

@@ -4,6 +4,9 @@ Every vector lives in its nearest cell and visits the cells next nearest. Two ve
 lives in the cell with the lower number, so each pair is met once at most and links can be counted where they are
 found. Tasks report counts and components, never pairs, so a group of n near copies gives about n rows.
 
+The index only has to connect a class. A wide group spreads over more cells than a vector visits, so the members of
+each class that may lack a link are then all compared with each other, and its link counts are exact.
+
 A group so large that comparing its members would outweigh all other work is a crowd (see ``crowds``). Its members
 are linked by their number alone, and go through the index only to meet the vectors outside it.
 """
@@ -26,6 +29,7 @@ from graphwake.llm.multi_index import ProductGrid, unit_rows
 from graphwake.llm.tiles import smallest_linked, tiled
 from graphwake.llm.vectors import as_matrix, is_finite
 from graphwake.operators.joins import skew_join
+from graphwake.storage.scratch import Scratch
 
 # The grid is sized for so many vectors of one scope per cell. One side of a tile holds about a block.
 _CELL_VECTORS = 8
@@ -39,7 +43,8 @@ _PLACE_TYPE = "struct<cells: array<int>, crowd: long, nearby_crowds: array<long>
 class Search:
     """The cosine that links two vectors, and the share of pairs at exactly that cosine to find.
 
-    Closer pairs are found more surely. The codebooks are fitted on at most ``sample_values`` components.
+    A link is missed only if no chain of found links joins its ends. A recall of 1 misses none, and compares all
+    vectors of a scope for that. The codebooks are fitted on at most ``sample_values`` components.
     """
 
     threshold: float
@@ -71,7 +76,10 @@ def similar_vector_classes(
         found = scratch.store(_verified(indexed, search.threshold).union(_within_crowds(indexed)))
 
         classes = components(found.selectExpr("id AS a", "smallest AS b"), scratch)
-        links = found.select("id", "links").union(distinct.select("id", F.col("copies") - 1))
+        members = found.groupBy("id").agg(F.sum("links").alias("links")).withColumn("component", F.col("id"))
+        members = relabelled(members, "component", classes).join(distinct.select("id", "copies"), "id")
+        links = _within_classes(scratch.store(members), indexed, search.threshold, scratch)
+        links = links.union(distinct.select("id", F.col("copies") - 1))
         outcomes = links.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
         outcomes = relabelled(outcomes.where("links > 0").withColumn("component", F.col("first")), "component", classes)
         firsts = skew_join(usable, distinct.withColumnRenamed("id", "first"), ["scope", "vector"])
@@ -170,6 +178,19 @@ def _places(distinct: DataFrame, search: Search) -> dict[str, Column]:
     return {"place": F.arrow_udf(place, _PLACE_TYPE)("vector"), "region_cells": F.lit(region_cells)}
 
 
+def _within_classes(members: DataFrame, indexed: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """All links of members (id, links so far, component, copies) within their class, as rows (id, links) to add up.
+
+    A class whose members are all linked to each other lacks nothing. Any other is searched as a scope of one cell.
+    """
+    is_complete = F.min(F.col("links") + F.col("copies")) == F.sum("copies")
+    members = skew_join(members, members.groupBy("component").agg(is_complete.alias("is_complete")), "component")
+    unsure = indexed.join(members.where("NOT is_complete").select("id", "component"), "id")
+    unsure = scratch.store(unsure.withColumns({"scope": F.col("component"), "cells": F.array(F.lit(0))}))
+    recounted = _verified(unsure, threshold).union(_within_crowds(unsure))
+    return members.where("is_complete").select("id", "links").union(recounted.select("id", "links"))
+
+
 def _within_crowds(indexed: DataFrame) -> DataFrame:
     """For each member of a crowd: id, its links to the other members of its scope, and the smallest id of them."""
     members = indexed.where(F.col("crowd") != NO_CROWD).select("id", "copies", "scope", "crowd")

@@ -33,6 +33,12 @@ def turned(rng: np.random.Generator, vectors: np.ndarray, cosines) -> np.ndarray
     return cosines * vectors + np.sqrt(1 - cosines**2) * across
 
 
+def scattered(rng: np.random.Generator, count: int, cosine: float) -> np.ndarray:
+    """One centre plus independent noise, so that any two of the vectors have about that cosine."""
+    centre = unit_rows(rng.standard_normal((1, 64)))
+    return unit_rows(centre + np.sqrt((1 / cosine - 1) / 64) * rng.standard_normal((count, 64)))
+
+
 def true_links(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
     is_close = unit_rows(vectors) @ unit_rows(vectors).T >= 0.93
     return is_close & (labels[:, None] == labels) & ~np.eye(len(vectors), dtype=bool)
@@ -130,6 +136,34 @@ def test_a_hot_group_copies_and_a_chain_are_counted_exactly_across_tiles(spark,
     assert bag(found) == Counter((n, links[n].sum(), root, n == root) for n, root in roots.items())
 
 
+def test_a_wide_group_that_a_fine_grid_splits_keeps_all_its_links(spark, monkeypatch):
+    # Gives 6,000 vectors the grid of 80,000: 100 centroids a half.
+    monkeypatch.setattr(similar_vectors, "_CELL_VECTORS", 0.6)
+    rng = np.random.default_rng(6)
+    vectors = np.concatenate([unit_rows(rng.standard_normal((4000, 64))), scattered(rng, 2000, 0.95)])
+    vectors = np.concatenate([vectors, vectors[-5:]])
+    links = true_links(vectors, np.zeros(len(vectors))).sum(axis=1)
+    found = sorted(rows_of(similar_vector_classes(embeddings(spark, vectors), Search(0.93))))
+    assert sum(row.n_links for row in found) == links.sum()
+    assert found == [(n, links[n], min(n, 4000), n <= 4000) for n in range(len(vectors))]
+
+
+def test_the_calibrated_visits_reach_the_rare_links_of_a_loose_group():
+    rng = np.random.default_rng(7)
+    sampled, fresh = np.split(scattered(rng, 8000, 0.86), 2)
+    sample = rng.permutation(np.concatenate([unit_rows(rng.standard_normal((8000, 64))), sampled]))
+    grid = ProductGrid.fit(sample[:9000], 100, seed=0)
+    visits = grid.visits_for(sample[9000:], cosine=0.93, recall=0.98, seed=0)
+    cells = np.stack(list(islice(grid.nearest_cells(fresh), visits)), axis=1)
+    visitors, residents = np.nonzero(true_links(fresh, np.zeros(len(fresh))))
+    assert (cells[visitors] == cells[residents, :1]).any(axis=1).mean() > 0.95
+
+
+def test_full_recall_visits_every_cell():
+    vectors = unit_rows(np.random.default_rng(8).standard_normal((1000, 64)))
+    assert ProductGrid.fit(vectors, 20, seed=0).visits_for(vectors, cosine=0.93, recall=1, seed=0) == 20**2
+
+
 def test_members_of_a_crowd_are_all_linked_and_vectors_out_of_reach_to_none():
     rng = np.random.default_rng(4)
     centres = unit_rows(rng.standard_normal((2, 3)))
