@@ -23,6 +23,8 @@ UNRECOGNIZED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
 _BLANK_LINE = r"\n[^\p{L}\p{N}]*\n"
+# A stop with any closing marks and a space after it, but not that of "v. 2.0"; or a full-width stop.
+_SENTENCE_END = r"[.!?](?<!\b[vV]\.)[^\p{L}\p{N}\s\h.!?]*+[\s\h]|[\u3002\uff01\uff1f]"
 _TERM = r"[\p{L}\p{N}]++(?:(?<=\d)\.\d++)?"
 
 
@@ -32,9 +34,9 @@ def scan_licenses(
     """Add license, origin, similarity and license_path to files (repository, path, text).
 
     Every line and every paragraph of a whole text is a passage, wherever it stands, and so is all of a license
-    file. A passage matches its most similar template if the cosine reaches ``threshold``. Of a file's matches the
-    one with the most telling words counts, so a license's text outweighs an "All rights reserved" above it. Ties
-    go to the license whose name comes last.
+    file, and every sentence of any of these. A passage matches its most similar template if the cosine reaches
+    ``threshold``. Of a file's matches the one with the most telling words counts, so a license's text outweighs an
+    "All rights reserved" above it. Ties go to the license whose name comes last.
 
     origin is 'header' for a file that names its license, 'license_file' for a license file itself, and 'inherited'
     for a file below one; license_path is the file that says so. A license file that matches nothing is
@@ -63,11 +65,8 @@ def _stated(texts: DataFrame, templates: Mapping[str, Sequence[str]], threshold:
     vectors = scratch.store(_template_vectors(texts.sparkSession, wordings))
 
     is_license_file = F.col("key.path").rlike(_LICENSE_FILE)
-    by_line = F.transform(F.split("text", _BLANK_LINE), lambda paragraph: F.transform(F.split(paragraph, "\n"), _terms))
-    lines, paragraphs = F.flatten("by_line"), F.filter("by_line", lambda own_lines: F.size(own_lines) > 1)
-    cuts = F.concat(lines, F.transform(paragraphs, F.flatten), F.array(F.when(is_license_file, F.flatten(lines))))
-    passages = computed_once(texts, by_line=by_line).select("key", F.explode(cuts).alias("terms"))
-    passages = _promising(passages, vectors, threshold)
+    blocks = F.array_append(F.split("text", _BLANK_LINE), F.when(is_license_file, F.col("text")))
+    passages = _promising(texts.select("key", F.explode(blocks).alias("block")), vectors, threshold)
     passages = scratch.store(passages.select("key", "terms", F.md5(F.array_join("terms", " ")).alias("passage")))
 
     # The same notice stands in countless files, and is compared once.
@@ -81,6 +80,12 @@ def _stated(texts: DataFrame, templates: Mapping[str, Sequence[str]], threshold:
     return candidates.groupBy("key").agg(F.max("match").alias("match")).select("key", finding.alias("finding"))
 
 
+def _passages(block: Column) -> Column:
+    """A block of text, its lines, and the sentences of both: a sentence may run over lines or begin with one."""
+    wholes = F.array_distinct(F.array_append(F.split(block, "\n"), block))
+    return F.array_union(wholes, F.flatten(F.transform(wholes, lambda whole: F.split(whole, _SENTENCE_END))))
+
+
 def _terms(text: Column) -> Column:
     """Lower-case words and numbers. A version such as 2.0 is one term."""
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
@@ -126,14 +131,21 @@ def _term_list(vectors: DataFrame) -> list[str]:
     return vectors.agg(F.collect_set("term")).first()[0]
 
 
-def _promising(passages: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Without the passages that can't reach the threshold: they have no key term, or too many unknown terms.
+def _promising(blocks: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The terms of the blocks' passages that may reach the threshold: with a key term, and few enough unknown ones.
 
     The squared cosine is at most the known terms' share of a passage's squared length. This bounds that share from
     above, as if every unknown term occurred once, and the known ones were the rarest and all equally frequent.
     """
     key_terms, known_terms = _key_terms(vectors, threshold), _term_list(vectors)
-    keyed = passages.where(F.exists("terms", lambda term: term.isin(key_terms)))
+
+    def has_key_term(terms: Column) -> Column:
+        return F.exists(terms, lambda term: term.isin(key_terms))
+
+    # No cut goes through a term, so a block without a key term needn't be cut at all.
+    blocks = blocks.where(has_key_term(_terms(F.col("block"))))
+    passages = blocks.select("key", F.explode(F.transform(_passages(F.col("block")), _terms)).alias("terms"))
+    keyed = passages.where(has_key_term(F.col("terms")))
     keyed = computed_once(keyed, is_known=F.transform(F.array_distinct("terms"), lambda term: term.isin(known_terms)))
     known, unknown = (F.size(F.array_remove("is_known", other)) for other in (False, True))
     known_squares = known * (1 + F.log(F.try_divide(F.size("terms") - unknown, known))) ** 2
