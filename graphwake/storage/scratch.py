@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphwake.storage.folders import fresh_folder
+from graphwake.storage.folders import Location, fresh_folder
 
 _unreleased: set["Scratch"] = set()
 
@@ -26,14 +26,18 @@ class Scratch:
         Unlike a checkpoint, a Parquet table tells the optimizer its true size and lets later
         steps read only the columns and row groups they need.
         """
+        path = self.new_folder().path
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def new_folder(self) -> Location:
+        """A place to write to, which is removed with the rest."""
         if self not in _unreleased:
             file_system, folder = self._folder.hadoop
             file_system.mkdirs(folder)
             file_system.deleteOnExit(folder)
             _unreleased.add(self)
-        path = (self._folder / uuid.uuid4().hex).path
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self._folder / uuid.uuid4().hex
 
     def release(self) -> None:
         """Remove the folder that this object made. What it stored can't be read afterwards."""
