@@ -25,6 +25,8 @@ _TILE_QUERIES = 2048
 # Queries are added up in groups whose slices, of so many words, stay in the processor's cache.
 _CACHED_WORDS = 1 << 11
 
+_OVERFLOW = "An inner product of query %d doesn't fit into 64 bits."
+
 _MATCH_SCHEMA = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.int64()})
 
 
@@ -33,14 +35,18 @@ def quantized(
 ) -> DataFrame:
     """Rows (id, vector) with each component x turned into floor(scale * x), in double precision.
 
-    Left out are rows without an id, and vectors that are null, hold a null or non-finite component, or are so
-    long that an inner product might not fit into 64 bits. Other columns are ignored.
+    Left out are rows without an id, and vectors that are null or hold a null or non-finite component. A result that
+    doesn't fit into 64 bits raises an error. Other columns are ignored.
     """
-    scaled = F.transform(vector_column, lambda component: component.cast("double") * scale)
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), scaled.alias("scaled"))
-    squares = F.aggregate("scaled", F.lit(0.0), lambda total, value: total + (F.abs(value) + 1) * (F.abs(value) + 1))
-    usable = rows.where(F.col("id").isNotNull() & is_finite(F.col("scaled")) & (squares < 2.0**63))
-    return usable.select("id", F.transform("scaled", lambda value: F.floor(value)).alias("vector"))
+
+    def rounded(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        error = F.raise_error(F.format_string("A scaled component of vector %d doesn't fit into 64 bits.", "id"))
+        return F.when((scaled >= -(2.0**63)) & (scaled < 2.0**63), F.floor(scaled)).otherwise(error)
+
+    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    usable = rows.where(F.col("id").isNotNull() & is_finite(F.col("vector")))
+    return usable.select("id", F.transform("vector", rounded).alias("vector"))
 
 
 def build_index(rows: DataFrame) -> DataFrame:
@@ -52,7 +58,7 @@ def build_index(rows: DataFrame) -> DataFrame:
         members = members.sort_by("id")
         values = as_matrix(members["vector"], np.int64)
         lowest = values.min(axis=0)
-        above = np.ascontiguousarray((values - lowest).T)
+        above = np.ascontiguousarray((values - lowest).T).view(np.uint64)
         slices = np.stack([_bitmaps(above >> digit & 1) for digit in range(max(1, int(above.max()).bit_length()))])
         columns = {"ids": [members["id"].to_numpy()], "lowest": [lowest], "slices": [slices.tobytes()]}
         return pa.table({"segment": members["segment"][:1], **columns})
@@ -70,7 +76,8 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool = True
     Returns query_id, rank (from 1), id and score; fewer rows if fewer are indexed, and none for an empty index.
     Ties go to the smaller id. A shorter vector counts as padded with zeros. Of queries or indexed rows that share
     an id, the one with the least vector counts. Blocks of queries meet blocks of segments, and only each block's
-    best ``k`` per query are shuffled on.
+    best ``k`` per query are shuffled on. Sums are exact at any size, and an error is raised only if a score that is
+    to be returned doesn't fit into 64 bits.
     """
     queries = lasting(queries.groupBy("id").agg(F.min("vector").alias("vector")))
     segments, cores = index.count(), index.sparkSession.sparkContext.defaultParallelism
@@ -91,7 +98,8 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool = True
     asked = in_tiles(queries, "query_block", F.pmod(F.xxhash64("id"), query_blocks), "index_block", index_blocks)
     matches = indexed.cogroup(asked).applyInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return matches.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    best = matches.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    return best.withColumn("score", F.coalesce("score", F.raise_error(F.format_string(_OVERFLOW, "query_id"))))
 
 
 def _segment_matches(
@@ -107,9 +115,13 @@ def _segment_matches(
         some_ids, weights = query_ids[first : first + step], queries[first : first + step]
         total, excess = weighted_sum(sums, weights)
         asking, rows = top_rows(total, _bitmaps((ids != some_ids[:, None]) | (not skip_own_id)), k)
-        digits = total[:64, asking, rows // 64] >> (rows % 64).astype(np.uint64) & 1
-        values = (digits << np.arange(len(digits), dtype=np.uint64)[:, None]).sum(axis=0) - np.uint64(excess % 2**64)
-        scores = values.view(np.int64) + (weights @ lowest)[asking]
+        digits = total[:, asking, rows // 64] >> (rows % 64).astype(np.uint64) & 1
+        powers = np.array([1 << digit for digit in range(len(digits))], object)
+        scores = powers @ digits.astype(object) - excess + (weights.astype(object) @ lowest.astype(object))[asking]
+        if (too_high := scores >= 2**63).any():
+            raise OverflowError(_OVERFLOW % some_ids[asking][too_high][0])
+        # A score that is too low goes on as null, since other segments will most likely outrank it.
+        scores = pa.array(np.where(scores < -(2**63), None, scores), pa.int64())
         batches.append(pa.record_batch([some_ids[asking], ids[rows], scores], schema=_MATCH_SCHEMA))
     return batches
 

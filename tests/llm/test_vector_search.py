@@ -72,7 +72,7 @@ def test_top_k_is_that_of_brute_force_across_segments_and_tiles(spark, monkeypat
 
 
 def test_top_k_of_odd_rows(spark):
-    unusable = [None, [1.0, None], [NAN, 1.0], [1.0, -INFINITY], [1e300, 0.0]]
+    unusable = [None, [1.0, None], [NAN, 1.0], [1.0, -INFINITY], [INFINITY, 0.0]]
     vectors = [(0, [0.5, -0.26]), (1, [0.3]), (1, [0.3]), (2, []), (3, [1.0, 1.0, 9.0]), (None, [1.0, 1.0])]
     table = frame(spark, [(*row, None) for row in [*vectors, *enumerate(unusable, start=10)]], EMBEDDING)
     rows = quantized(with_clashing(table, "id", "vector", "score"), scale=4)
@@ -82,6 +82,25 @@ def test_top_k_of_odd_rows(spark):
     assert top_k(index, rows.limit(0), 5).count() == top_k(build_index(rows.limit(0)), rows, 5).count() == 0
 
 
+def best_matches(spark, vectors: dict[int, list[float]], scale: float, k: int = 5) -> Counter:
+    rows = quantized(frame(spark, list(vectors.items()), "vec_id bigint, embedding array<double>"), scale)
+    return bag(top_k(build_index(rows), rows.where("id % 50 = 0"), k))
+
+
+def test_long_vectors_take_part_as_queries_and_as_candidates(spark):
+    found = best_matches(spark, {0: [1.0, 0.0], 1: [2e7, 0.0], 2: [0.5, 0.5], 50: [0.0, 2e7]}, scale=256)
+    of_first = [(0, 1, 1, 1_310_720_000_000), (0, 2, 2, 32_768), (0, 3, 50, 0)]
+    assert found == Counter([*of_first, (50, 1, 2, 655_360_000_000), (50, 2, 0, 0), (50, 3, 1, 0)])
+
+
+def test_only_a_value_that_is_needed_and_does_not_fit_raises(spark):
+    extremes = {0: [1.0, 4.0], 1: [2.0**62, 0.0], 2: [-(2.0**63), -(2.0**62)]}
+    assert best_matches(spark, extremes, scale=1, k=1) == {(0, 1, 1, 2**62): 1}
+    for vectors in (extremes, {0: [2.0**40], 1: [2.0**40]}, {0: [1.0], 1: [1e308]}):
+        with pytest.raises(Exception, match="doesn't fit into 64 bits"):
+            best_matches(spark, vectors, scale=1)
+
+
 def test_the_top_k_job_matches_its_statement(spark, medium_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{medium_dir}/embeddings.parquet").create_view("embeddings")
