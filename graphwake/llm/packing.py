@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphwake.llm.frames import lasting, looked_up, spare_name
-from graphwake.operators.joins import flag_key_in
+from graphwake.llm.frames import lasting, looked_up, spare_name, workspace
+from graphwake.operators.ordered import over_earlier_rows, total
 
-# The copies of a piece stay together while they take no more than this share of a shard.
-_COPIES_SHARE = 0.01
+# Up to so many copies of a piece never share a sequence, however few pieces there are.
+COPIES_APART = 4
 
 
 def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000, id_column: str = "doc_id") -> DataFrame:
@@ -20,21 +20,25 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000, id_column
 
     A sequence holds at most ``capacity`` tokens, without gaps from offset 0. The pieces are dealt by hash to shards
     of about ``shard_pieces``, so that each has the same mix of lengths, and each shard is packed by one task. That
-    costs about one partly filled sequence per shard. Equal lengths are taken in the order of id and piece.
+    costs about one partly filled sequence per shard. Equal lengths are taken in the order of a hash of id and piece.
 
-    Every row is packed, repeated rows and those with a null id too. The copies of a piece that is repeated very often
-    are spread over all shards; only then do places depend on how the input is partitioned. A length that is null,
-    under 1 or over the capacity gets null for both. Columns named sequence_id or offset are replaced, all others kept.
+    Every row is packed, repeated rows and those with a null id too. The copies of a piece are dealt to one shard after
+    another, so they neither crowd a task nor let a model copy from its own context. A length that is null, under 1 or
+    over the capacity gets null for both. Columns named sequence_id or offset are replaced, all others kept. An empty
+    table stays empty.
     """
     row = spare_name(pieces, "row")
     # Stored at once, since the numbers would differ if they were computed again.
     pieces = lasting(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
-    items = pieces.select(F.col(row).alias("key"), F.col(id_column).alias("id"), "piece", "length")
-    items = items.where(F.col("length").between(1, capacity))
-    shards = max(1, math.ceil(items.count() / shard_pieces))
+    items = pieces.select(F.col(row).alias("key"), F.xxhash64(id_column, "piece", "length").alias("lot"), "length")
+    with workspace(pieces.sparkSession) as scratch:
+        fitting = items.where(F.col("length").between(1, capacity))
+        items = lasting(over_earlier_rows(fitting, ["lot"], ["key"], scratch, copy=total(F.lit(1))))
+    count, copies = items.agg(F.count("*"), F.zeroifnull(F.max("copy")) + 1).first()
+    shards = max(math.ceil(count / shard_pieces), min(copies, COPIES_APART))
 
     def place(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "ascending"), ("id", "ascending"), ("piece", "ascending")])
+        shard = shard.sort_by([("length", "ascending"), ("turn", "ascending"), ("key", "ascending")])
         bins = list(best_two_fit(shard["length"].to_numpy(), capacity))
         lengths, numbers = np.concatenate(bins), np.repeat(np.arange(len(bins)), [len(sizes) for sizes in bins])
         before = np.cumsum(lengths) - lengths
@@ -42,20 +46,13 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000, id_column
         sequences = numbers * shards + shard["shard"][0].as_py()
         return pa.table({"key": shard["key"], "sequence_id": sequences[by_length], "offset": offsets[by_length]})
 
-    dealt = _dealt(items, shards, _COPIES_SHARE * shard_pieces)
+    shard = (F.pmod("lot", F.lit(shards)) + F.col("copy")) % shards
+    dealt = items.select("key", "length", shard.alias("shard"), F.xxhash64("lot", "copy").alias("turn"))
     places = dealt.groupBy("shard").applyInArrow(place, "key long, sequence_id long, offset long")
     placed, found = looked_up(pieces, F.col(row), places)
     return placed.withColumns({name: F.col(found)[name] for name in ("sequence_id", "offset")}).drop(row, found)
 
 
-def _dealt(items: DataFrame, shards: int, most_copies: float) -> DataFrame:
-    """Give each item a shard by its id and piece, or by its row's key if it has more than ``most_copies`` copies."""
-    items = items.withColumn("lot", F.xxhash64("id", "piece"))
-    frequent = items.groupBy("lot").count().where(F.col("count") > max(most_copies, 1))
-    shard = F.pmod(F.xxhash64("lot", F.when(F.col("is_frequent"), F.col("key"))), shards)
-    return flag_key_in(items, frequent, "lot", "is_frequent").withColumn("shard", shard).drop("lot", "is_frequent")
-
-
 def sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Join packed pieces up: sequence_id, length, ids, and the documents and offsets at which attention restarts."""
     parts = F.sort_array(F.collect_list(F.struct("offset", F.col(id_column).alias("document"), "ids")))

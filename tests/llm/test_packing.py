@@ -82,6 +82,16 @@ def test_a_piece_that_makes_up_a_third_of_the_rows_is_spread_over_the_shards(spa
     assert len(sequence_lengths(packed, 512)) <= len(rows) / 5 + shards
 
 
+@pytest.mark.parametrize("shard_pieces", [500, 20_000])
+def test_a_document_that_is_drawn_twice_never_meets_itself(spark, shard_pieces):
+    rng = random.Random(1)
+    rows = [(n, 0, rng.randint(1, 300)) for n in range(1500)]
+    packed = rows_of(pack(frame(spark, rows + rows[::3], PIECE), 512, shard_pieces))
+    assert len({(row.doc_id, row.sequence_id) for row in packed}) == len(packed) == 2000
+    lengths = sequence_lengths(packed, 512)
+    assert len(lengths) <= math.ceil(sum(lengths) / 512) + 4
+
+
 def test_odd_pieces(spark):
     rows = [(1, 0, 4), (1, 0, 4), (None, None, 2), (2, 0, None), (3, 0, 0), (4, 0, 11)]
     pieces = with_clashing(frame(spark, rows, PIECE), "row", "found", "key", "offset", "shard")
@@ -90,7 +100,7 @@ def test_odd_pieces(spark):
         (*row, "row", "found", "key") for row in rows
     )
     assert {row.doc_id for row in packed if row.sequence_id is None} == {2, 3, 4}
-    assert sequence_lengths([row for row in packed if row.sequence_id is not None], 10) == [10]
+    assert sorted(sequence_lengths([row for row in packed if row.sequence_id is not None], 10)) == [4, 6]
     assert pack(pieces.limit(0), 10).count() == 0
 
 
