@@ -17,6 +17,9 @@ JOBS = (
     queries.packed_sequences,
     queries.highest_inner_products,
     queries.near_duplicate_embeddings,
+    queries.spelling_groups,
+    queries.tokenizer_alignment,
+    queries.exact_duplicate_documents,
 )
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphwake.llm import bit_slices
+from graphwake.llm.alignment import alignment_report
+from graphwake.llm.encoders import ByteLevelEncoder, SentencePieceEncoder
+from graphwake.llm.exact_duplicates import duplicate_groups, temporary_index
 from graphwake.llm.frames import lasting
 from graphwake.llm.mixing import Level, Recipe, mix
 from graphwake.llm.near_duplicates import near_duplicate_classes
@@ -17,6 +20,8 @@ from graphwake.llm.packing import pack
 from graphwake.llm.quality import score_quality, train_quality
 from graphwake.llm.repeats import remove_repeats
 from graphwake.llm.similar_vectors import Search, similar_vector_classes
+from graphwake.llm.spelling import spelling_variants, word_occurrences
+from graphwake.llm.token_links import Aligner
 from graphwake.llm.tokens import token_pieces
 from graphwake.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from graphwake.llm.training import labelled_texts
@@ -28,6 +33,9 @@ REPEAT_WORDS = 35
 _TOKENIZER_FILE = "word_bpe_49k.json"
 _END_ID = 1
 
+# The two vocabularies that are aligned.
+_BYTE_LEVEL_FILE, _SENTENCE_PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
 # The sources that make up the curated domains. Any other source is 'web'.
 _CURATED_SOURCES = {
     "books": ("src10", "src11", "src12", "src13", "src14"),
@@ -90,6 +98,23 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_vector_classes(read_table(spark, data_dir, "embeddings"), Search(0.93), scope_column="label")
 
 
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' longer words with the spelling that each is a variant of: word, form, root, n, n_near, form_n."""
+    return spelling_variants(word_occurrences(read_table(spark, data_dir, "documents")))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two vocabularies cut each document: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256."""
+    report = alignment_report(read_table(spark, data_dir, "documents"), document_aligner())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return report.withColumn("groups_sha256", digest).drop("groups")
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of texts that are equal but for the case of A-Z: doc_id, keep_id, group_size, kept, text_sha256."""
+    return duplicate_groups(temporary_index(read_table(spark, data_dir, "documents")), text_sha256=F.sha2("text", 256))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The classifier learned from four fifths of the labels."""
     return train_toxicity(_examples(spark, data_dir, "toxic", _is_held_out_for_toxicity()))
@@ -111,6 +136,13 @@ def document_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> D
     return token_pieces(documents, path, _END_ID, SEQUENCE_TOKENS, by_word=True).withColumn("ids_crc32", F.crc32("ids"))
 
 
+def document_aligner(tokenizer_dir: str | None = None) -> Aligner:
+    """Aligns a byte-level vocabulary with a SentencePiece one. Their folder defaults to ``$TOKENIZER_DIR``."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    byte_level = ByteLevelEncoder.from_file(os.path.join(folder, _BYTE_LEVEL_FILE))
+    return Aligner(byte_level, SentencePieceEncoder.from_file(os.path.join(folder, _SENTENCE_PIECE_FILE)), by_word=True)
+
+
 def _domain() -> Column:
     curated = (F.when(F.col("source").isin(*sources), domain) for domain, sources in _CURATED_SOURCES.items())
     return F.coalesce(*curated, F.lit("web"))

@@ -42,3 +42,54 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed
 FROM split LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+EXACT_DUPLICATES_SQL = """
+WITH normalized AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER equals AS keep_id, count(*) OVER equals AS group_size, doc_id = keep_id AS kept,
+    sha256(text) AS text_sha256
+FROM normalized
+WINDOW equals AS (PARTITION BY text)
+"""
+
+WORD_OCCURRENCES_SQL = r"""
+SELECT doc_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[a-z\x{C0}-\x{FF}]+'
+)) AS word
+FROM documents
+"""
+
+# Reads a table `occurrences`. Words are near if one is the other with a gap closed, or both have the same gap.
+SPELLING_VARIANTS_SQL = """
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 6 GROUP BY word HAVING n >= 5
+),
+gaps AS (
+    SELECT word, place, left(word, place - 1) || substr(word, place + 1) AS rest
+    FROM (SELECT word, unnest(generate_series(1, length(word))) AS place FROM words)
+),
+pairs AS (
+    SELECT one.word, other.word AS near FROM gaps one JOIN gaps other USING (place, rest) WHERE one.word <> other.word
+    UNION SELECT word, rest FROM gaps
+    UNION SELECT rest, word FROM gaps
+),
+neighbours AS (
+    SELECT pairs.word, count(*) AS n_near, first(near ORDER BY n DESC, near) AS near, max(n) AS near_n
+    FROM pairs JOIN words ON words.word = near
+    GROUP BY pairs.word
+),
+formed AS (
+    SELECT word, CASE WHEN near_n >= 5 * n THEN near END AS form, n, coalesce(n_near, 0) AS n_near,
+        CASE WHEN near_n >= 5 * n THEN near_n END AS form_n
+    FROM words LEFT JOIN neighbours USING (word)
+),
+rooted AS (
+    SELECT word, word AS root FROM formed WHERE form IS NULL
+    UNION ALL SELECT formed.word, root FROM formed JOIN rooted ON rooted.word = form
+)
+SELECT word, form, root, n, n_near, form_n FROM formed JOIN rooted USING (word)
+"""
+
+SPELLING_GROUPS_SQL = f"WITH occurrences AS ({WORD_OCCURRENCES_SQL}) SELECT * FROM ({SPELLING_VARIANTS_SQL})"

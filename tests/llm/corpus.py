@@ -1,8 +1,10 @@
 """Made-up texts for the tests of the corpus operators."""
 
 import random
+from collections import Counter
 from itertools import product
 
+import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,3 +55,10 @@ def smallest_reachable(ids, links) -> dict[int, int]:
         low, high = sorted((root(one), root(other)))
         smallest[high] = low
     return {node: root(node) for node in smallest}
+
+
+def statement_result(folder: str, sql: str) -> Counter:
+    """The rows that DuckDB gives for a statement over the folder's documents."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        return Counter(connection.sql(sql).fetchall())
