@@ -20,10 +20,10 @@ from graphwake.parallel import concurrently
 from graphwake.sources.fetches import judged_exports
 from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.sources.transforms import OK, parsed_responses
+from graphwake.storage.buckets import few_keys
 from graphwake.storage.folders import Location
-from graphwake.storage.journal import Journal, Part
+from graphwake.storage.journal import Journal
 from graphwake.storage.mirror import Mirror
-from graphwake.storage.scope import EVERYTHING, Scope
 from graphwake.storage.scratch import Scratch
 
 # Why a resource can lack named fields, besides the verdicts on a response.
@@ -37,8 +37,8 @@ CONTENT_TABLES = {
 
 # The lookups of a harvest that are derived from each table.
 _DEPENDANTS = {
-    "triples": ("triples", "marks", "profiles", "chains", "containment", "fields"),
-    "link_headers": ("profiles", "fields"),
+    "triples": ("triples", "marks", "profiles", "chains", "containment", "addresses", "fields"),
+    "link_headers": ("profiles", "addresses", "fields"),
     "transform_results": ("fields",),
     "export_documents": ("exported",),
 }
@@ -130,6 +130,13 @@ class Harvest:
     def containment(self) -> LinkGraph:
         return LinkGraph(resources.containment_links(self.triples, self.vocabulary), self._scratches["containment"])
 
+    @cached_property
+    def addresses(self) -> DataFrame:
+        """The ``source_uri`` and ``transform_key`` of each indexable ``uri`` that has a key."""
+        keys = resources.found_transforms(self.triples, self.tables.read("link_headers"), self.vocabulary)
+        indexable = resources.indexable_uris(self.triples, self.vocabulary)
+        return self._scratches["addresses"].store(keys.join(indexable, "uri"))
+
     @cached_property
     def fields(self) -> DataFrame:
         return self._scratches["fields"].store(resource_fields(self.tables))
@@ -177,22 +184,22 @@ class Harvest:
 
 @dataclass(frozen=True)
 class _Excerpt(Tables):
-    """The harvested rows of the resources in a ``scope``, read from tables that are sorted for that."""
+    """The harvested rows of the resources in ``keys``, read from the buckets that hold them."""
 
     copies: Mapping[str, Journal]
-    scope: Scope
+    keys: DataFrame
 
     def read(self, name: str) -> DataFrame:
-        return self.copies[name].current(self.scope)
+        return self.copies[name].current(self.keys)
 
 
 class BatchHarvest(Harvest):
     """A harvest that reads only what one batch after another needs.
 
-    It keeps a mirror of the graphs and of the ``other_tables`` under ``folder``, to which only new files are added.
-    A lookup is derived again only if the batch needs other resources, or a table that it reads has changed.
-    Without ``whole_graphs``, only the triples that route steps are mirrored. ``whole`` answers for all resources,
-    as walking a tree needs, and keeps its lookups until the graphs change.
+    A bulk batch reads the tables as they are, and its lookups are kept until a table that they read has changed. Only
+    a batch of few resources, from a harvest that fills several buckets, has the graphs and the ``other_tables``
+    mirrored under ``folder`` and reads its own buckets there. Without ``whole_graphs``, only the triples that route
+    steps are mirrored. ``whole`` always answers for all resources, as walking a tree needs.
     """
 
     def __init__(self, tables: Tables, folder: Location, other_tables: Collection[str], whole_graphs: bool):
@@ -208,53 +215,82 @@ class BatchHarvest(Harvest):
         else:
             reduce = partial(resources.routing_triples, vocabulary=self.vocabulary)
             self._mirrors["triples"] = mirror(folder / "routing_triples", reduce=reduce, recipe=repr(self.vocabulary))
-        self._copies: dict[str, Journal] = {}
-        self._versions: dict[str, tuple] = {}
-        self._parts: dict[str, list[Part]] = {}
+        self._states: dict[str, tuple[str, int]] = {}
+        self._keys = Scratch(tables.spark)
 
     def __exit__(self, *_exception) -> None:
+        self._widen()
         self.forget()
         self.whole.forget()
 
     def synchronize(self) -> None:
-        """Take in what the harvester has written since the last call."""
-        self._copies = {name: self.source.kept(name) or mirror for name, mirror in self._mirrors.items()}
-        concurrently(self.source.spark, *(copy.refresh for copy in self._copies.values() if isinstance(copy, Mirror)))
-        before, self._parts = self._parts, {name: copy.parts() for name, copy in self._copies.items()}
-        self.whole.forget([name for name, parts in self._parts.items() if parts != before.get(name)])
+        """Notice what the harvester has written since the last call."""
+        states = concurrently(self.source.spark, *(partial(self._state_of, name) for name in self._mirrors))
+        before, self._states = self._states, dict(zip(self._mirrors, states))
+        changed = [name for name, state in self._states.items() if state != before.get(name)]
+        self.forget(changed)
+        self.whole.forget(changed)
+
+    def streams(self) -> list[DataFrame]:
+        """The tables to which the harvester adds files, as streams."""
+        return [self.source.stream(name) for name in sorted(self._mirrors)]
 
     def serials(self) -> dict[str, int]:
         """The number of the last part of each table, by the name of its folder."""
-        return {copy.folder.name: copy.next_serial() - 1 for copy in self._copies.values()}
+        return {copy.folder.name: copy.next_serial() - 1 for copy in self._copies().values()}
 
     def touched_after(self, serials: Mapping[str, int]) -> DataFrame:
         """The ``uri`` of every resource for which something has been harvested since ``serials`` was taken."""
+        copies = self._copies()
         owners = {
             name: copy.read_after(serials.get(copy.folder.name, 0)).select(F.col(copy.lookup_key).alias("uri"))
-            for name, copy in self._copies.items()
+            for name, copy in copies.items()
         }
         if "transform_results" not in owners:
             return stacked(*owners.values())
-        descriptions = resources.description_links(self._copies["link_headers"].current())
+        descriptions = resources.description_links(copies["link_headers"].current())
         described = having_key_in(descriptions, owners["transform_results"].toDF("described_by"), "described_by")
         return stacked(*owners.values(), described.select("uri"))
 
     def focus(self, rows: DataFrame) -> None:
-        """From now on answer for the ``uri`` of these rows and the parents that they cascade to."""
-        scope_of = self._copies["triples"].scope_of
-        scope, wider = None, scope_of(rows.select("uri"))
-        while wider != scope:
-            scope = wider
-            self.tables = _Excerpt(self.source.spark, self.source.folder, self._copies, scope)
-            if scope != EVERYTHING:
-                wider = scope | scope_of(self._further_uris())
-        versions = {name: (scope, parts) for name, parts in self._parts.items()}
-        self.forget([name for name, version in versions.items() if version != self._versions.get(name)])
-        self._versions = versions
-
-    def _further_uris(self) -> DataFrame:
+        """From now on answer at least for the ``uri`` of these rows and the parents that they cascade to."""
+        self._widen()
+        few = partial(few_keys, table_bytes=max(size for _, size in self._states.values()), scratch=self._keys)
+        if (keys := few(rows.select("uri"))) is None:
+            return
+        copies = self._copies()
+        while keys is not None:
+            excerpt = _Excerpt(self.source.spark, self.source.folder, copies, keys)
+            further = self._further_uris(excerpt).toDF("key").join(keys, "key", "left_anti")
+            if further.isEmpty():
+                self.forget()
+                self.tables = excerpt
+                return
+            keys = few(keys.union(further))
+
+    def _widen(self) -> None:
+        """Answer for all resources again."""
+        if self.tables is not self.source:
+            self.forget()
+            self.tables = self.source
+        self._keys.release()
+
+    def _state_of(self, name: str) -> tuple[str, int]:
+        """What tells one version of a table from another, and its bytes."""
+        if kept := self.source.kept(name):
+            return f"part {kept.next_serial()}", kept.size()
+        return self._mirrors[name].source_state()
+
+    def _copies(self) -> dict[str, Journal]:
+        """Each table in a form that can be read by key. One that the library keeps itself needs no mirror."""
+        copies = {name: self.source.kept(name) or mirror for name, mirror in self._mirrors.items()}
+        mirrored = [name for name, copy in copies.items() if isinstance(copy, Mirror)]
+        concurrently(self.source.spark, *(partial(copies[name].refresh, self._states[name][0]) for name in mirrored))
+        return copies
+
+    def _further_uris(self, excerpt: _Excerpt) -> DataFrame:
         """The parents and descriptions of the resources in view."""
-        parents = resources.cascade_parents(self.tables.read("triples"), self.vocabulary).select("parent")
-        if "transform_results" not in self._copies:
+        parents = resources.cascade_parents(excerpt.read("triples"), self.vocabulary).select("parent")
+        if "transform_results" not in excerpt.copies:
             return parents
-        return parents.union(resources.description_links(self.tables.read("link_headers")).select("described_by"))
+        return parents.union(resources.description_links(excerpt.read("link_headers")).select("described_by"))

@@ -7,7 +7,7 @@ A batch is taken in, planned and delivered, and each stage leaves its tables in
     steps/                  the steps they turn into, with the outcome at each sink
     sinks/NAME/             what each stored sink holds
     failures/NAME/          the steps that failed or were rejected at each sink
-    mirrors/                the harvested tables, sorted so that a batch reads only its own resources
+    mirrors/                the harvested tables in buckets, once a small batch has had to look into large ones
 
 A stage does whatever batches the stage before has and it lacks. So a run that stopped anywhere is
 finished by the next one, and a sink that broke down, was left out of a run or is new catches up later
@@ -22,12 +22,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphwake.content_notes import ContentNotes
 from graphwake.harvest import CONTENT_TABLES, BatchHarvest, Harvest
 from graphwake.operators import dispatch, intake, reindex, resources
 from graphwake.operators.dispatch import NOT_DUE, ContentType
 from graphwake.operators.frames import stacked
 from graphwake.operators.joins import having_key_in
-from graphwake.operators.steps import FIRST_TICK, STEP_SCHEMA, Clock, message_changes, positions_after, visit_changes
+from graphwake.operators.steps import (
+    FIRST_TICK,
+    STEP_SCHEMA,
+    Clock,
+    message_changes,
+    outranked_by_repeats,
+    positions_after,
+    visit_changes,
+)
 from graphwake.parallel import concurrently
 from graphwake.sinks.base import UNINDEX, Batch, Sink, WithContent
 from graphwake.sources.messages import is_ordered_by_seq
@@ -42,6 +51,12 @@ MESSAGE_RECORD = f"{SCHEMAS['change_events']}, uri string, action string, verdic
 REQUEST_RECORD = f"{SCHEMAS['reindex_requests']}, uri string, is_recursive boolean, status int, message string"
 FAILURE_RECORD = "seq bigint, request_id bigint, depth int, uri string, action string, reason string"
 
+# Marks an output folder whose steps include repeated ones.
+_REDELIVERED = "redelivered"
+
+# Is told a batch's name, its steps with their ``outcomes`` and some sinks, each time before those sinks get the batch.
+Watcher = Callable[[str, DataFrame, Sequence[Sink]], None]
+
 
 class SinksBehind(RuntimeError):
     """Some sinks broke down. The others are up to date, and the next run tries these again."""
@@ -81,6 +96,8 @@ class Indexer:
         self.requests = Ledger(output / "requests", REQUEST_RECORD, "request_id")
         self.quarantine = Journal(output / "quarantine", MESSAGE_RECORD)
         self.steps = Journal(output / "steps", f"{STEP_SCHEMA}, outcomes struct<{outcomes}>")
+        self.content = ContentNotes(output / "content")
+        self.watchers: list[Watcher] = [self._note_content]
         self._failures = {sink.name: self._failure_log(sink.name) for sink in sinks}
         self._breakdowns: dict[str, Exception] = {}
 
@@ -90,14 +107,19 @@ class Indexer:
             self.process(messages, requests)
         self.raise_if_behind()
 
-    def process(self, messages: DataFrame | None = None, requests: DataFrame | None = None) -> None:
-        """Take the messages and requests not seen before, and bring every sink up to date."""
+    def process(
+        self, messages: DataFrame | None = None, requests: DataFrame | None = None, number: int | None = None
+    ) -> None:
+        """Take the messages and requests not seen before, and bring every sink up to date.
+
+        The name of a new batch ends in ``number``, or else in a running one.
+        """
         self._breakdowns.clear()
         arrivals = self._unseen(messages, requests)
         creations = [partial(self._shielded, sink, sink.create) for sink in self.sinks]
-        if arrivals or self._has_unfinished_batches():
+        if arrivals or self.has_unfinished_batches():
             self.keep_to_one_clock(messages)
-            records = [partial(ledger.record, rows) for ledger, rows in arrivals.items()]
+            records = [partial(ledger.record, rows, number) for ledger, rows in arrivals.items()]
             concurrently(self.spark, self.harvest.synchronize, *records, *creations)
             concurrently(self.spark, self._set_unusable_aside, self._work_off_batches)
             self._tidy_records()
@@ -109,7 +131,7 @@ class Indexer:
         """Update each ``uri`` again at its ``sink``, as if that had been asked at ``arrived_ts``.
 
         The updates come after all steps so far, in the order of their URIs, and don't cascade. A ``batch`` that
-        was planned before is only finished.
+        was planned before is only finished. A message that comes late still has the last word on its resource.
         """
         asked = due.groupBy("uri").agg(F.collect_set("sink").alias("sinks"), F.max("arrived_ts").alias("arrived_ts"))
         outcomes = (
@@ -118,8 +140,9 @@ class Indexer:
         )
         step = {"action": F.lit(intake.UPDATE), "depth": F.lit(0), "outcomes": F.struct(*outcomes)}
         position = positions_after(self.steps.read(), F.col("uri"))
+        (self.output / _REDELIVERED).make_folder()
         self.steps.append(asked.withColumns({**step, "position": position}), batch)
-        self.run()
+        self.process()
 
     def request_for(self, base_uri: str, recursive: bool = True) -> DataFrame:
         """A reindex request made now. Its id is the time in microseconds."""
@@ -169,6 +192,12 @@ class Indexer:
             name: _lacking(self.messages, log) + _lacking(self.requests, log) for name, log in self._failures.items()
         }
 
+    def has_unfinished_batches(self) -> bool:
+        stages = [(self.messages, self.quarantine), (self.messages, self.steps), (self.requests, self.steps)]
+        stages += [(self.steps, log) for log in self._failures.values()]
+        is_any_sink_new = self.steps.exists() and not all(log.exists() for log in self._failures.values())
+        return is_any_sink_new or any(_lacking(earlier, later) for earlier, later in stages)
+
     def failures(self) -> DataFrame:
         """Every step that failed or was rejected, with its ``sink`` and ``reason``."""
         logs = (log.read().withColumn("sink", F.lit(name)) for name, log in self._failures.items())
@@ -212,6 +241,8 @@ class Indexer:
         self.harvest.focus(changes)
         prepare = partial(self.harvest.prepare, _content_types(self.sinks))
         steps, _ = concurrently(self.spark, partial(self.harvest.steps, changes), prepare)
+        if (self.output / _REDELIVERED).exists():
+            steps = stacked(steps, outranked_by_repeats(steps, self.steps.read()))
         outcomes = F.struct(*(dispatch.outcome(sink.spec).alias(sink.name) for sink in self.sinks))
         judged = self.harvest.with_status(steps, _content_types(self.sinks)).withColumn("outcomes", outcomes)
 
@@ -246,6 +277,8 @@ class Indexer:
         with Scratch(self.spark) as scratch:
             fetch = partial(self._graphs_for, sinks, steps, scratch)
             judged, graphs = concurrently(self.spark, partial(store_outcomes, scratch), fetch)
+            for watch in self.watchers if sinks else ():
+                watch(batch, judged, sinks)
 
             def feed(sink: Sink) -> None:
                 with_content = partial(self.harvest.with_content, sink.content_type)
@@ -255,6 +288,10 @@ class Indexer:
 
             concurrently(self.spark, *(partial(feed, sink) for sink in sinks))
 
+    def _note_content(self, _batch: str, steps: DataFrame, sinks: Sequence[Sink]) -> None:
+        if self.content.exists():
+            self.content.note_deliveries(steps, self.harvest, [sink.spec for sink in sinks])
+
     def _graphs_for(self, sinks: Sequence[Sink], steps: DataFrame, scratch: Scratch) -> DataFrame:
         """The graphs to serve the steps from. If several sinks want them, they are fetched once for all."""
         if sum(sink.content_type == ContentType.RDF for sink in sinks) < 2:
@@ -286,15 +323,9 @@ class Indexer:
     def _working_sinks(self) -> list[Sink]:
         return [sink for sink in self.sinks if sink.name not in self._breakdowns]
 
-    def _has_unfinished_batches(self) -> bool:
-        stages = [(self.messages, self.quarantine), (self.messages, self.steps), (self.requests, self.steps)]
-        stages += [(self.steps, log) for log in self._failures.values()]
-        is_any_sink_new = self.steps.exists() and not all(log.exists() for log in self._failures.values())
-        return is_any_sink_new or any(_lacking(earlier, later) for earlier, later in stages)
-
     def _tidy_records(self, force: bool = False) -> None:
         """Tidying forgets batch names, so it waits for every sink that the folder has ever had."""
-        if not (force or self.steps.is_fragmented()) or self._has_unfinished_batches():
+        if not (force or self.steps.is_fragmented()) or self.has_unfinished_batches():
             return
         logs = [self._failure_log(path.rpartition("/")[2]) for path in self.output.glob("failures/*")]
         if not any(_lacking(self.steps, log) for log in logs):

@@ -86,6 +86,27 @@ def per_sink(steps: DataFrame, specs: Sequence[SinkSpec]) -> DataFrame:
     return steps.select("*", F.inline(entries.cast("array<struct<sink: string, outcome: string>>")))
 
 
+def at_each_sink(steps: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Repeat each step that has its ``outcomes`` for those of these sinks that it is for: ``sink`` and ``outcome``."""
+    entries = (F.struct(F.lit(name).alias("sink"), F.col("outcomes")[name].alias("outcome")) for name in names)
+    return steps.select("*", F.inline(F.array(*entries))).where(F.col("outcome") != NOT_DUE).drop("outcomes")
+
+
+def outcome_counts(steps: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per ``sink`` and ``outcome``: the ``steps``, those of them that ``cascaded``, and their ``last_seq``.
+
+    Steps are counted before they are repeated for the sinks, since few combinations of outcomes occur.
+    """
+    combinations = steps.groupBy("outcomes").agg(
+        F.count("*").alias("steps"), F.count_if(F.col("depth") > 0).alias("cascaded"), F.max("seq").alias("last_seq")
+    )
+    return at_each_sink(combinations, names).groupBy("sink", "outcome").agg(*summed_counts())
+
+
+def summed_counts() -> list[Column]:
+    return [F.sum("steps").alias("steps"), F.sum("cascaded").alias("cascaded"), F.max("last_seq").alias("last_seq")]
+
+
 def outcome_report(planned_totals: DataFrame) -> DataFrame:
     """Sum up, per repository, sink and outcome, the step totals that went through ``per_sink``."""
     return planned_totals.groupBy(repository_of(F.col("uri")).alias("repository"), "sink", "outcome").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphwake.operators.intake import UPDATE, is_update
-from graphwake.operators.joins import skew_join
+from graphwake.operators.joins import having_key_in, skew_join
 from graphwake.operators.resources import cascade_parents
 from graphwake.storage.scratch import Scratch
 from graphwake.vocabulary import Vocabulary
@@ -75,6 +75,29 @@ def positions_after(steps: DataFrame, uri: Column) -> Column:
     return position(tick, lane, number, level + 1, visited=uri)
 
 
+def is_asked_for() -> Column:
+    """Whether a step stems from a message or a request. Any other one repeats an earlier step."""
+    return F.coalesce("seq", "request_id").isNotNull()
+
+
+def outranked_by_repeats(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Steps that give late messages the last word on their resources again.
+
+    A redelivery is placed after all steps that were known at the time, so it would outrank a removal that was still
+    on its way. Such a removal is repeated right after it, and so is an update that in turn comes late for the repeat.
+    """
+    first_tick = new.agg(F.min("position.tick")).first()[0]
+    later = having_key_in(earlier.where(F.col("position.tick") >= F.lit(first_tick)), new, "uri")
+    step = F.struct("position", "action", "arrived_ts")
+    ends = stacked(later, new).groupBy("uri").agg(
+        F.max(step).alias("last"), F.max(F.when(is_asked_for(), step)).alias("asked")
+    )
+    right_after = F.col("last.position").withField("rank", F.col("last.position.rank") + 1)
+    return ends.where(F.col("last.action") != F.col("asked.action")).select(
+        "uri", "asked.action", "asked.arrived_ts", F.lit(0).alias("depth"), right_after.alias("position")
+    )
+
+
 def message_changes(messages: DataFrame, clock: Clock = Clock.SEQUENCE) -> DataFrame:
     """The change that each accepted message announces, ready for ``steps_of``."""
     tick = F.col("seq") if clock == Clock.SEQUENCE else F.unix_micros("received_ts")

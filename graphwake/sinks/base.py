@@ -14,7 +14,6 @@ from graphwake.operators.intake import is_update
 from graphwake.operators.steps import POSITION_TYPE, initial_position
 from graphwake.storage.folders import Location
 from graphwake.storage.journal import INITIAL, Journal, KeyedTable
-from graphwake.storage.scope import EVERYTHING, Scope
 from graphwake.storage.scratch import Scratch
 
 UNINDEX = "unindex"
@@ -159,8 +158,8 @@ class TableSink(StoredSink):
         self.table.append(self._rows_for(self.table.winners(self._keyed(batch)), batch), batch.name)
         return None
 
-    def read(self, scope: Scope = EVERYTHING) -> DataFrame:
-        return self.table.current(scope).where(~F.col("deleted").eqNullSafe(True)).drop("deleted")
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        return self.table.current(keys).where(~F.col("deleted").eqNullSafe(True)).drop("deleted")
 
     def sizes(self) -> DataFrame:
         return self.read().select(F.col(self.key).alias("entry"), self.size_of_row().cast("bigint").alias("size"))

@@ -1,7 +1,7 @@
 """File stores.
 
 A file is a row of a table, keyed by its path. Billions of small files would overwhelm any shared file
-system, and a path that comes from a URI may hold '..'. For real files see ``sinks.rdf_folder``.
+system, and a path that comes from a URI may hold '..'. For real files see ``sinks.archive``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,12 @@ def with_checksum(files: DataFrame) -> DataFrame:
     return files.withColumns({"bytes": F.octet_length(content).cast("bigint"), "sha256": F.sha2(content, 256)})
 
 
+def with_history_text(updates: DataFrame, with_content: WithContent) -> DataFrame:
+    """Add the named fields as ``text``, which is made once per resource, however many files it goes into."""
+    resources = with_content(updates.select("uri").distinct())
+    return skew_join(updates, resources.select("uri", fields_text(F.col("fields")).alias("text")), "uri")
+
+
 class HistoryFiles(TableSink):
     """A text file of the named fields for every change, named after the resource and the time.
 
@@ -47,9 +53,7 @@ class HistoryFiles(TableSink):
         return history_name(F.col("uri"), F.col("arrived_ts"))
 
     def update(self, updates: DataFrame, with_content: WithContent) -> DataFrame:
-        # The text is made once per resource, however many files it goes into.
-        resources = with_content(updates.select("uri").distinct())
-        return skew_join(updates, resources.select("uri", fields_text(F.col("fields")).alias("text")), "uri")
+        return with_history_text(updates, with_content)
 
     def remove(self, removals: DataFrame) -> DataFrame:
         return removals.withColumn("text", F.lit(""))
@@ -103,7 +107,7 @@ class WriteOnceExportFiles(ExportFiles):
     def apply(self, batch: Batch) -> DataFrame:
         candidates = batch.scratch.store(self.table.winners(self._keyed(batch)))
         earlier_parts = [part for part in self.table.parts() if part.batch != batch.name]
-        existing = self.table.scan(earlier_parts, self.table.scope_of(candidates.select("path")))
+        existing = self.table.scan(earlier_parts, self.table.few_keys(candidates.select("path"), batch.scratch))
         holders = existing.groupBy("path").agg(F.min(F.struct("position", *_WRITE)).alias("holder"))
 
         comes_first = F.lit(self.in_step_order) & (F.col("position") < F.col("holder.position"))

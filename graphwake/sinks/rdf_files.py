@@ -97,8 +97,8 @@ class RdfFiles(StoredSink):
 
     def open(self, path: str) -> Iterator[bytes]:
         """The content of one file, piece by piece, so that it never has to fit into memory."""
-        scope = self.table.scope_of(self.table.spark.range(1).select(F.lit(path).alias("path")))
-        pieces = _current(self.table.read(scope=scope).where(F.col("path") == path))
+        wanted = self.table.spark.range(1).select(F.lit(path).alias("path"))
+        pieces = _current(self.table.read(keys=wanted).where(F.col("path") == path))
         for piece in pieces.orderBy("section", "slot", "content").select("content").toLocalIterator():
             yield bytes(piece["content"])
 

@@ -8,7 +8,6 @@ from graphwake.operators.frames import stacked
 from graphwake.operators.joins import skew_join
 from graphwake.storage.folders import Location
 from graphwake.storage.journal import INITIAL, Journal
-from graphwake.storage.scope import EVERYTHING, Scope
 
 GRAPH_COLUMNS = ["doc_uri", *TRIPLE_COLUMNS]
 
@@ -31,20 +30,20 @@ class GroupTable(Journal):
         self.append(rows, f"merge-{serial}")
         self.tidy()
 
-    def current(self, scope: Scope = EVERYTHING) -> DataFrame:
-        rows = self._not_voided(self.read(scope=scope).where(~self._is_mark), scope)
+    def current(self, keys: DataFrame | None = None) -> DataFrame:
+        rows = self._not_voided(self.read(keys=keys).where(~self._is_mark), keys)
         return rows.select(self.schema.names[:-1])
 
     def sizes(self, name: str) -> DataFrame:
         """Each current group's key and, as ``name``, its number of rows."""
         versions = self.read().where(~self._is_mark).groupBy(self.lookup_key, "serial").agg(F.count("*").alias(name))
-        return self._not_voided(versions, EVERYTHING).select(self.lookup_key, name)
+        return self._not_voided(versions, None).select(self.lookup_key, name)
 
-    def _not_voided(self, rows: DataFrame, scope: Scope) -> DataFrame:
+    def _not_voided(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
         # Looking for marks only where they can be lets Spark see that they are few, and leave the rest in place.
         if not (later_parts := self.parts()[1:]):
             return rows
-        marks = self.scan(later_parts, scope).where(self._is_mark)
+        marks = self.scan(later_parts, keys).where(self._is_mark)
         valid_from = marks.groupBy(self.lookup_key).agg(F.max("serial").alias("valid_from"))
         judged = skew_join(rows, valid_from, self.lookup_key, "left")
         return judged.where(F.zeroifnull("serial") >= F.zeroifnull("valid_from"))

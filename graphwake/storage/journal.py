@@ -7,17 +7,16 @@ batch is written to a new folder, and readers combine the folders::
     table/000001/000002.<batch>.<attempt>/
     table/000001/000003.<batch>.<attempt>/
     table/000001/000004.merged-2.<attempt>/     stands for the parts from number 2 on
-    table/000005/000005.snapshot.<attempt>/     a new generation, which replaces the older ones
+    table/000005/000005.snapshot.<attempt>.64/  a new generation, here in 64 buckets, which replaces the older ones
 
 A folder counts once Spark has committed it with ``_SUCCESS``, so an interrupted write is never
-seen. Nothing is overwritten or renamed. A table has one writer at a time.
+seen. Nothing is overwritten, renamed or removed. A table has one writer at a time.
 """
 
-import time
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,19 +27,17 @@ from graphwake.operators.frames import is_small, stacked
 from graphwake.operators.joins import FORCED_BROADCAST_SHARE, skew_join
 from graphwake.operators.picks import first_per_key, last_per_key
 from graphwake.parallel import concurrently
+from graphwake.storage.buckets import BUCKET, bucket_count, bucketed_writer, few_keys, rows_of_keys
 from graphwake.storage.folders import MARK_SUCCESS, Location
-from graphwake.storage.scope import BUCKET, EVERYTHING, SMALL_PAGES, Scope, bucket_of
+from graphwake.storage.scratch import Scratch
 
 INITIAL, SNAPSHOT, _MERGED = "initial", "snapshot", "merged-"
 
 # A table with this many parts is tidied.
 FEW_PARTS = 16
 
-# How long readers may go on using a part after it was merged or replaced.
-RETENTION_SECONDS = 6 * 3600
-
-# For each table, the parts that this process wrote, and when it found each to be superseded.
-_own_parts: dict[str, dict[str, float | None]] = defaultdict(dict)
+# A part is rewritten for the sake of buckets only if it fills so many.
+_FEWEST_BUCKETS = 4
 
 
 class Part(NamedTuple):
@@ -50,13 +47,14 @@ class Part(NamedTuple):
     serial: int
     batch: str
     path: str
+    buckets: int = 1
 
     @classmethod
     def marked_by(cls, success_file: str) -> "Part":
         path = success_file.rpartition("/")[0]
         generation, name = path.split("/")[-2:]
-        serial, batch, _attempt = name.split(".")
-        return cls(generation, int(serial), batch, path)
+        serial, batch, _attempt, *buckets = name.split(".")
+        return cls(generation, int(serial), batch, path, *map(int, buckets))
 
     @property
     def is_rewrite(self) -> bool:
@@ -66,7 +64,8 @@ class Part(NamedTuple):
 class Journal:
     """An append-only table in which every named batch lands completely and at most once.
 
-    With a ``lookup_key``, the rows of a few of its values can be read without scanning the table.
+    With a ``lookup_key``, large parts are put into buckets once small batches follow them. A read that names its
+    ``keys``, as a DataFrame of one column, then opens only the buckets of those.
     """
 
     def __init__(self, folder: Location, schema: str | StructType, lookup_key: str | None = None):
@@ -105,30 +104,36 @@ class Journal:
         """A number above that of every write so far."""
         return _next_serial(self.parts())
 
-    def read(self, batch: str | None = None, scope: Scope = EVERYTHING) -> DataFrame:
-        """All rows or those of one batch, as far as their lookup key is in ``scope``."""
-        return self.scan([part for part in self.parts() if batch in (None, part.batch)], scope)
+    def size(self) -> int:
+        return sum(map(self._size_of, self.parts()))
+
+    def read(self, batch: str | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """All rows or those of one batch, as far as their lookup key is among ``keys``."""
+        return self.scan([part for part in self.parts() if batch in (None, part.batch)], keys)
 
-    def current(self, scope: Scope = EVERYTHING) -> DataFrame:
+    def current(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows that count, which in a plain journal are all."""
-        return self.read(scope=scope)
+        return self.read(keys=keys)
 
     def read_after(self, serial: int) -> DataFrame:
         """The rows written after the part with this number, and perhaps older ones that were rewritten since."""
         return self.scan([part for part in self.parts() if part.serial > serial])
 
-    def scan(self, parts: Sequence[Part], scope: Scope = EVERYTHING) -> DataFrame:
-        if not parts:
-            return self.no_rows()
-        paths = [part.path for part in parts]
-        if scope == EVERYTHING:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        rows = self.spark.read.schema(StructType([*self.schema]).add(BUCKET, "integer")).parquet(*paths)
-        return rows.where(scope.covers(self.lookup_key)).drop(BUCKET)
+    def scan(self, parts: Sequence[Part], keys: DataFrame | None = None) -> DataFrame:
+        def rows_in(paths: list[str], buckets: int) -> DataFrame:
+            schema = StructType([*self.schema]).add(BUCKET, "integer") if buckets > 1 else self.schema
+            rows = self.spark.read.schema(schema).parquet(*paths)
+            rows = rows if keys is None else rows_of_keys(rows, keys, self.lookup_key, buckets)
+            return rows.drop(BUCKET) if buckets > 1 else rows
 
-    def scope_of(self, keys: DataFrame) -> Scope:
-        """A scope for reading the rows whose lookup key is in the one column of ``keys``."""
-        return Scope.of(keys, sum(map(self._size_of, self.parts())))
+        shares = [rows_in([part.path], part.buckets) for part in parts if part.buckets > 1]
+        if plain := [part.path for part in parts if part.buckets == 1]:
+            shares.append(rows_in(plain, 1))
+        return stacked(*shares) if shares else self.no_rows()
+
+    def few_keys(self, keys: DataFrame, scratch: Scratch) -> DataFrame | None:
+        """The ``keys`` to name in a read that needs at least these, or None if it had better read all."""
+        return few_keys(keys, self.size(), scratch)
 
     def no_rows(self) -> DataFrame:
         return self._conformed(self.spark.range(1).limit(0))
@@ -143,10 +148,11 @@ class Journal:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table in one step. They may be derived from the table itself."""
-        self._write(rows, SNAPSHOT, self.next_serial(), generation=None)
+        self._write(rows, SNAPSHOT, self.next_serial(), generation=None, size=self.size())
 
     def is_fragmented(self) -> bool:
-        return len(self.parts()) >= FEW_PARTS
+        parts = self.parts()
+        return len(parts) >= FEW_PARTS or bool(self._lacking_buckets(parts))
 
     def compact(self) -> None:
         """Rewrite the table as one part."""
@@ -161,17 +167,24 @@ class Journal:
         parts = self.parts()
         sizes = [self._size_of(part) for part in parts]
         outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
-        if (first := next(outgrown, max(len(parts) - 1, 1))) == 0:
+        if (first := min([next(outgrown, max(len(parts) - 1, 1)), *self._lacking_buckets(parts)])) == 0:
             (compact or self.compact)()
         else:
-            rows = self._merged(self.scan(parts[first:]))
-            self._write(rows, f"{_MERGED}{_next_serial(parts[:first])}", _next_serial(parts), parts[0].generation)
+            rows, name = self._merged(self.scan(parts[first:])), f"{_MERGED}{_next_serial(parts[:first])}"
+            self._write(rows, name, _next_serial(parts), parts[0].generation, size=sum(sizes[first:]))
 
     def tidy(self, unless_holding: str | None = None, compact: Callable[[], None] | None = None) -> None:
         """Merge parts if there are many. That forgets batch names, so name a batch that may be coming again."""
         if self.is_fragmented() and unless_holding not in self.batches():
             self.merge_recent(compact)
 
+    def _lacking_buckets(self, parts: Sequence[Part]) -> list[int]:
+        """The places of large parts without buckets, if the last batch was small. A bulk load is never rewritten."""
+        if not (self.lookup_key and parts) or bucket_count(self._size_of(parts[-1])) > 1:
+            return []
+        sizes = {place: self._size_of(part) for place, part in enumerate(parts) if part.buckets == 1}
+        return [place for place, size in sizes.items() if bucket_count(size) >= _FEWEST_BUCKETS]
+
     def _size_of(self, part: Part) -> int:
         if part not in self._sizes:
             self._sizes[part] = Location(self.spark, part.path).size()
@@ -181,7 +194,7 @@ class Journal:
         return rows.hint("rebalance")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(BUCKET) if self.lookup_key else rows
+        return rows
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
@@ -191,25 +204,15 @@ class Journal:
         ]
         return rows.selectExpr(*casts)
 
-    def _write(self, rows: DataFrame, batch: str, serial: int, generation: str | None) -> None:
+    def _write(self, rows: DataFrame, batch: str, serial: int, generation: str | None, size: int = 0) -> None:
+        """Write one part, in as many buckets as its expected ``size`` calls for."""
         number, rows = f"{serial:09d}", self._conformed(rows)
         name = f"{generation or number}/{number}.{batch}.{uuid.uuid4().hex[:12]}"
-        rows = rows.withColumn(BUCKET, bucket_of(self.lookup_key)) if self.lookup_key else rows
-        self._arranged(rows).write.options(**MARK_SUCCESS, **SMALL_PAGES).parquet((self.folder / name).path)
-        _own_parts[self.folder.path][name] = None
-        if serial > 1 and (generation is None or batch.startswith(_MERGED)):
-            self._expire()
-
-    def _expire(self) -> None:
-        """Remove the superseded parts that this process wrote itself, once their retention is over."""
-        own, now = _own_parts[self.folder.path], time.monotonic()
-        in_use = {"/".join(part.path.split("/")[-2:]) for part in self.parts()}
-        for name in own.keys() - in_use:
-            own[name] = own[name] or now
-            if now - own[name] >= RETENTION_SECONDS:
-                file_system, path = (self.folder / name).hadoop
-                file_system.delete(path, True)
-                del own[name]
+        if self.lookup_key and (buckets := bucket_count(size)) > 1:
+            writer, name = bucketed_writer(rows, self.lookup_key, buckets), f"{name}.{buckets}"
+        else:
+            writer = self._arranged(rows).write
+        writer.options(**MARK_SUCCESS).parquet((self.folder / name).path)
 
 
 class KeyedTable(Journal):
@@ -219,8 +222,8 @@ class KeyedTable(Journal):
     than once. A single batch must hold each key at most once. Rows are looked up by the key's first column.
     """
 
-    def __init__(self, folder: Location, schema: str, key: Sequence[str], order: str, first_wins: bool = False):
-        super().__init__(folder, schema, lookup_key=key[0])
+    def __init__(self, folder: Location, schema: str, key: Sequence[str], order: str, first_wins: bool = False, **more):
+        super().__init__(folder, schema, lookup_key=key[0], **more)
         self.key = list(key)
         self.order = order
         self.first_wins = first_wins
@@ -230,17 +233,17 @@ class KeyedTable(Journal):
         pick = first_per_key if self.first_wins else last_per_key
         return pick(rows, self.key, self.order)
 
-    def current(self, scope: Scope = EVERYTHING) -> DataFrame:
+    def current(self, keys: DataFrame | None = None) -> DataFrame:
         parts = self.parts()
-        rows = self.scan(parts, scope)
+        rows = self.scan(parts, keys)
         if len(parts) < 2:
             return rows
-        touched = self.scan(parts[1:], scope).select(self.key)
-        if is_small(rows) or not is_small(touched, FORCED_BROADCAST_SHARE):
+        touched = self.scan(parts[1:]).select(self.key)
+        if keys is not None or is_small(rows) or not is_small(touched, FORCED_BROADCAST_SHARE):
             return self.winners(rows)
         # A few recent batches are no reason to shuffle a large table.
         contested = rows.join(F.broadcast(touched), self.key, "left_semi")
-        untouched = self.scan(parts[:1], scope).join(F.broadcast(touched), self.key, "left_anti")
+        untouched = self.scan(parts[:1]).join(F.broadcast(touched), self.key, "left_anti")
         return untouched.unionByName(self.winners(contested))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
@@ -272,9 +275,9 @@ class Ledger(Journal):
             shares.append(skew_join(older, stragglers, self.key, "left_semi"))
         return stacked(*shares).dropDuplicates([self.key]) if shares else None
 
-    def record(self, rows: DataFrame) -> None:
-        """Append rows that came from ``unseen`` as a new batch."""
-        self.append(rows, f"{self.key}-{self.next_serial()}")
+    def record(self, rows: DataFrame, number: int | None = None) -> None:
+        """Append rows that came from ``unseen`` as a new batch, whose name ends in ``number`` or its own."""
+        self.append(rows, f"{self.key}-{self.next_serial()}" + ("" if number is None else f"-{number}"))
 
     def record_unseen(self, rows: DataFrame) -> None:
         if (new := self.unseen(rows)) is not None:
@@ -282,7 +285,7 @@ class Ledger(Journal):
             self.tidy()
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(BUCKET if self.lookup_key else self.key)
+        return rows.sortWithinPartitions(self.key)
 
 
 class Follower(Journal):
@@ -305,6 +308,16 @@ class Follower(Journal):
         self.append(rows, f"{self.next_serial()}-through-{self.source.next_serial() - 1}")
 
 
+class KeyedFollower(KeyedTable, Follower):
+    """A follower with one current row per key: that of the latest advance, whose number is the row's ``serial``."""
+
+    def __init__(self, folder: Location, schema: str, key: Sequence[str], source: Journal):
+        super().__init__(folder, f"{schema}, serial bigint", key, "serial", source=source)
+
+    def advance(self, rows: DataFrame) -> None:
+        super().advance(rows.withColumn("serial", F.lit(self.next_serial())))
+
+
 def published(folder: Location, **tables: DataFrame) -> list[DataFrame]:
     """Write each named table into ``folder``, in place of any earlier one, and read them back."""
 
@@ -316,6 +329,21 @@ def published(folder: Location, **tables: DataFrame) -> list[DataFrame]:
     return concurrently(folder.spark, *(partial(publish, name, rows) for name, rows in tables.items()))
 
 
+def superseded_folders(output: Location, depth: int = 4) -> list[str]:
+    """The parts that were merged, replaced or never finished, in all tables up to so many levels below a folder.
+
+    They can be removed once no reader needs them. A part that may still be being written is left out.
+    """
+    number = "[0-9]" * 9
+    folders = [path for level in range(depth + 1) for path in output.glob(f"{'*/' * level}{number}/{number}.*")]
+    unused = []
+    for table, own in groupby(folders, lambda path: path.rsplit("/", 2)[0]):
+        parts = Journal(Location(output.spark, table), StructType()).parts()
+        older = {path for path in own if int(path.rpartition("/")[2].partition(".")[0]) < _next_serial(parts)}
+        unused += sorted(older - {part.path for part in parts})
+    return unused
+
+
 def _next_serial(parts: Sequence[Part]) -> int:
     return parts[-1].serial + 1 if parts else 1
 

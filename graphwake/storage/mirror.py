@@ -1,21 +1,23 @@
-"""A copy of an input table in which the rows of a few keys are found without a scan."""
+"""A copy of an input table in buckets, from which small batches read their own keys."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphwake.operators.frames import stacked
+from graphwake.operators.joins import skew_join
 from graphwake.storage.folders import Location
 from graphwake.storage.journal import Journal
-from graphwake.storage.scope import BUCKET
+from graphwake.storage.scratch import Scratch
 
 
 class Mirror(Journal):
-    """The rows of the Parquet table at ``source``, or what ``reduce`` keeps of them, clustered by ``key``.
+    """The rows of the Parquet table at ``source``, or what ``reduce`` keeps of them, in buckets of ``key``.
 
-    Only files that were added since the last refresh are read. The last batch's name tells which were covered:
-    all up to a time of modification, with a digest of their names and sizes. If one of those has changed or gone,
-    or the ``recipe`` that describes ``reduce`` has, the copy is made anew.
+    A source file is committed together with a row that notes that ``file``, so a new one adds only its own rows,
+    whatever its time. If a copied file has changed or gone, or the ``recipe`` that describes ``reduce`` has, the copy
+    is made anew.
     """
 
     def __init__(
@@ -27,34 +29,46 @@ class Mirror(Journal):
         reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         recipe: str = "",
     ):
-        super().__init__(folder, schema, lookup_key=key)
+        super().__init__(folder, f"{schema}, file bigint", lookup_key=key)
         self.source = source
         self._reduce = reduce
         self._recipe = recipe
 
-    def refresh(self) -> None:
-        _, until, copied_digest = (self.batches() or ["0_-1_none"])[-1].split("_")
-        newest, old_digest, digest = self._listing(int(until))
-        if digest == copied_digest:
+    def source_state(self) -> tuple[str, int]:
+        """A digest of the names, sizes and times of the source's files, and their bytes."""
+        return tuple(self._listing().agg(F.hex(F.zeroifnull(F.bit_xor("file"))), F.zeroifnull(F.sum("length"))).first())
+
+    def current(self, keys: DataFrame | None = None) -> DataFrame:
+        return self.read(keys=keys).where(F.col("file").isNull()).drop("file")
+
+    def read_after(self, serial: int) -> DataFrame:
+        return super().read_after(serial).where(F.col("file").isNull()).drop("file")
+
+    def compact(self) -> None:
+        self.replace(self.read())
+
+    def refresh(self, digest: str) -> None:
+        """Copy the new files, unless the last refresh was for this same digest from ``source_state``."""
+        if "".join(self.batches()[-1:]).endswith(f"_{digest}"):
             return
+        self.tidy()
+        parts, serial, listing = self.parts(), self.next_serial(), self._listing()
+        with Scratch(self.spark) as scratch:
+            copied = scratch.store(self.read().select("file").dropna())
+            is_continued = bool(parts) and copied.join(listing, "file", "left_anti").isEmpty()
+            new = scratch.store(listing.join(copied, "file", "left_anti") if is_continued else listing)
+            oldest, size = new.agg(F.min(F.unix_micros("modificationTime")), F.zeroifnull(F.sum("length"))).first()
 
-        batch, modified = f"{self.next_serial()}_{newest}_{digest}", F.unix_millis("_metadata.file_modification_time")
-        rows = self.spark.read.schema(self.schema).parquet(self.source.path).where(modified <= newest)
-        if old_digest != copied_digest:
-            self._write(self._reduce(rows), batch, self.next_serial(), generation=None)
-        else:
-            self.tidy()
-            self.append(self._reduce(rows.where(modified > int(until))), batch)
+            source = self.spark.read.schema(self.schema[:-1]).parquet(self.source.path)
+            recent = source.where(F.unix_micros("_metadata.file_modification_time") >= F.lit(oldest))
+            rows = skew_join(recent.withColumn("file", self._file()), new, "file", "left_semi").drop("file")
+            generation = parts[0].generation if is_continued else None
+            self._write(stacked(self._reduce(rows), new.select("file")), f"{serial}_{digest}", serial, generation, size)
 
-    def _listing(self, until: int) -> tuple[int, str, str]:
-        """The time of the source's newest file, a digest of its files up to ``until``, and one of all."""
+    def _listing(self) -> DataFrame:
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.source.path)
-        modified = F.unix_millis("modificationTime")
-        file = F.xxhash64("path", "length", modified, F.lit(self._recipe))
-        digests = (F.hex(F.zeroifnull(F.bit_xor(counted))) for counted in (F.when(modified <= until, file), file))
-        return tuple(files.agg(F.zeroifnull(F.max(modified)), *digests).first())
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        # Neighbouring buckets go into the same file, and a bucket that one huge graph swells into several.
-        shelved = rows.withColumn("shelf", F.shiftright(BUCKET, 4)).hint("rebalance", "shelf")
-        return shelved.drop("shelf").sortWithinPartitions(BUCKET)
+        return files.select(self._file().alias("file"), "length", "modificationTime")
+
+    def _file(self) -> Column:
+        facts = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time"))
+        return F.xxhash64(*facts, F.lit(self._recipe))

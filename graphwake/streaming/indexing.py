@@ -1,8 +1,7 @@
 """The indexer as a continuous job."""
 
 from collections.abc import Callable
-from datetime import timedelta
-from functools import partial
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from graphwake.functions.fields import value_count
 from graphwake.indexer import Indexer
 from graphwake.operators.frames import stacked
 from graphwake.operators.steps import Clock
+from graphwake.redelivery import Redelivery
 from graphwake.sinks.registry import built_in_sink, inventory, registered_sinks
 from graphwake.sources.messages import UNREADABLE_SCHEMA
 from graphwake.sources.tables import Tables
@@ -27,6 +27,11 @@ BATCH_BYTES = 32 * 1024**3
 # A backlog is worked off in batches that span so much time of arrival, so a stop loses little work.
 BACKLOG_SPAN = timedelta(days=10)
 
+ARRIVALS = "arrivals"
+
+# Messages for the indexer, each share with the number of its batch, or None for a running one.
+NumberedBatches = list[tuple[int | None, DataFrame]]
+
 
 def start_indexing(
     indexer: Indexer,
@@ -34,46 +39,70 @@ def start_indexing(
     requests: DataFrame | None = None,
     every: str | None = None,
     span: timedelta | None = None,
+    redelivers: bool = False,
 ) -> StreamingQuery:
     """Feed ``indexer`` from a stream of change messages and, if given, one of reindex requests.
 
     Both go through one query, so they share a checkpoint and never write to a sink at the same time.
     Each progress report counts the rows that came in under the name 'arrivals'. For ``span`` see ``in_batches``.
+
+    A stream that ``redelivers`` also watches the harvested tables, and updates a resource again when a new file
+    brings or changes its content. A checkpoint keeps to the sources that it began with.
     """
-    return _start(indexer, messages, requests, every, span, lambda batch, _number: batch)
+
+    def cut(batch: DataFrame, _number: int) -> NumberedBatches:
+        return [(None, share) for share in in_batches(batch, span)]
+
+    return start_in_batches(indexer, messages, cut, requests, every, redelivers)
 
 
 def start_indexing_lines(
-    indexer: Indexer, lines: DataFrame, requests: DataFrame | None = None, every: str | None = None
+    indexer: Indexer,
+    lines: DataFrame,
+    requests: DataFrame | None = None,
+    every: str | None = None,
+    redelivers: bool = False,
 ) -> StreamingQuery:
     """As ``start_indexing``, from parsed JSON lines. Those that are no message go to ``unreadable_lines``."""
     set_aside = Journal(indexer.output / "unreadable_lines", UNREADABLE_SCHEMA)
-    return _start(indexer, lines, requests, every, None, partial(sift_lines, set_aside))
+
+    def sifted(batch: DataFrame, number: int) -> NumberedBatches:
+        return [(None, share) for share in in_batches(sift_lines(set_aside, batch, number), None)]
+
+    return start_in_batches(indexer, lines, sifted, requests, every, redelivers)
 
 
-def _start(
+def start_in_batches(
     indexer: Indexer,
     source: DataFrame,
-    requests: DataFrame | None,
-    every: str | None,
-    span: timedelta | None,
-    messages_in: Callable[[DataFrame, int], DataFrame],
+    batches_in: Callable[[DataFrame, int], NumberedBatches],
+    requests: DataFrame | None = None,
+    every: str | None = None,
+    redelivers: bool = False,
 ) -> StreamingQuery:
+    """As ``start_indexing``, with a function that makes the indexer's batches of each of the stream's."""
     streams = {"messages": source} if requests is None else {"messages": source, "requests": requests}
-    arrivals = stacked(*(stream.select(F.struct("*").alias(name)) for name, stream in streams.items()))
+    # Only the coming of a harvested file matters here, so none of its rows is read.
+    harvested = [stream.where(F.lit(False)).select() for stream in indexer.harvest.streams()] if redelivers else []
+    arrivals = stacked(*(stream.select(F.struct("*").alias(name)) for name, stream in streams.items()), *harvested)
     indexer.keep_to_one_clock(source)
+    redelivery = Redelivery(indexer)
+    if redelivers and not redelivery.content.exists():
+        redelivery.note()
 
     def process(batch: DataFrame, number: int) -> None:
         # The source is read once, however often the indexer looks at the batch.
         with Scratch(indexer.spark) as scratch:
             stored = scratch.store(batch)
             shares = {name: stored.where(F.col(name).isNotNull()).select(f"{name}.*") for name in streams}
-            *earlier, last = in_batches(messages_in(shares["messages"], number), span)
-            for messages in earlier:
-                indexer.process(messages)
-            indexer.process(last, shares.get("requests"))
-
-    observed = arrivals.observe("arrivals", *(F.count(name).alias(name) for name in streams))
+            *earlier, (last_number, last) = batches_in(shares["messages"], number)
+            for own_number, messages in earlier:
+                indexer.process(messages, number=own_number)
+            indexer.process(last, shares.get("requests"), last_number)
+        if redelivers:
+            redelivery.process(datetime.now(UTC))
+
+    observed = arrivals.observe(ARRIVALS, *(F.count(name).alias(name) for name in streams))
     return start_stream(observed, process, indexer.output, every)
 
 
@@ -96,12 +125,13 @@ def index_changes_stream(
     output: str | None = None,
     every: str | None = None,
     span: timedelta | None = BACKLOG_SPAN,
+    redelivers: bool = False,
 ) -> DataFrame:
     """Stream the change messages through all registered sinks, and list what each then holds.
 
     With an interval such as '30 seconds' as ``every``, it runs until its query is stopped. Messages are told apart
     by ``seq`` alone. A stream never reads a file twice, so a job that resumes first looks through the whole source
-    for any that it lacks, in case a file was written anew.
+    for any that it lacks, in case a file was written anew. For ``redelivers`` see ``start_indexing``.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output)
     sinks = registered_sinks(tables, folder, is_streamed=True)
@@ -109,7 +139,7 @@ def index_changes_stream(
     if (folder / CHECKPOINT).exists() and (missed := indexer.messages.unseen(tables.read("change_events"))) is not None:
         for messages in in_batches(missed, span):
             indexer.process(messages)
-    start_indexing(indexer, tables.stream("change_events"), every=every, span=span).awaitTermination()
+    start_indexing(indexer, tables.stream("change_events"), None, every, span, redelivers).awaitTermination()
     indexer.run()
     return inventory(sinks)
 

@@ -26,9 +26,9 @@ def start_stream(
 
     With an interval such as '30 seconds' as ``every``, the stream runs without end. Without one it works
     off what has arrived and stops. Either way a restart goes on from the checkpoint under ``output``,
-    beginning with the last batch again if that wasn't finished.
+    beginning with the last batch again if that wasn't finished. The query is named after that folder.
     """
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode("update")
+    writer = stream.writeStream.queryName(output.path).foreachBatch(on_batch).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts, so other queries needn't be left with these.
     with defaults_for_now(stream.sparkSession, _STATE_STORE):

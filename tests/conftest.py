@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from graphwake.session import build_session
+from graphwake.storage import buckets
 from graphwake.storage.folders import Location
 from graphwake.storage.scratch import Scratch
 from tests.support import write_tables
@@ -79,3 +80,10 @@ def many_partitions(configure):
     configure(
         {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     )
+
+
+@pytest.fixture
+def small_buckets(monkeypatch):
+    """Makes buckets as much smaller as a test's tables are, so that these are mirrored and read by key."""
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 1024)
+    monkeypatch.setattr(buckets, "MOST_BUCKETS", 4)

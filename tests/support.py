@@ -1,5 +1,6 @@
 """Building small input tables and comparing results."""
 
+import itertools
 import random
 from collections import Counter, namedtuple
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -76,7 +78,10 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
 def add_file(folder: Path | str, name: str, rows: list[tuple]) -> None:
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, SCHEMAS[name]), table / f"part-{len(list(table.iterdir()))}.parquet")
+    # A running stream must not see half a file.
+    draft = Path(folder) / "draft"
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), draft)
+    draft.rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def read_table(folder: str, name: str) -> list[tuple]:
@@ -125,17 +130,22 @@ def written(folder: Location, name: str) -> DataFrame:
     return folder.spark.read.parquet(*(folder / name).glob("*/*"))
 
 
+def files_under(folder: Path) -> dict[str, bytes]:
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 @contextmanager
-def stopping_before(table: str) -> Iterator[None]:
+def stopping_before(table: str, after_writes: int = 0) -> Iterator[None]:
     """Let a job stop, as if it were killed, where it would next write to the table whose path ends like this."""
-    write = Journal._write
+    write, writes = Journal._write, itertools.count()
 
     def stopping(journal, *arguments, **named):
-        if journal.folder.path.endswith(table):
+        if journal.folder.path.endswith(table) and next(writes) >= after_writes:
             raise InterruptedError(f"made-up stop before {table}")
         write(journal, *arguments, **named)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises((InterruptedError, SinksBehind)):
+    stops = pytest.raises((InterruptedError, SinksBehind, StreamingQueryException), match="made-up stop|are behind")
+    with pytest.MonkeyPatch.context() as patch, stops:
         patch.setattr(Journal, "_write", stopping)
         yield
 

@@ -13,6 +13,7 @@ from graphwake.sinks.registry import built_in_sink, inventory, registered_sinks
 from graphwake.sources.tables import Tables
 from graphwake.storage.folders import Location
 from graphwake.storage.graphs import GraphTable
+from graphwake.streaming.indexing import start_indexing
 from tests.model import Repository, SequentialIndexer, accepted_messages, file_path
 from tests.support import (
     BASE,
@@ -110,6 +111,7 @@ def test_message_first_and_harvest_second_ends_with_the_new_content(spark, make_
     assert rows_of(retries) == [(uris["failing"], "search", "retrieval_failed")]
 
 
+@pytest.mark.usefixtures("small_buckets")
 def test_a_running_indexer_delivers_again_only_what_a_new_file_brings(spark, make_tables, output):
     about = A + V.description_suffix
     folder = make_tables(
@@ -125,11 +127,65 @@ def test_a_running_indexer_delivers_again_only_what_a_new_file_brings(spark, mak
     add_file(folder, "transform_results", [(1, about, "k", 200, "[{}]", at(0))])
     with stopping_before("content"):
         redelivery.deliver(at(9))
+    in_view = []
+    indexer.watchers.append(lambda *_: in_view.extend(row.uri for row in rows_of(indexer.harvest.marks)))
     redelivery.deliver(at(9))
     assert [row.id for row in rows_of(index.table.read())] == [A]
     assert rows_of(redelivery.log.read()) == [("search", A, "retry", at(9))]
     assert [row.uri for row in rows_of(redelivery.retries())] == [f"{BASE}/b"]
-    assert [row.uri for row in rows_of(indexer.harvest.marks)] == [A]
+    assert in_view == [A]
+
+
+def response(number: int, title: str) -> list[tuple]:
+    return [(number, A, "k", 200, f'[{{"title": ["{title}"]}}]', at(number))]
+
+
+def titles(index) -> list[str]:
+    return [row.fields[1]["vals"][0] for row in rows_of(index.read())]
+
+
+def test_content_that_changes_back_after_a_message_delivered_another_is_delivered_again(spark, make_tables, output):
+    tables = Tables(spark, make_tables(triples=keyed(A), transform_results=response(1, "one")))
+    index = built_in_sink("search", tables, output)
+    redelivery = Redelivery(Indexer(tables, [index], output))
+    redelivery.note()
+    add_file(tables.folder, "transform_results", response(2, "two"))
+    Indexer(tables, [index], output).run(messages(spark, [update(5, "/a")]))
+    add_file(tables.folder, "transform_results", response(3, "one"))
+    # This update comes too late to count, so it must not pass for a delivery.
+    Indexer(tables, [index], output).run(messages(spark, [update(4, "/a")]))
+    assert titles(index) == ["two"]
+    redelivery.deliver(at(9))
+    assert titles(index) == ["one"]
+
+
+def test_late_messages_have_the_last_word_over_a_redelivery(spark, make_tables, output):
+    tables = Tables(spark, make_tables())
+    index, store = (built_in_sink(name, tables, output) for name in ("search", "triples"))
+    indexer = Indexer(tables, [index, store], output)
+    indexer.run(messages(spark, [update(1, "/a"), update(5, "/b")]))
+    Redelivery(indexer).note()
+    add_file(tables.folder, "triples", keyed(A))
+    add_file(tables.folder, "transform_results", response(1, "late"))
+    Redelivery(indexer).deliver(at(9))
+    for arrived, entries in ((update(2, "/a"), 2), (removal(3, "/a"), 0), (update(4, "/a"), 2)):
+        indexer.run(messages(spark, [arrived]))
+        assert inventory([index, store]).count() == entries
+
+
+def test_a_stream_that_redelivers_indexes_content_that_lands_without_a_message(spark, make_tables, output):
+    tables = Tables(spark, make_tables(triples=keyed(A), change_events=[update(1, "/a")]))
+    index = built_in_sink("search", tables, output)
+    indexer = Indexer(tables, [index], output)
+    query = start_indexing(indexer, tables.stream("change_events"), every="1 second", redelivers=True)
+    try:
+        query.processAllAvailable()
+        assert titles(index) == []
+        add_file(tables.folder, "transform_results", response(1, "landed"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert titles(index) == ["landed"]
 
 
 def test_a_removal_stands_and_the_update_is_logged_if_content_vanishes_during_an_outage(spark, make_tables, output):

@@ -10,6 +10,7 @@ from graphwake.operators.rdf_writers import RDF_FORMATS
 from graphwake.operators.traversal import DEEP, LinkGraph
 from graphwake.sinks.registry import inventory, registered_sinks
 from graphwake.sources.tables import SCHEMAS, Tables
+from graphwake.storage import buckets
 from graphwake.storage.journal import KeyedTable
 from tests.model import SequentialIndexer
 from tests.support import add_file, at, bag, frame, graph, read_table, rows_of
@@ -118,12 +119,15 @@ def test_a_small_walk_through_a_large_graph_composes_jumps_only_when_it_gets_dee
         assert bool(composed) == (depth > DEEP)
 
 
-def test_small_batches_read_only_their_own_resources_and_end_like_a_single_consumer(spark, medium_dir, output):
+def test_only_small_batches_mirror_the_harvest_and_they_end_like_one_consumer(spark, medium_dir, output, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 60_000)
     tables, events = Tables(spark, medium_dir), sorted(set(read_table(medium_dir, "change_events")))
     sinks = registered_sinks(tables, output)
     indexer = Indexer(tables, sinks, output)
     for arrived in (events[:-300], events[-300:-150], events[-150:]):
         indexer.process(frame(spark, arrived, SCHEMAS["change_events"]))
+        assert (output / "mirrors").exists() == (len(arrived) == 150)
+    assert any(part.buckets > 1 for sink in sinks for part in sink.table.parts())
     assert indexer.harvest.marks.count() < 2 * 150
     assert bag(inventory(sinks)) == SequentialIndexer(medium_dir).take_messages(events).inventory()
 

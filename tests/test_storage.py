@@ -1,5 +1,6 @@
 """Tables take each batch whole and once, and nothing that the library didn't make is removed."""
 
+import os
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,9 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from graphwake.sources.tables import SCHEMAS, Tables
-from graphwake.storage import journal
+from graphwake.storage import buckets, journal
 from graphwake.storage.folders import shared_root
-from graphwake.storage.journal import Journal, KeyedTable, Ledger
+from graphwake.storage.journal import Journal, KeyedTable, Ledger, superseded_folders
 from graphwake.storage.mirror import Mirror
 from graphwake.storage.scratch import Scratch, release_all
 from tests.support import add_file, arrow_table, bag, frame, rows_of
@@ -76,37 +77,51 @@ def test_tidying_merges_small_parts_and_leaves_a_large_base_alone(spark, output,
     assert dict(rows_of(table.current().where("version > 0"))) == {**{key: key for key in range(1, 8)}, 8: 7}
 
 
-def test_superseded_parts_expire_only_after_their_retention_and_if_this_process_wrote_them(spark, output, monkeypatch):
-    spark.range(1).write.parquet(f"{output.path}/000000001/000000001.snapshot.earlier")
-    table = Journal(output, "id bigint")
-    table.replace(spark.range(2))
-    table.replace(spark.range(3))
-    assert len(output.glob("*/*")) == 3
-    monkeypatch.setattr(journal, "RETENTION_SECONDS", 0)
-    table.replace(spark.range(4))
-    assert [spark.read.parquet(part).count() for part in output.glob("*/*")] == [1, 4]
+def test_superseded_parts_stay_and_are_listed_but_not_one_that_may_still_be_written(spark, output):
+    table = Journal(output / "sinks" / "table", "id bigint")
+    for size in (1, 2, 3):
+        table.replace(spark.range(size))
+    table.append(spark.range(4), "batch")
+    (table.folder / table.parts()[0].generation / "000000005.running.attempt").make_folder()
+    assert [spark.read.parquet(part).count() for part in superseded_folders(output)] == [1, 2]
 
 
-def test_the_rows_of_a_few_keys_are_read_without_a_scan(spark, output):
+def test_a_bulk_load_gets_buckets_once_a_small_batch_follows_and_spark_prunes_them(spark, output, monkeypatch, scratch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 20_000)
     table = Journal(output, "id string", lookup_key="id")
-    table.append(spark.range(200_000, numPartitions=1), "all")
-    wanted = spark.range(0, 200_000, 15_000).select(F.col("id").cast("string"))
-    found = table.read(scope=table.scope_of(wanted))
+    table.append(spark.range(200_000, numPartitions=1), "bulk")
+    table.tidy()
+    assert table.batches() == ["bulk"]
+    table.append(spark.range(-1, 0, 1, 1), "small")
+    table.tidy()
+    (part,) = table.parts()
+    assert part.buckets > 30 and table.read().count() == 200_001
+
+    wanted = spark.range(-1, 200_000, 70_000).select(F.col("id").cast("string"))
+    found = table.read(keys=table.few_keys(wanted, scratch))
     assert sorted(found.collect()) == sorted(wanted.collect())
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    plan = found._jdf.queryExecution().executedPlan().executedPlan().plan()
+    scan = plan.collectLeaves().head()
+    assert "dynamicpruning" in scan.partitionFilters().toString()
+    assert scan.metrics().apply("numPartitions").value() <= 3
     assert scan.metrics().apply("numOutputRows").value() < 20_000
 
+    many = spark.range(0, 200_000, 2).select(F.col("id").cast("string"))
+    assert table.few_keys(many, scratch) is None and table.read(keys=many.union(many)).count() == 100_000
+
 
-def test_a_mirror_reads_only_added_files_and_starts_anew_if_one_changed(spark, make_tables, output):
+@pytest.mark.usefixtures("small_buckets")
+def test_a_mirror_reads_only_added_files_whatever_their_time_and_starts_anew_if_one_changed(spark, make_tables, output):
     tables, schema = Tables(spark, make_tables(link_headers=[("a", 0, None)])), SCHEMAS["link_headers"]
 
     def refreshed() -> list[list[str]]:
         mirror = Mirror(output, tables.location("link_headers"), schema, "uri")
-        mirror.refresh()
-        return [sorted(row.uri for row in rows_of(mirror.scan([part]))) for part in mirror.parts()]
+        mirror.refresh(mirror.source_state()[0])
+        return [sorted(row.uri for row in rows_of(mirror.scan([part])) if row.uri) for part in mirror.parts()]
 
     assert refreshed() == refreshed() == [["a"]]
     add_file(tables.folder, "link_headers", [("b", 0, None)])
+    os.utime(f"{tables.folder}/link_headers.parquet/part-1.parquet", (1, 1))
     assert refreshed() == [["a"], ["b"]]
     pq.write_table(arrow_table([("c", 0, None)], schema), f"{tables.folder}/link_headers.parquet/part-0.parquet")
     assert refreshed() == [["b", "c"]]
