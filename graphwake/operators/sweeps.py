@@ -9,6 +9,7 @@ That is settled for whole graphs and never for single links, so a container with
 many removals costs their sum and not their product.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -35,15 +36,19 @@ def links_to_child() -> Column:
     return (F.col("o_kind") == URI) & lies_below(F.col("o"), F.col("s"))
 
 
-def graph_name(uri: Column, digest: Column) -> Column:
-    """Names one version of a resource's graph after its content."""
-    return F.concat(F.hex(digest), F.lit(" "), uri)
+def graph_name(uri: Column, number: Column) -> Column:
+    """Names one version of a resource's graph, or a share of its triples that several versions have in common."""
+    return F.concat(number.cast("string"), F.lit(" "), uri)
 
 
-def _resource_of(graph: Column) -> Column:
+def resource_of(graph: Column) -> Column:
     return F.substr(graph, F.instr(graph, " ") + 1)
 
 
+def number_of(graph: Column) -> Column:
+    return F.substring_index(graph, " ", 1).try_cast("bigint")
+
+
 def removals_involved(removals: DataFrame) -> DataFrame:
     """Each removed URI, as ``parent``, that has a removal which ``is_recent`` or lies above one that has.
 
@@ -64,13 +69,19 @@ def removals_involved(removals: DataFrame) -> DataFrame:
 
 
 def last_sweeps(
-    parents: DataFrame, steps: DataFrame, links: DataFrame, scratch: Scratch, nearby_steps: DataFrame | None = None
+    parents: DataFrame,
+    steps: DataFrame,
+    links: DataFrame,
+    scratch: Scratch,
+    nearby_steps: DataFrame | None = None,
+    shares_of: Callable[[Column], Column] = F.array,
 ) -> DataFrame:
     """For each linked ``parent`` and ``child``, the ``position`` of the last sweep, or null if none.
 
     ``parents`` comes from ``removals_involved``. ``steps`` has ``uri``, ``action``, ``position`` and, for an
     update, the ``graph`` that it adds. ``links`` has ``parent``, ``child`` and the ``graph`` that holds the link.
-    Given ``nearby_steps``, which include all steps of the parents, the others are seldom read.
+    Given ``nearby_steps``, which include all steps of the parents, the others are seldom read. If links name
+    shares of graphs, ``shares_of`` lists those that make up a step's graph.
     """
     nearby = (steps if nearby_steps is None else nearby_steps).withColumnRenamed("uri", "parent")
     links, own_steps = concurrently(
@@ -78,14 +89,16 @@ def last_sweeps(
         partial(scratch.store, skew_join(links, parents, "parent", "left_semi").distinct()),
         partial(scratch.store, skew_join(nearby, parents, "parent", "left_semi")),
     )
-    attempts = scratch.store(_attempts(having_key_in(own_steps, links, "parent"), steps, links, scratch))
+    attempts = scratch.store(_attempts(having_key_in(own_steps, links, "parent"), steps, links, shares_of, scratch))
     sweeps = _undisturbed(attempts, links, scratch)
     last = sweeps.groupBy("parent", "graph").agg(F.max("position").alias("position"))
     per_link = skew_join(links, last, ["parent", "graph"], "left")
     return per_link.groupBy("parent", "child").agg(F.max("position").alias("position"))
 
 
-def _attempts(own_steps: DataFrame, steps: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+def _attempts(
+    own_steps: DataFrame, steps: DataFrame, links: DataFrame, shares_of: Callable[[Column], Column], scratch: Scratch
+) -> DataFrame:
     """Each removal with each graph that was ``added_at`` or after the parent's previous step."""
     previous = highest(F.struct("position", "graph"))
     start = F.struct(initial_position().alias("position"), F.lit(INITIAL_GRAPH).alias("graph"))
@@ -94,16 +107,18 @@ def _attempts(own_steps: DataFrame, steps: DataFrame, links: DataFrame, scratch:
         .where(is_removal())
         .select("parent", "position", F.coalesce("previous", start).alias("previous"))
     )
+    added = F.explode(shares_of(F.col("previous.graph"))).alias("graph")
     attempts = removals.where(F.col("previous.graph").isNotNull()).select(
-        "parent", "previous.graph", "position", F.col("previous.position").alias("added_at")
+        "parent", added, "position", F.col("previous.position").alias("added_at")
     )
 
     # It is rare, but one resource's graph may also state the links of another.
-    is_foreign = (F.col("graph") != INITIAL_GRAPH) & (_resource_of(F.col("graph")) != F.col("parent"))
+    is_foreign = (F.col("graph") != INITIAL_GRAPH) & (resource_of(F.col("graph")) != F.col("parent"))
     foreign = links.where(is_foreign).select("parent", "graph")
     if foreign.isEmpty():
         return attempts
     spans = removals.select("parent", "position", F.col("previous.position").alias("since"))
+    steps = steps.withColumn("graph", F.explode(shares_of(F.col("graph"))))
     return stacked(attempts, _foreign_attempts(scratch.store(spans), steps, foreign.distinct(), scratch))
 
 

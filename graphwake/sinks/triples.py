@@ -10,19 +10,27 @@ from graphwake.functions.uris import enclosing_uris
 from graphwake.operators.dispatch import ContentType
 from graphwake.operators.frames import stacked
 from graphwake.operators.intake import REMOVE, UPDATE, is_removal, is_update
-from graphwake.operators.joins import flag_key_in, having_key_in, skew_join
+from graphwake.operators.joins import having_key_in, skew_join
 from graphwake.operators.picks import last_per_key
 from graphwake.operators.resources import graph_digests
 from graphwake.operators.steps import POSITION_TYPE, position_after
-from graphwake.operators.sweeps import INITIAL_GRAPH, graph_name, last_sweeps, links_to_child, removals_involved
+from graphwake.operators.sweeps import (
+    INITIAL_GRAPH,
+    graph_name,
+    last_sweeps,
+    links_to_child,
+    number_of,
+    removals_involved,
+    resource_of,
+)
+from graphwake.operators.versions import blocks_around, blocks_between
 from graphwake.parallel import concurrently
 from graphwake.sinks.base import Batch, StoredSink, WithContent
 from graphwake.storage.folders import Location
 from graphwake.storage.journal import Journal
-from graphwake.storage.scope import NOTHING, Scope
 from graphwake.storage.scratch import Scratch
 
-_INSERT, _STORED, _SWEEP = "insert", "stored", "sweep"
+_INSERT, _STORED, _SUBJECT, _SWEEP = "insert", "stored", "subject", "sweep"
 
 
 class TripleStore(StoredSink):
@@ -31,11 +39,13 @@ class TripleStore(StoredSink):
     An update deletes the triples whose subject is the resource and inserts the resource's whole graph.
     A removal deletes them too, and those of the children below it that it links to at that moment.
 
-    A batch never rewrites the store, and a version of a graph is written only once, so the update of an
-    unchanged container costs one row. A row's ``action`` says what it is:
+    A batch never rewrites the store, and of a graph it writes only what differs from the version before. So the update
+    of an unchanged container costs one row, and one that adds a child costs three. A row's ``action`` says what it is:
 
-    - 'insert': a triple of a ``graph``. It is added by every update that names this graph.
-    - 'stored': the note that all triples of a ``graph`` of the resource ``s`` are in the table.
+    - 'insert': a triple that came with the version ``graph``. Every update that names this version or a later one adds
+      it, up to the version ``until``, which a second such row gives once the triple has left the graph.
+    - 'stored': the note that ``graph`` is a version of the resource ``s``, with its ``digest``.
+    - 'subject': the note that the graph of ``s`` also speaks of ``o``, by which its triples are found without a scan.
     - 'update' or 'remove': a step, which deletes what was added for the subject ``s`` before it.
     - 'sweep': the same for a child ``s`` that went with its parent ``swept_by``. A step that comes
       late can change whether it did, so the row with the highest ``serial`` counts.
@@ -45,8 +55,11 @@ class TripleStore(StoredSink):
 
     def __init__(self, output: Location, name: str = "triples", initial: DataFrame | None = None):
         super().__init__(output, name, initial)
-        bookkeeping = f"position {POSITION_TYPE}, graph string, swept_by string, serial bigint"
+        versions = "graph string, until bigint, digest bigint"
+        bookkeeping = f"position {POSITION_TYPE}, {versions}, swept_by string, serial bigint"
         self.table = Journal(self.folder, f"action string, {TRIPLE_SCHEMA}, {bookkeeping}", lookup_key="s")
+        # Until this folder exists, no graph has a second version.
+        self._revised = self.folder / "revised"
 
     def imported(self, initial: DataFrame) -> DataFrame:
         return initial.withColumns({"action": F.lit(_INSERT), "graph": F.lit(INITIAL_GRAPH)})
@@ -54,9 +67,9 @@ class TripleStore(StoredSink):
     def apply(self, batch: Batch) -> None:
         """Commit the steps with their new graphs, and then the sweeps, which are worked out from the table."""
         commit, find_parents = partial(self._commit, batch), partial(self._removed_parents, batch)
-        _, (parents, scope) = concurrently(self.table.spark, commit, find_parents)
-        if scope != NOTHING:
-            self.table.append(self._sweeps_by(parents, scope, batch.scratch), f"{batch.name}-sweeps")
+        _, parents = concurrently(self.table.spark, commit, find_parents)
+        if parents is not None:
+            self.table.append(self._sweeps_by(parents, batch.scratch), f"{batch.name}-sweeps")
 
     def refresh(self, resources: DataFrame, with_content: WithContent) -> None:
         """Update every ``uri`` at one instant, so that all deletions come before all insertions."""
@@ -67,75 +80,91 @@ class TripleStore(StoredSink):
     def purge(self, subjects: DataFrame) -> None:
         """Write the store anew without the triples of the URIs in the column ``s`` of ``subjects``."""
         purged = subjects.select("s", F.lit(URI).alias("s_kind"))
-        # Any graph may have lost triples, so none counts as stored any more.
-        log = self.table.read().where(F.col("action") != _STORED)
-        self.table.replace(skew_join(log, purged, ["s", "s_kind"], "left_anti"))
+        # Any graph may have lost triples, so no digest holds any more.
+        self.table.replace(skew_join(self.table.read().drop("digest"), purged, ["s", "s_kind"], "left_anti"))
 
     def read(self, subjects: DataFrame | None = None) -> DataFrame:
         """All triples, or those of the subjects in the one column ``s`` of ``subjects``."""
-        log = about = self.table.read()
-        if subjects is not None:
-            about = having_key_in(self.table.read(scope=self.table.scope_of(subjects)), subjects, "s")
-        inserts = _with_last_changes(about, log, deletions=stacked(_steps(about), _sweeps(about)))
+        parts = self.table.parts()
+        log, about = self.table.scan(parts), self.table.scan(parts, subjects)
+        inserts = self._with_last_changes(about, log, deletions=stacked(_steps(about), _sweeps(about)))
         return inserts.where(_survives()).select(*TRIPLE_COLUMNS).distinct()
 
     def subjects_touched_after(self, serial: int) -> DataFrame:
         """Each subject ``s`` that the steps in the table's parts after this one can have changed."""
         recent = self.table.read_after(serial)
-        added_again = recent.where(is_update()).join(_rows(recent, _STORED), "graph", "left_anti")
-        restated = having_key_in(_rows(self.table.read(), _INSERT), added_again, "graph")
-        return (recent if added_again.isEmpty() else stacked(recent, restated)).select("s").distinct()
+        restated = _rows(self.table.read(keys=recent.where(is_update()).select("s")), _SUBJECT)
+        return recent.select("s").union(restated.select("o")).distinct()
 
     def sizes(self) -> DataFrame:
         return self.read().groupBy(F.col("s").alias("entry")).agg(F.count("*").alias("size"))
 
     def compact(self) -> None:
-        """Keep each resource's latest graph whole, and of other graphs only what can still matter.
+        """Keep each resource's latest graph whole, and of earlier versions only what can still matter.
 
         That includes swept triples and old links, since a late step may undo a sweep or cause one.
         """
         log = self.table.read()
-        latest = having_key_in(_rows(log, _STORED), last_per_key(_steps(log), ["s"], "position"), "graph")
-        inserts = flag_key_in(_with_last_changes(log, log, deletions=_steps(log)), latest, "graph", "is_latest")
-        keeps_graph = F.col("is_latest") | links_to_child()
+        keeps_graph = (_has_version(F.col("graph")) & F.col("until").isNull()) | links_to_child()
+        span = (F.when(keeps_graph, F.col(name)).alias(name) for name in ("graph", "until"))
         needed = (
-            inserts.where(keeps_graph | _survives())
-            .groupBy("action", *TRIPLE_COLUMNS, F.when(keeps_graph, F.col("graph")).alias("graph"))
+            self._with_last_changes(log, log, deletions=_steps(log))
+            .where(keeps_graph | _survives())
+            .groupBy("action", *TRIPLE_COLUMNS, *span)
             .agg(F.max("position").alias("position"))
         )
-        self.table.replace(stacked(needed, latest, _steps(log), _sweeps(log)))
+        subjects = _rows(log, _SUBJECT).select("action", "s", "o").distinct()
+        self.table.replace(stacked(needed, _latest_versions(log), subjects, _steps(log), _sweeps(log)))
 
     def _commit(self, batch: Batch) -> None:
-        updated = batch.deliveries.where(is_update()).select("uri").distinct()
-        digests = graph_digests(batch.with_content(updated), "uri")
-        versions, scope = concurrently(
-            self.table.spark,
-            partial(batch.scratch.store, digests.withColumn("graph", graph_name(F.col("uri"), F.col("digest")))),
-            partial(self.table.scope_of, updated),
-        )
-        new = versions.join(_rows(self.table.read(scope=scope), _STORED), "graph", "left_anti")
-        steps = skew_join(batch.deliveries, versions, "uri", "left")
+        """A resource's first version has the number 0, and each later one that of the part which brings it."""
+        updated, serial = batch.deliveries.where(is_update()).select("uri").distinct(), self.table.next_serial()
+        stored = _latest_versions(self.table.read(keys=self.table.few_keys(updated, batch.scratch)))
+        stored = stored.select(F.col("s").alias("uri"), F.struct("graph", "digest").alias("stored"))
+        is_first, is_new = F.col("stored").isNull(), ~F.col("digest").eqNullSafe(F.col("stored.digest"))
+        new_graph = F.when(is_new, graph_name(F.col("uri"), F.when(is_first, 0).otherwise(serial)))
+        versions = graph_digests(batch.with_content(updated), "uri").join(stored, "uri", "left")
+        versions = batch.scratch.store(versions.withColumn("graph", F.coalesce(new_graph, "stored.graph")))
+
+        inserts = batch.with_content(versions.where(is_first).select("uri", "graph"))
+        if not (revised := versions.where(is_new & ~is_first).select("uri")).isEmpty():
+            self._revised.make_folder()
+            inserts = stacked(inserts, self._differences(revised, serial, batch))
+        steps = skew_join(batch.deliveries, versions.select("uri", "graph"), "uri", "left")
         rows = stacked(
             steps.withColumn("graph", F.when(is_update(), F.col("graph"))).withColumnRenamed("uri", "s"),
-            new.select(F.lit(_STORED).alias("action"), F.col("uri").alias("s"), "graph"),
-            batch.with_content(new).withColumn("action", F.lit(_INSERT)),
+            versions.where(is_new).select(F.lit(_STORED).alias("action"), F.col("uri").alias("s"), "graph", "digest"),
+            _with_subject_notes(inserts),
         )
         self.table.append(rows, batch.name)
 
-    def _removed_parents(self, batch: Batch) -> tuple[DataFrame, Scope]:
-        """The removed URIs that matter, and their scope. A batch can change only the sweeps from its first step on."""
+    def _differences(self, revised: DataFrame, version: int, batch: Batch) -> DataFrame:
+        """The triples that these resources' graphs gain with the new version, and those that they keep ``until`` it."""
+        others = _rows(self.table.read(keys=revised), _SUBJECT).select("o")
+        nearby = self.table.read(keys=self.table.few_keys(revised.union(others), batch.scratch))
+        owned = nearby.where(_has_version(F.col("graph"))).withColumn("uri", resource_of(F.col("graph")))
+        held = _spans(having_key_in(owned, revised, "uri"), "uri").where(F.col("until").isNull())
+        both = stacked(held, batch.with_content(revised)).groupBy("uri", *TRIPLE_COLUMNS)
+        compared = both.agg(F.max("graph").alias("came_with"), F.bool_or(F.col("graph").isNull()).alias("is_stated"))
+        graph = F.coalesce("came_with", graph_name(F.col("uri"), F.lit(version)))
+        changed = compared.where("came_with IS NULL OR NOT is_stated")
+        return changed.withColumns({"graph": graph, "until": F.when(~F.col("is_stated"), version)})
+
+    def _removed_parents(self, batch: Batch) -> DataFrame | None:
+        """The removed URIs that matter, if any do. A batch can change only the sweeps from its first step on."""
         first_tick = batch.deliveries.agg(F.min("position.tick")).first()[0]
         later = self.table.read().where(F.col("position.tick") >= F.lit(first_tick)).withColumnRenamed("s", "uri")
         recent = stacked(batch.deliveries, later).where(is_removal()).select("uri", F.lit(True).alias("is_recent"))
-        above = self.table.scope_of(recent.select(F.explode(enclosing_uris(F.col("uri")))))
-        older = _rows(self.table.read(scope=above), REMOVE).select(F.col("s").alias("uri"), F.lit(False))
+        above = self.table.few_keys(recent.select(F.explode(enclosing_uris(F.col("uri")))), batch.scratch)
+        older = _rows(self.table.read(keys=above), REMOVE).select(F.col("s").alias("uri"), F.lit(False))
         parents = batch.scratch.store(removals_involved(recent.union(older)))
-        return parents, self.table.scope_of(parents.select("parent"))
+        return None if parents.isEmpty() else parents
 
-    def _sweeps_by(self, parents: DataFrame, scope: Scope, scratch: Scratch) -> DataFrame:
-        nearby = self.table.read(scope=scope)
+    def _sweeps_by(self, parents: DataFrame, scratch: Scratch) -> DataFrame:
+        nearby, levels = self.table.read(keys=self.table.few_keys(parents.select("parent"), scratch)), self._levels()
         all_steps, nearby_steps = (_steps(log).withColumnRenamed("s", "uri") for log in (self.table.read(), nearby))
-        sweeps = last_sweeps(parents, all_steps, _child_links(nearby), scratch, nearby_steps)
+        links = _in_blocks(nearby.where(links_to_child()), levels).selectExpr("s parent", "o child", "block graph")
+        sweeps = last_sweeps(parents, all_steps, links, scratch, nearby_steps, partial(_blocks_added, levels=levels))
         return skew_join(sweeps, parents.where("is_recent"), "parent", "left_semi").select(
             F.lit(_SWEEP).alias("action"),
             F.col("child").alias("s"),
@@ -144,6 +173,19 @@ class TripleStore(StoredSink):
             "position",
         )
 
+    def _with_last_changes(self, about: DataFrame, log: DataFrame, deletions: DataFrame) -> DataFrame:
+        """The inserts among ``about`` by block, with the ``position`` of its last addition and their ``deleted_at``."""
+        levels = self._levels()
+        updates = _rows(log, UPDATE).withColumn("block", F.explode(_blocks_added(F.col("graph"), levels)))
+        added = updates.groupBy("block").agg(F.max("position").alias("added_at"))
+        deleted = deletions.groupBy("s").agg(F.max("position").alias("deleted_at"))
+        inserts = skew_join(_in_blocks(about, levels), added, "block", "left")
+        return skew_join(inserts.withColumn("position", F.coalesce("added_at", "position")), deleted, "s", "left")
+
+    def _levels(self) -> int:
+        """How many levels of blocks the versions need; see ``operators.versions``."""
+        return self.table.next_serial().bit_length() if self._revised.exists() else 0
+
 
 def _rows(log: DataFrame, *actions: str) -> DataFrame:
     return log.where(F.col("action").isin(*actions))
@@ -158,17 +200,47 @@ def _sweeps(log: DataFrame) -> DataFrame:
     return last_per_key(verdicts, ["action", "s", "swept_by"], "serial")
 
 
-def _child_links(log: DataFrame) -> DataFrame:
-    links = _rows(log, _INSERT).where(links_to_child())
-    return links.select(F.col("s").alias("parent"), F.col("o").alias("child"), "graph")
+def _latest_versions(log: DataFrame) -> DataFrame:
+    notes = _rows(log, _STORED).select("action", "s", "graph", "digest", number_of(F.col("graph")).alias("number"))
+    return last_per_key(notes, ["action", "s"], "number")
+
+
+def _has_version(graph: Column) -> Column:
+    return graph.isNotNull() & (graph != INITIAL_GRAPH)
+
+
+def _with_subject_notes(triples: DataFrame) -> DataFrame:
+    """The triples as inserts and, for each one that isn't about its graph's ``uri``, a note of its subject."""
+    uri, is_insert = F.col("uri"), F.col("action") == _INSERT
+    actions = F.when(F.col("s") == uri, F.lit([_INSERT])).otherwise(F.lit([_INSERT, _SUBJECT]))
+    of_note = {"s": uri, "o": F.col("s")}
+    columns = {name: F.when(is_insert, F.col(name)).otherwise(of_note.get(name)) for name in triples.columns}
+    return triples.withColumn("action", F.explode(actions)).withColumns(columns)
+
+
+def _spans(log: DataFrame, *columns: str) -> DataFrame:
+    """Each insert once, with the version ``until`` which it holds."""
+    inserts = _rows(log, _INSERT).groupBy("action", *TRIPLE_COLUMNS, "graph", *columns)
+    return inserts.agg(F.max("until").alias("until"), F.max("position").alias("position"))
+
+
+def _in_blocks(log: DataFrame, levels: int) -> DataFrame:
+    """Each insert once for every ``block`` of the versions that hold it."""
+    graph = F.col("graph")
+    if levels == 0:
+        return _rows(log, _INSERT).withColumn("block", graph)
+    blocks = blocks_between(number_of(graph), F.col("until"), levels)
+    return _spans(log).withColumn("block", F.explode(_named(blocks, graph)))
+
+
+def _blocks_added(graph: Column, levels: int) -> Column:
+    """The blocks whose inserts an update adds if it names this version."""
+    return F.array(graph) if levels == 0 else _named(blocks_around(number_of(graph), levels), graph)
 
 
-def _with_last_changes(about: DataFrame, log: DataFrame, deletions: DataFrame) -> DataFrame:
-    """The inserts among ``about``, with the ``position`` of their last addition and their subject's ``deleted_at``."""
-    added = _rows(log, UPDATE).groupBy("graph").agg(F.max("position").alias("added_at"))
-    deleted = deletions.groupBy("s").agg(F.max("position").alias("deleted_at"))
-    inserts = skew_join(_rows(about, _INSERT), added, "graph", "left")
-    return skew_join(inserts.withColumn("position", F.coalesce("added_at", "position")), deleted, "s", "left")
+def _named(blocks: Column, graph: Column) -> Column:
+    names = F.transform(blocks, lambda block: graph_name(resource_of(graph), block))
+    return F.when(_has_version(graph), names).otherwise(F.array(graph))
 
 
 def _survives() -> Column:

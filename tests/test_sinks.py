@@ -1,11 +1,13 @@
 """Single sinks and the jobs that maintain them, on cases small enough to follow by hand."""
 
 import json
+import random
 from collections import Counter
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from graphwake.harvest import Harvest
 from graphwake.indexer import Indexer
@@ -98,6 +100,49 @@ def test_updating_an_unchanged_container_adds_one_row(spark, make_tables, output
     assert (store.table.read().count(), store.read().count()) == (len(triples) + 20 + 1, len(triples))
 
 
+def applied(spark, store: TripleStore, steps: list[tuple], triples: list[tuple], scratch) -> None:
+    """Apply steps of URI, action and tick, with these graphs as the harvest."""
+    rows = frame(spark, steps, "uri string, action string, tick bigint")
+    rows = rows.withColumn("position", position(F.col("tick"), 0))
+    content = partial(with_graphs, triples=frame(spark, triples, SCHEMAS["triples"]))
+    store.apply(Batch(str(store.table.next_serial()), rows, content, scratch))
+
+
+def test_a_container_that_gains_a_child_in_each_batch_is_stored_once(spark, output, scratch):
+    store = TripleStore(output)
+    for tick in range(21):
+        triples = graph(A, *(link(A, V.contains, f"{A}/{child}") for child in range(1000 + tick)))
+        applied(spark, store, [(A, "update", tick)], triples, scratch)
+    assert store.table.read().count() == len(triples) + 2 * 21 < 1200
+    assert bag(store.read()) == Counter(row[1:] for row in triples)
+
+
+def test_changing_graphs_late_steps_and_compaction_end_like_a_replay(spark, output, scratch):
+    rng, store, history = random.Random(3), TripleStore(output), []
+    trees = [[f"urn:{n}{path}" for path in ("", "/a", "/b", "/a/c", "/a/c/d")] for n in range(60)]
+    ticks = rng.sample(range(10_000), 10_000)
+    for number in range(5):
+        graphs = {
+            uri: {link(s, V.contains, o) for s in tree for o in tree if rng.random() < (0.6 if s == uri else 0.06)}
+            for tree in trees
+            for uri in tree
+        }
+        graphs = {uri: graph(uri, *triples) for uri, triples in graphs.items()}
+        actions = rng.choices(["update", "update", "remove"], k=300)
+        steps = [(rng.choice([*graphs]), action, ticks.pop()) for action in actions]
+        applied(spark, store, steps, [row for rows in graphs.values() for row in rows], scratch)
+        history += [(tick, uri, action, graphs[uri]) for uri, action, tick in steps]
+        if number == 2:
+            store.compact()
+
+    held = set()
+    for _, uri, action, rows in sorted(history):
+        swept = {o for s, _, _, o, *_ in held if action == "remove" and s == uri and o.startswith(f"{uri}/")}
+        held = {triple for triple in held if triple[0] != uri and triple[0] not in swept}
+        held |= {row[1:] for row in rows if action == "update"}
+    assert bag(store.read()) == Counter(held)
+
+
 def test_a_graph_that_changes_back_is_whole_again_also_after_compaction(spark, output):
     versions = {title: graph(A, text(A, V.title, title), text(B, V.title, title)) for title in ("first", "second")}
     store, updated = TripleStore(output), frame(spark, [(A,)], "uri string")
