@@ -5,31 +5,27 @@ what the server has been told so far, for the keys that unpublished batches touc
 next one publishes each change once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphwake.functions.fields import FIELDS_TYPE, differing_field_count, value_count
+from graphwake.functions.fields import FIELDS_TYPE, differing_field_count
 from graphwake.functions.rdf_terms import TRIPLE_COLUMNS, TRIPLE_SCHEMA
 from graphwake.functions.rdf_text import ntriples_line
 from graphwake.indexer import Indexer
 from graphwake.operators.dispatch import ContentType
 from graphwake.operators.frames import stacked
 from graphwake.operators.intake import arrived_by
-from graphwake.operators.joins import having_key_in
 from graphwake.plans.sync import BACKLOG_SCHEDULE
 from graphwake.sinks.base import StoredSink
 from graphwake.sinks.external import Client, ServiceSink
 from graphwake.sinks.registry import built_in_sink
-from graphwake.sinks.stand_in import StandInClient, stand_in_documents
 from graphwake.sources.tables import Tables
 from graphwake.storage.folders import Location, output_folder
 from graphwake.storage.journal import SNAPSHOT, Follower
-from graphwake.storage.scope import EVERYTHING
 from graphwake.storage.scratch import Scratch
 
 
@@ -57,7 +53,7 @@ def _feeds(
             # A table that was written anew no longer tells which keys went.
             if not any(part.batch == SNAPSHOT and part.serial > mark for part in sink.table.parts()):
                 keys = scratch.store(touched_after(mark))
-                told = having_key_in(feeds.read(scope=feeds.scope_of(keys)), keys, feeds.lookup_key)
+                told = feeds.read(keys=keys)
             feeds.advance(difference(told, held(keys)).withColumn("feed", F.lit(feeds.next_serial() - 1)))
     return feeds.read()
 
@@ -95,8 +91,7 @@ def search_update_feed(spark: SparkSession, data_dir: str, output: str | None =
     old, new = F.col("old_fields"), F.col("fields")
 
     def held(ids: DataFrame | None) -> DataFrame:
-        documents = index.read(EVERYTHING if ids is None else index.table.scope_of(ids)).select("id", new)
-        return documents if ids is None else having_key_in(documents, ids, "id")
+        return index.read(ids).select("id", new)
 
     def touched_after(mark: int) -> DataFrame:
         return index.table.read_after(mark).select("id")
@@ -113,36 +108,22 @@ def search_update_feed(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def outside_index_delivery(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    connect: Callable[[], AbstractContextManager[Client]] | None = None,
+def outside_deliveries(
+    tables: Tables,
+    folder: Location,
+    connect: Callable[[], AbstractContextManager[Client]],
     attempts: int = 3,
     schedule: Sequence[datetime | None] = BACKLOG_SCHEDULE,
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """Deliver search documents through a client whose calls can fail, in one run for each time in ``schedule``.
 
-    One row per run and call: its ``attempts`` in that run and whether it was ``delivered``. Without ``connect``
-    the delivery is rehearsed with an unreliable stand-in, and ``value_count`` tells what that held after the run.
+    After each run it yields that run's calls, with their ``attempts`` in it and whether they were ``delivered``.
     """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output)
-    stand_in = folder / "stand_in"
-    if connect is None:
-        stand_in.make_folder()
-    client = connect or partial(StandInClient, stand_in.uri())
-    service = ServiceSink(folder, "outside", ContentType.NAMED_FIELDS, client, attempts)
-    indexer, reports = Indexer(tables, [service], folder), []
+    service = ServiceSink(folder, "outside", ContentType.NAMED_FIELDS, connect, attempts)
+    indexer, tries = Indexer(tables, [service], folder), F.size("errors") + F.col("delivered").cast("int")
     for run, start in enumerate(schedule, start=1):
         earlier = service.receipts.batches()
         indexer.run(arrived_by(tables.read("change_events"), start))
         made = [service.receipts.read(batch) for batch in service.receipts.batches() if batch not in earlier]
-        receipts = stacked(service.receipts.no_rows(), *made).withColumn("run", F.lit(run))
-        if connect is None:
-            documents = stand_in_documents(stand_in, tables.read("search_docs"))
-            reports.append(receipts.join(documents.withColumnRenamed("id", "uri"), "uri", "left"))
-        else:
-            reports.append(receipts.withColumn("fields", F.lit(None).cast(FIELDS_TYPE)))
-    tries = F.size("errors") + F.col("delivered").cast("int")
-    held = value_count(F.col("fields")).alias("value_count")
-    return stacked(*reports).select("run", "uri", "seq", "action", tries.alias("attempts"), "delivered", held)
+        receipts = stacked(service.receipts.no_rows(), *made)
+        yield receipts.select(F.lit(run).alias("run"), "uri", "seq", "action", tries.alias("attempts"), "delivered")
