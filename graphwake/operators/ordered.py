@@ -76,7 +76,7 @@ def _carried_over(blocks: DataFrame, key: Sequence[str], folds: dict[str, Fold])
 
 
 def numbered(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, scratch: Scratch
+    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], name: str, scratch: Scratch
 ) -> DataFrame:
     """Add, as ``name``, each row's place within its key, counted from 0."""
     counted = over_earlier_rows(rows, key, order, scratch, **{name: total(F.lit(1))})
