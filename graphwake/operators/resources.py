@@ -33,6 +33,11 @@ def marks_binary_description(vocabulary: Vocabulary) -> Column:
     return gives_type(vocabulary.binary_description, vocabulary) & is_about_resource() & ~is_system
 
 
+def marks_root(vocabulary: Vocabulary) -> Column:
+    """Whether a triple makes its resource the root of a repository."""
+    return gives_type(vocabulary.repository_root, vocabulary) & is_about_resource()
+
+
 def resource_marks(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per resource: ``uri``, ``indexable`` and ``binary_description``."""
     return triples.groupBy(_uri()).agg(*_marks(vocabulary))

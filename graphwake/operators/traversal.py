@@ -30,11 +30,12 @@ class LinkGraph:
 
     Its walks start from a DataFrame with the one column ``origin`` and return rows of ``origin``,
     ``node`` and ``depth``, the fewest links between the two. An origin reaches itself at depth 0.
+    The links are first stored without repeats, unless they already ``are_stored`` that way.
     """
 
-    def __init__(self, links: DataFrame, scratch: Scratch):
+    def __init__(self, links: DataFrame, scratch: Scratch, are_stored: bool = False):
         self._scratch = scratch
-        self.links = self._stored(links)
+        self.links = links.where(F.col("src") != F.col("dst")) if are_stored else self._stored(links)
         self._jumps = [self.links]
         self._pair_budget: float | None = None
         self._can_compose = True
@@ -42,21 +43,24 @@ class LinkGraph:
 
     def reach(self, origins: DataFrame) -> DataFrame:
         """Everything that each origin reaches."""
-        return self._walk(origins, per=("origin", "node"), prefer=("depth",))
+        return self._walk(_at_themselves(origins), per=("origin", "node"), prefer=("depth",))
 
     def nearest_origin(self, origins: DataFrame) -> DataFrame:
         """For every node reached, the closest origin; the smallest of several."""
-        return self._walk(origins, per=("node",), prefer=("depth", "origin"))
+        return self.nearest_through(_at_themselves(origins))
+
+    def nearest_through(self, entries: DataFrame) -> DataFrame:
+        """As ``nearest_origin``, for walks that have already got from their ``origin`` to a ``node`` at a ``depth``."""
+        return self._walk(entries.select("origin", "node", "depth"), per=("node",), prefer=("depth", "origin"))
 
     def smallest_origin(self, origins: DataFrame, backwards: bool = False) -> DataFrame:
         """For every node reached, along the links or against them, the smallest origin that does."""
-        return self._walk(origins, per=("node",), prefer=("origin", "depth"), backwards=backwards)
+        return self._walk(_at_themselves(origins), per=("node",), prefer=("origin", "depth"), backwards=backwards)
 
     def _walk(
-        self, origins: DataFrame, per: tuple[str, ...], prefer: tuple[str, ...], backwards: bool = False
+        self, reached: DataFrame, per: tuple[str, ...], prefer: tuple[str, ...], backwards: bool = False
     ) -> DataFrame:
         tail, head = ("dst", "src") if backwards else ("src", "dst")
-        reached = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("depth")).distinct()
         horizon = level = 0
         while True:
             # Every depth up to the horizon is final. The last `stride` depths lead to the next ones.
@@ -76,7 +80,7 @@ class LinkGraph:
 
     def _settle(self, reached: DataFrame, horizon: int) -> tuple[DataFrame, bool]:
         stored = self._scratch.store(reached)
-        return stored, stored.where(F.col("depth") == horizon).isEmpty()
+        return stored, stored.where(F.col("depth") >= horizon).isEmpty()
 
     def _jumps_at(self, level: int) -> tuple[DataFrame, int]:
         """The pairs that are 2**level links apart and that stride, or the longest affordable ones."""
@@ -100,6 +104,10 @@ class LinkGraph:
         return self._scratch.store(links.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
 
 
+def _at_themselves(origins: DataFrame) -> DataFrame:
+    return origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("depth")).distinct()
+
+
 def _best(rows: DataFrame, per: tuple[str, ...], prefer: tuple[str, ...]) -> DataFrame:
     if len(prefer) == 1:
         # A plain number is aggregated by hashing, where a struct would need a sort.

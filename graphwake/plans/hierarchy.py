@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphwake.functions.rdf_terms import is_about_resource
 from graphwake.functions.uris import lies_below
 from graphwake.operators import hierarchy, resources
 from graphwake.operators.frames import stacked
@@ -32,7 +31,7 @@ def resource_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resource's nearest repository root, and the indexable ones that a full reindex would miss."""
     tables = Tables(spark, data_dir)
     triples, vocabulary = tables.read("triples"), tables.vocabulary
-    roots = triples.where(resources.gives_type(vocabulary.repository_root, vocabulary) & is_about_resource())
+    roots = triples.where(resources.marks_root(vocabulary))
     graph = LinkGraph(_containment(tables), Scratch(spark))
     reached = graph.nearest_origin(roots.select(F.col("doc_uri").alias("origin")))
     return (
