@@ -13,6 +13,8 @@ class Vocabulary:
 
     # Predicates.
     rdf_type: str = "urn:rdf#type"
+    rdf_first: str = "urn:rdf#first"
+    rdf_rest: str = "urn:rdf#rest"
     contains: str = "urn:ldp#contains"
     has_parent: str = "urn:repo#hasParent"
     has_transform: str = "urn:idx#hasIndexingTransformation"
@@ -27,6 +29,10 @@ class Vocabulary:
     repository_root: str = "urn:repo#RepositoryRoot"
     work_namespace: str = "urn:work#"
 
+    # The empty list, and where the datatypes of bare numbers and booleans come from.
+    rdf_nil: str = "urn:rdf#nil"
+    datatype_namespace: str = "urn:xsd#"
+
     # Matches any term of the indexing namespace, also one whose prefix was never expanded.
     indexing_term_pattern: str = "idx[#:]"
 

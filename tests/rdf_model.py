@@ -60,7 +60,7 @@ def read_turtle(body: str) -> set[tuple]:
 
     def iri() -> str:
         if sees("iri"):
-            return _unescape(take("iri"))
+            return unescape(take("iri"))
         prefix, _, local = take("name").partition(":")
         if prefix not in prefixes:
             raise Malformed(f"undeclared {prefix}")
@@ -72,7 +72,7 @@ def read_turtle(body: str) -> set[tuple]:
     def value() -> tuple:
         if not sees("string", "long"):
             return *node(), None, None
-        content = _unescape(take("string", "long"))
+        content = unescape(take("string", "long"))
         if sees("^^") and take("^^"):
             return content, "literal", iri(), None
         return content, "literal", None, take("tag") if sees("tag") else None
@@ -83,7 +83,7 @@ def read_turtle(body: str) -> set[tuple]:
             prefix, _, local = take("name").partition(":")
             if local:
                 raise Malformed("a prefix ends at its colon")
-            prefixes[prefix] = _unescape(take("iri"))
+            prefixes[prefix] = unescape(take("iri"))
         else:
             subject, goes_on = node(), True
             while goes_on:
@@ -126,7 +126,7 @@ def _tokens(text: str) -> list[tuple[str, str]]:
     return tokens
 
 
-def _unescape(text: str) -> str:
+def unescape(text: str) -> str:
     def character(match: re.Match) -> str:
         if len(match[1]) > 1 and int(match[1][1:], 16) <= 0x10FFFF:
             return chr(int(match[1][1:], 16))
