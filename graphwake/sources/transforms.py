@@ -25,7 +25,12 @@ _PLAIN_BODY = rf"\A{_GAP}\[{_GAP}{_PLAIN_OBJECT}{_GAP}\]{_GAP}\z"
 
 
 def parsed_responses(transform_results: DataFrame) -> DataFrame:
-    """The current response for each URI and transform key, with its ``verdict`` and ``fields``.
+    """The current response for each URI and transform key, judged as by ``judged_responses``."""
+    return judged_responses(current_attempts(transform_results, ("uri", "transform_key")))
+
+
+def judged_responses(responses: DataFrame) -> DataFrame:
+    """Each response with its ``verdict`` and ``fields``.
 
     The verdict is the first that applies:
 
@@ -37,7 +42,6 @@ def parsed_responses(transform_results: DataFrame) -> DataFrame:
 
     Later objects aren't looked into, and of members with one name only the last counts.
     """
-    responses = current_attempts(transform_results, ("uri", "transform_key"))
     body, is_plain, items, fields = F.col("body"), F.col("is_plain"), F.col("items"), F.col("fields")
     plain_members = F.map_entries(F.get(F.from_json(body, "array<map<string, array<string>>>"), 0))
     first_object = F.when(F.forall(items, lambda item: item.startswith("{")), F.get(items, 0))
