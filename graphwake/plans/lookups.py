@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from graphwake.functions.fields import ID_FIELD, first_value, value_count
 from graphwake.functions.rdf_terms import LITERAL, URI
+from graphwake.indexer import Indexer
 from graphwake.operators import documents, patterns
 from graphwake.operators.documents import Search
 from graphwake.operators.patterns import Pattern, literal, uri, variable
 from graphwake.sinks.holdings import Holdings
+from graphwake.sinks.searchable import SearchableIndex
 from graphwake.sources.tables import Tables
+from graphwake.storage.folders import Location
+from graphwake.storage.journal import Journal
 from graphwake.storage.scratch import Scratch
 
 SAMPLE_PATTERNS = {
@@ -77,6 +81,24 @@ def find_documents(
     return found.select("search_name", "id", first_value(F.col("fields"), "title").alias("title"))
 
 
+def answers_around_sync(tables: Tables, searches: DataFrame, folder: Location) -> DataFrame:
+    """Answer a table of searches from the index's postings, 'before' and 'after' it takes the messages that it lacks.
+
+    ``searches`` has a row of ``search_name``, ``field`` and ``value`` for each condition. The answers are kept in
+    ``answers``: one row per ``stage``, search and document. A run that stopped is finished with its own 'before'.
+    """
+    index = SearchableIndex(folder, initial=tables.read_if_present("search_docs"))
+    answers = Journal(folder / "answers", "stage string, search_name string, id string, title string")
+    with Scratch(tables.spark) as scratch:
+        searches = scratch.store(searches)
+        index.create()
+        if answers.batches() or not answers.exists():
+            answers.replace(index.search(searches, scratch).withColumn("stage", F.lit("before")))
+        Indexer(tables, [index], folder).run(tables.read("change_events"))
+        answers.append(index.search(searches, scratch).withColumn("stage", F.lit("after")), "after")
+    return answers.read()
+
+
 def get_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What the search index holds for each URI that a reindex request names."""
     held, fields = _held(spark, data_dir, output), F.col("fields")
