@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,14 +17,20 @@ from graphwake.operators.patterns import Pattern, Term
 from graphwake.operators.rdf_writers import RDF_FORMATS, RdfFormat
 from graphwake.operators.steps import Clock
 from graphwake.plans.lookups import find_documents, match_triples
+from graphwake.redelivery import Redelivery
 from graphwake.session import build_session
+from graphwake.sinks.archive import ExportFolder, HistoryFolder
 from graphwake.sinks.rdf_files import RdfFiles
 from graphwake.sinks.rdf_folder import RdfFolder
-from graphwake.sinks.registry import DEFAULT_SINKS, SINK_NAMES, built_in_sink, registered_sinks
+from graphwake.sinks.registry import DEFAULT_SINKS, SINK_NAMES, built_in_sink, registered_sinks, stored_files
+from graphwake.sinks.searchable import SearchableIndex
 from graphwake.sources.messages import json_line_stream, kafka_stream
 from graphwake.sources.tables import Tables
 from graphwake.storage.folders import Location
+from graphwake.storage.journal import superseded_folders
+from graphwake.storage.scratch import Scratch
 from graphwake.streaming.indexing import start_indexing, start_indexing_lines
+from graphwake.streaming.outcomes import OutcomeRecord
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -39,12 +46,14 @@ def stream(options: argparse.Namespace) -> None:
     indexer, source = _indexer(spark, options, is_streamed=True), Tables(spark, options.source or options.tables)
     every = None if options.once else options.every
     requests = source.stream("reindex_requests") if options.with_requests else None
-    if options.json_lines:
-        query = start_indexing_lines(indexer, json_line_stream(spark, options.json_lines), requests, every)
-    else:
-        messages = kafka_stream(spark, *options.kafka) if options.kafka else source.stream("change_events")
-        query = start_indexing(indexer, messages, requests, every)
-    query.awaitTermination()
+    with OutcomeRecord(indexer).reporting():
+        if options.json_lines:
+            lines = json_line_stream(spark, options.json_lines)
+            query = start_indexing_lines(indexer, lines, requests, every, options.redeliver)
+        else:
+            messages = kafka_stream(spark, *options.kafka) if options.kafka else source.stream("change_events")
+            query = start_indexing(indexer, messages, requests, every, redelivers=options.redeliver)
+        query.awaitTermination()
     indexer.run()
 
 
@@ -54,6 +63,15 @@ def backlog(options: argparse.Namespace) -> None:
     _indexer(spark, options).run(Tables(spark, options.source or options.tables).read("change_events"))
 
 
+def redeliver(options: argparse.Namespace) -> None:
+    """Update again the resources whose content has come or changed. The first call only notes what there is."""
+    redelivery = Redelivery(_indexer(_session(), options))
+    if redelivery.content.exists():
+        redelivery.deliver(datetime.now(UTC))
+    else:
+        redelivery.note()
+
+
 def reindex(options: argparse.Namespace) -> None:
     """Index one resource or tree again, or carry out a table of such requests."""
     spark = _session()
@@ -90,6 +108,16 @@ def failures(options: argparse.Namespace) -> None:
     _hand_over(logged.groupBy("sink", "reason").count().orderBy("sink", "reason"), options)
 
 
+def outcomes(options: argparse.Namespace) -> None:
+    """Show how the steps of each streamed batch ended at each sink."""
+    _hand_over(OutcomeRecord(_indexer(_session(), options)).read().orderBy("batch", "sink", "outcome"), options)
+
+
+def superseded(options: argparse.Namespace) -> None:
+    """List the folders that no table uses any more. Remove them once no reader still has them open."""
+    sys.stdout.writelines(f"{path}\n" for path in superseded_folders(Location(_session(), options.output)))
+
+
 def show(options: argparse.Namespace) -> None:
     """Show what a sink holds, or save it as a plain Parquet table."""
     spark = _session()
@@ -104,6 +132,15 @@ def find(options: argparse.Namespace) -> None:
     _hand_over(found.drop("search_name"), options)
 
 
+def search(options: argparse.Namespace) -> None:
+    """Bring the search index's postings up to date, and answer a Parquet table of search_name, field and value."""
+    spark = _session()
+    index = SearchableIndex(Location(spark, options.output))
+    index.follow()
+    with Scratch(spark) as scratch:
+        _hand_over(index.search(spark.read.parquet(options.searches), scratch), options)
+
+
 def match(options: argparse.Namespace) -> None:
     """Find the stored triples with the given subject, predicate and object, or any of them."""
     pattern = Pattern(Term(options.subject), options.predicate, Term(options.object))
@@ -142,6 +179,8 @@ def _indexer(spark: SparkSession, options: argparse.Namespace, is_streamed: bool
         sinks = [built_in_sink(name, tables, output, rdf_format, is_streamed) for name in names]
     if options.rdf_folder:
         sinks.append(RdfFolder(output, options.rdf_folder))
+    if options.archive:
+        sinks += [HistoryFolder(output), ExportFolder(output, initial=stored_files(tables, "exports"))]
     return Indexer(tables, sinks, output, options.clock)
 
 
@@ -180,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar="FORMAT[:EXTENSION]",
         help=f"also keep whole files under 'files' in the output folder, as {', '.join(RDF_FORMATS)}",
     )
+    indexing.add_argument("--archive", action="store_true", help="also keep history and exports as files in 'archive'")
     result.add_argument("--save", metavar="DIR", help="write the whole result to this new folder")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show without --save")
 
@@ -195,19 +235,24 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--every", default="30 seconds", help="time between batches")
     streaming.add_argument("--once", action="store_true", help="stop when all that has arrived is done")
     streaming.add_argument("--with-requests", action="store_true", help="take reindex requests too")
+    streaming.add_argument("--redeliver", action="store_true", help="update again when content comes or changes")
     origin = streaming.add_mutually_exclusive_group()
     origin.add_argument("--json-lines", metavar="DIR", help="read the messages from a landing folder")
     origin.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="read the messages from Kafka")
 
     command(backlog, tables, output, indexing)
+    command(redeliver, tables, output, indexing)
     reindexing = command(reindex, tables, output, indexing)
     reindexing.add_argument("--base-uri", help="where to start; without it, the table of requests is read")
     reindexing.add_argument("--recursive", action=argparse.BooleanOptionalAction, default=True)
     command(compact, tables, output, indexing)
     command(status, tables, output, indexing)
     command(failures, tables, output, indexing, result)
+    command(outcomes, tables, output, indexing, result)
+    command(superseded, output)
     command(show, tables, output, result).add_argument("sink", choices=SINK_NAMES)
     command(find, tables, output, result).add_argument("conditions", nargs="+", metavar="FIELD=VALUE")
+    command(search, output, result).add_argument("searches", metavar="TABLE")
     matching = command(match, tables, output, result)
     for part in ("--subject", "--predicate", "--object"):
         matching.add_argument(part)

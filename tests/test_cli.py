@@ -64,7 +64,7 @@ def test_streaming_from_a_landing_folder(spark, folders, output, tmp_path):
     assert (output / "unreadable_lines").exists()
 
 
-def test_asking_the_live_sinks(make_tables, output, capsys):
+def test_asking_the_live_sinks(spark, make_tables, output, capsys):
     documents = [(uri, [{"field": "subject", "vals": [value]}], None) for uri, value in ((A, "a=b"), (B, "other"))]
     folder = make_tables(search_docs=documents, store_triples=[link(A, V.contains, B), link(B, V.has_parent, A)])
     folders = ["--tables", folder, "--output", output.path]
@@ -73,6 +73,9 @@ def test_asking_the_live_sinks(make_tables, output, capsys):
     main(["backlog", *folders, "--sinks", "search", "triples"])
     main(["find", "subject=a=b", *folders])
     assert capsys.readouterr().out.count(BASE) == 1
+    spark.sql("SELECT 'asked' search_name, 'subject' field, 'other' value").write.parquet(f"{folder}/searches")
+    main(["search", f"{folder}/searches", "--output", output.path])
+    assert capsys.readouterr().out.count(B) == 1
     main(["match", "--object", B, *folders])
     shown = capsys.readouterr().out
     assert V.contains in shown and V.has_parent not in shown
@@ -83,3 +86,12 @@ def test_listing_and_running_jobs(folders, capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(ready_made_jobs())
     main(["job", "container_children", *folders])
     assert B in capsys.readouterr().out
+
+
+def test_outcomes_of_a_stream_and_the_folders_that_compaction_frees(folders, output, capsys):
+    main(["stream", *folders, "--sinks", "recorder", "--once"])
+    main(["outcomes", *folders, "--sinks", "recorder"])
+    assert "|    1|recorder|retrieval_failed|    1|" in capsys.readouterr().out
+    main(["compact", *folders, "--sinks", "recorder"])
+    main(["superseded", "--output", output.path])
+    assert "sinks/recorder/000000001/000000001.seq-1" in capsys.readouterr().out
