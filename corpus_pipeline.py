@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, all that the stage before it kept, and the folder of the input tables. All but the
-last return the columns that they were given. An empty table stays empty through all of them.
+last return the columns that they were given, also extra ones that are named like their own working columns; the last
+reads only doc_id and text. An empty table stays empty through all of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession

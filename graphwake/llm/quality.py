@@ -10,13 +10,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from graphwake.llm.arrays import GOLDEN, offsets_of, owners_of, run_starts
 from graphwake.llm.frames import of_texts
 from graphwake.llm.training import bounded_sample, fit_logistic, logistic, usable_examples
-from graphwake.llm.words import ALPHANUMERIC, PUNCTUATION, Words, portions, sequence_hashes
+from graphwake.llm.words import ALPHANUMERIC, PUNCTUATION, Words, folded, portions, sequence_hashes
 
 _FEATURE_BITS = 22
 _FEATURES = 1 << _FEATURE_BITS
@@ -92,7 +91,7 @@ def score_quality(
     """Add the chance, from 0 to 1, that each whole text is good. Nothing is shuffled.
 
     Every row is scored by its text alone, so repeated rows score alike. A null or empty text has no n-grams and
-    gets the score of the bias. A column named like the score is replaced; all others are kept.
+    gets the score of the bias. A column named like the score is replaced; all others are kept. No rows give none.
     """
     return documents.withColumn(score_column, of_texts(model.scores, text_column, "double"))
 
@@ -103,7 +102,7 @@ def ngram_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     They are the unigrams and bigrams of its words and of its punctuation, and the 4-grams of its shape, which
     tells only whether a word repeats the one before, and so shows stutter in words that were never seen.
     """
-    lowered = pc.utf8_lower(texts)
+    lowered = folded(texts)
     words, marks = Words(lowered, ALPHANUMERIC), Words(lowered, PUNCTUATION)
     shape = np.full(len(words.hashes), GOLDEN)
     shape[run_starts(words.owners, words.hashes)] = 1

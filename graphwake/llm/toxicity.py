@@ -16,7 +16,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +23,16 @@ from pyspark.sql import functions as F
 from graphwake.llm.arrays import counted_within, list_array, mixed, offsets_of, owners_of, ranges, run_starts, run_sums
 from graphwake.llm.frames import of_texts, workspace
 from graphwake.llm.training import Sample, bounded_sample, fit_logistic, logistic, usable_examples
-from graphwake.llm.words import ALPHANUMERIC, Words, portions, sequence_hashes
+from graphwake.llm.words import ALPHANUMERIC, Words, folded, portions, sequence_hashes
 
 _CODE_BYTES = 48
 _STEM_BYTES = 6
 _DICTIONARY_BYTES = 1 << 19
 _COMPRESSION_LEVEL = 3
 
+# The trainer refuses very little text, so every class also gets these, which match no word.
+_BLANK_TEXTS = [bytes(4 * _CODE_BYTES)] * 8
+
 # A word is common if this share of all texts has it.
 _COMMON_SHARE = 0.1
 
@@ -111,7 +113,7 @@ def score_toxicity(
     """Add the chance, from 0 to 1, that each whole text is toxic. Nothing is shuffled.
 
     Every row is scored by its text alone, so repeated rows score alike. A null or empty text has no windows and
-    gets the score of that. A column named like the score is replaced; all others are kept.
+    gets the score of that. A column named like the score is replaced; all others are kept. No rows give none.
     """
     return documents.withColumn(score_column, of_texts(model.scores, text_column, "double"))
 
@@ -125,7 +127,7 @@ class _Terms:
     """The lower-cased words of texts, each longer one followed by its stem. The attributes are as in ``Words``."""
 
     def __init__(self, texts: pa.Array):
-        words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
+        words = Words(folded(texts), ALPHANUMERIC)
         longer = np.flatnonzero(words.ends - words.starts > _STEM_BYTES)
         self.hashes = np.insert(words.hashes, longer + 1, words.stem_hashes(_STEM_BYTES)[longer])
         self.counts = words.counts + np.bincount(words.owners[longer], minlength=len(texts))
@@ -172,13 +174,9 @@ def _is_typical(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _trained_dictionary(texts: list[bytes]) -> bytes:
-    try:
-        trained = zstandard.train_dictionary(
-            _DICTIONARY_BYTES, texts, k=2 * _CODE_BYTES, d=8, split_point=1.0, level=_COMPRESSION_LEVEL
-        )
-    except zstandard.ZstdError:
-        # The trainer refuses so little text that it can serve as a dictionary as it is.
-        return bytes(_CODE_BYTES) + b"".join(texts)[:_DICTIONARY_BYTES]
+    trained = zstandard.train_dictionary(
+        _DICTIONARY_BYTES, [*texts, *_BLANK_TEXTS], k=2 * _CODE_BYTES, d=8, split_point=1.0, level=_COMPRESSION_LEVEL
+    )
     return trained.as_bytes()
 
 

@@ -11,11 +11,19 @@ from graphwake.llm.arrays import GOLDEN, mixed, offsets_of, owners_of, ranges, r
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-# Alphabets, which tell for each byte whether it belongs to a word. All that isn't ASCII counts as a letter.
+# Alphabets, which tell for each byte whether it belongs to a word. All that isn't ASCII counts as a letter, so see
+# `folded` for texts with other spaces and marks.
 NON_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(byte >= 128 or bytes([byte]).isalnum() for byte in range(256))
 PUNCTUATION = bytes(NON_SPACE[byte] and not ALPHANUMERIC[byte] for byte in range(256))
 
+# Spaces, quotation marks and whatever else beyond ASCII is no part of a word, each with its stand-in.
+_STAND_INS = {
+    r"[^\P{Z} ]|[\x{85}\x{200B}]": " ",
+    r"[\p{Pi}\p{Pf}\x{201A}\x{201E}]": '"',
+    r"[^\x00-\x7F\pL\pN\pM]": "*",
+}
+
 # Text is worked on in portions whose arrays stay in the processor's cache.
 _PORTION_BYTES = 1 << 19
 
@@ -69,6 +77,13 @@ class Words:
         return np.ndarray(len(self.data), "<u8", padded, strides=(1,))[places] & _LOW_BYTES[np.minimum(lengths, 8)]
 
 
+def folded(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, and with nothing beyond ASCII but letters, their marks and digits."""
+    for pattern, stand_in in _STAND_INS.items():
+        texts = pc.replace_substring_regex(texts, pattern, stand_in)
+    return pc.utf8_lower(texts)
+
+
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """For every place, a hash of the ``length`` values from there on, or of as many as are left."""
     sequences, covered = hashes.copy(), 1

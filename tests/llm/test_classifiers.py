@@ -65,6 +65,21 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, models, name):
     assert score(rows.limit(0), models[name]).count() == 0
 
 
+@pytest.mark.parametrize("name", CLASSIFIERS)
+def test_typographic_quotes_and_spaces_score_like_plain_ones(models, name):
+    texts = [text.split() for text, _ in CLASSIFIERS[name][0](random.Random(7), 50)]
+    plain = [" ".join(f'"{word}"' for word in text) for text in texts]
+    typeset = ["\N{NO-BREAK SPACE}".join(f"\u201c{word}\u201d" for word in text) for text in texts]
+    assert models[name].scores(pa.array(typeset)).tolist() == models[name].scores(pa.array(plain)).tolist()
+
+
+def test_any_mark_or_symbol_ends_a_word_and_no_letter_does(models):
+    joints = ["\N{EM DASH}", "\N{HORIZONTAL ELLIPSIS}", "\U0001f600", "\N{IDEOGRAPHIC SPACE}", "\N{ZERO WIDTH SPACE}"]
+    *joined, spaced = models["toxicity"].scores(pa.array([joint.join(INSULTS) for joint in [*joints, " "]]))
+    assert joined == [spaced] * len(joints)
+    assert spaced > 0.5 > models["toxicity"].scores(pa.array(["\xe4zorp\u044f"]))[0]
+
+
 def test_both_dictionaries_matter_and_the_end_of_a_long_text_is_read(spark, models):
     model, rng = models["toxicity"], random.Random(3)
     assert zstandard.ZstdCompressionDict(model.dictionaries.toxic).dict_id(), "it should come from the trainer"
