@@ -6,6 +6,16 @@ _GNU_NOTICE = (
     "later version."
 )
 
+_NO_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "promote products derived from this software without specific prior written permission."
+)
+
+# Clauses that many licenses have, each with the license to which it must be added to tell which one a file is.
+ADDED_CLAUSES = {_NO_ENDORSEMENT: "BSD-2-Clause"}
+
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 
 def _gnu(name: str, short_name: str, version: str, work: str = "program") -> tuple[str, ...]:
     return (
@@ -36,24 +46,21 @@ _WORDINGS = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:",
     ),
-    "BSD-3-Clause": (
-        "Licensed under the BSD 3-Clause License.",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-        "promote products derived from this software without specific prior written permission.",
-    ),
+    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.", _NO_ENDORSEMENT),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": ("This work is dedicated to the public domain under CC0 1.0 Universal.",),
+    "CC0-1.0": ("This work is dedicated to the public domain under CC0 1.0 Universal.", "CC0 1.0 Universal"),
     "GPL-2.0": _gnu("GNU General Public License", "GPL", "2"),
     "GPL-3.0": _gnu("GNU General Public License", "GPL", "3"),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "LGPL", "2", "library"),
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "LGPL", "2.1", "library"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "LGPL", "3", "library"),
     "MIT": (
@@ -74,5 +81,5 @@ _WORDINGS = {
 }
 
 TEMPLATES = {name: (*wordings, f"SPDX-License-Identifier: {name}") for name, wordings in _WORDINGS.items()} | {
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved.", "Copyright (c). All rights reserved.")
+    RIGHTS_RESERVED: ("All rights reserved.", "Copyright (c). All rights reserved.")
 }

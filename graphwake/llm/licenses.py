@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphwake.llm.frames import lasting, looked_up, workspace
-from graphwake.llm.license_templates import TEMPLATES
+from graphwake.llm.license_templates import ADDED_CLAUSES, RIGHTS_RESERVED, TEMPLATES
 from graphwake.operators.frames import computed_once
 from graphwake.operators.joins import skew_join
 from graphwake.storage.scratch import Scratch
@@ -26,6 +26,9 @@ _BLANK_LINE = r"\n[^\p{L}\p{N}]*\n"
 # A stop with any closing marks and a space after it, but not that of "v. 2.0"; or a full-width stop.
 _SENTENCE_END = r"[.!?](?<!\b[vV]\.)[^\p{L}\p{N}\s\h.!?]*+[\s\h]|[\u3002\uff01\uff1f]"
 _TERM = r"[\p{L}\p{N}]++(?:(?<=\d)\.\d++)?"
+_VERSION_TERM = r"^v?(\d\d?(?:\.\d*[1-9])?)(?:\.0)?$"
+_TITLE_VERSION = r"(?i)licen[cs]e\W++version\W++(\d++(?:\.\d++)?)"
+_NEGATIONS = ["neither", "never", "no", "nor", "not"]
 
 
 def scan_licenses(
@@ -38,14 +41,21 @@ def scan_licenses(
     ``threshold``. Of a file's matches the one with the most telling words counts, so a license's text outweighs an
     "All rights reserved" above it. Ties go to the license whose name comes last.
 
+    Licenses quote each other, and a cosine overlooks the one word that matters. So a passage doesn't match if it has
+    a negation that the template lacks, or only other version numbers. A license file matches no license of another
+    version than the one in its title, and none of which it has only an added clause. A mere reservation of rights
+    neither hides an inherited license nor stands for an unknown one that has a title.
+
     origin is 'header' for a file that names its license, 'license_file' for a license file itself, and 'inherited'
     for a file below one; license_path is the file that says so. A license file that matches nothing is
     NOASSERTION and still hides those above it. Where nothing applies, all four are null. A null or empty text can
     only inherit; a file with a null repository or path can't. Repeated rows are each answered alike. Columns named
-    like the results are replaced and all others kept.
+    like the results are replaced and all others kept. No rows give none.
     """
     repository, path, text = (F.col(name).cast("string") for name in ("repository", "path", "text"))
-    file = F.struct(repository.alias("repository"), path.alias("path"), F.xxhash64(text).alias("version"))
+    title_version = _version(F.when(path.rlike(_LICENSE_FILE), F.regexp_extract(text, _TITLE_VERSION, 1)))
+    identity = repository.alias("repository"), path.alias("path"), F.xxhash64(text).alias("digest")
+    file = F.struct(*identity, title_version.alias("title_version"))
     directory = F.when(repository.isNotNull() & path.isNotNull(), _place(repository, _directories(path)))
 
     with workspace(files.sparkSession) as scratch:
@@ -54,7 +64,9 @@ def scan_licenses(
 
     rows, own = looked_up(files, file, stated)
     rows, above = looked_up(rows, directory, inherited)
-    finding = F.coalesce(F.col(own)["finding"], F.col(above)["finding"])
+    own_finding = F.col(own)["finding"]
+    is_mere_reservation = (own_finding["license"] == RIGHTS_RESERVED) & (own_finding["origin"] == "header")
+    finding = F.coalesce(F.when(~is_mere_reservation, own_finding), F.col(above)["finding"], own_finding)
     results = {name: finding[name] for name in ("license", "origin", "similarity", "license_path")}
     return rows.withColumns(results).drop(own, above)
 
@@ -68,16 +80,43 @@ def _stated(texts: DataFrame, templates: Mapping[str, Sequence[str]], threshold:
     blocks = F.array_append(F.split("text", _BLANK_LINE), F.when(is_license_file, F.col("text")))
     passages = _promising(texts.select("key", F.explode(blocks).alias("block")), vectors, threshold)
     passages = scratch.store(passages.select("key", "terms", F.md5(F.array_join("terms", " ")).alias("passage")))
+    clauses = [number for number, (_, wording) in enumerate(wordings) if wording in ADDED_CLAUSES]
 
     # The same notice stands in countless files, and is compared once.
     matches = _best_templates(passages.select("passage", "terms").distinct(), vectors, len(wordings))
-    matches = skew_join(passages.drop("terms"), matches.where(F.col("match.similarity") >= threshold), "passage")
+    matches = skew_join(passages, matches.where(F.col("match.similarity") >= threshold), "passage").where(_agrees())
     unmatched = F.expr(f"named_struct('evidence', 0D, 'license', '{UNRECOGNIZED}', 'similarity', NULL)")
-    candidates = matches.select("key", "match").union(texts.where(is_license_file).select("key", unmatched))
+    stands_alone = ~is_license_file.eqNullSafe(True) | ~F.col("template").isin(clauses)
+    candidates = matches.select("key", "match", stands_alone.alias("stands_alone"))
+    candidates = candidates.union(texts.where(is_license_file).select("key", unmatched, F.lit(True)))
+    has_base = F.bool_or(F.col("match.license").isin(*ADDED_CLAUSES.values()))
+    best = F.when(has_base, F.max("match")).otherwise(F.max(F.when(F.col("stands_alone"), F.col("match"))))
 
     origin = F.when(is_license_file, "license_file").otherwise("header")
     finding = F.struct("match.*", origin.alias("origin"), F.col("key.path").alias("license_path"))
-    return candidates.groupBy("key").agg(F.max("match").alias("match")).select("key", finding.alias("finding"))
+    return candidates.groupBy("key").agg(best.alias("match")).select("key", finding.alias("finding"))
+
+
+def _agrees() -> Column:
+    """Whether a passage, and the title of its file, agree with the matched template in negations and versions."""
+    own, wanted, title = _marks(F.col("terms")), F.col("marks"), F.col("key.title_version")
+    has_both_versions = (F.size(own["versions"]) > 0) & (F.size(wanted["versions"]) > 0)
+    version_of_license = _version(F.regexp_extract("match.license", r"-(\d+\.\d+)$", 1))
+    return (
+        (F.size(F.array_except(own["negations"], wanted["negations"])) == 0)
+        & (~has_both_versions | F.arrays_overlap(own["versions"], wanted["versions"]))
+        & F.coalesce(title == version_of_license, title.isNull() | (F.col("match.license") != RIGHTS_RESERVED))
+    )
+
+
+def _marks(terms: Column) -> Column:
+    versions = F.array_compact(F.transform(terms, _version))
+    return F.struct(F.array_intersect(terms, F.lit(_NEGATIONS)).alias("negations"), versions.alias("versions"))
+
+
+def _version(term: Column) -> Column:
+    """The version that a term such as 'v3' or '3.0' names, in one spelling; null for any other term."""
+    return F.nullif(F.regexp_extract(term, _VERSION_TERM, 1), F.lit(""))
 
 
 def _passages(block: Column) -> Column:
@@ -101,7 +140,7 @@ def _rarest(template_count: int) -> float:
 
 
 def _template_vectors(spark: SparkSession, wordings: list[tuple[str, str]]) -> DataFrame:
-    """One row per template and term: template, license, term, idf, weight (of a unit vector) and norm."""
+    """One row per template and term: template, license, marks, term, idf, weight (of a unit vector) and norm."""
     names, texts = (F.lit([wording[part] for wording in wordings]).cast("array<string>") for part in (0, 1))
     number = F.col("id").cast("int")
     templates = spark.range(len(wordings), numPartitions=1).select(
@@ -110,10 +149,10 @@ def _template_vectors(spark: SparkSession, wordings: list[tuple[str, str]]) -> D
     idf = _rarest(len(wordings)) - F.log1p(F.count("*").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     return (
-        _term_frequencies(templates, "template", "license")
+        _term_frequencies(templates.withColumn("marks", _marks(F.col("terms"))), "template", "license", "marks")
         .withColumn("idf", idf)
         .withColumn("norm", F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
-        .select("template", "license", "term", "idf", (weight / F.col("norm")).alias("weight"), "norm")
+        .select("template", "license", "marks", "term", "idf", (weight / F.col("norm")).alias("weight"), "norm")
     )
 
 
@@ -153,8 +192,8 @@ def _promising(blocks: DataFrame, vectors: DataFrame, threshold: float) -> DataF
 
 
 def _best_templates(passages: DataFrame, vectors: DataFrame, template_count: int) -> DataFrame:
-    """Each passage's most similar template, as match (evidence, license, similarity)."""
-    # Both broadcasts hold the terms of the templates, which were given as a Python value.
+    """Each passage's most similar template, with its marks and the match (evidence, license, similarity)."""
+    # The broadcasts hold the terms of the templates, which were given as a Python value.
     rarities = F.broadcast(vectors.select("term", "idf").distinct())
     value = F.col("tf") * F.coalesce("idf", F.lit(_rarest(template_count)))
     weighted = _term_frequencies(passages, "passage").join(rarities, "term", "left")
@@ -166,7 +205,9 @@ def _best_templates(passages: DataFrame, vectors: DataFrame, template_count: int
         .agg(F.round(F.sum(F.col("value") * F.col("weight")), 9).alias("similarity"))
     )
     match = F.struct(F.round(F.col("similarity") * F.col("norm"), 6).alias("evidence"), "license", "similarity")
-    return cosines.groupBy("passage").agg(F.max_by(match, F.struct("similarity", "license", "template")).alias("match"))
+    best = F.max(F.struct("similarity", "license", "template", match.alias("match"))).alias("best")
+    chosen = cosines.groupBy("passage").agg(best).select("passage", "best.template", "best.match")
+    return chosen.join(F.broadcast(vectors.select("template", "marks").distinct()), "template")
 
 
 def _directories(path: Column) -> Column:
