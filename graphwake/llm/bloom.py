@@ -1,7 +1,7 @@
 """A blocked Bloom filter, built and probed with DataFrame functions alone.
 
 The filter is a table of 512-bit blocks. A value belongs to one block and sets one bit in each of its eight words,
-so a probe is a single join on the block's number, whether the filter is broadcast or too large for that.
+so a probe is a single broadcast join on the block's number. No probed row is ever shuffled.
 """
 
 import math
@@ -12,11 +12,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphwake.llm.frames import lasting, looked_up
+from graphwake.llm.frames import lasting, looked_up, spare_name
+from graphwake.operators.frames import stacked
+from graphwake.storage.scratch import Scratch
 
 _WORDS = 8
 
-# Up to so many blocks, of 64 bytes each, are broadcast. At 16 bits a value they hold 16 million values.
+# Up to so many blocks, of 64 bytes each, are broadcast at once. At 16 bits a value they hold 16 million values.
 _BROADCAST_BLOCKS = 1 << 19
 
 
@@ -33,9 +35,27 @@ class BlockedBloomFilter:
         return cls(lasting(rows.groupBy(_block(value, size).alias("key")).agg(words.alias("words"))), size)
 
     def probed(self, rows: DataFrame, value: Column, flag: str) -> DataFrame:
-        """Add the column ``flag``, which is true for every value that is in the filter, and for a few others."""
-        blocks = F.broadcast(self.blocks) if self.size <= _BROADCAST_BLOCKS else self.blocks
-        rows, found = looked_up(rows, _block(value, self.size), blocks)
+        """Add the column ``flag``, which is true for every value that is in the filter, and for a few others.
+
+        A filter too large for one broadcast is cut into slices. Each task then files its rows by slice, and the
+        slices are probed one after the other, so that an executor holds only one at a time.
+        """
+        if (slices := math.ceil(self.size / _BROADCAST_BLOCKS)) == 1:
+            return self._probed_in(self.blocks, rows, value, flag)
+        number = spare_name(rows, "slice")
+        numbered = rows.withColumn(number, (_block(value, self.size) % slices).cast("int"))
+        with Scratch(rows.sparkSession) as scratch:
+            numbered.write.partitionBy(number).parquet(path := scratch.new_folder().path)
+            filed = rows.sparkSession.read.schema(numbered.schema).parquet(path)
+
+            def probed_slice(own: int) -> DataFrame:
+                blocks, share = self.blocks.where(F.col("key") % slices == own), filed.where(F.col(number) == own)
+                return lasting(self._probed_in(blocks, share.drop(number), value, flag))
+
+            return stacked(*map(probed_slice, range(slices)))
+
+    def _probed_in(self, blocks: DataFrame, rows: DataFrame, value: Column, flag: str) -> DataFrame:
+        rows, found = looked_up(rows, _block(value, self.size), F.broadcast(blocks))
         are_set = (F.col(found)["words"][word].bitwiseAND(_bit(value, word)) != 0 for word in range(_WORDS))
         passes = reduce(operator.and_, are_set, F.col(found).isNotNull() & value.isNotNull())
         return rows.withColumn(flag, passes).drop(found)

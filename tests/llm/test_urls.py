@@ -69,7 +69,7 @@ def test_the_filter_misses_nothing_and_passes_few_others(spark):
     assert passed[True] == 10_000 and 0 < passed[False] < 150
 
 
-@pytest.mark.parametrize("broadcast_blocks", [0, 1000])
+@pytest.mark.parametrize("broadcast_blocks", [2, 1000])
 def test_the_exact_join_clears_false_hits_without_python(spark, monkeypatch, many_partitions, broadcast_blocks):
     monkeypatch.setattr(bloom, "_BROADCAST_BLOCKS", broadcast_blocks)
     pages = numbered_urls(spark, 3000)
@@ -77,6 +77,7 @@ def test_the_exact_join_clears_false_hits_without_python(spark, monkeypatch, man
     assert bag(judged.where(F.col("verdict") == BLOCK).select("id")) == Counter((n,) for n in range(0, 3000, 3))
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert judged.count() == 3000 and "ShuffledHashJoin" in plan and "Python" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2, "only the list and the possible hits are shuffled"
 
 
 def test_clashing_columns_a_very_long_url_and_empty_tables(spark):
