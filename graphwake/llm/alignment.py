@@ -7,25 +7,28 @@ empty result. No text is shuffled.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphwake.llm.arrays import run_sums
-from graphwake.llm.frames import lasting, workspace
-from graphwake.llm.token_links import AlignedTexts, Aligner, sizes_of
+from graphwake.llm.arrays import binary_array, run_sums
+from graphwake.llm.frames import SMALL_FILES, lasting, workspace
+from graphwake.llm.token_links import AlignedTexts, Aligner, joined_bytes, sizes_of
 from graphwake.llm.words import in_portions, portions
 from graphwake.operators.joins import skew_join
+from graphwake.session import defaults_for_now
 
 # So much text shares one table of distinct words.
-_TABLE_BYTES = 32 << 20
+_TABLE_BYTES = 8 << 20
 
 _LISTS = ("a_ids", "b_ids", "a_group_sizes", "b_group_sizes", "link_a", "link_b", "link_weights")
 _COUNTED = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_group_sizes", "n_links": "link_a"}
+_SUMS = ["n_best", "count_sum"]
 
 
 def align_tokens(
@@ -69,73 +72,110 @@ def alignment_report(
     id_column: str = "doc_id",
     text_column: str = "text",
     broadcast_pairs: int = 1 << 22,
+    kept_of_groups: Callable[[Column], Column] = lambda groups: groups,
 ) -> DataFrame:
     """How each document is aligned, and how usual its links are in the corpus.
 
     The columns are the id; n_a, n_b, n_groups and n_links; n_best, its links whose count (see ``link_counts``) is the
     highest that their B id has, ties included; count_sum, the sum of its links' counts; and groups, the ids of each
-    group in the form ``a1,a2|b1;a3|b2,b3``.
+    group in the form ``a1,a2|b1;a3|b2,b3``, or what ``kept_of_groups`` makes of that text.
 
-    The corpus is aligned once to count and once more to report, which is cheaper than storing its links. The counts
-    go to the executors in slices of about ``broadcast_pairs`` at most. Each further slice takes a further pass.
+    Tokenizing is most of the cost, so it is done once, and each document's links are stored as packed pairs of ids
+    until the application ends. Their counts go to the executors in slices of about ``broadcast_pairs`` at most, and
+    each slice takes one pass over the stored links.
     """
-    context = documents.sparkSession.sparkContext
-    shared, zero = context.broadcast(aligner), F.lit(0).cast("long")
-    texts = _texts(documents, id_column, text_column).withColumns({"n_best": zero, "count_sum": zero})
-    with workspace(documents.sparkSession) as scratch:
-        counts = scratch.store(link_counts(texts, aligner))
+    spark, packing = documents.sparkSession, _PairPacking(len(aligner.a.spellings), len(aligner.b.spellings))
+    summaries = _summarized(_texts(documents, id_column, text_column), spark.sparkContext.broadcast(aligner), packing)
+    zeros = dict.fromkeys(_SUMS, F.lit(0).cast("long"))
+    with workspace(spark) as scratch, defaults_for_now(spark, SMALL_FILES):
+        summaries = lasting(summaries.withColumns({"groups": kept_of_groups(F.col("groups")), **zeros}))
+        counts = scratch.store(_pair_counts(summaries, packing))
         highest = counts.groupBy("b_id").agg(F.max("count").alias("highest"))
         counts = scratch.store(skew_join(counts, highest, "b_id"))
         slices = max(1, math.ceil(counts.count() / broadcast_pairs))
 
         def known(number: int) -> Broadcast:
-            pairs = counts.where(F.pmod(F.xxhash64("a_id", "b_id"), F.lit(slices)) == number)
-            return context.broadcast(_PairCounts(pairs.toArrow()))
+            pairs = counts.where(F.pmod(F.xxhash64("pair"), F.lit(slices)) == number)
+            return spark.sparkContext.broadcast(_PairCounts(pairs.toArrow(), packing))
 
         for number in range(1, slices):
-            texts = lasting(_reported(texts, shared, some := known(number), is_last=False))
+            summaries = lasting(_with_sums(summaries, some := known(number)))
             some.destroy()
-        return _reported(texts, shared, known(0), is_last=True).withColumnRenamed("id", id_column)
+        return _with_sums(summaries, known(0)).select(F.col("id").alias(id_column), *_COUNTED, *_SUMS, "groups")
+
+
+class _PairPacking:
+    """A pair of ids as one number of as few bytes as two vocabularies allow, and a list of pairs as their bytes."""
+
+    def __init__(self, a_size: int, b_size: int):
+        self.b_size = b_size
+        self._type = np.min_scalar_type(a_size * b_size)
+
+    def packed(self, a_ids: np.ndarray, b_ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        return binary_array((a_ids.astype(np.int64) * self.b_size + b_ids).astype(self._type), sizes)
+
+    def unpacked(self, links: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pairs of all lists, end to end, and the size of each list."""
+        pairs = np.frombuffer(joined_bytes(links), self._type)
+        return pa.array(pairs), pc.binary_length(links).to_numpy() // self._type.itemsize
 
 
 class _PairCounts:
     """The counts of some pairs of ids, for lookup. Any other pair counts 0."""
 
-    def __init__(self, pairs: pa.Table):
-        keys = _pair_keys(pairs["a_id"].to_numpy(), pairs["b_id"].to_numpy())
-        order, counts = np.argsort(keys), pairs["count"].to_numpy()
-        self._keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self._counts = np.append(counts[order], 0)
-        self._is_best = np.append((counts == pairs["highest"].to_numpy())[order], False)
-
-    def of_words(self, aligned: AlignedTexts) -> dict[str, np.ndarray]:
-        keys = _pair_keys(*aligned.linked_ids())
-        places = np.searchsorted(self._keys, keys)
-        places[self._keys[places] != keys] = -1
-        links = sizes_of(aligned.words["link_a"])
-        return {
-            "n_best": run_sums(self._is_best[places].astype(np.int64), links),
-            "count_sum": run_sums(self._counts[places], links),
-        }
-
-
-def _reported(texts: DataFrame, aligner: Broadcast, counts: Broadcast, is_last: bool) -> DataFrame:
-    """Add one slice of the counts to n_best and count_sum. Only the last pass gives up the text for the groups."""
-    last_column = "groups" if is_last else "text"
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, pairs: pa.Table, packing: _PairPacking):
+        pairs, self._packing = pairs.sort_by("pair"), packing
+        self._pairs = np.append(pairs["pair"].to_numpy(), np.iinfo(np.int64).max)
+        self._counts = np.append(pairs["count"].to_numpy(), 0)
+        self._is_best = (self._counts == np.append(pairs["highest"].to_numpy(), -1)).astype(np.int64)
+
+    def sums(self, links: pa.Array) -> pa.Array:
+        pairs, sizes = self._packing.unpacked(links)
+        numbered = pairs.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy().astype(np.int64)
+        places = np.searchsorted(self._pairs, distinct)
+        places = np.where(self._pairs[places] == distinct, places, -1)[numbered.indices.to_numpy()]
+        sums = [run_sums(of_pairs[places], sizes) for of_pairs in (self._is_best, self._counts)]
+        return pa.StructArray.from_arrays(sums, _SUMS)
+
+
+def _summarized(texts: DataFrame, aligner: Broadcast, packing: _PairPacking) -> DataFrame:
+    """Each document's id, its numbers of tokens, groups and links, its ``groups`` and its packed ``links``."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, aligned in _aligned_batches(batches, aligner):
             sizes = {name: sizes_of(aligned.words[column]) for name, column in _COUNTED.items()}
-            shares, groups = counts.value.of_words(aligned), aligned.spelled_groups()
+            links, groups = packing.packed(*aligned.linked_ids(), sizes["n_links"]), aligned.spelled_groups()
             for rows in portions(batch["text"]):
-                given, some = batch[rows], aligned[rows]
-                columns = {name: some.totals(of_words) for name, of_words in sizes.items()}
-                columns |= {name: given[name].to_numpy() + some.totals(share) for name, share in shares.items()}
-                columns[last_column] = some.joined(groups, ";") if is_last else given["text"]
-                yield pa.record_batch({"id": given["id"], **columns})
+                some = aligned[rows]
+                numbers = {name: some.totals(of_words) for name, of_words in sizes.items()}
+                lists = {"groups": some.joined(groups, ";"), "links": some.joined(links, b"")}
+                yield pa.record_batch({"id": batch["id"][rows], **numbers, **lists})
 
-    numbers = (f"{name} long" for name in (*_COUNTED, "n_best", "count_sum"))
-    return texts.mapInArrow(report, ", ".join([_id_schema(texts), *numbers, f"{last_column} string"]))
+    schema = ", ".join([_id_schema(texts), *(f"{name} long" for name in _COUNTED), "groups string, links binary"])
+    return texts.mapInArrow(summarize, schema)
+
+
+def _pair_counts(summaries: DataFrame, packing: _PairPacking) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in portions(batch["links"], _TABLE_BYTES):
+                counted = pc.value_counts(packing.unpacked(batch["links"][rows])[0])
+                yield pa.record_batch([column.cast(pa.int64()) for column in counted.flatten()], ["pair", "count"])
+
+    partial_counts = summaries.select("links").mapInArrow(count, "pair long, count long")
+    counts = partial_counts.groupBy("pair").agg(F.sum("count").alias("count"))
+    return counts.withColumn("b_id", F.col("pair") % packing.b_size)
+
+
+def _with_sums(summaries: DataFrame, counts: Broadcast) -> DataFrame:
+    """Add one slice of the counts to n_best and count_sum."""
+
+    def sums(links: pa.Array) -> pa.Array:
+        return pa.concat_arrays([counts.value.sums(links[rows]) for rows in portions(links)])
+
+    shares = summaries.withColumn("shares", F.arrow_udf(sums, "n_best long, count_sum long")("links"))
+    return shares.withColumns({name: F.col(name) + F.col("shares")[name] for name in _SUMS}).drop("shares")
 
 
 def _aligned_batches(
@@ -145,10 +185,6 @@ def _aligned_batches(
         yield batch, aligner.value.aligned(batch["text"])
 
 
-def _pair_keys(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
-    return a_ids.astype(np.int64) << 32 | b_ids
-
-
 def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     text = F.try_validate_utf8(F.col(text_column).cast("string"))
     return documents.select(F.col(id_column).alias("id"), text.alias("text"))

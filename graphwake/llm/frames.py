@@ -15,6 +15,9 @@ from graphwake.storage.scratch import Scratch
 # Once a step is stored, nothing reads its shuffle files again, so they needn't wait for garbage collection.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# For stored steps that are about as large as the corpus.
+SMALL_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:

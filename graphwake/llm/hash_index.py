@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphwake.llm.arrays import list_array, ranges, run_starts
-from graphwake.llm.frames import workspace
+from graphwake.llm.frames import SMALL_FILES, workspace
 from graphwake.llm.words import in_portions
 from graphwake.operators.frames import stacked
 from graphwake.operators.joins import skew_join
@@ -43,8 +43,6 @@ _MOST_OWNERS = 100_000
 # Equal texts within so many bytes of a task's input travel as one lot.
 _LOT_BYTES = 16 << 20
 
-_SMALL_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
-
 _SCHEMAS = {
     "pages": "hash long, link int, bytes long, text string, lots array<long>, bucket long",
     "members": "hash long, link int, ids array<long>",
@@ -103,7 +101,7 @@ class HashIndex:
         texts = documents.select(F.col(id_column).cast("long").alias("id"), text.alias("text"))
         combine = partial(_lots, self.normalized, self.hash_of)
         addition = self.folder / f"{len(self._additions()) + 1:06d}.{uuid.uuid4().hex[:12]}"
-        with workspace(spark) as scratch, defaults_for_now(spark, _SMALL_FILES):
+        with workspace(spark) as scratch, defaults_for_now(spark, SMALL_FILES):
             lots = texts.mapInArrow(combine, "hash long, bytes long, text string, ids array<long>")
             lots = scratch.store(lots.withColumn("lot", F.monotonically_increasing_id()))
 

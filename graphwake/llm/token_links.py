@@ -101,7 +101,7 @@ class Aligner:
     def _encoded(self, words: pa.Array) -> Iterator[tuple[slice, list[list[int]] | None]]:
         """Runs of words with both tokenizers' ids. A word that may end in white space must be the last of its run."""
         ends = offsets_of(pc.binary_length(words).to_numpy())
-        data = _joined(words)
+        data = joined_bytes(words)
         is_open = ~_ends_in_non_space(np.frombuffer(data, np.uint8), ends[1:])
         cuts = np.union1d(np.r_[0 : len(words) : _CALL_WORDS, len(words)], np.flatnonzero(is_open) + 1).tolist()
         for start, stop in pairwise(cuts if self.by_word else range(len(words) + 1)):
@@ -114,8 +114,8 @@ class Aligner:
     def _ids(self, spaced: bytes) -> list[list[int]] | None:
         encoders, text = (self.a, self.b), spaced.decode()
         ids = [encoder.encode(text) for encoder in encoders]
-        spelled = (_joined(encoder.spellings.take(pa.array(own, pa.int32()))) for encoder, own in zip(encoders, ids))
-        return ids if all(data == spaced for data in spelled) else None
+        spelled = (encoder.spellings.take(pa.array(own, pa.int32())) for encoder, own in zip(encoders, ids))
+        return ids if all(joined_bytes(tokens) == spaced for tokens in spelled) else None
 
 
 @dataclass(frozen=True)
@@ -132,7 +132,7 @@ class AlignedTexts:
         """For each text, the sum of a number that is given for each distinct word."""
         return run_sums(of_words[self.texts.flatten().to_numpy()], sizes_of(self.texts))
 
-    def joined(self, of_words: pa.Array, separator: str) -> pa.Array:
+    def joined(self, of_words: pa.Array, separator: str | bytes) -> pa.Array:
         """For each text, the strings of its words in order."""
         return pc.binary_join(list_array(of_words.take(self.texts.flatten()), sizes_of(self.texts)), separator)
 
@@ -175,7 +175,7 @@ def sizes_of(lists: pa.ListArray) -> np.ndarray:
 def _words_of(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
     """The texts, each with a space before it, cut into words that begin with a space; and each text's words."""
     spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " ")).fill_null("")
-    data = np.frombuffer(_joined(spaced), np.uint8)
+    data = np.frombuffer(joined_bytes(spaced), np.uint8)
     text_starts = offsets_of(pc.binary_length(spaced).to_numpy())
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text_starts] = True
@@ -193,5 +193,5 @@ def _ends_in_non_space(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return (last > ord(" ")) & (second_last != _SPACE_LEAD_OF_TWO) & ~np.isin(third_last, _SPACE_LEADS_OF_THREE)
 
 
-def _joined(strings: pa.Array) -> bytes:
+def joined_bytes(strings: pa.Array) -> bytes:
     return pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings.cast(pa.binary())), b"")[0].as_py()

@@ -90,9 +90,11 @@ def test_an_addition_that_stops_before_its_directory_does_not_count(spark, outpu
 
 def test_odd_rows(spark):
     long = "Long " * 400_000
-    rows = [(1, None), (2, ""), (3, "Ab\xc9"), (4, "aB\xc9"), (5, "ab\xe9"), (6, "ab\xe9 "), (7, long), (8, long.lower())]
+    rows = [(1, None), (2, ""), (3, "Ab\xc9"), (4, "aB\xc9"), (5, "ab\xe9"), (6, "ab\xe9 ")]
+    rows += [(7, long), (8, long.lower())]
     rows += [(9, long + "!"), (10, "twice"), (10, "twice"), (None, "twice"), (None, "alone")]
-    table = with_clashing(documents(spark, [text for _, text in rows], [n for n, _ in rows]), "id", "hash", "key", "kept")
+    table = documents(spark, [text for _, text in rows], [n for n, _ in rows])
+    table = with_clashing(table, "id", "hash", "key", "kept")
     index = temporary_index(table)
     pairs = [(doc_id, keep_id, 2, doc_id == keep_id) for keep_id in (2, 4, 8) for doc_id in (keep_id - 1, keep_id)]
     singles = [(doc_id, doc_id, 1, True) for doc_id in (5, 6, 9)]
