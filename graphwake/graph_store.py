@@ -63,7 +63,7 @@ class GraphStore:
             if not changes.isEmpty():
                 self.changes.tidy()
                 self.changes.append(changes, f"refresh-{self.changes.next_serial()}")
-                self.graphs.merge(having_key_in(new, changes, "doc_uri"), changes)
+                self.graphs.merge(having_key_in(new, changes, "doc_uri").distinct(), changes)
 
     def report(self) -> DataFrame:
         """Each ``uri`` with its ``change`` in the last refresh that changed anything, and what is stored of it now."""

@@ -1,7 +1,7 @@
 -- Every transform response with its verdict and named fields.
 WITH attempts AS (
     SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS parsed
-    FROM transform_results
+    FROM (SELECT DISTINCT * FROM transform_results)
 ),
 shaped AS (
     SELECT *, list_distinct(json_type(parsed, '$[*]')) = ['OBJECT'] AS has_shape FROM attempts

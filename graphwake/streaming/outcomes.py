@@ -86,16 +86,17 @@ class OutcomeRecord:
             streams.removeListener(reporter)
 
     def _count(self, batch: str, steps: DataFrame, sinks: Sequence[Sink]) -> None:
-        counts, observation = outcome_counts(steps, [sink.name for sink in sinks]), Observation()
-        # One entry per sink and outcome, which comes back with the write and costs no further pass.
-        observed = counts.observe(observation, F.collect_set(F.struct("sink", "outcome", "steps")).alias("counts"))
-        entry = F.struct("outcome", "steps", "cascaded", "last_seq")
-        rows = observed.groupBy("sink").agg(F.collect_list(entry).alias("counts"))
+        entry, observation = F.struct("outcome", "steps", "cascaded", "last_seq"), Observation()
+        counts = outcome_counts(steps, [sink.name for sink in sinks])
+        rows = counts.groupBy("sink").agg(F.collect_list(entry).alias("counts"))
+        # One row per sink, which comes back with the write and costs no further pass.
+        rows = rows.observe(observation, F.collect_list(F.struct("sink", "counts")).alias("sinks"))
         self.table.tidy()
         serial = self.table.next_serial()
         self.table.append(rows.withColumns({"name": F.lit(batch), "serial": F.lit(serial)}), str(serial))
         for listener in self._listeners:
-            listener.unreported.extend(((batch, sink, outcome), n) for sink, outcome, n in observation.get["counts"])
+            for sink, own in observation.get["sinks"]:
+                listener.unreported.extend(((batch, sink, count.outcome), count.steps) for count in own)
 
 
 class _Reporter(StreamingQueryListener):

@@ -33,8 +33,8 @@ def test_each_batch_is_counted_once_across_a_stop_and_an_empty_one_keeps_its_num
 def test_the_running_stream_reports_its_arrivals_and_outcomes(spark, make_tables):
     events, reports = [update(1, "/a"), update(2, "/a b"), removal(3, "/a")], []
     folder = make_tables(sinks=[("recorder", "NO_CONTENT", "ALL", False)], triples=graph(A), change_events=events)
-    batch_outcomes_stream(spark, folder, cuts=[at(3)], publish=reports.append)
-    steps = {("seq-1-1", "recorder", "update"): 1, ("seq-2-2", "recorder", "remove"): 1}
+    batch_outcomes_stream(spark, folder, cuts=[at(2), at(3)], publish=reports.append)
+    steps = {("seq-1-1", "recorder", "update"): 1, ("seq-3-3", "recorder", "remove"): 1}
     assert [(report.messages, report.steps) for report in reports] == [(3, steps)]
 
 
