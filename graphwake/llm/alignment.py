@@ -8,12 +8,13 @@ empty result. No text is shuffled.
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphwake.llm.arrays import binary_array, run_sums
@@ -23,9 +24,16 @@ from graphwake.llm.words import in_portions, portions
 from graphwake.operators.joins import skew_join
 from graphwake.session import defaults_for_now
 
-# So much text shares one table of distinct words.
+# So much text shares one table of distinct words, or up to twice as much if Spark hands over larger batches.
 _TABLE_BYTES = 8 << 20
 
+# A document's links take twice the bytes of its text, so they are written, read and handed to Python in small lots.
+_SMALL_BATCHES = {
+    "parquet.block.size": str(8 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(_TABLE_BYTES),
+}
+
 _LISTS = ("a_ids", "b_ids", "a_group_sizes", "b_group_sizes", "link_a", "link_b", "link_weights")
 _COUNTED = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_group_sizes", "n_links": "link_a"}
 _SUMS = ["n_best", "count_sum"]
@@ -80,28 +88,37 @@ def alignment_report(
     highest that their B id has, ties included; count_sum, the sum of its links' counts; and groups, the ids of each
     group in the form ``a1,a2|b1;a3|b2,b3``, or what ``kept_of_groups`` makes of that text.
 
-    Tokenizing is most of the cost, so it is done once, and each document's links are stored as packed pairs of ids
-    until the application ends. Their counts go to the executors in slices of about ``broadcast_pairs`` at most, and
-    each slice takes one pass over the stored links.
+    Tokenizing is most of the cost, so it is done once, and each document's links are stored meanwhile as packed pairs
+    of ids. Their counts go to the executors in slices of about ``broadcast_pairs`` at most, and each slice takes one
+    pass over the stored links.
     """
     spark, packing = documents.sparkSession, _PairPacking(len(aligner.a.spellings), len(aligner.b.spellings))
-    summaries = _summarized(_texts(documents, id_column, text_column), spark.sparkContext.broadcast(aligner), packing)
-    zeros = dict.fromkeys(_SUMS, F.lit(0).cast("long"))
-    with workspace(spark) as scratch, defaults_for_now(spark, SMALL_FILES):
-        summaries = lasting(summaries.withColumns({"groups": kept_of_groups(F.col("groups")), **zeros}))
+    with workspace(spark) as scratch, defaults_for_now(spark, SMALL_FILES | _SMALL_BATCHES):
+        with _shared(spark, aligner) as shared:
+            summaries = _summarized(_texts(documents, id_column, text_column), shared, packing)
+            zeros = dict.fromkeys(_SUMS, F.lit(0).cast("long"))
+            summaries = scratch.store(summaries.withColumns({"groups": kept_of_groups(F.col("groups")), **zeros}))
         counts = scratch.store(_pair_counts(summaries, packing))
         highest = counts.groupBy("b_id").agg(F.max("count").alias("highest"))
         counts = scratch.store(skew_join(counts, highest, "b_id"))
-        slices = max(1, math.ceil(counts.count() / broadcast_pairs))
 
-        def known(number: int) -> Broadcast:
+        slices = max(1, math.ceil(counts.count() / broadcast_pairs))
+        for number in reversed(range(slices)):
             pairs = counts.where(F.pmod(F.xxhash64("pair"), F.lit(slices)) == number)
-            return spark.sparkContext.broadcast(_PairCounts(pairs.toArrow(), packing))
+            with _shared(spark, _PairCounts(pairs.toArrow(), packing)) as shared:
+                summed = _with_sums(summaries, shared, keeps_links=number > 0)
+                summaries = scratch.store(summed) if number else lasting(summed)
+    return summaries.select(F.col("id").alias(id_column), *_COUNTED, *_SUMS, "groups")
 
-        for number in range(1, slices):
-            summaries = lasting(_with_sums(summaries, some := known(number)))
-            some.destroy()
-        return _with_sums(summaries, known(0)).select(F.col("id").alias(id_column), *_COUNTED, *_SUMS, "groups")
+
+@contextmanager
+def _shared(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """A broadcast that the executors' Python workers let go of after the block."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
 
 
 class _PairPacking:
@@ -129,14 +146,14 @@ class _PairCounts:
         self._counts = np.append(pairs["count"].to_numpy(), 0)
         self._is_best = (self._counts == np.append(pairs["highest"].to_numpy(), -1)).astype(np.int64)
 
-    def sums(self, links: pa.Array) -> pa.Array:
+    def sums(self, links: pa.Array) -> list[np.ndarray]:
+        """For each list of links, how many are the best of their B id, and the sum of their counts."""
         pairs, sizes = self._packing.unpacked(links)
         numbered = pairs.dictionary_encode()
         distinct = numbered.dictionary.to_numpy().astype(np.int64)
         places = np.searchsorted(self._pairs, distinct)
         places = np.where(self._pairs[places] == distinct, places, -1)[numbered.indices.to_numpy()]
-        sums = [run_sums(of_pairs[places], sizes) for of_pairs in (self._is_best, self._counts)]
-        return pa.StructArray.from_arrays(sums, _SUMS)
+        return [run_sums(of_pairs[places], sizes) for of_pairs in (self._is_best, self._counts)]
 
 
 def _summarized(texts: DataFrame, aligner: Broadcast, packing: _PairPacking) -> DataFrame:
@@ -168,20 +185,24 @@ def _pair_counts(summaries: DataFrame, packing: _PairPacking) -> DataFrame:
     return counts.withColumn("b_id", F.col("pair") % packing.b_size)
 
 
-def _with_sums(summaries: DataFrame, counts: Broadcast) -> DataFrame:
+def _with_sums(summaries: DataFrame, counts: Broadcast, keeps_links: bool) -> DataFrame:
     """Add one slice of the counts to n_best and count_sum."""
+    schema = (summaries if keeps_links else summaries.drop("links")).schema
 
-    def sums(links: pa.Array) -> pa.Array:
-        return pa.concat_arrays([counts.value.sums(links[rows]) for rows in portions(links)])
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in (batch[rows] for rows in portions(batch["links"])):
+                shares = zip(_SUMS, counts.value.sums(some["links"]))
+                sums = {name: some[name].to_numpy() + share for name, share in shares}
+                yield pa.record_batch({name: sums.get(name, some[name]) for name in schema.names})
 
-    shares = summaries.withColumn("shares", F.arrow_udf(sums, "n_best long, count_sum long")("links"))
-    return shares.withColumns({name: F.col(name) + F.col("shares")[name] for name in _SUMS}).drop("shares")
+    return summaries.mapInArrow(add, schema)
 
 
 def _aligned_batches(
     batches: Iterator[pa.RecordBatch], aligner: Broadcast
 ) -> Iterator[tuple[pa.RecordBatch, AlignedTexts]]:
-    for batch in in_portions(batches, _TABLE_BYTES):
+    for batch in in_portions(batches, 2 * _TABLE_BYTES):
         yield batch, aligner.value.aligned(batch["text"])
 
 

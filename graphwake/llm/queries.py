@@ -105,9 +105,12 @@ def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two vocabularies cut each document: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256."""
-    report = alignment_report(read_table(spark, data_dir, "documents"), document_aligner())
-    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    return report.withColumn("groups_sha256", digest).drop("groups")
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    report = alignment_report(read_table(spark, data_dir, "documents"), document_aligner(), kept_of_groups=digest)
+    return report.withColumnRenamed("groups", "groups_sha256")
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
