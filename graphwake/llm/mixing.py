@@ -62,7 +62,8 @@ def mix(
 
     A null or negative token count is 0; such a row, an empty text for one, is drawn like any other but costs
     nothing, and a leaf without tokens gives no rows. Rows with the same id, or with none, tie in the order and are
-    drawn together. A column named like the epoch is replaced and all others kept. Partitioning changes nothing.
+    drawn together. A column named like the epoch is replaced and all others kept. Partitioning changes nothing, and
+    an empty table gives no rows.
     """
     plan = plan_mixture(documents, recipe, tokens, id_column).select(F.col("path").alias("key"), "epochs", "cut")
     rows, found = looked_up(documents, recipe.path(), plan)

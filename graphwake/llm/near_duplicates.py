@@ -53,7 +53,8 @@ def near_duplicate_classes(
     Texts are linked if the weighted Jaccard similarity of their bags of shingles reaches the threshold. Case and
     the kind of white space don't count. A text shorter than a shingle is linked to its equals only, and one that
     is null or has no words to nothing. Texts of any length are compared whole. Rows without an id are left out.
-    Rows that share an id are one document with the links of all its texts. Other columns are ignored.
+    Rows that share an id are one document with the links of all its texts. Other columns are ignored, and an empty
+    table gives no rows.
     """
     texts = _texts(documents, id_column, text_column)
     ids = texts.select("id", F.col("id").alias("class_id")).distinct()

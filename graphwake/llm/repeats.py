@@ -53,6 +53,7 @@ def remove_repeats(
     numbers (end excluded). Columns of these names are replaced and all others kept. A text that loses nothing is
     unchanged; null stays null and has no words. Texts of any length are taken whole. Every row is a document,
     whatever its id, null included, so repeated rows repeat each other. A tree seldom exceeds ``group_words`` words.
+    An empty table gives no rows.
     """
     text = F.col(text_column).cast("string")
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("version"))

@@ -65,7 +65,7 @@ def similar_vector_classes(
     Vectors are linked if their cosine, in double precision, reaches the threshold and their scopes are equal and
     not null. Equal vectors are always linked. One that is null, zero or has a null or non-finite component is
     linked to nothing. A shorter vector counts as padded with zeros. Rows without an id are left out, and of rows
-    that share an id the least usable one counts. Other columns are ignored.
+    that share an id the least usable one counts. Other columns are ignored, and an empty table gives no rows.
     """
     rows = _rows(vectors, id_column, vector_column, scope_column)
     with workspace(vectors.sparkSession) as scratch:
