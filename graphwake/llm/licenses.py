@@ -44,7 +44,8 @@ def scan_licenses(
     Licenses quote each other, and a cosine overlooks the one word that matters. So a passage doesn't match if it has
     a negation that the template lacks, or only other version numbers. A license file matches no license of another
     version than the one in its title, and none of which it has only an added clause. A mere reservation of rights
-    neither hides an inherited license nor stands for an unknown one that has a title.
+    neither hides an inherited license nor stands for an unknown one that has a title. Outside a license file a single
+    word is no notice.
 
     origin is 'header' for a file that names its license, 'license_file' for a license file itself, and 'inherited'
     for a file below one; license_path is the file that says so. A license file that matches nothing is
@@ -79,6 +80,7 @@ def _stated(texts: DataFrame, templates: Mapping[str, Sequence[str]], threshold:
     is_license_file = F.col("key.path").rlike(_LICENSE_FILE)
     blocks = F.array_append(F.split("text", _BLANK_LINE), F.when(is_license_file, F.col("text")))
     passages = _promising(texts.select("key", F.explode(blocks).alias("block")), vectors, threshold)
+    passages = passages.where(is_license_file | (F.size(F.array_distinct("terms")) > 1))
     passages = scratch.store(passages.select("key", "terms", F.md5(F.array_join("terms", " ")).alias("passage")))
     clauses = [number for number, (_, wording) in enumerate(wordings) if wording in ADDED_CLAUSES]
 
