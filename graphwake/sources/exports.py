@@ -79,7 +79,7 @@ def _entries(document: str) -> list[tuple[str | None, str | None, str]]:
     parser.StartElementHandler, parser.EndElementHandler = start, end
     parser.CharacterDataHandler, parser.StartDoctypeDeclHandler = add, refuse
     # The parser would take zero bytes for a sign of UTF-16. U+FFFE is just as illegal, and no sign of anything.
-    parser.Parse(document.replace("\0", "￾"), True)
+    parser.Parse(document.replace("\0", chr(0xFFFE)), True)
     return [(node, name, "".join(pieces)) for node, name, pieces in entries]
 
 
