@@ -7,11 +7,12 @@ hash lowest. Equal windows have equal anchors, and a *stretch* of consecutive wi
 1. Anchors are counted by their first words. One that shares them with no other can't lie in a repeat.
 2. Each other anchor is filed under its shortest prefix whose stretches fit into memory together: one word for
    rare beginnings, more for frequent ones. The prefixes are dealt to groups of even size.
-3. A task builds the subtree of each group from the words themselves. The leaves under an internal node that is
-   a window deep are the repeated windows. Hashes only route; they never decide what is equal.
+3. A task builds the subtree of each group from the words themselves, with every suffix up to the end of its
+   stretch. The internal nodes that are at least a window deep, and whose leaves don't all follow the same word, are
+   the maximal repeats. Hashes only route; they never decide what is equal.
 4. A prefix that is too frequent even at an anchor's full length is spread over several groups. Each passes on
    one leaf per distinct window, and these meet in a second tree, partitioned by prefixes of a whole window.
-5. A document's repeated windows are merged into maximal spans.
+5. A repeat that is longer than a stretch comes in overlapping parts, which are merged in each document.
 """
 
 import itertools
@@ -180,6 +181,54 @@ def suffix_subtree(symbols: np.ndarray, suffixes: np.ndarray, depth: int) -> tup
     return leaves, np.concatenate([[0], np.where(differs.any(axis=1), differs.argmax(axis=1), depth)])
 
 
+def maximal_repeat_depths(depths: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """For each leaf of a tree in array form, the depth of its deepest ancestor that is a maximal repeat, or 0.
+
+    ``before`` is the symbol in front of each leaf's suffix. An internal node can't be extended to the right, and not to
+    the left either if two of its leaves differ in that symbol. So the ancestor is where the leaf meets the nearest
+    leaf, on either side, that has another one.
+    """
+    changes = np.diff(before, prepend=before[:1]) != 0
+    steps = np.cumsum(changes) * (depths.max(initial=0) + 1)
+    leftwards = np.minimum.accumulate(depths - steps) + steps
+    rightwards = np.minimum.accumulate((np.append(depths[1:], 0) + steps)[::-1])[::-1] - steps
+    return np.maximum(leftwards, rightwards)
+
+
+class StretchTree:
+    """The tree of all suffixes, of at least ``window`` words, of distinct stretches.
+
+    Stretch i has ``sizes[i]`` such suffixes, numbered from ``firsts[i]`` on. For each suffix, ``repeat_words`` is the
+    length of the longest maximal repeat that it begins with, and ``window_nodes`` numbers its first window. A stretch
+    that has several ``copies`` is a maximal repeat as a whole.
+    """
+
+    def __init__(self, words: pa.ListArray, copies: np.ndarray, window: int):
+        lengths = words.value_lengths().to_numpy()
+        self.window, self.sizes = window, lengths - window + 1
+        self.firsts = offsets_of(self.sizes)[:-1]
+
+        # Every gap around the stretches has a symbol of its own, so no path agrees with another beyond its end.
+        starts, depth = 1 + offsets_of(lengths + 1), int(lengths.max()) + 1
+        symbols = len(words.values) + np.arange(starts[-1] + depth)
+        symbols[ranges(starts[:-1], lengths)] = words.values.dictionary_encode().indices.to_numpy()
+        suffixes = ranges(starts[:-1], self.sizes)
+        leaves, depths = suffix_subtree(symbols, suffixes, depth)
+
+        self.repeat_words, self.window_nodes = np.empty_like(leaves), np.empty_like(leaves)
+        self.window_nodes[leaves] = np.cumsum(depths < window)
+        self.repeat_words[leaves] = maximal_repeat_depths(depths, symbols[suffixes[leaves] - 1])
+        self.repeat_words[self.firsts[copies > 1]] = lengths[copies > 1]
+
+    def maximal_repeats(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Stretch, start and end of each occurrence of a maximal repeat that is a window long and lies in no other."""
+        deep = np.flatnonzero(self.repeat_words >= self.window)
+        stretches = owners_of(self.sizes)[deep]
+        starts = deep - self.firsts[stretches]
+        outermost = run_starts(np.maximum.accumulate(deep + self.repeat_words[deep]))
+        return stretches[outermost], starts[outermost], (starts + self.repeat_words[deep])[outermost]
+
+
 def _tree_leaves(stretches: DataFrame, window: int) -> DataFrame:
     """Build each group's subtree. Gives key, start and end of repeats, and also the text of leaves passed on."""
 
@@ -187,28 +236,24 @@ def _tree_leaves(stretches: DataFrame, window: int) -> DataFrame:
         # Equal stretches are put into the tree once.
         distinct = group["text"].combine_chunks().dictionary_encode()
         kinds, words = distinct.indices.to_numpy(), pc.ascii_split_whitespace(distinct.dictionary)
-        sizes = words.value_lengths().to_numpy() - window + 1
-        suffixes = ranges(words.offsets.to_numpy()[:-1], sizes)
-        leaves, depths = suffix_subtree(words.values.dictionary_encode().indices.to_numpy(), suffixes, window)
-        node_of_suffix = np.empty_like(leaves)
-        node_of_suffix[leaves] = np.cumsum(depths < window)
-
-        rows, starts = owners_of(sizes[kinds]), ranges(group["start"].to_numpy(), sizes[kinds])
-        suffix_of_window = ranges(offsets_of(sizes)[kinds], sizes[kinds])
-        nodes = node_of_suffix[suffix_of_window]
-        repeated = np.flatnonzero(np.bincount(nodes)[nodes] > 1)
-        runs = run_starts(rows[repeated], repeated - np.arange(len(repeated)))
-
-        spread = np.flatnonzero(group["is_spread"].to_numpy()[rows])
-        passed_on = spread[np.unique(nodes[spread], return_index=True)[1]]
-        lengths = np.full(len(passed_on), window)
-        spelled = list_array(words.values.take(ranges(suffixes[suffix_of_window[passed_on]], lengths)), lengths)
-
-        reported = np.concatenate([repeated[runs], passed_on])
-        ends = starts[reported] + np.concatenate([np.diff(runs, append=len(repeated)) + window - 1, lengths])
-        texts = pa.concat_arrays([pa.nulls(len(runs), pa.string()), pc.binary_join(spelled, " ")])
-        keys = group["key"].take(rows[reported])
-        return pa.table({"key": keys, "start": starts[reported], "end": ends, "text": texts})
+        tree = StretchTree(words, np.bincount(kinds), window)
+
+        def reported(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, texts: pa.Array) -> pa.Table:
+            keys, origins = group["key"].take(rows), group["start"].to_numpy()[rows]
+            return pa.table({"key": keys, "start": origins + starts, "end": origins + ends, "text": texts})
+
+        owners, starts, ends = tree.maximal_repeats()
+        counts = np.bincount(owners, minlength=len(words))
+        found = ranges(offsets_of(counts)[kinds], counts[kinds])
+        repeats = reported(owners_of(counts[kinds]), starts[found], ends[found], pa.nulls(len(found), pa.string()))
+
+        sizes = tree.sizes[kinds] * group["is_spread"].to_numpy()
+        rows, starts = owners_of(sizes), ranges(0, sizes)
+        chosen = np.unique(tree.window_nodes[tree.firsts[kinds[rows]] + starts], return_index=True)[1]
+        rows, starts, lengths = rows[chosen], starts[chosen], np.full(len(chosen), window)
+        spelled = words.values.take(ranges(words.offsets.to_numpy()[kinds[rows]] + starts, lengths))
+        passed_on = reported(rows, starts, starts + window, pc.binary_join(list_array(spelled, lengths), " "))
+        return pa.concat_tables([repeats, passed_on])
 
     return stretches.groupBy("group").applyInArrow(search, _after_key(stretches, "start long, end long, text string"))
 

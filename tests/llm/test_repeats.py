@@ -4,16 +4,18 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import permutations
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from graphwake.llm import queries, repeats
-from graphwake.llm.repeats import remove_repeats, suffix_subtree
+from graphwake.llm.repeats import StretchTree, remove_repeats, suffix_subtree
 from graphwake.llm.statements import REPEATED_PASSAGES_SQL
 from graphwake.llm.words import WORD_PATTERN
 from tests.llm.corpus import documents, edited, prose, with_clashing, words
@@ -58,6 +60,23 @@ def test_a_subtree_has_its_leaves_in_order_with_their_branching_depths(symbols):
     assert depths.tolist() == [0, *(len(os.path.commonprefix(pair)) for pair in zip(paths, paths[1:]))]
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.text("abc", min_size=3, max_size=14), min_size=1, max_size=6), st.integers(1, 3))
+def test_deep_nodes_give_the_maximal_repeats_of_comparing_all_suffixes(texts, window):
+    places = [(number, start) for number, text in enumerate(texts) for start in range(len(text))]
+    occurrences = set()
+    for (one, start), (other, other_start) in permutations(places, 2):
+        length = len(os.path.commonprefix([texts[one][start:], texts[other][other_start:]]))
+        if length >= window and not (start and other_start and texts[one][start - 1] == texts[other][other_start - 1]):
+            occurrences.add((texts[one], start, start + length))
+    inner = {a for a, b in permutations(occurrences, 2) if a[0] == b[0] and b[1] <= a[1] and a[2] <= b[2]}
+
+    distinct, copies = zip(*Counter(texts).items())
+    tree = StretchTree(pa.array([list(text) for text in distinct]), np.array(copies), window)
+    found = [(distinct[stretch], start, end) for stretch, start, end in zip(*tree.maximal_repeats())]
+    assert sorted(found) == sorted(occurrences - inner)
+
+
 @pytest.mark.parametrize(("window", "group_words"), [(35, 1_000_000), (35, 500), (3, 500), (1, 10_000), (70, 10_000)])
 def test_removed_words_are_those_of_counting_all_windows(spark, many_partitions, window, group_words):
     texts = tangled_texts()
