@@ -61,15 +61,36 @@ def xml_subject() -> Column:
 
 
 def xml_property() -> Column:
-    local_name = F.regexp_extract("p", _XML_LOCAL_NAME, 0)
-    namespace = F.left("p", F.length("p") - F.length(local_name))
     annotation = F.coalesce(
         _attribute("xml:lang", F.col("o_lang")), _attribute("rdf:datatype", F.col("o_datatype")), F.lit("")
     )
-    literal = _text(annotation, ">", _escaped(F.col("o"), _XML_ESCAPES), "</p:", local_name, ">")
-    link = _text(_xml_node("o", "rdf:resource"), "/>")
-    rest = F.when(F.col("o_kind") == terms.LITERAL, literal).otherwise(link)
-    return _text("    <p:", local_name, _attribute("xmlns:p", namespace), rest, "\n")
+    literal = _text(annotation, ">", _escaped(F.col("o"), _XML_ESCAPES), xml_end_tag(F.col("p")))
+    link = _text(_xml_node("o", "rdf:resource"), "/>\n")
+    return _text("    ", _xml_tag(F.col("p")), F.when(F.col("o_kind") == terms.LITERAL, literal).otherwise(link))
+
+
+def xml_element_type() -> Column:
+    """The type that a triple gives its subject, if the subject's element can be named after it."""
+    is_typing = (F.col("p") == f"{RDF_NAMESPACE}type") & (F.col("o_kind") == terms.URI)
+    return F.when(is_typing & F.col("o").rlike(_XML_LOCAL_NAME) & ~F.col("o").startswith(RDF_NAMESPACE), F.col("o"))
+
+
+def xml_subject_name() -> Column:
+    return _xml_node("s", "rdf:about")
+
+
+def xml_start_tag(uri: Column, attributes: Column | str = "") -> Column:
+    """The line that opens an element named after a predicate or type."""
+    return _text(_xml_tag(uri), attributes, ">\n")
+
+
+def xml_end_tag(uri: Column) -> Column:
+    return _text("</p:", F.regexp_extract(uri, _XML_LOCAL_NAME, 0), ">\n")
+
+
+def _xml_tag(uri: Column) -> Column:
+    local_name = F.regexp_extract(uri, _XML_LOCAL_NAME, 0)
+    return _text("<p:", local_name, _attribute("xmlns:p", F.left(uri, F.length(uri) - F.length(local_name))))
 
 
 def _text(*pieces: Column | str) -> Column:

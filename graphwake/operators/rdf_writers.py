@@ -8,18 +8,25 @@ columns with ``section``, ``slot`` and ``text``.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphwake.functions import rdf_text
-from graphwake.functions.rdf_terms import TRIPLE_COLUMNS
+from graphwake.functions.rdf_terms import BLANK_NODE, TRIPLE_COLUMNS
+from graphwake.operators.joins import skew_join
+from graphwake.operators.nesting import nested_subjects, node_name
 
 # The sections of a file sort in this order. Each subject has a section of its own.
 _HEAD, _BODY, _FOOT = "0", "1", "2"
 
+# Ends the section that closes a subject, which so sorts after those of the subjects inside it.
+_AFTER_NESTED = "\x02"
+
+_XML_FRAME = {_HEAD: rdf_text.XML_START, _FOOT: rdf_text.XML_END}
+
 
 class Slot(IntEnum):
     """What a piece is, and its place within its section."""
@@ -42,8 +49,47 @@ def turtle_pieces(graphs: DataFrame) -> DataFrame:
 
 def rdf_xml_pieces(graphs: DataFrame) -> DataFrame:
     """One description element per subject. Every triple must pass ``rdf_text.fits_rdf_xml``."""
-    frame = {_HEAD: rdf_text.XML_START, _FOOT: rdf_text.XML_END}
-    return _by_subject(graphs, rdf_text.xml_subject(), rdf_text.xml_property(), rdf_text.XML_SUBJECT_END, frame)
+    return _by_subject(graphs, rdf_text.xml_subject(), rdf_text.xml_property(), rdf_text.XML_SUBJECT_END, _XML_FRAME)
+
+
+def nested_rdf_xml_pieces(graphs: DataFrame, levels: int = 4) -> DataFrame:
+    """Abbreviated RDF/XML, which reads like a document. Every triple must pass ``rdf_text.fits_rdf_xml``.
+
+    A subject that only one triple points to is written inside that property, down to ``levels`` deep, and if it is a
+    blank node it needs no label there. An element is named after its subject's smallest type by the standard RDF
+    predicate. A triple that the layout so implies keeps its piece, without text.
+    """
+    file = _file_columns(graphs)
+    nested = nested_subjects(graphs, file, levels)
+    typed = graphs.select(*file, node_name("s").alias("node"), rdf_text.xml_element_type().alias("type"))
+    types = typed.dropna(subset="type").groupBy(*file, "node").agg(F.min("type").alias("type"))
+    inner = nested.select(*file, F.col("node").alias("object"), F.lit(True).alias("encloses"))
+
+    rows = graphs.groupingSets([graphs.columns, [*file, "s", "s_kind"], file], *graphs.columns).count()
+    rows = rows.withColumns({"node": node_name("s"), "object": node_name("o")})
+    for facts, key in ((nested, "node"), (types, "node"), (inner, "object")):
+        rows = skew_join(rows, facts, [*file, key], "left")
+
+    def line(text: Column, indent: int) -> Column:
+        return F.concat(F.repeat(F.lit(" "), 4 * F.zeroifnull("depth") + indent), text)
+
+    holds, rdf_type = F.col("holds"), F.col("type")
+    name = F.when(holds.isNotNull() & (F.col("s_kind") == BLANK_NODE), "").otherwise(rdf_text.xml_subject_name())
+    start = F.coalesce(rdf_text.xml_start_tag(rdf_type, name), F.concat(F.lit("<rdf:Description"), name, F.lit(">\n")))
+    end = F.coalesce(rdf_text.xml_end_tag(rdf_type), F.lit("</rdf:Description>\n"))
+    opening = F.concat_ws("", line(rdf_text.xml_start_tag(holds), 0), line(start, 2))
+    closing = F.concat_ws("", line(end, 2), line(rdf_text.xml_end_tag(holds), 0))
+    is_implied = F.col("encloses") | (rdf_text.xml_element_type() == rdf_type)
+    statement = F.when(is_implied, "").otherwise(line(rdf_text.xml_property(), 0))
+
+    section = F.concat_ws(" ", F.lit(_BODY), F.coalesce("trail", "node"))
+    after = F.concat(section, F.lit(_AFTER_NESTED))
+    pieces = (
+        F.when(F.col("p").isNotNull(), F.array(_piece(section, Slot.TRIPLE, statement)))
+        .when(F.col("s").isNull(), _frame_pieces(_XML_FRAME))
+        .otherwise(F.array(_piece(section, Slot.OPENING, opening), _piece(after, Slot.CLOSING, closing)))
+    )
+    return rows.select(*file, F.inline(pieces))
 
 
 def sole_pieces(files: DataFrame, text: Column) -> DataFrame:
@@ -64,10 +110,14 @@ def _by_subject(
     pieces = F.when(F.col("p").isNotNull(), F.array(_piece(section, Slot.TRIPLE, statement)))
     pieces = pieces.when(F.col("s").isNotNull(), around_subject)
     if frame:
-        pieces = pieces.otherwise(F.array(*(_piece(F.lit(at), Slot.FRAME, F.lit(text)) for at, text in frame.items())))
+        pieces = pieces.otherwise(_frame_pieces(frame))
     return rows.select(*file, F.inline(pieces))
 
 
+def _frame_pieces(frame: Mapping[str, str]) -> Column:
+    return F.array(*(_piece(F.lit(at), Slot.FRAME, F.lit(text)) for at, text in frame.items()))
+
+
 def _piece(section: Column, slot: Slot, text: Column) -> Column:
     return F.struct(section.alias("section"), F.lit(slot.value).alias("slot"), text.alias("text"))
 
@@ -94,5 +144,6 @@ NTRIPLES = RdfFormat(".nt", ntriples_pieces)
 TURTLE = RdfFormat(".ttl", turtle_pieces)
 N3 = RdfFormat(".n3", turtle_pieces)
 RDF_XML = RdfFormat(".rdf.xml", rdf_xml_pieces, rdf_text.fits_rdf_xml, rdf_text.XML_START + rdf_text.XML_END)
+NESTED_RDF_XML = replace(RDF_XML, pieces=nested_rdf_xml_pieces)
 
-RDF_FORMATS = {"ntriples": NTRIPLES, "turtle": TURTLE, "n3": N3, "rdf-xml": RDF_XML}
+RDF_FORMATS = {"ntriples": NTRIPLES, "turtle": TURTLE, "n3": N3, "rdf-xml": RDF_XML, "nested-rdf-xml": NESTED_RDF_XML}

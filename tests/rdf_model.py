@@ -1,5 +1,6 @@
 """Token-by-token readers of RDF text in plain Python, to compare the real readers and writers with."""
 
+import itertools
 import re
 from xml.etree import ElementTree
 
@@ -99,19 +100,30 @@ def read_turtle(body: str) -> set[tuple]:
 
 
 def read_rdf_xml(content: bytes) -> set[tuple]:
+    """Blank nodes without a label are called b0, b1 and so on, in the order of the text."""
+    triples, unlabelled = set(), itertools.count()
+
     def node(element, attribute: str) -> tuple | None:
         for name, kind in ((attribute, "uri"), ("nodeID", "bnode")):
             if (value := element.get(_RDF + name)) is not None:
                 return value, kind
         return None
 
-    triples = set()
-    for description in ElementTree.fromstring(content):
+    def uri(tag: str) -> str:
+        return tag[1:].replace("}", "")
+
+    def described(description) -> tuple:
+        subject = node(description, "about") or (f"b{next(unlabelled)}", "bnode")
+        if description.tag != _RDF + "Description":
+            triples.add((*subject, uri(_RDF + "type"), uri(description.tag), "uri", None, None))
         for element in description:
-            predicate = element.tag[1:].replace("}", "")
-            value = node(element, "resource") or (element.text or "", "literal")
+            value = described(*element) if len(element) else node(element, "resource")
             annotations = element.get(_RDF + "datatype"), element.get("{http://www.w3.org/XML/1998/namespace}lang")
-            triples.add((*node(description, "about"), predicate, *value, *annotations))
+            triples.add((*subject, uri(element.tag), *(value or (element.text or "", "literal")), *annotations))
+        return subject
+
+    for description in ElementTree.fromstring(content):
+        described(description)
     return triples
 
 
