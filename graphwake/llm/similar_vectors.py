@@ -4,8 +4,10 @@ Every vector lives in its nearest cell and visits the cells next nearest. Two ve
 lives in the cell with the lower number, so each pair is met once at most and links can be counted where they are
 found. Tasks report counts and components, never pairs, so a group of n near copies gives about n rows.
 
-The index only has to connect a class. A wide group spreads over more cells than a vector visits, so the members of
-each class that may lack a link are then all compared with each other, and its link counts are exact.
+A wide group of near copies spreads over more cells than a vector visits, so the index connects it but misses many
+of its links. A class that may lack a link therefore gets a few landmarks, drawn by their links, and all members near
+these are compared with each other. That takes in a dense group whole, but only a few short pieces of a long chain,
+whose links the index finds at its target recall.
 
 A group so large that comparing its members would outweigh all other work is a crowd (see ``crowds``). Its members
 are linked by their number alone, and go through the index only to meet the vectors outside it.
@@ -28,6 +30,7 @@ from graphwake.llm.frames import lasting, workspace
 from graphwake.llm.multi_index import ProductGrid, unit_rows
 from graphwake.llm.tiles import smallest_linked, tiled
 from graphwake.llm.vectors import as_matrix, is_finite
+from graphwake.operators.frames import stacked
 from graphwake.operators.joins import skew_join
 from graphwake.storage.scratch import Scratch
 
@@ -36,6 +39,9 @@ _CELL_VECTORS = 8
 _BLOCK_VECTORS = 1024
 _SAMPLES_PER_CENTROID = 16
 
+# The most landmarks that a class has.
+_LANDMARKS = 32
+
 _PLACE_TYPE = "struct<cells: array<int>, crowd: long, nearby_crowds: array<long>>"
 
 
@@ -43,8 +49,8 @@ _PLACE_TYPE = "struct<cells: array<int>, crowd: long, nearby_crowds: array<long>
 class Search:
     """The cosine that links two vectors, and the share of pairs at exactly that cosine to find.
 
-    A link is missed only if no chain of found links joins its ends. A recall of 1 misses none, and compares all
-    vectors of a scope for that. The codebooks are fitted on at most ``sample_values`` components.
+    A recall of 1 misses no link, and compares all vectors of a scope for that. The codebooks are fitted on at most
+    ``sample_values`` components.
     """
 
     threshold: float
@@ -181,14 +187,42 @@ def _places(distinct: DataFrame, search: Search) -> dict[str, Column]:
 def _within_classes(members: DataFrame, indexed: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """All links of members (id, links so far, component, copies) within their class, as rows (id, links) to add up.
 
-    A class whose members are all linked to each other lacks nothing. Any other is searched as a scope of one cell.
+    A class whose members are all linked to each other lacks nothing. In any other, the members near landmarks are
+    searched as a scope of one cell, and those links take the place of the ones that the index found among them.
     """
     is_complete = F.min(F.col("links") + F.col("copies")) == F.sum("copies")
-    members = skew_join(members, members.groupBy("component").agg(is_complete.alias("is_complete")), "component")
-    unsure = indexed.join(members.where("NOT is_complete").select("id", "component"), "id")
-    unsure = scratch.store(unsure.withColumns({"scope": F.col("component"), "cells": F.array(F.lit(0))}))
-    recounted = _verified(unsure, threshold).union(_within_crowds(unsure))
-    return members.where("is_complete").select("id", "links").union(recounted.select("id", "links"))
+    incomplete = members.groupBy("component").agg(is_complete.alias("is_complete")).where("NOT is_complete")
+    unsure = indexed.join(skew_join(members, incomplete, "component").select("id", "component", "links"), "id")
+    unsure = scratch.store(unsure.withColumn("scope", F.col("component")))
+    if unsure.isEmpty():
+        return members.select("id", "links")
+    dense = scratch.store(unsure.join(_near_landmarks(unsure, threshold), "id"))
+    recounted = _verified(dense.withColumn("cells", F.array(F.lit(0))), threshold).select("id", "links")
+    counted_before = _verified(dense, threshold).select("id", -F.col("links"))
+    return members.select("id", "links").union(recounted).union(counted_before)
+
+
+def _near_landmarks(members: DataFrame, threshold: float) -> DataFrame:
+    """The id of each member within twice the linking angle of a landmark of its component.
+
+    These are the landmarks' neighbours and all that those are linked to.
+    """
+    reach = math.cos(min(2 * math.acos(np.clip(threshold, -1, 1)), math.pi))
+
+    def near(tile: pa.Table) -> pa.Table:
+        vectors, is_landmark = unit_rows(as_matrix(tile["vector"], np.float64)), tile["is_probe"].to_numpy()
+        return tile.select(["id"]).filter(~is_landmark & (vectors @ vectors[is_landmark].T >= reach).any(axis=1))
+
+    # The least of exponential draws wins in proportion to its rate.
+    draw = -F.log((F.pmod(F.xxhash64("id", "component"), 1 << 32) + 1) / (1 << 32)) / F.col("links")
+    lots = members.groupBy("component", F.pmod(F.xxhash64("id"), _LANDMARKS))
+    landmarks = lots.agg(F.min(F.struct(draw, "id"))["id"].alias("id"))
+    sides = [
+        side.select(F.col("component").alias("group"), "id", F.lit(is_probe).alias("is_probe"), F.lit(1).alias("load"))
+        for side, is_probe in ((landmarks, True), (members, False))
+    ]
+    tiles = tiled(stacked(*sides), _BLOCK_VECTORS).join(members.select("id", "vector"), "id")
+    return tiles.groupBy("group", "tile").applyInArrow(near, "id long").distinct()
 
 
 def _within_crowds(indexed: DataFrame) -> DataFrame:

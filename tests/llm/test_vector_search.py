@@ -167,6 +167,30 @@ def test_a_wide_group_that_a_fine_grid_splits_keeps_all_its_links(spark, monkeyp
     assert found == [(n, links[n], min(n, 4000), n <= 4000) for n in range(len(vectors))]
 
 
+def test_a_long_chain_is_not_compared_in_all_pairs_but_the_wide_group_on_it_is(spark):
+    rng = np.random.default_rng(9)
+    group = scattered(rng, 300, 0.95)
+    chain = [group[:1]]
+    for _ in range(8000):
+        chain.append(turned(rng, chain[-1], 0.95))
+    table = embeddings(spark, np.concatenate([group, *chain[1:]]))
+    members = table.selectExpr("vec_id id", "embedding vector", "0L component", "IF(vec_id < 300, 100, 2) links")
+    compared = {row.id for row in rows_of(similar_vectors._near_landmarks(members, 0.93))}
+    assert compared >= set(range(300)) and len(compared) < 300 + 20 * similar_vectors._LANDMARKS
+
+
+def test_the_embedding_job_reaches_its_recall_on_a_chain_and_counts_no_link_twice(spark, tmp_path):
+    rng = np.random.default_rng(10)
+    chain = [unit_rows(rng.standard_normal((1, 64)))]
+    for _ in range(2000):
+        chain.append(turned(rng, chain[-1], 0.97))
+    vectors = np.concatenate(chain)
+    embeddings(spark, vectors).write.parquet(str(tmp_path / "embeddings.parquet"))
+    links = true_links(vectors, np.zeros(len(vectors))).sum(axis=1)
+    found = np.array([row.n_links for row in sorted(rows_of(queries.near_duplicate_embeddings(spark, str(tmp_path))))])
+    assert (found <= links).all() and found.sum() >= 0.97 * links.sum()
+
+
 def test_the_calibrated_visits_reach_the_rare_links_of_a_loose_group():
     rng = np.random.default_rng(7)
     sampled, fresh = np.split(scattered(rng, 8000, 0.86), 2)
