@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphwake.containment import Containment
 from graphwake.functions.fields import with_id
 from graphwake.operators import resources
 from graphwake.operators.dispatch import ContentType
@@ -84,6 +85,7 @@ class Harvest:
         self.tables = tables
         self.vocabulary = tables.vocabulary
         self._scratches: dict[str, Scratch] = defaultdict(partial(Scratch, tables.spark))
+        self._containment: Containment | None = None
 
     def forget(self, tables: Collection[str] = tuple(_DEPENDANTS)) -> None:
         """Release the lookups that stem from these tables. Results that were built on them can't be read any more."""
@@ -96,7 +98,13 @@ class Harvest:
         return self
 
     def __exit__(self, *_exception) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Release all lookups, also the links that ``forget`` keeps for the next state of the graphs."""
         self.forget()
+        if self._containment:
+            self._containment.release()
 
     def prepare(self, content_types: Collection[str]) -> None:
         """Derive, side by side, the lookups that sinks of these content types need, and no others."""
@@ -128,7 +136,8 @@ class Harvest:
 
     @cached_property
     def containment(self) -> LinkGraph:
-        return LinkGraph(resources.containment_links(self.triples, self.vocabulary), self._scratches["containment"])
+        self._containment = self._containment or Containment(self.tables)
+        return self._containment.graph(self._scratches["containment"])
 
     @cached_property
     def addresses(self) -> DataFrame:
@@ -218,10 +227,10 @@ class BatchHarvest(Harvest):
         self._states: dict[str, tuple[str, int]] = {}
         self._keys = Scratch(tables.spark)
 
-    def __exit__(self, *_exception) -> None:
+    def release(self) -> None:
         self._widen()
-        self.forget()
-        self.whole.forget()
+        super().release()
+        self.whole.release()
 
     def synchronize(self) -> None:
         """Notice what the harvester has written since the last call."""

@@ -7,7 +7,7 @@ from graphwake.functions.rdf_terms import TRIPLE_COLUMNS, TRIPLE_SCHEMA
 from graphwake.operators.frames import stacked
 from graphwake.operators.joins import skew_join
 from graphwake.storage.folders import Location
-from graphwake.storage.journal import INITIAL, Journal
+from graphwake.storage.journal import INITIAL, SNAPSHOT, Journal
 
 GRAPH_COLUMNS = ["doc_uri", *TRIPLE_COLUMNS]
 
@@ -34,6 +34,17 @@ class GroupTable(Journal):
         rows = self._not_voided(self.read(keys=keys).where(~self._is_mark), keys)
         return rows.select(self.schema.names[:-1])
 
+    def merged_after(self, serial: int) -> DataFrame | None:
+        """The keys of the groups that were replaced or voided after the part with this number.
+
+        ``read`` still has every version of them since then. None if that isn't so, because the table was started or
+        compacted later.
+        """
+        later = [part for part in self.parts() if part.serial > serial]
+        if any(part.batch in (INITIAL, SNAPSHOT) for part in later):
+            return None
+        return self.scan(later).where(self._is_mark & (F.col("serial") > serial)).select(self.lookup_key).distinct()
+
     def sizes(self, name: str) -> DataFrame:
         """Each current group's key and, as ``name``, its number of rows."""
         versions = self.read().where(~self._is_mark).groupBy(self.lookup_key, "serial").agg(F.count("*").alias(name))
