@@ -136,7 +136,8 @@ def word_count() -> Column:
 def document_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' pieces with the CRC-32 of their ids. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], _TOKENIZER_FILE)
-    return token_pieces(documents, path, _END_ID, SEQUENCE_TOKENS, by_word=True).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = token_pieces(documents, path, _END_ID, SEQUENCE_TOKENS, by_word=True, uncased=True)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def document_aligner(tokenizer_dir: str | None = None) -> Aligner:

@@ -1,6 +1,8 @@
 """Turning documents into pieces of token ids with a ``tokenizers`` vocabulary."""
 
+import string
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -10,17 +12,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from graphwake.llm.arrays import binary_array, offsets_of, owners_of, ranges, run_sums
 from graphwake.llm.words import in_portions, portions
 
 # So much text shares one table of distinct words, and so much goes into one call of the tokenizer.
 _TABLE_BYTES = 48 << 20
-_CALL_BYTES = 1 << 17
+_CALL_BYTES = 1 << 19
+
+# A worker forgets the words that it has tokenized once they and their ids take so much.
+_KNOWN_BYTES = 48 << 20
 
 # Put between words that are tokenized in one call. Any word of one token would do; a rare one is fastest.
 _SEPARATOR = "^"
 
+_CLOSING_MARKS = ".,;:!?"
+
+# The ids of several texts end to end, and how many each has.
+_Ids = tuple[np.ndarray, np.ndarray]
+
 
 def token_pieces(
     documents: DataFrame,
@@ -30,6 +41,7 @@ def token_pieces(
     by_word: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
+    uncased: bool = False,
 ) -> DataFrame:
     """Tokenize each whole text, add ``end_id``, and cut only what is longer than ``max_length``.
 
@@ -39,16 +51,15 @@ def token_pieces(
 
     The tokenizer's file is read where this is called and sent to the executors. ``by_word`` promises that it drops
     white space and never looks across it; each distinct word is then tokenized once, which is several times faster.
+    ``uncased`` promises besides that a word of ASCII letters reaches its model in lower case, otherwise unchanged and
+    apart from the punctuation that closes it. "Word", "word" and "word," then share that work.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    encode = _encoded_by_word if by_word else _encoded_whole
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = documents.sparkSession.sparkContext.broadcast(Encoder(definition, by_word, uncased))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         for batch in in_portions(batches, _TABLE_BYTES):
-            for rows, ids, counts in encode(tokenizer, batch["text"]):
+            for rows, ids, counts in encoder.value.encoded(batch["text"]):
                 ids, counts = np.insert(ids, offsets_of(counts)[1:], end_id), counts + 1
                 piece_counts = -(-counts // max_length)
                 owners, numbers = owners_of(piece_counts), ranges(0, piece_counts)
@@ -62,21 +73,71 @@ def token_pieces(
     return texts.fillna({"text": ""}).mapInArrow(cut, schema).withColumnRenamed("id", id_column)
 
 
-def _encoded_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For one portion of the texts after another: its rows, their ids end to end, and each row's number of ids."""
-    for rows in portions(texts):
-        yield rows, *_ids(tokenizer, texts[rows].to_pylist())
+class Encoder:
+    """A tokenizer with the shortcuts of ``token_pieces``. It is built on first use, once in each Python worker."""
+
+    def __init__(self, definition: str, by_word: bool, uncased: bool):
+        self._definition, self._by_word, self._uncased = definition, by_word, uncased
+
+    def encoded(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For one portion of the texts after another: its rows, their ids end to end, and each row's number of ids."""
+        if not self._by_word:
+            yield from ((rows, *_ids(self._tokenizer, texts[rows].to_pylist())) for rows in portions(texts))
+            return
+        numbers, word_counts, distinct = _numbered_words(texts)
+        ids, sizes = self._ids_by_stem(distinct) if self._uncased else self._words.ids(distinct)
+        id_starts, word_starts = offsets_of(sizes), offsets_of(word_counts)
+        for rows in portions(texts):
+            words = numbers[word_starts[rows.start] : word_starts[rows.stop]]
+            yield rows, ids[ranges(id_starts[words], sizes[words])], run_sums(sizes[words], word_counts[rows])
+
+    def _ids_by_stem(self, words: pa.Array) -> _Ids:
+        """Cut each word into a stem of ASCII letters, which needs only the model, and a rest. Either may be empty."""
+        letters = pc.ascii_rtrim(words, _CLOSING_MARKS)
+        is_plain = pc.ascii_is_alpha(letters)
+        stems = pc.if_else(is_plain, pc.ascii_lower(letters), "")
+        rests = pc.if_else(is_plain, pc.ascii_ltrim(words, string.ascii_letters), words)
+        ids, sizes = _joined([self._stems.ids(stems), self._words.ids(rests)])
+        starts, sizes = (np.stack(np.split(values, 2), axis=1) for values in (offsets_of(sizes)[:-1], sizes))
+        return ids[ranges(starts.ravel(), sizes.ravel())], sizes.sum(axis=1)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _words(self) -> "_KnownWords":
+        return _KnownWords(self._tokenizer)
+
+    @cached_property
+    def _stems(self) -> "_KnownWords":
+        bare = Tokenizer(self._tokenizer.model)
+        bare.pre_tokenizer = WhitespaceSplit()
+        return _KnownWords(bare)
+
+
+class _KnownWords:
+    """The ids of the words that a worker has met, kept from one task to the next. Losing them costs only time."""
 
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._forget()
 
-def _encoded_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """The same as ``_encoded_whole``, put together from the ids of the distinct words."""
-    numbers, word_counts, distinct = _numbered_words(texts)
-    encoded = [_word_ids(tokenizer, distinct[rows].to_pylist()) for rows in portions(distinct, _CALL_BYTES)]
-    ids, sizes = (np.concatenate(parts) for parts in zip(*encoded))
-    id_starts, word_starts = offsets_of(sizes), offsets_of(word_counts)
-    for rows in portions(texts):
-        words = numbers[word_starts[rows.start] : word_starts[rows.stop]]
-        yield rows, ids[ranges(id_starts[words], sizes[words])], run_sums(sizes[words], word_counts[rows])
+    def ids(self, words: pa.Array) -> _Ids:
+        numbered = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
+        new, places = numbered.dictionary[len(self._words) :], numbered.indices.to_numpy()[len(self._words) :]
+        added = (_word_ids(self._tokenizer, new[rows].to_pylist()) for rows in portions(new, _CALL_BYTES))
+        ids, sizes = _joined([self._ids, *added])
+        self._words, self._ids = numbered.dictionary, (ids, sizes)
+        if self._words.nbytes + ids.nbytes + sizes.nbytes > _KNOWN_BYTES:
+            self._forget()
+        return ids[ranges(offsets_of(sizes)[places], sizes[places])], sizes[places]
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), _ids(self._tokenizer, [])
 
 
 def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -86,17 +147,22 @@ def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return numbered.indices.to_numpy(), words.value_lengths().to_numpy(), numbered.dictionary
 
 
-def _word_ids(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _joined(encoded: list[_Ids]) -> _Ids:
+    ids, sizes = zip(*encoded)
+    return np.concatenate(ids), np.concatenate(sizes)
+
+
+def _word_ids(tokenizer: Tokenizer, words: list[str]) -> _Ids:
     """Tokenize many words in one call, or one by one if the separator can't be told from their tokens."""
     separator, _ = _ids(tokenizer, [_SEPARATOR])
     ids, _ = _ids(tokenizer, [f" {_SEPARATOR} ".join([*words, ""])])
-    ends = np.flatnonzero(np.isin(ids, separator))
+    ends = np.flatnonzero(np.isin(ids, separator, kind="sort"))
     if len(separator) != 1 or len(ends) != len(words):
         return _ids(tokenizer, words)
     return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
 
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> _Ids:
     # One text per call keeps the tokenizer on the task's one core. Only the batch call can skip offsets.
     lists = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
     return np.fromiter(chain.from_iterable(lists), "<u4"), np.fromiter(map(len, lists), np.int64)
