@@ -25,6 +25,9 @@ _HEAD, _BODY, _FOOT = "0", "1", "2"
 # Ends the section that closes a subject, which so sorts after those of the subjects inside it.
 _AFTER_NESTED = "\x02"
 
+# A subject's triples look up its place in so many shares, since one container can have most of a graph.
+_SUBJECT_SHARES = 1 << 14
+
 _XML_FRAME = {_HEAD: rdf_text.XML_START, _FOOT: rdf_text.XML_END}
 
 
@@ -66,9 +69,11 @@ def nested_rdf_xml_pieces(graphs: DataFrame, levels: int = 4) -> DataFrame:
     inner = nested.select(*file, F.col("node").alias("object"), F.lit(True).alias("encloses"))
 
     rows = graphs.groupingSets([graphs.columns, [*file, "s", "s_kind"], file], *graphs.columns).count()
-    rows = rows.withColumns({"node": node_name("s"), "object": node_name("o")})
-    for facts, key in ((nested, "node"), (types, "node"), (inner, "object")):
-        rows = skew_join(rows, facts, [*file, key], "left")
+    share = F.pmod(F.xxhash64("o"), _SUBJECT_SHARES)
+    rows = rows.withColumns({"node": node_name("s"), "share": share, "object": node_name("o")})
+    subject = [*file, "node"]
+    facts = skew_join(rows.select(*subject, "share").distinct(), nested.join(types, subject, "full"), subject)
+    rows = skew_join(skew_join(rows, facts, [*subject, "share"], "left"), inner, [*file, "object"], "left")
 
     def line(text: Column, indent: int) -> Column:
         return F.concat(F.repeat(F.lit(" "), 4 * F.zeroifnull("depth") + indent), text)
