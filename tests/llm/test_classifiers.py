@@ -1,4 +1,4 @@
-"""Toxicity and quality, judged by held-out accuracy and on odd rows. All texts are made up."""
+"""Toxicity and quality, judged by held-out accuracy, by plain versions and on odd rows. All texts are made up."""
 
 import random
 from collections import Counter
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from graphwake.llm import queries
 from graphwake.llm.quality import dual_coordinate_descent, ngram_sets, score_quality, train_quality
 from graphwake.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tests.llm import plain_classifiers
 from tests.llm.corpus import INSULTS, documents, edited, prose, with_clashing, words
 from tests.support import bag, frame, rows_of
 
 EXAMPLE = "text string, label int"
+ODD_TEXTS = [None, "", " \n", "...", "Ba", "do do do do do", "ZORP, quaxle!! vr\xdcmst?", "x" * 100]
 
 
 def toxic_or_not(rng: random.Random, count: int) -> list[tuple[str, int]]:
@@ -52,6 +54,23 @@ def test_held_out_accuracy(models, name):
     assert ((models[name].scores(pa.array(texts)) >= 0.5) == labels).mean() >= 0.98
 
 
+def test_toxicity_scores_are_those_of_compressing_one_window_at_a_time(models):
+    texts = ODD_TEXTS + [text for text, _ in toxic_or_not(random.Random(8), 40)]
+    expected = [plain_classifiers.toxicity_score(models["toxicity"], text) for text in texts]
+    assert min(expected) < 0.5 < max(expected)
+    assert models["toxicity"].scores(pa.array(texts)).tolist() == pytest.approx(expected)
+
+
+def test_quality_ratios_and_scores_are_those_of_counting_one_text_at_a_time(models):
+    model, ratios = models["quality"], plain_classifiers.log_count_ratios(good_or_not(random.Random(0), 500))
+    fitted = dict(zip(model.hyperplane.features.tolist(), model.hyperplane.ratios.tolist()))
+    assert fitted == pytest.approx(ratios, abs=1e-5)
+    texts = ODD_TEXTS + [text for text, _ in good_or_not(random.Random(8), 40)]
+    expected = [plain_classifiers.quality_score(model, ratios, text) for text in texts]
+    assert min(expected) < 0.5 < max(expected)
+    assert model.scores(pa.array(texts)).tolist() == pytest.approx(expected, rel=1e-4)
+
+
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_odd_rows_are_scored_by_their_text_alone(spark, models, name):
     score, rng = CLASSIFIERS[name][2], random.Random(2)
