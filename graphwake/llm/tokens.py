@@ -128,6 +128,8 @@ class _KnownWords:
 
     def ids(self, words: pa.Array) -> _Ids:
         numbered = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
+        # Arrow would otherwise keep the memory of its hash tables, several times that of the words, in every worker.
+        pa.default_memory_pool().release_unused()
         new, places = numbered.dictionary[len(self._words) :], numbered.indices.to_numpy()[len(self._words) :]
         added = (_word_ids(self._tokenizer, new[rows].to_pylist()) for rows in portions(new, _CALL_BYTES))
         ids, sizes = _joined([self._ids, *added])
