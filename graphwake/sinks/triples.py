@@ -10,7 +10,8 @@ from graphwake.functions.uris import enclosing_uris
 from graphwake.operators.dispatch import ContentType
 from graphwake.operators.frames import stacked
 from graphwake.operators.intake import REMOVE, UPDATE, is_removal, is_update
-from graphwake.operators.joins import having_key_in, skew_join
+from graphwake.operators.joins import having_key_in, sifted, skew_join
+from graphwake.operators.lots import LOT, join_in_lots
 from graphwake.operators.picks import last_per_key
 from graphwake.operators.resources import graph_digests
 from graphwake.operators.steps import POSITION_TYPE, position_after
@@ -79,16 +80,18 @@ class TripleStore(StoredSink):
 
     def purge(self, subjects: DataFrame) -> None:
         """Write the store anew without the triples of the URIs in the column ``s`` of ``subjects``."""
-        purged = subjects.select("s", F.lit(URI).alias("s_kind"))
+        purged = subjects.select("s").distinct().withColumn("is_named", F.lit(True))
+        stays = F.col("is_named").isNull() | ~F.col("s_kind").eqNullSafe(URI)
         # Any graph may have lost triples, so no digest holds any more.
-        self.table.replace(skew_join(self.table.read().drop("digest"), purged, ["s", "s_kind"], "left_anti"))
+        contested, untouched = sifted(self.table.read().drop("digest"), purged, "s")
+        self.table.replace(stacked(join_in_lots(contested, purged, "s", "left").where(stays), untouched))
 
     def read(self, subjects: DataFrame | None = None) -> DataFrame:
         """All triples, or those of the subjects in the one column ``s`` of ``subjects``."""
         parts = self.table.parts()
         log, about = self.table.scan(parts), self.table.scan(parts, subjects)
         inserts = self._with_last_changes(about, log, deletions=stacked(_steps(about), _sweeps(about)))
-        return inserts.where(_survives()).select(*TRIPLE_COLUMNS).distinct()
+        return inserts.where(_survives()).select(*TRIPLE_COLUMNS, LOT).distinct().drop(LOT)
 
     def subjects_touched_after(self, serial: int) -> DataFrame:
         """Each subject ``s`` that the steps in the table's parts after this one can have changed."""
@@ -174,13 +177,23 @@ class TripleStore(StoredSink):
         )
 
     def _with_last_changes(self, about: DataFrame, log: DataFrame, deletions: DataFrame) -> DataFrame:
-        """The inserts among ``about`` by block, with the ``position`` of its last addition and their ``deleted_at``."""
-        levels = self._levels()
-        updates = _rows(log, UPDATE).withColumn("block", F.explode(_blocks_added(F.col("graph"), levels)))
+        """The inserts among ``about`` by block, with the ``position`` of its last addition and their ``deleted_at``.
+
+        They come in lots of subjects, and most are shuffled only for that. No update adds the initial content, which
+        would all share one block. And until a graph is revised, a subject's steps tell when its own graph was added.
+        """
+        levels, graph = self._levels(), F.col("graph")
+        is_own = F.lit(levels == 0) & graph.eqNullSafe(graph_name(F.col("s"), F.lit(0)))
+        goes_by_block = _has_version(graph) & ~is_own
+        updates = _rows(log, UPDATE).withColumn("block", F.explode(_blocks_added(graph, levels)))
         added = updates.groupBy("block").agg(F.max("position").alias("added_at"))
-        deleted = deletions.groupBy("s").agg(F.max("position").alias("deleted_at"))
-        inserts = skew_join(_in_blocks(about, levels), added, "block", "left")
-        return skew_join(inserts.withColumn("position", F.coalesce("added_at", "position")), deleted, "s", "left")
+        by_block = skew_join(_in_blocks(about.where(goes_by_block), levels), added, "block", "left")
+        inserts = stacked(by_block, _rows(about, _INSERT).where(~goes_by_block))
+
+        own_update = F.when(is_update() & is_own, F.col("position"))
+        last = deletions.groupBy("s").agg(F.max("position").alias("deleted_at"), F.max(own_update).alias("updated_at"))
+        joined = join_in_lots(inserts, last, "s", "left", by=TRIPLE_COLUMNS, sized_like=_rows(log, _INSERT))
+        return joined.withColumn("position", F.coalesce("added_at", F.when(is_own, F.col("updated_at")), "position"))
 
     def _levels(self) -> int:
         """How many levels of blocks the versions need; see ``operators.versions``."""

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from graphwake.jobs import ready_made_jobs
 from graphwake.operators import resources
+from graphwake.sinks.triples import TripleStore
 from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.storage.graphs import GraphTable
 from tests.support import BASE, bag, frame, graph, removal, text, update
@@ -93,3 +95,23 @@ def test_the_digests_of_some_graphs_take_no_shuffle_of_their_triples(tables):
     expected = resources.graph_digests(frame(tables.spark, TRIPLES, SCHEMAS["triples"]))
     assert bag(resources.digests_of(wanted, triples)) == bag(expected.where(~F.col("doc_uri").endswith("7")))
     assert rows_with("o", shuffles_of(resources.digests_of(wanted, triples))) == 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "purge_subtrees",
+    ],
+)
+def test_no_task_of_a_job_is_dealt_most_of_the_triples(tables, output, write_shuffles, name):
+    ready_made_jobs()[name](tables.spark, tables.folder).write.parquet(output.path)
+    large = [shuffle for shuffle in write_shuffles if "o" in shuffle.columns and shuffle.rows > len(TRIPLES) / 4]
+    assert max(shuffle.largest_share for shuffle in large) < 0.25
+
+
+def test_a_purged_store_is_read_with_one_shuffle_of_its_triples(spark, tables, output):
+    store, gone = TripleStore(output, initial=tables.read("store_triples")), {BASE + name for name in NAMES[:40]}
+    store.create()
+    store.purge(frame(spark, [(uri,) for uri in gone] * 2, "s string"))
+    assert bag(store.read()) == Counter(row[1:] for row in TRIPLES if row[1] not in gone)
+    assert rows_with("o", shuffles_of(store.read())) <= len(TRIPLES)
