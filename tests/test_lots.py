@@ -3,6 +3,7 @@
 import hashlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import pytest
@@ -115,3 +116,14 @@ def test_a_purged_store_is_read_with_one_shuffle_of_its_triples(spark, tables, o
     store.purge(frame(spark, [(uri,) for uri in gone] * 2, "s string"))
     assert bag(store.read()) == Counter(row[1:] for row in TRIPLES if row[1] not in gone)
     assert rows_with("o", shuffles_of(store.read())) <= len(TRIPLES)
+
+
+def test_a_store_with_revised_graphs_keeps_its_initial_content_out_of_their_joins(spark, tables, output):
+    store, uri = TripleStore(output, initial=tables.read("store_triples")), BASE + NAMES[0]
+    store.create()
+    for version in (1, 2, 2):
+        content = partial(resources.with_graphs, triples=frame(spark, titled(uri, 3, version), SCHEMAS["triples"]))
+        store.refresh(frame(spark, [(uri,)], "uri string"), content)
+    expected = titled(uri, 3, version=2) + [row for row in TRIPLES if row[0] != uri]
+    assert bag(store.read()) == Counter(row[1:] for row in expected)
+    assert rows_with("o", shuffles_of(store.read())) < 1.1 * len(TRIPLES)
