@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from graphwake.jobs import ready_made_jobs
 from graphwake.operators import resources
+from graphwake.operators.paths import Automaton, Property
 from graphwake.sinks.triples import TripleStore
 from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.storage.graphs import GraphTable
@@ -127,3 +128,10 @@ def test_a_store_with_revised_graphs_keeps_its_initial_content_out_of_their_join
     expected = titled(uri, 3, version=2) + [row for row in TRIPLES if row[0] != uri]
     assert bag(store.read()) == Counter(row[1:] for row in expected)
     assert rows_with("o", shuffles_of(store.read())) < 1.1 * len(TRIPLES)
+
+
+def test_a_walk_shuffles_few_moves_that_leave_other_nodes(spark, tables, scratch):
+    nodes = scratch.store(frame(spark, [(f"< {BASE}{name}",) for name in NAMES[:40]], "node string"))
+    moves = Automaton([[("title", Property("urn:dc#title"))]]).moves_from(tables.read("triples"), nodes)
+    assert moves.count() == 40 * 9
+    assert rows_with("target", shuffles_of(moves)) < len(TRIPLES) / 4
