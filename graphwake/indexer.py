@@ -285,7 +285,7 @@ class Indexer:
                 with_content = partial(self.harvest.with_content, sink.content_type)
                 if sink.content_type == ContentType.RDF:
                     with_content = partial(resources.with_graphs, triples=graphs)
-                self._shielded(sink, partial(self._apply, sink, batch, _at(sink, judged), with_content))
+                self._shielded(sink, partial(self._apply, sink, batch, _at(sink, judged), with_content, graphs))
 
             concurrently(self.spark, *(partial(feed, sink) for sink in sinks))
 
@@ -300,7 +300,7 @@ class Indexer:
         updated = steps.where(intake.is_update()).select(F.col("uri").alias("doc_uri"))
         return scratch.store(having_key_in(self.harvest.triples, updated, "doc_uri"))
 
-    def _apply(self, sink: Sink, batch: str, steps: DataFrame, with_content: WithContent) -> None:
+    def _apply(self, sink: Sink, batch: str, steps: DataFrame, with_content: WithContent, graphs: DataFrame) -> None:
         """Apply one batch to one sink. Its failure log, even if empty, marks the batch as done."""
         outcome = F.col("outcome")
         deliveries = steps.where(outcome.isin(*dispatch.DELIVERED))
@@ -309,7 +309,7 @@ class Indexer:
             deliveries = stacked(deliveries, unmarked.withColumn("action", F.lit(UNINDEX)))
         failed = steps.where(outcome.isin(*dispatch.FAILED)).withColumn("reason", outcome)
         with Scratch(self.spark) as scratch:
-            refused = sink.apply(Batch(batch, deliveries.drop("outcome"), with_content, scratch))
+            refused = sink.apply(Batch(batch, deliveries.drop("outcome"), with_content, scratch, graphs))
             self._failures[sink.name].append(failed if refused is None else stacked(failed, refused), batch)
         logger.info("Sink %s has taken batch %s.", sink.name, batch)
 

@@ -38,6 +38,8 @@ class Batch:
     """Adds the content that the sink asked for to rows that have a ``uri``."""
 
     scratch: Scratch
+    graphs: DataFrame | None = None
+    """The table from which ``with_content`` takes RDF, if it is at hand."""
     """For intermediate results. It is released when the batch is done."""
 
 

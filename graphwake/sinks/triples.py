@@ -13,7 +13,7 @@ from graphwake.operators.intake import REMOVE, UPDATE, is_removal, is_update
 from graphwake.operators.joins import having_key_in, sifted, skew_join
 from graphwake.operators.lots import LOT, join_in_lots
 from graphwake.operators.picks import last_per_key
-from graphwake.operators.resources import graph_digests
+from graphwake.operators.resources import digests_of, graph_digests
 from graphwake.operators.steps import POSITION_TYPE, position_after
 from graphwake.operators.sweeps import (
     INITIAL_GRAPH,
@@ -126,7 +126,7 @@ class TripleStore(StoredSink):
         stored = stored.select(F.col("s").alias("uri"), F.struct("graph", "digest").alias("stored"))
         is_first, is_new = F.col("stored").isNull(), ~F.col("digest").eqNullSafe(F.col("stored.digest"))
         new_graph = F.when(is_new, graph_name(F.col("uri"), F.when(is_first, 0).otherwise(serial)))
-        versions = graph_digests(batch.with_content(updated), "uri").join(stored, "uri", "left")
+        versions = _digests(updated, batch).join(stored, "uri", "left")
         versions = batch.scratch.store(versions.withColumn("graph", F.coalesce(new_graph, "stored.graph")))
 
         inserts = batch.with_content(versions.where(is_first).select("uri", "graph"))
@@ -203,6 +203,12 @@ class TripleStore(StoredSink):
         return self.table.next_serial().bit_length() if self._revised.exists() else 0
 
 
+def _digests(updated: DataFrame, batch: Batch) -> DataFrame:
+    if batch.graphs is None:
+        return graph_digests(batch.with_content(updated), "uri")
+    return digests_of(updated, batch.graphs)
+
+
 def _rows(log: DataFrame, *actions: str) -> DataFrame:
     return log.where(F.col("action").isin(*actions))
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from graphwake.indexer import Indexer
 from graphwake.jobs import ready_made_jobs
 from graphwake.operators import resources
 from graphwake.operators.paths import Automaton, Property
@@ -136,3 +137,8 @@ def test_a_walk_shuffles_few_moves_that_leave_other_nodes(spark, tables, scratch
     moves = Automaton([[("title", Property("urn:dc#title"))]]).moves_from(tables.read("triples"), nodes)
     assert moves.count() == 40 * 9
     assert rows_with("target", shuffles_of(moves)) < len(TRIPLES) / 4
+
+
+def test_a_batch_reaches_the_triple_store_with_one_shuffle_of_its_graphs(tables, output, write_shuffles):
+    Indexer(tables, [TripleStore(output)], output).run(tables.read("change_events"))
+    assert rows_with("o", write_shuffles) < 1.1 * len(TRIPLES)
