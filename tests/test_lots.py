@@ -10,14 +10,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from graphwake.harvest import Harvest
 from graphwake.indexer import Indexer
 from graphwake.jobs import ready_made_jobs
 from graphwake.operators import resources
+from graphwake.operators.dispatch import ContentType
 from graphwake.operators.paths import Automaton, Property
 from graphwake.sinks.triples import TripleStore
 from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.storage.graphs import GraphTable
-from tests.support import BASE, bag, frame, graph, removal, text, update
+from tests.support import BASE, add_file, at, bag, frame, graph, removal, text, update
 
 NAMES = [f"/r{number}" for number in range(400)]
 HUGE = f"{BASE}/huge"
@@ -145,3 +147,12 @@ def test_a_walk_shuffles_few_moves_that_leave_other_nodes(spark, tables, scratch
 def test_a_batch_reaches_the_triple_store_with_one_shuffle_of_its_graphs(tables, output, write_shuffles):
     Indexer(tables, [TripleStore(output)], output).run(tables.read("change_events"))
     assert rows_with("o", write_shuffles) < 1.1 * len(TRIPLES)
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_few_exports_of_other_resources(spark, tables, scratch):
+    exports = [(number, f"urn:{number}", 200, b"<node%d/>" % number, at(0)) for number in range(4000)]
+    add_file(tables.folder, "export_documents", exports)
+    batch = scratch.store(frame(spark, [row[1:2] for row in exports[:200]], "uri string"))
+    fetched = Harvest(tables).with_content(ContentType.EXPORT, batch)
+    assert bag(fetched) == Counter((row[1], row[3]) for row in exports[:200])
+    assert max(shuffle.rows for shuffle in shuffles_of(fetched)) < len(exports) / 4
