@@ -156,3 +156,11 @@ def test_a_batch_too_large_to_broadcast_shuffles_few_exports_of_other_resources(
     fetched = Harvest(tables).with_content(ContentType.EXPORT, batch)
     assert bag(fetched) == Counter((row[1], row[3]) for row in exports[:200])
     assert max(shuffle.rows for shuffle in shuffles_of(fetched)) < len(exports) / 4
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_few_graphs_of_other_resources(spark, tables, scratch):
+    uris = {BASE + name for name in NAMES[:40]}
+    batch = scratch.store(frame(spark, [(uri,) for uri in (*uris, None)] * 2, "uri string"))
+    fetched = Harvest(tables).with_content(ContentType.RDF, batch)
+    assert bag(fetched) == Counter([row for row in TRIPLES + TRIPLES[::50] if row[0] in uris] * 2)
+    assert rows_with("o", shuffles_of(fetched)) < len(TRIPLES) / 4
