@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphwake.functions.rdf_terms import TRIPLE_COLUMNS
-from graphwake.operators.audits import memberships
+from graphwake.operators.audits import memberships_in_lots
 from graphwake.operators.blank_nodes import TANGLE_LINKS, blank_node_counts, with_canonical_labels
 from graphwake.operators.frames import stacked
 from graphwake.operators.joins import having_key_in
+from graphwake.operators.lots import distinct_in_lots, having_key_in_lots
 from graphwake.operators.resources import indexable_uris
 from graphwake.storage.folders import Location
 from graphwake.storage.graphs import GRAPH_COLUMNS, GraphTable
@@ -58,12 +59,13 @@ class GraphStore:
                 .when(~F.bool_or("new"), DELETED)
                 .when(F.bool_or(F.col("old") != F.col("new")), CHANGED)
             )
-            compared = memberships(GRAPH_COLUMNS, old=self.graphs.current(fetched), new=new)
+            compared = memberships_in_lots(GRAPH_COLUMNS, old=self.graphs.current(fetched), new=new)
             changes = scratch.store(compared.groupBy("doc_uri").agg(change.alias("change")).dropna(subset="change"))
             if not changes.isEmpty():
                 self.changes.tidy()
                 self.changes.append(changes, f"refresh-{self.changes.next_serial()}")
-                self.graphs.merge(having_key_in(new, changes, "doc_uri").distinct(), changes)
+                changed = scratch.store(having_key_in_lots(new, changes, "doc_uri"))
+                self.graphs.merge(distinct_in_lots(changed, "doc_uri"), changes)
 
     def report(self) -> DataFrame:
         """Each ``uri`` with its ``change`` in the last refresh that changed anything, and what is stored of it now."""
@@ -76,4 +78,5 @@ class GraphStore:
 
     def _to_be_stored(self, triples: DataFrame, scratch: Scratch) -> DataFrame:
         indexable = scratch.store(indexable_uris(triples, self.vocabulary).toDF("doc_uri"))
-        return with_canonical_labels(having_key_in(triples, indexable, "doc_uri"), scratch, self.tangle_links)
+        graphs = scratch.store(having_key_in_lots(triples, indexable, "doc_uri"))
+        return with_canonical_labels(graphs, scratch, self.tangle_links)

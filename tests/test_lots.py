@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from graphwake.graph_store import GraphStore
 from graphwake.harvest import Harvest
 from graphwake.indexer import Indexer
 from graphwake.jobs import ready_made_jobs
@@ -168,3 +169,12 @@ def test_a_batch_too_large_to_broadcast_shuffles_few_graphs_of_other_resources(s
     fetched = Harvest(tables).with_content(ContentType.RDF, batch)
     assert bag(fetched) == Counter([row for row in TRIPLES + TRIPLES[::50] if row[0] in uris] * 2)
     assert rows_with("o", shuffles_of(fetched)) < len(TRIPLES) / 4
+
+
+def test_a_huge_graph_is_stored_compared_and_replaced_by_many_tasks(spark, tables, output, scratch, write_shuffles):
+    store, fetched = GraphStore(output, tables.vocabulary), TRIPLES[10:-2] + TRIPLES[-1:]
+    store.create(tables.read("triples"))
+    store.refresh(scratch.store(frame(spark, fetched, SCHEMAS["triples"])))
+    assert bag(store.graphs.current()) == Counter(fetched)
+    assert bag(store.changes.read()) == Counter([(BASE + NAMES[0], "deleted"), (HUGE, "changed")])
+    assert max(shuffle.largest_share for shuffle in write_shuffles if shuffle.rows > len(TRIPLES) / 4) < 0.25
