@@ -178,3 +178,9 @@ def test_a_huge_graph_is_stored_compared_and_replaced_by_many_tasks(spark, table
     assert bag(store.graphs.current()) == Counter(fetched)
     assert bag(store.changes.read()) == Counter([(BASE + NAMES[0], "deleted"), (HUGE, "changed")])
     assert max(shuffle.largest_share for shuffle in write_shuffles if shuffle.rows > len(TRIPLES) / 4) < 0.25
+
+
+def test_a_synced_store_is_read_with_one_shuffle_of_its_old_and_new_triples(tables):
+    synced = ready_made_jobs()["triple_store_sync"](tables.spark, tables.folder)
+    assert rows_with("o", shuffles_of(synced)) < 2.1 * len(TRIPLES)
+    assert bag(synced) == Counter(row[1:] for row in TRIPLES if row[0] != BASE + NAMES[0])
