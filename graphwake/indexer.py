@@ -27,7 +27,7 @@ from graphwake.harvest import CONTENT_TABLES, BatchHarvest, Harvest
 from graphwake.operators import dispatch, intake, reindex, resources
 from graphwake.operators.dispatch import NOT_DUE, ContentType
 from graphwake.operators.frames import stacked
-from graphwake.operators.joins import having_key_in
+from graphwake.operators.lots import having_key_in_lots
 from graphwake.operators.steps import (
     FIRST_TICK,
     STEP_SCHEMA,
@@ -298,7 +298,7 @@ class Indexer:
         if sum(sink.content_type == ContentType.RDF for sink in sinks) < 2:
             return self.harvest.triples
         updated = steps.where(intake.is_update()).select(F.col("uri").alias("doc_uri"))
-        return scratch.store(having_key_in(self.harvest.triples, updated, "doc_uri"))
+        return scratch.store(having_key_in_lots(self.harvest.triples, updated, "doc_uri"))
 
     def _apply(self, sink: Sink, batch: str, steps: DataFrame, with_content: WithContent, graphs: DataFrame) -> None:
         """Apply one batch to one sink. Its failure log, even if empty, marks the batch as done."""

@@ -17,6 +17,7 @@ from graphwake.jobs import ready_made_jobs
 from graphwake.operators import resources
 from graphwake.operators.dispatch import ContentType
 from graphwake.operators.paths import Automaton, Property
+from graphwake.sinks.rdf_files import RdfFiles
 from graphwake.sinks.triples import TripleStore
 from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.storage.graphs import GraphTable
@@ -184,3 +185,11 @@ def test_a_synced_store_is_read_with_one_shuffle_of_its_old_and_new_triples(tabl
     synced = ready_made_jobs()["triple_store_sync"](tables.spark, tables.folder)
     assert rows_with("o", shuffles_of(synced)) < 2.1 * len(TRIPLES)
     assert bag(synced) == Counter(row[1:] for row in TRIPLES if row[0] != BASE + NAMES[0])
+
+
+def test_a_huge_graph_is_fetched_for_several_sinks_by_many_tasks(tables, output, write_shuffles):
+    indexer = Indexer(tables, [TripleStore(output), RdfFiles(output)], output)
+    uris = [HUGE, *(BASE + name for name in NAMES)]
+    requests = [(number, uri, "false", at(number)) for number, uri in enumerate(uris)]
+    indexer.run(requests=frame(tables.spark, requests, SCHEMAS["reindex_requests"]))
+    assert max(shuffle.largest_share for shuffle in write_shuffles if shuffle.rows > len(TRIPLES) / 4) < 0.25
