@@ -7,7 +7,6 @@ from graphwake.functions.rdf_terms import TRIPLE_COLUMNS
 from graphwake.operators.audits import memberships_in_lots
 from graphwake.operators.blank_nodes import TANGLE_LINKS, blank_node_counts, with_canonical_labels
 from graphwake.operators.frames import stacked
-from graphwake.operators.joins import having_key_in
 from graphwake.operators.lots import distinct_in_lots, having_key_in_lots
 from graphwake.operators.resources import indexable_uris
 from graphwake.storage.folders import Location
@@ -52,7 +51,7 @@ class GraphStore:
         with Scratch(self.spark) as scratch:
             if fetched is not None:
                 fetched = scratch.store(fetched.select("doc_uri").distinct())
-                triples = having_key_in(triples, fetched, "doc_uri")
+                triples = scratch.store(having_key_in_lots(triples, fetched, "doc_uri"))
             new = self._to_be_stored(triples, scratch)
             change = (
                 F.when(~F.bool_or("old"), INSERTED)

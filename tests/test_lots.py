@@ -116,6 +116,7 @@ def test_the_digests_of_some_graphs_take_no_shuffle_of_their_triples(tables):
         "rdf_folder_sync",
         "rdf_files_sync",
         "triple_store_audit",
+        "graph_store_refresh",
     ],
 )
 def test_no_task_of_a_job_is_dealt_most_of_the_triples(tables, output, write_shuffles, name):
