@@ -62,6 +62,10 @@ def rows_with(column: str, shuffles: list[Shuffle]) -> int:
     return sum(shuffle.rows for shuffle in shuffles if column in shuffle.columns)
 
 
+def largest_share(shuffles: list[Shuffle]) -> float:
+    return max(shuffle.largest_share for shuffle in shuffles if shuffle.rows > len(TRIPLES) / 4)
+
+
 @pytest.fixture
 def tables(spark, make_tables, configure) -> Tables:
     """Tables that count as large, since Spark's sizes for a scan and a broadcast are lowered."""
@@ -72,6 +76,12 @@ def tables(spark, make_tables, configure) -> Tables:
     return Tables(spark, make_tables(triples=TRIPLES + TRIPLES[::50], store_triples=stored, change_events=events))
 
 
+@pytest.fixture
+def two_partitions(tables, configure) -> None:
+    """Whatever is shuffled into the session's partitions now leaves half of its rows in one task."""
+    configure({"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture
 def write_shuffles(monkeypatch) -> list[Shuffle]:
     """Gathers the shuffles behind each write that is derived from triples."""
@@ -194,3 +204,10 @@ def test_a_huge_graph_is_fetched_for_several_sinks_by_many_tasks(tables, output,
     requests = [(number, uri, "false", at(number)) for number, uri in enumerate(uris)]
     indexer.run(requests=frame(tables.spark, requests, SCHEMAS["reindex_requests"]))
     assert max(shuffle.largest_share for shuffle in write_shuffles if shuffle.rows > len(TRIPLES) / 4) < 0.25
+
+
+@pytest.mark.usefixtures("two_partitions")
+def test_a_dump_drops_repeated_triples_within_their_lots(tables, write_shuffles):
+    listing = ready_made_jobs()["rdf_xml_dump"](tables.spark, tables.folder)
+    assert bag(listing.select("uri", "triple_count")) == Counter(Counter(row[0] for row in TRIPLES).items())
+    assert largest_share(write_shuffles) < 0.25
