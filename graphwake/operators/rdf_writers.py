@@ -19,7 +19,7 @@ from graphwake.functions import rdf_text
 from graphwake.functions.rdf_terms import BLANK_NODE, TRIPLE_COLUMNS
 from graphwake.operators.frames import stacked
 from graphwake.operators.joins import skew_join
-from graphwake.operators.lots import LOT_COLUMNS
+from graphwake.operators.lots import LOT_COLUMNS, distinct_across_lots
 from graphwake.operators.nesting import nested_subjects, node_name
 
 # The sections of a file sort in this order. Each subject has a section of its own.
@@ -122,7 +122,7 @@ def _with_outline(graphs: DataFrame, has_frame: bool) -> DataFrame:
     subject = ("s", "s_kind")
     no_subject = F.struct(*(F.lit(None).cast("string").alias(name) for name in subject))
     levels = F.array(F.struct(*subject), *([no_subject] if has_frame else []))
-    outline = graphs.select(*_file_columns(graphs), F.inline(levels)).distinct()
+    outline = distinct_across_lots(graphs.select(*graphs.drop(*TRIPLE_COLUMNS).columns, F.inline(levels)))
     return stacked(graphs.distinct().drop(*LOT_COLUMNS), outline)
 
 

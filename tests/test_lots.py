@@ -211,3 +211,12 @@ def test_a_dump_drops_repeated_triples_within_their_lots(tables, write_shuffles)
     listing = ready_made_jobs()["rdf_xml_dump"](tables.spark, tables.folder)
     assert bag(listing.select("uri", "triple_count")) == Counter(Counter(row[0] for row in TRIPLES).items())
     assert largest_share(write_shuffles) < 0.25
+
+
+@pytest.mark.usefixtures("two_partitions")
+def test_many_subjects_are_each_written_once_by_many_tasks(tables, write_shuffles):
+    parts = [text(f"{HUGE}#{number}", "urn:dc#title", title) for number in range(3000) for title in "ab"]
+    add_file(tables.folder, "triples", graph(HUGE, *parts))
+    listing = ready_made_jobs()["turtle_dump"](tables.spark, tables.folder)
+    assert bag(listing.select("subject_count", "triple_count")) == Counter({(1, 10): 400, (3001, 10_000): 1})
+    assert largest_share(write_shuffles) < 0.25
