@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from graphwake.operators.dispatch import Collapse, ContentType, SinkSpec
 from graphwake.operators.frames import stacked
 from graphwake.operators.intake import is_update
+from graphwake.operators.resources import graphs_in_lots
 from graphwake.operators.steps import POSITION_TYPE, initial_position
 from graphwake.storage.folders import Location
 from graphwake.storage.journal import INITIAL, Journal, KeyedTable
@@ -38,9 +39,14 @@ class Batch:
     """Adds the content that the sink asked for to rows that have a ``uri``."""
 
     scratch: Scratch
+    """For intermediate results. It is released when the batch is done."""
+
     graphs: DataFrame | None = None
     """The table from which ``with_content`` takes RDF, if it is at hand."""
-    """For intermediate results. It is released when the batch is done."""
+
+    def graphs_to_write(self, rows: DataFrame) -> DataFrame:
+        """As ``with_content`` for RDF, but still in the lots that ``operators.rdf_writers`` can work in."""
+        return self.with_content(rows) if self.graphs is None else graphs_in_lots(rows, self.graphs)
 
 
 class Sink(ABC):

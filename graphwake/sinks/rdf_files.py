@@ -56,7 +56,7 @@ class RdfFiles(StoredSink):
             deliveries, failed = flagged.where(~fails), flagged.where(fails)
         last_steps = last_per_key(deliveries, ["uri"], "position")
         writes = last_per_key(self.with_path(last_steps), ["path"], "position")
-        self.write(batch.scratch.store(writes), batch.with_content, batch.name)
+        self.write(batch.scratch.store(writes), batch.graphs_to_write, batch.name)
         return None if failed is None else failed.withColumn("reason", F.lit(NOT_EXPRESSIBLE))
 
     def key_of_delivery(self) -> Column:

@@ -220,3 +220,10 @@ def test_many_subjects_are_each_written_once_by_many_tasks(tables, write_shuffle
     listing = ready_made_jobs()["turtle_dump"](tables.spark, tables.folder)
     assert bag(listing.select("subject_count", "triple_count")) == Counter({(1, 10): 400, (3001, 10_000): 1})
     assert largest_share(write_shuffles) < 0.25
+
+
+@pytest.mark.usefixtures("two_partitions")
+def test_a_file_sink_drops_repeated_triples_within_their_lots(tables, write_shuffles):
+    listing = ready_made_jobs()["turtle_files_sync"](tables.spark, tables.folder)
+    assert bag(listing.select("subject_count", "triple_count")) == Counter({(0, 0): 1, (1, 10): 399, (1, 4000): 1})
+    assert largest_share(write_shuffles) < 0.25
