@@ -27,7 +27,7 @@ from graphwake.harvest import CONTENT_TABLES, BatchHarvest, Harvest
 from graphwake.operators import dispatch, intake, reindex, resources
 from graphwake.operators.dispatch import NOT_DUE, ContentType
 from graphwake.operators.frames import stacked
-from graphwake.operators.lots import having_key_in_lots
+from graphwake.operators.lots import thinned_to
 from graphwake.operators.steps import (
     FIRST_TICK,
     STEP_SCHEMA,
@@ -251,7 +251,7 @@ class Indexer:
             self.steps.append(judged, batch)
             return self.steps.read(batch)
 
-        self._deliver(self._working_sinks(), batch, steps, planned)
+        self._deliver(self._working_sinks(), batch, planned)
 
     def _catch_up(self, sinks: Sequence[Sink], batch: str, read_steps: Callable[[], DataFrame]) -> None:
         """Deliver steps that were planned earlier. The harvest may have changed since, so they are judged again."""
@@ -265,19 +265,17 @@ class Indexer:
             for sink in sinks
         )
         judged = self.harvest.with_status(steps, _content_types(sinks)).withColumn("outcomes", F.struct(*outcomes))
-        self._deliver(sinks, batch, steps, lambda scratch: scratch.store(judged.select(steps.columns)))
+        self._deliver(sinks, batch, lambda scratch: scratch.store(judged.select(steps.columns)))
 
     def _set_unusable_aside(self) -> None:
         for batch in _lacking(self.messages, self.quarantine):
             self.quarantine.append(self.messages.read(batch).where(~intake.is_accepted()), batch)
 
-    def _deliver(
-        self, sinks: Sequence[Sink], batch: str, steps: DataFrame, store_outcomes: Callable[[Scratch], DataFrame]
-    ) -> None:
-        """Store the outcomes of ``steps`` while their graphs are fetched, then feed the sinks side by side."""
+    def _deliver(self, sinks: Sequence[Sink], batch: str, store_outcomes: Callable[[Scratch], DataFrame]) -> None:
+        """Store the steps with their outcomes and fetch their graphs, then feed the sinks side by side."""
         with Scratch(self.spark) as scratch:
-            fetch = partial(self._graphs_for, sinks, steps, scratch)
-            judged, graphs = concurrently(self.spark, partial(store_outcomes, scratch), fetch)
+            judged = store_outcomes(scratch)
+            graphs = self._graphs_for(sinks, judged, scratch)
             for watch in self.watchers if sinks else ():
                 watch(batch, judged, sinks)
 
@@ -294,11 +292,14 @@ class Indexer:
             self.content.note_deliveries(steps, self.harvest, [sink.spec for sink in sinks])
 
     def _graphs_for(self, sinks: Sequence[Sink], steps: DataFrame, scratch: Scratch) -> DataFrame:
-        """The graphs to serve the steps from. If several sinks want them, they are fetched once for all."""
+        """The graphs to serve the steps from. If several sinks want them, they are fetched once for all.
+
+        That takes no shuffle. A few other graphs come along, which each sink's own join leaves out.
+        """
         if sum(sink.content_type == ContentType.RDF for sink in sinks) < 2:
             return self.harvest.triples
         updated = steps.where(intake.is_update()).select(F.col("uri").alias("doc_uri"))
-        return scratch.store(having_key_in_lots(self.harvest.triples, updated, "doc_uri"))
+        return scratch.store(thinned_to(self.harvest.triples, updated, "doc_uri"))
 
     def _apply(self, sink: Sink, batch: str, steps: DataFrame, with_content: WithContent, graphs: DataFrame) -> None:
         """Apply one batch to one sink. Its failure log, even if empty, marks the batch as done."""

@@ -163,7 +163,7 @@ class TableSink(StoredSink):
 
     def apply(self, batch: Batch) -> DataFrame | None:
         # Content is fetched only for the one delivery per key that will last.
-        self.table.append(self._rows_for(self.table.winners(self._keyed(batch)), batch), batch.name)
+        self.table.append(self._rows_for(self.table.winners(self._keyed(batch), whole=True), batch), batch.name)
         return None
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:

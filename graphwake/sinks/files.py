@@ -105,13 +105,14 @@ class WriteOnceExportFiles(ExportFiles):
         self.in_step_order = in_step_order
 
     def apply(self, batch: Batch) -> DataFrame:
-        candidates = batch.scratch.store(self.table.winners(self._keyed(batch)))
+        candidates = batch.scratch.store(self.table.winners(self._keyed(batch), whole=True))
         earlier_parts = [part for part in self.table.parts() if part.batch != batch.name]
         existing = self.table.scan(earlier_parts, self.table.few_keys(candidates.select("path"), batch.scratch))
         holders = existing.groupBy("path").agg(F.min(F.struct("position", *_WRITE)).alias("holder"))
 
         comes_first = F.lit(self.in_step_order) & (F.col("position") < F.col("holder.position"))
         writes = candidates.join(holders, "path", "left").where(F.col("holder").isNull() | comes_first)
+        writes = batch.scratch.store(writes)
         self.table.append(self._rows_for(writes, batch), batch.name)
         refused = batch.deliveries.join(writes, ["uri", "position"], "left_anti")
         displaced = writes.where(F.col("holder").isNotNull()).select("holder.*", F.lit(DISPLACED).alias("reason"))

@@ -54,8 +54,8 @@ class RdfFiles(StoredSink):
             flagged = flag_key_in(deliveries, misfits, "uri", "is_misfit")
             fails = is_update() & F.col("is_misfit")
             deliveries, failed = flagged.where(~fails), flagged.where(fails)
-        last_steps = last_per_key(deliveries, ["uri"], "position")
-        writes = last_per_key(self.with_path(last_steps), ["path"], "position")
+        last_steps = last_per_key(deliveries, ["uri"], "position", whole=True)
+        writes = last_per_key(self.with_path(last_steps), ["path"], "position", whole=True)
         self.write(batch.scratch.store(writes), batch.graphs_to_write, batch.name)
         return None if failed is None else failed.withColumn("reason", F.lit(NOT_EXPRESSIBLE))
 

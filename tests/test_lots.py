@@ -17,10 +17,12 @@ from graphwake.jobs import ready_made_jobs
 from graphwake.operators import resources
 from graphwake.operators.dispatch import ContentType
 from graphwake.operators.paths import Automaton, Property
+from graphwake.operators.picks import first_per_key, last_per_key
 from graphwake.sinks.rdf_files import RdfFiles
 from graphwake.sinks.triples import TripleStore
 from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.storage.graphs import GraphTable
+from graphwake.storage.journal import Ledger
 from tests.support import BASE, add_file, at, bag, frame, graph, removal, text, update
 
 NAMES = [f"/r{number}" for number in range(400)]
@@ -227,3 +229,34 @@ def test_a_file_sink_drops_repeated_triples_within_their_lots(tables, write_shuf
     listing = ready_made_jobs()["turtle_files_sync"](tables.spark, tables.folder)
     assert bag(listing.select("subject_count", "triple_count")) == Counter({(0, 0): 1, (1, 10): 399, (1, 4000): 1})
     assert largest_share(write_shuffles) < 0.25
+
+
+def test_graphs_that_several_sinks_share_are_shuffled_only_by_those_sinks(tables, output, write_shuffles):
+    store = TripleStore(output)
+    Indexer(tables, [store, RdfFiles(output)], output).run(tables.read("change_events"))
+    assert bag(store.read()) == Counter(row[1:] for row in TRIPLES if row[0] != BASE + NAMES[0])
+    assert rows_with("o", write_shuffles) < 2.1 * len(TRIPLES)
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_few_fields_of_other_resources(spark, tables, scratch):
+    fields, harvest = [(f"urn:{number}", "ok", str(number)) for number in range(4000)], Harvest(tables)
+    harvest.fields = scratch.store(frame(spark, fields, "uri string, verdict string, fields string"))
+    batch = scratch.store(frame(spark, [row[:1] for row in fields[:200]], "uri string"))
+    fetched = harvest.with_content(ContentType.NAMED_FIELDS, batch)
+    assert bag(fetched) == Counter(row[::2] for row in fields[:200])
+    assert rows_with("fields", shuffles_of(fetched)) < len(fields) / 4
+
+
+@pytest.mark.usefixtures("tables")
+def test_a_ledger_shuffles_few_rows_whose_key_comes_only_once(spark, output, scratch):
+    rows, schema = [(seq, f"note {seq}") for seq in (None, *range(4000))], "seq bigint, note string"
+    unseen = Ledger(output, schema, "seq").unseen(scratch.store(frame(spark, rows + rows[::40], schema)))
+    assert bag(unseen) == Counter(rows)
+    assert sum(shuffle.rows for shuffle in shuffles_of(unseen) if shuffle.columns != {"seq", "count"}) < len(rows) / 4
+
+
+@pytest.mark.parametrize("pick", [first_per_key, last_per_key])
+def test_rows_that_are_picked_whole_are_the_same(spark, pick):
+    values = [("a", 1, "x"), ("a", 2, None), ("b", None, "y"), (None, 3, "z"), (None, 4, "w")]
+    rows = frame(spark, values * 2, "key string, place int, note string")
+    assert bag(pick(rows, ["key"], "place", whole=True)) == bag(pick(rows, ["key"], "place"))
