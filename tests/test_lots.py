@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from pathlib import Path
 from typing import NamedTuple
 
 import pytest
@@ -23,7 +24,8 @@ from graphwake.sinks.triples import TripleStore
 from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.storage.graphs import GraphTable
 from graphwake.storage.journal import Ledger
-from tests.support import BASE, add_file, at, bag, frame, graph, removal, text, update
+from tests import rdf_model
+from tests.support import BASE, add_file, at, bag, files_under, frame, graph, removal, rows_of, text, update
 
 NAMES = [f"/r{number}" for number in range(400)]
 HUGE = f"{BASE}/huge"
@@ -260,3 +262,22 @@ def test_rows_that_are_picked_whole_are_the_same(spark, pick):
     values = [("a", 1, "x"), ("a", 2, None), ("b", None, "y"), (None, 3, "z"), (None, 4, "w")]
     rows = frame(spark, values * 2, "key string, place int, note string")
     assert bag(pick(rows, ["key"], "place", whole=True)) == bag(pick(rows, ["key"], "place"))
+
+
+def test_a_huge_file_is_sorted_by_many_tasks_and_put_together_whole(tables, output, monkeypatch):
+    frame_type, loads = type(tables.read("triples")), []
+    map_in_arrow = frame_type.mapInArrow
+
+    def watched(rows, *arguments):
+        loads.extend(bag(rows.select(F.spark_partition_id())).values())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    listing = rows_of(ready_made_jobs()["rdf_folder_sync"](tables.spark, tables.folder, output.path))
+    files, huge = files_under(Path(output.path, "files")), {row[1:] for row in TRIPLES if row[0] == HUGE}
+    assert sorted((row.path, row.bytes) for row in listing) == sorted((path, len(files[path])) for path in files)
+    n3, xml = sorted(row for row in listing if row.uri == HUGE)
+    assert rdf_model.read_turtle(files[n3.path].decode()) == rdf_model.read_rdf_xml(files[xml.path]) == huge
+    assert n3.triple_count == xml.triple_count == len(huge)
+    assert max(loads) < len(huge) / 2
+    assert not list(Path(output.path).rglob("scratch-*"))
