@@ -45,7 +45,7 @@ class Slot(IntEnum):
 
 def ntriples_pieces(graphs: DataFrame) -> DataFrame:
     line = _piece(F.lit(_BODY), Slot.TRIPLE, F.concat(rdf_text.ntriples_line(), F.lit("\n")))
-    return _one_piece_each(graphs, line).distinct()
+    return _one_piece_each(graphs, line).distinct().drop(*LOT_COLUMNS)
 
 
 def turtle_pieces(graphs: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def _with_outline(graphs: DataFrame, has_frame: bool) -> DataFrame:
     subject = ("s", "s_kind")
     no_subject = F.struct(*(F.lit(None).cast("string").alias(name) for name in subject))
     levels = F.array(F.struct(*subject), *([no_subject] if has_frame else []))
-    outline = distinct_across_lots(graphs.select(*graphs.drop(*TRIPLE_COLUMNS).columns, F.inline(levels)))
+    outline = distinct_across_lots(_in_place_of_triples(graphs, levels))
     return stacked(graphs.distinct().drop(*LOT_COLUMNS), outline)
 
 
@@ -135,7 +135,12 @@ def _piece(section: Column, slot: Slot, text: Column) -> Column:
 
 
 def _one_piece_each(rows: DataFrame, piece: Column) -> DataFrame:
-    return rows.select(*_file_columns(rows), F.inline(F.array(piece)))
+    return _in_place_of_triples(rows, F.array(piece))
+
+
+def _in_place_of_triples(rows: DataFrame, structs: Column) -> DataFrame:
+    """A row for each of the ``structs``, which keeps its file and stays in its lot."""
+    return rows.select(*(name for name in rows.columns if name not in TRIPLE_COLUMNS), F.inline(structs))
 
 
 def _file_columns(rows: DataFrame) -> list[str]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from graphwake.functions.links import description_target
 from graphwake.functions.rdf_terms import LITERAL, TRIPLE_COLUMNS, is_about_resource, is_link
+from graphwake.functions.rdf_text import ntriples_line
 from graphwake.operators.joins import skew_join
 from graphwake.operators.lots import LOT_COLUMNS, LOT_KEY, distinct_in_lots, join_in_lots
 from graphwake.vocabulary import Vocabulary
@@ -106,8 +107,11 @@ def with_graphs(rows: DataFrame, triples: DataFrame) -> DataFrame:
 
 
 def graphs_in_lots(rows: DataFrame, triples: DataFrame) -> DataFrame:
-    """As ``with_graphs``, with the ``LOT_COLUMNS``, so that repeats can be dropped without another shuffle."""
-    graphs = join_in_lots(triples.withColumnRenamed("doc_uri", "uri"), rows, "uri")
+    """As ``with_graphs``, with the ``LOT_COLUMNS``, so that repeats can be dropped without another shuffle.
+
+    Triples that give the same line of N-Triples share a lot, even if they differ in a datatype that isn't written.
+    """
+    graphs = join_in_lots(triples.withColumnRenamed("doc_uri", "uri"), rows, "uri", by=[ntriples_line()])
     return graphs.withColumn(LOT_KEY, F.col("uri"))
 
 

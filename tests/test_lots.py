@@ -25,6 +25,7 @@ from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.storage.graphs import GraphTable
 from graphwake.storage.journal import Ledger
 from tests import rdf_model
+from tests.model import ntriples_line
 from tests.support import BASE, add_file, at, bag, files_under, frame, graph, removal, rows_of, text, update
 
 NAMES = [f"/r{number}" for number in range(400)]
@@ -281,3 +282,13 @@ def test_a_huge_file_is_sorted_by_many_tasks_and_put_together_whole(tables, outp
     assert n3.triple_count == xml.triple_count == len(huge)
     assert max(loads) < len(huge) / 2
     assert not list(Path(output.path).rglob("scratch-*"))
+
+
+@pytest.mark.usefixtures("two_partitions")
+def test_triples_that_give_the_same_line_meet_in_one_lot(tables, write_shuffles):
+    twins = [text(HUGE, "urn:dc#title", str(number), kind, "en") for number in range(200) for kind in (None, "urn:t")]
+    add_file(tables.folder, "triples", graph(HUGE, *twins))
+    listing = ready_made_jobs()["rdf_files_sync"](tables.spark, tables.folder)
+    lines = [ntriples_line(triple) for triple in twins[::2] + [row[1:] for row in TRIPLES if row[0] == HUGE]]
+    assert rows_of(listing.where(F.col("uri") == HUGE).select("bytes")) == [(sum(len(line) + 1 for line in lines),)]
+    assert largest_share(write_shuffles) < 0.25
