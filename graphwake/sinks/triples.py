@@ -1,5 +1,6 @@
 """The triple store."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -28,11 +29,21 @@ from graphwake.operators.versions import blocks_around, blocks_between
 from graphwake.parallel import concurrently
 from graphwake.sinks.base import Batch, StoredSink, WithContent
 from graphwake.storage.folders import Location
-from graphwake.storage.journal import Journal
+from graphwake.storage.journal import Journal, Part
 from graphwake.storage.scratch import Scratch
 
 _INSERT, _STORED, _SUBJECT, _SWEEP = "insert", "stored", "subject", "sweep"
 
+# Ends the name of a batch's second commit.
+_SWEEPS_SUFFIX = "-sweeps"
+
+
+class _Log(Journal):
+    """Counts the few sweeps of a bulk batch as part of it, and not as a small batch to rewrite the table for."""
+
+    def _last_batch(self, parts: Sequence[Part]) -> Sequence[Part]:
+        return [part for part in parts[-2:] if parts[-1].batch in (part.batch, part.batch + _SWEEPS_SUFFIX)]
+
 
 class TripleStore(StoredSink):
     """A set of triples, which ends as if the steps had been applied one by one.
@@ -58,7 +69,7 @@ class TripleStore(StoredSink):
         super().__init__(output, name, initial)
         versions = "graph string, until bigint, digest bigint"
         bookkeeping = f"position {POSITION_TYPE}, {versions}, swept_by string, serial bigint"
-        self.table = Journal(self.folder, f"action string, {TRIPLE_SCHEMA}, {bookkeeping}", lookup_key="s")
+        self.table = _Log(self.folder, f"action string, {TRIPLE_SCHEMA}, {bookkeeping}", lookup_key="s")
         # Until this folder exists, no graph has a second version.
         self._revised = self.folder / "revised"
 
@@ -70,7 +81,7 @@ class TripleStore(StoredSink):
         commit, find_parents = partial(self._commit, batch), partial(self._removed_parents, batch)
         _, parents = concurrently(self.table.spark, commit, find_parents)
         if parents is not None:
-            self.table.append(self._sweeps_by(parents, batch.scratch), f"{batch.name}-sweeps")
+            self.table.append(self._sweeps_by(parents, batch.scratch), batch.name + _SWEEPS_SUFFIX)
 
     def refresh(self, resources: DataFrame, with_content: WithContent) -> None:
         """Update every ``uri`` at one instant, so that all deletions come before all insertions."""

@@ -22,6 +22,7 @@ from graphwake.operators.picks import first_per_key, last_per_key
 from graphwake.sinks.rdf_files import RdfFiles
 from graphwake.sinks.triples import TripleStore
 from graphwake.sources.tables import SCHEMAS, Tables
+from graphwake.storage import buckets
 from graphwake.storage.graphs import GraphTable
 from graphwake.storage.journal import Ledger
 from tests import rdf_model
@@ -292,3 +293,13 @@ def test_triples_that_give_the_same_line_meet_in_one_lot(tables, write_shuffles)
     lines = [ntriples_line(triple) for triple in twins[::2] + [row[1:] for row in TRIPLES if row[0] == HUGE]]
     assert rows_of(listing.where(F.col("uri") == HUGE).select("bytes")) == [(sum(len(line) + 1 for line in lines),)]
     assert largest_share(write_shuffles) < 0.25
+
+
+def test_the_sweeps_of_a_bulk_batch_are_no_reason_to_rewrite_the_store(tables, output, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 30_000)
+    store = TripleStore(output, initial=tables.read("store_triples"))
+    Indexer(tables, [store], output).run(tables.read("change_events"))
+    assert store.table.batches() == ["initial", "seq-1", "seq-1-sweeps"]
+    for batch in ("small", "small-sweeps"):
+        store.table.append(store.table.no_rows(), batch)
+        assert store.table.is_fragmented()
