@@ -1,8 +1,9 @@
 """Answering searches from postings: rows that tell which document ``id`` holds which ``value`` in which ``field``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphwake.operators.frames import stacked
 from graphwake.operators.joins import skew_join
 from graphwake.operators.ordered import numbered
 from graphwake.storage.scratch import Scratch
@@ -13,6 +14,9 @@ POSTING = [*TERM, "id"]
 # With each wave, so many times as many conditions have been looked up.
 _WAVE_GROWTH = 4
 
+# The signature of a set of terms has so many words of 64 bits. Each term sets one bit in every word.
+_SIGNATURE_WORDS = 4
+
 
 def postings_of(documents: DataFrame) -> DataFrame:
     entries = documents.select("id", F.inline("fields"))
@@ -25,18 +29,42 @@ def matches(conditions: DataFrame, postings: DataFrame, scratch: Scratch) -> Dat
     A search starts from the postings of its rarest condition. Those candidates are then looked up under its other
     conditions, rarer ones first and in waves of growing length. So the postings of a value that most documents hold
     are never repeated for each search that merely includes it. A condition with a null is never met.
+
+    Candidates can far outnumber both postings and matches. So the join that finds them drops each document whose
+    signature lacks a bit of the search's, before any is shuffled. A search of one condition needs no lookup at all.
     """
     conditions = conditions.select("search_name", *TERM).distinct()
-    wanted = scratch.store(skew_join(postings.select(POSTING), conditions.select(TERM).distinct(), TERM, "left_semi"))
+    wanted = skew_join(postings.select(POSTING), conditions.select(TERM).distinct(), TERM, "left_semi")
+    wanted = scratch.store(wanted.distinct())
     counted = skew_join(conditions, wanted.groupBy(TERM).agg(F.count("*").alias("documents")), TERM, "left")
     ranked = scratch.store(numbered(scratch.store(counted), ["search_name"], ["documents", *TERM], "rank", scratch))
-    last_rank = ranked.agg(F.zeroifnull(F.max("rank"))).first()[0]
+    rarest = (F.min_by(name, "rank").alias(name) for name in TERM)
+    searches = ranked.groupBy("search_name").agg(*rarest, F.max("rank").alias("last_rank"), _signature("needed"))
+    searches = scratch.store(searches)
+    last_rank = searches.agg(F.zeroifnull(F.max("last_rank"))).first()[0]
 
-    found, start, end = skew_join(wanted, ranked.where("rank = 0"), TERM).select("search_name", "id"), 1, 2
+    at_once = skew_join(wanted, searches.where("last_rank = 0"), TERM).select("search_name", "id")
+    found, start, end = _candidates(searches.where("last_rank > 0"), wanted), 1, 2
     while start <= last_rank:
         wave = ranked.where(F.col("rank").between(start, end - 1)).select("search_name", *TERM)
         asked = skew_join(found, wave, "search_name", "left")
         held = asked.join(wanted.withColumn("is_held", F.lit(True)), POSTING, "left")
         unmet = held.groupBy("search_name", "id").agg((F.count("field") - F.count("is_held")).alias("unmet"))
         found, start, end = unmet.where("unmet = 0").drop("unmet"), end, end * _WAVE_GROWTH
-    return found
+    return stacked(at_once, found)
+
+
+def _candidates(searches: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each search with the documents that hold its rarest term and, by their signatures, may hold the others."""
+    signed = skew_join(postings, postings.groupBy("id").agg(_signature("offered")), "id")
+    pairs, needed, offered = skew_join(signed, searches, TERM), F.col("needed"), F.col("offered")
+    for word in range(_SIGNATURE_WORDS):
+        pairs = pairs.where(needed[word].bitwiseAND(offered[word]) == needed[word])
+    return pairs.select("search_name", "id")
+
+
+def _signature(name: str) -> Column:
+    """An aggregate of terms, which has every bit that any subset of them has."""
+    places = (F.pmod(F.xxhash64(F.lit(word), *TERM), F.lit(64)).cast("int") for word in range(_SIGNATURE_WORDS))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return F.array(*map(F.bit_or, bits)).alias(name)

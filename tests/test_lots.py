@@ -19,6 +19,7 @@ from graphwake.operators import resources
 from graphwake.operators.dispatch import ContentType
 from graphwake.operators.paths import Automaton, Property
 from graphwake.operators.picks import first_per_key, last_per_key
+from graphwake.operators.postings import matches
 from graphwake.sinks.rdf_files import RdfFiles
 from graphwake.sinks.triples import TripleStore
 from graphwake.sources.tables import SCHEMAS, Tables
@@ -303,3 +304,15 @@ def test_the_sweeps_of_a_bulk_batch_are_no_reason_to_rewrite_the_store(tables, o
     for batch in ("small", "small-sweeps"):
         store.table.append(store.table.no_rows(), batch)
         assert store.table.is_fragmented()
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_documents_that_meet_only_one_condition_of_a_search_are_not_shuffled_for_it(spark, scratch):
+    cells = {f"{a} {b}": {"a": str(a), "b": str(b)} for a in range(30) for b in range(30)}
+    terms = [(value, field, name) for name, own in cells.items() for field, value in own.items()]
+    postings = frame(spark, terms + terms[:2], "value string, field string, id string")
+    conditions = frame(spark, [*terms, ("0", "a", "row")], "value string, field string, search_name string")
+    found = matches(conditions, postings, scratch)
+    pairs = [shuffle.rows for shuffle in shuffles_of(found) if {"search_name", "id"} <= shuffle.columns]
+    assert max(pairs) < 2 * len(cells)
+    assert bag(found) == Counter([(name, name) for name in cells] + [("row", f"0 {b}") for b in range(30)])
