batch_outcomes_stream: read a batch's graphs three times, not six

Symptom: Every batch read the graphs that its RDF sinks share six times, including graphs that no sink was going to get.
Evidence: On 0.01 GB, each of the three joins with those graphs first scanned and grouped them only to find the huge ones: nine extra scans in three batches, of 6,844,324 rows read in all.
Fix: The pass that marks resources now also counts their triples, and the joins take the huge graphs from that count. The shared copy goes only by the updates that reach an RDF sink.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5552 -> 4779 s, shuffle 7.31 -> 7.19 GB, spill 0.00 -> 0.00 GB, read 12.55 -> 11.26 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 294 -> 361 MB; at 6 GB of input CPU 18876 -> 14581 s, shuffle 49.99 -> 49.18 GB, spill 10.92 -> 10.63 GB, read 78.46 -> 69.61 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 919 -> 1154 MB; with hot keys, at 1 GB of input CPU 4068 -> 4261 s, shuffle 4.49 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 10.98 -> 9.47 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 327 -> 420 MB.

@@ -39,7 +39,7 @@ CONTENT_TABLES = {
 
 # The lookups of a harvest that are derived from each table.
 _DEPENDANTS = {
-    "triples": ("triples", "marks", "profiles", "chains", "containment", "addresses", "fields"),
+    "triples": ("triples", "summaries", "marks", "profiles", "chains", "containment", "addresses", "fields"),
     "link_headers": ("profiles", "addresses", "fields"),
     "transform_results": ("fields",),
     "export_documents": ("exported",),
@@ -127,10 +127,19 @@ class Harvest:
     def triples(self) -> DataFrame:
         return self.tables.for_many_reads("triples", self._scratches["triples"])
 
+    @cached_property
+    def summaries(self) -> DataFrame:
+        """For each ``uri`` whether it is ``indexable``, and the ``count`` of its triples, repeats included."""
+        marks = resources.resource_marks(self.triples, self.vocabulary, F.count("*").alias("count"))
+        return self._scratches["summaries"].store(marks.select("uri", "indexable", "count"))
+
     @cached_property
     def marks(self) -> DataFrame:
-        marks = resources.resource_marks(self.triples, self.vocabulary)
-        return self._scratches["marks"].store(marks.select("uri", "indexable"))
+        return self.summaries.select("uri", "indexable")
+
+    @property
+    def graph_sizes(self) -> DataFrame:
+        return self.summaries.select("uri", "count")
 
     @cached_property
     def profiles(self) -> DataFrame:

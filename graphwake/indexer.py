@@ -15,11 +15,12 @@ without holding up the others. Outcomes and content always come from the same st
 """
 
 import logging
+import operator
 import time
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphwake.content_notes import ContentNotes
@@ -282,7 +283,7 @@ class Indexer:
             def feed(sink: Sink) -> None:
                 with_content = partial(self.harvest.with_content, sink.content_type)
                 if sink.content_type == ContentType.RDF:
-                    with_content = partial(resources.with_graphs, triples=graphs)
+                    with_content = partial(resources.with_graphs, triples=graphs, sizes=self.harvest.graph_sizes)
                 self._shielded(sink, partial(self._apply, sink, batch, _at(sink, judged), with_content, graphs))
 
             concurrently(self.spark, *(partial(feed, sink) for sink in sinks))
@@ -294,11 +295,13 @@ class Indexer:
     def _graphs_for(self, sinks: Sequence[Sink], steps: DataFrame, scratch: Scratch) -> DataFrame:
         """The graphs to serve the steps from. If several sinks want them, they are fetched once for all.
 
-        That takes no shuffle. A few other graphs come along, which each sink's own join leaves out.
+        That takes no shuffle, and goes only by the updates that reach one of those sinks. A few other graphs come
+        along, which each sink's own join leaves out.
         """
-        if sum(sink.content_type == ContentType.RDF for sink in sinks) < 2:
+        readers = [sink for sink in sinks if sink.content_type == ContentType.RDF]
+        if len(readers) < 2:
             return self.harvest.triples
-        updated = steps.where(intake.is_update()).select(F.col("uri").alias("doc_uri"))
+        updated = steps.where(reduce(operator.or_, map(_is_update_for, readers))).select(F.col("uri").alias("doc_uri"))
         return scratch.store(thinned_to(self.harvest.triples, updated, "doc_uri"))
 
     def _apply(self, sink: Sink, batch: str, steps: DataFrame, with_content: WithContent, graphs: DataFrame) -> None:
@@ -310,7 +313,8 @@ class Indexer:
             deliveries = stacked(deliveries, unmarked.withColumn("action", F.lit(UNINDEX)))
         failed = steps.where(outcome.isin(*dispatch.FAILED)).withColumn("reason", outcome)
         with Scratch(self.spark) as scratch:
-            refused = sink.apply(Batch(batch, deliveries.drop("outcome"), with_content, scratch, graphs))
+            work = Batch(batch, deliveries.drop("outcome"), with_content, scratch, graphs, self.harvest.graph_sizes)
+            refused = sink.apply(work)
             self._failures[sink.name].append(failed if refused is None else stacked(failed, refused), batch)
         logger.info("Sink %s has taken batch %s.", sink.name, batch)
 
@@ -346,6 +350,12 @@ def _at(sink: Sink, steps: DataFrame) -> DataFrame:
     return steps.withColumn("outcome", F.col("outcomes")[sink.name]).drop("outcomes")
 
 
+def _is_update_for(sink: Sink) -> Column:
+    """Whether a step with its ``outcomes`` is an update that the sink is handed, as such or to unindex."""
+    handed = [intake.UPDATE, dispatch.SKIPPED] if sink.unindexes else [intake.UPDATE]
+    return F.col("outcomes")[sink.name].isin(handed)
+
+
 def _content_types(sinks: Sequence[Sink]) -> set[str]:
     return {sink.spec.content_type for sink in sinks}
 

@@ -63,16 +63,18 @@ def join_in_lots(
     how: str = "inner",
     by: Sequence[str | Column] | None = None,
     sized_like: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An 'inner' or 'left' join of a table with ``facts``, of which a key has few. It comes out as from ``in_lots``.
 
     Finding the hot keys reads the table once more. If that is costly, name a source of its rows as ``sized_like``.
+    It isn't read for them if ``counts`` has one row per key, with the ``count`` of its rows.
     """
     source = table if sized_like is None else sized_like
     hash_alike = table.schema[key].dataType == facts.schema[key].dataType
     if (tasks := _task_count(source)) == 1 or not hash_alike or is_small(facts, _HANDFUL):
         return skew_join(table, facts, key, how).withColumn(LOT, F.lit(0))
-    hot = _hot_keys(source, key)
+    hot = _hot_keys(source, key, counts)
     wanted = thinned_to(table, facts, key) if how == "inner" else table
     every_share = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(_SHARES, F.lit(1)) - 1))
     repeated = facts.join(hot, key, "left").withColumn(_SHARES, every_share)
@@ -128,15 +130,17 @@ def _plain_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if not any(part in kind for part in bulky)]
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    return F.broadcast(_shares(rows, key))
+def _hot_keys(rows: DataFrame, key: str, counts: DataFrame | None = None) -> DataFrame:
+    return F.broadcast(_shares(rows, key, counts))
 
 
-def _shares(rows: DataFrame, key: str) -> DataFrame:
+def _shares(rows: DataFrame, key: str, counts: DataFrame | None = None) -> DataFrame:
     """The keys that need several lots, and how many. Each stands for thousands of rows, so they are few."""
     lot_rows = _task_bytes(rows) // _BYTES_PER_ROW + 1
-    shares = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.ceil(F.count("*") / lot_rows).alias(_SHARES))
-    return shares.where(F.col(_SHARES) > 1)
+    if counts is None:
+        counts = rows.groupBy(key).count()
+    hot = counts.where(F.col(key).isNotNull() & (F.col("count") > lot_rows))
+    return hot.select(key, F.ceil(F.col("count") / lot_rows).alias(_SHARES))
 
 
 def _task_count(rows: DataFrame) -> int:

@@ -40,9 +40,9 @@ def marks_root(vocabulary: Vocabulary) -> Column:
     return gives_type(vocabulary.repository_root, vocabulary) & is_about_resource()
 
 
-def resource_marks(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row per resource: ``uri``, ``indexable`` and ``binary_description``."""
-    return triples.groupBy(_uri()).agg(*_marks(vocabulary))
+def resource_marks(triples: DataFrame, vocabulary: Vocabulary, *aggregates: Column) -> DataFrame:
+    """One row per resource: ``uri``, ``indexable``, ``binary_description`` and any ``aggregates`` of its triples."""
+    return triples.groupBy(_uri()).agg(*_marks(vocabulary), *aggregates)
 
 
 def resource_profiles(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -63,9 +63,9 @@ def graph_digests(triples: DataFrame, key: str = "doc_uri") -> DataFrame:
     return hashes.groupBy(key).agg(F.bit_xor("triple").alias("digest"))
 
 
-def digests_of(rows: DataFrame, triples: DataFrame) -> DataFrame:
+def digests_of(rows: DataFrame, triples: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """The ``graph_digests`` by ``uri``, for those of ``rows``. Only the triples' hashes are shuffled."""
-    hashes = join_in_lots(triples.select(_uri(), _triple_hash()), rows.select("uri"), "uri").distinct()
+    hashes = join_in_lots(triples.select(_uri(), _triple_hash()), rows.select("uri"), "uri", counts=sizes).distinct()
     return hashes.groupBy("uri").agg(F.bit_xor("triple").alias("digest"))
 
 
@@ -101,17 +101,20 @@ def indexable_uris(triples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return resource_uris(triples.where(marks_indexable(vocabulary)))
 
 
-def with_graphs(rows: DataFrame, triples: DataFrame) -> DataFrame:
-    """Repeat each row for every triple in the graph of its ``uri``. A huge graph is spread over many tasks."""
-    return graphs_in_lots(rows, triples).drop(*LOT_COLUMNS)
+def with_graphs(rows: DataFrame, triples: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Repeat each row for every triple in the graph of its ``uri``. A huge graph is spread over many tasks.
+
+    Such graphs are found by a further scan, unless ``sizes`` has the ``count`` of triples for each ``uri``.
+    """
+    return graphs_in_lots(rows, triples, sizes).drop(*LOT_COLUMNS)
 
 
-def graphs_in_lots(rows: DataFrame, triples: DataFrame) -> DataFrame:
+def graphs_in_lots(rows: DataFrame, triples: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """As ``with_graphs``, with the ``LOT_COLUMNS``, so that repeats can be dropped without another shuffle.
 
     Triples that give the same line of N-Triples share a lot, even if they differ in a datatype that isn't written.
     """
-    graphs = join_in_lots(triples.withColumnRenamed("doc_uri", "uri"), rows, "uri", by=[ntriples_line()])
+    graphs = join_in_lots(triples.withColumnRenamed("doc_uri", "uri"), rows, "uri", by=[ntriples_line()], counts=sizes)
     return graphs.withColumn(LOT_KEY, F.col("uri"))
 
 

@@ -44,9 +44,12 @@ class Batch:
     graphs: DataFrame | None = None
     """The table from which ``with_content`` takes RDF, if it is at hand."""
 
+    graph_sizes: DataFrame | None = None
+    """The ``count`` of triples for each ``uri``, if it is known, so that ``graphs`` isn't scanned for the huge ones."""
+
     def graphs_to_write(self, rows: DataFrame) -> DataFrame:
         """As ``with_content`` for RDF, but still in the lots that ``operators.rdf_writers`` can work in."""
-        return self.with_content(rows) if self.graphs is None else graphs_in_lots(rows, self.graphs)
+        return self.with_content(rows) if self.graphs is None else graphs_in_lots(rows, self.graphs, self.graph_sizes)
 
 
 class Sink(ABC):

@@ -217,7 +217,7 @@ class TripleStore(StoredSink):
 def _digests(updated: DataFrame, batch: Batch) -> DataFrame:
     if batch.graphs is None:
         return graph_digests(batch.with_content(updated), "uri")
-    return digests_of(updated, batch.graphs)
+    return digests_of(updated, batch.graphs, batch.graph_sizes)
 
 
 def _rows(log: DataFrame, *actions: str) -> DataFrame:

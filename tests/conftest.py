@@ -2,12 +2,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from graphwake.session import build_session
 from graphwake.storage import buckets
 from graphwake.storage.folders import Location
 from graphwake.storage.scratch import Scratch
-from tests.support import write_tables
+from tests.support import Scan, scans_of, write_tables
 from tests.tangle import tangled_tables
 
 
@@ -87,3 +88,16 @@ def small_buckets(monkeypatch):
     """Makes buckets as much smaller as a test's tables are, so that these are mirrored and read by key."""
     monkeypatch.setattr(buckets, "BUCKET_BYTES", 1024)
     monkeypatch.setattr(buckets, "MOST_BUCKETS", 4)
+
+
+@pytest.fixture
+def write_scans(monkeypatch) -> list[Scan]:
+    """Gathers the scans behind each write."""
+    gathered, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **named):
+        gathered.extend(scans_of(writer._df))
+        write(writer, *arguments, **named)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return gathered

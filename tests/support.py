@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -97,6 +98,26 @@ def bag(result: DataFrame) -> Counter:
     return Counter(map(tuple, rows_of(result)))
 
 
+class Scan(NamedTuple):
+    path: str
+    columns: set[str]
+    pushed_filters: str
+
+
+def scans_of(result: DataFrame) -> list[Scan]:
+    """The scans of files in a result's plan. This runs no job."""
+    leaves = result._jdf.queryExecution().sparkPlan().collectLeaves()
+    return [
+        Scan(
+            leaf.relation().location().rootPaths().head().toString(),
+            set(leaf.requiredSchema().fieldNames()),
+            leaf.metadata().apply("PushedFilters"),
+        )
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.nodeName().startswith("Scan parquet")
+    ]
+
+
 def sql_result(folder: str, sql: str) -> tuple[list[str], Counter]:
     """The column names and rows that DuckDB gives for a statement over the tables in ``folder``."""
     with duckdb.connect() as connection:

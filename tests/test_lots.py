@@ -28,7 +28,7 @@ from graphwake.storage.graphs import GraphTable
 from graphwake.storage.journal import Ledger
 from tests import rdf_model
 from tests.model import ntriples_line
-from tests.support import BASE, add_file, at, bag, files_under, frame, graph, removal, rows_of, text, update
+from tests.support import BASE, add_file, at, bag, files_under, frame, graph, messages, removal, rows_of, text, update
 
 NAMES = [f"/r{number}" for number in range(400)]
 HUGE = f"{BASE}/huge"
@@ -243,6 +243,34 @@ def test_graphs_that_several_sinks_share_are_shuffled_only_by_those_sinks(tables
     assert rows_with("o", write_shuffles) < 2.1 * len(TRIPLES)
 
 
+def test_shared_graphs_are_not_scanned_to_find_the_huge_ones(tables, output, write_scans):
+    Indexer(tables, [TripleStore(output), RdfFiles(output)], output).run(tables.read("change_events"))
+    of_graphs = [scan for scan in write_scans if "doc_uri" in scan.columns]
+    assert all(scan.columns != {"doc_uri"} for scan in of_graphs)
+    assert sum(not scan.path.endswith("triples.parquet") for scan in of_graphs) == 3
+
+
+@pytest.mark.parametrize("unindexes", [False, True])
+def test_only_graphs_that_a_sink_may_ask_for_are_shared(spark, tables, output, monkeypatch, unindexes):
+    unmarked, files, shared = f"{BASE}/unmarked", RdfFiles(output), set()
+    add_file(tables.folder, "triples", graph(unmarked, indexable=False))
+    files.unindexes = unindexes
+    monkeypatch.setattr(files, "apply", lambda batch: shared.update(row.doc_uri for row in rows_of(batch.graphs)))
+    events = messages(spark, [update(1, NAMES[0]), update(2, "/unmarked")])
+    Indexer(tables, [TripleStore(output), files], output).run(events)
+    assert shared == {BASE + NAMES[0]} | ({unmarked} if unindexes else set())
+
+
+def test_known_sizes_change_no_graph_even_with_null_repeated_or_unknown_keys(spark, tables, scratch):
+    add_file(tables.folder, "triples", [(None, *row[1:]) for row in TRIPLES[-2000:]])
+    uris, triples, sizes = [HUGE, BASE + NAMES[0]], tables.read("triples"), Harvest(tables).graph_sizes
+    batch = scratch.store(frame(spark, [(uri,) for uri in (*uris, None, "", f"{BASE}/unknown")] * 2, "uri string"))
+    expected = Counter([row for row in TRIPLES + TRIPLES[::50] if row[0] in uris] * 2)
+    for known in (sizes, sizes.limit(0)):
+        assert bag(resources.with_graphs(batch, triples, known)) == expected
+        assert bag(resources.digests_of(batch, triples, known)) == bag(resources.digests_of(batch, triples))
+
+
 def test_a_batch_too_large_to_broadcast_shuffles_few_fields_of_other_resources(spark, tables, scratch):
     fields, harvest = [(f"urn:{number}", "ok", str(number)) for number in range(4000)], Harvest(tables)
     harvest.fields = scratch.store(frame(spark, fields, "uri string, verdict string, fields string"))
