index_changes_backlog: don't redo what an earlier run of the schedule did

Symptom: Every run with new messages derived the harvest's lookups again, and a run that found nothing new added up the unchanged sinks again.
Evidence: On 0.01 GB, the second run repeated three scans of the triples and the parsing of all transform responses, and the report read 2,445 thousand rows and shuffled 50.9 MB for three runs that leave only two states.
Fix: The runs of one call keep their lookups until a harvested table changes, and runs that leave the sinks in the same state share one set of totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4835 -> 3105 s, shuffle 12.39 -> 9.88 GB, spill 0.00 -> 0.00 GB, read 13.08 -> 10.41 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 16199 -> 12530 s, shuffle 79.61 -> 64.35 GB, spill 18.26 -> 20.11 GB, read 80.97 -> 64.07 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 2149 -> 2450 MB; with hot keys, at 1 GB of input CPU 3326 -> 2390 s, shuffle 8.59 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 11.04 -> 8.38 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -18,6 +18,7 @@ import logging
 import operator
 import time
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -102,9 +103,14 @@ class Indexer:
         self._failures = {sink.name: self._failure_log(sink.name) for sink in sinks}
         self._breakdowns: dict[str, Exception] = {}
 
-    def run(self, messages: DataFrame | None = None, requests: DataFrame | None = None) -> None:
-        """As ``process``, but then release the lookups, and raise ``SinksBehind`` if a sink broke down."""
-        with self.harvest:
+    def run(
+        self, messages: DataFrame | None = None, requests: DataFrame | None = None, keep_lookups: bool = False
+    ) -> None:
+        """As ``process``, but then release the lookups, and raise ``SinksBehind`` if a sink broke down.
+
+        With ``keep_lookups`` the caller releases ``harvest``, and a next run derives only those whose tables changed.
+        """
+        with nullcontext() if keep_lookups else self.harvest:
             self.process(messages, requests)
         self.raise_if_behind()
 

@@ -28,6 +28,7 @@ from tests.support import (
     read_table,
     removal,
     rows_of,
+    scans_of,
     stopping_before,
     text,
     update,
@@ -88,6 +89,28 @@ def test_backlog_runs_continue_from_each_other(spark, sample_dir):
     assert bag(sync.index_changes_backlog(spark, sample_dir)) == expected
 
 
+def test_backlog_runs_share_their_lookups_and_an_idle_run_reads_no_sink_again(spark, make_tables, write_scans):
+    without_headers = (4, None, None, None, None, None, None, at(4))
+    events = [update(1, "/a"), update(1, "/a"), removal(3, "/b"), without_headers]
+    folder = make_tables(triples=graph(f"{BASE}/a"), change_events=events)
+    report = sync.index_changes_backlog(spark, folder, sink_names=["recorder"], schedule=[at(0), at(2), None, None])
+    runs = [(1, 0, 0), (2, 1, 1), (3, 2, 2), (4, 0, 2)]
+    assert bag(report) == Counter((run, "recorder", taken, entries, 0) for run, taken, entries in runs)
+    # One scan for the marks and one for the parents.
+    assert sum(scan.path.endswith("triples.parquet") for scan in write_scans) == 2
+    assert sum("/sinks/" in scan.path for scan in scans_of(report)) == 2
+
+
+def test_kept_lookups_follow_a_harvest_that_changes_between_runs(spark, make_tables, output):
+    tables, recorder = Tables(spark, make_tables()), Recorder(output)
+    indexer = Indexer(tables, [recorder], output)
+    with indexer.harvest:
+        indexer.run(messages(spark, [update(1, "/a")]), keep_lookups=True)
+        add_file(tables.folder, "triples", graph(f"{BASE}/a"))
+        indexer.run(messages(spark, [update(2, "/a")]), keep_lookups=True)
+    assert bag(indexer.outcomes(recorder).select("seq", "outcome")) == Counter([(1, "retrieval_failed"), (2, "update")])
+
+
 def test_a_reindex_takes_its_place_between_the_messages(spark, make_tables, output):
     tables = Tables(spark, make_tables(triples=graph(f"{BASE}/a") + graph(f"{BASE}/b")))
     store = built_in_sink("triples", tables, output)
