@@ -282,7 +282,8 @@ class Indexer:
         """Store the steps with their outcomes and fetch their graphs, then feed the sinks side by side."""
         with Scratch(self.spark) as scratch:
             judged = store_outcomes(scratch)
-            graphs = self._graphs_for(sinks, judged, scratch)
+            shared = (partial(pick, sinks, judged, scratch) for pick in (self._graphs_for, _failing_steps))
+            graphs, failing = concurrently(self.spark, *shared)
             for watch in self.watchers if sinks else ():
                 watch(batch, judged, sinks)
 
@@ -290,7 +291,8 @@ class Indexer:
                 with_content = partial(self.harvest.with_content, sink.content_type)
                 if sink.content_type == ContentType.RDF:
                     with_content = partial(resources.with_graphs, triples=graphs, sizes=self.harvest.graph_sizes)
-                self._shielded(sink, partial(self._apply, sink, batch, _at(sink, judged), with_content, graphs))
+                steps, failing_here = _at(sink, judged), _at(sink, failing)
+                self._shielded(sink, partial(self._apply, sink, batch, steps, failing_here, with_content, graphs))
 
             concurrently(self.spark, *(partial(feed, sink) for sink in sinks))
 
@@ -310,14 +312,16 @@ class Indexer:
         updated = steps.where(reduce(operator.or_, map(_is_update_for, readers))).select(F.col("uri").alias("doc_uri"))
         return scratch.store(thinned_to(self.harvest.triples, updated, "doc_uri"))
 
-    def _apply(self, sink: Sink, batch: str, steps: DataFrame, with_content: WithContent, graphs: DataFrame) -> None:
+    def _apply(
+        self, sink: Sink, batch: str, steps: DataFrame, failing: DataFrame, with_content: WithContent, graphs: DataFrame
+    ) -> None:
         """Apply one batch to one sink. Its failure log, even if empty, marks the batch as done."""
         outcome = F.col("outcome")
         deliveries = steps.where(outcome.isin(*dispatch.DELIVERED))
         if sink.unindexes:
             unmarked = steps.where(outcome == dispatch.SKIPPED)
             deliveries = stacked(deliveries, unmarked.withColumn("action", F.lit(UNINDEX)))
-        failed = steps.where(outcome.isin(*dispatch.FAILED)).withColumn("reason", outcome)
+        failed = failing.where(outcome.isin(*dispatch.FAILED)).withColumn("reason", outcome)
         with Scratch(self.spark) as scratch:
             work = Batch(batch, deliveries.drop("outcome"), with_content, scratch, graphs, self.harvest.graph_sizes)
             refused = sink.apply(work)
@@ -356,6 +360,14 @@ def _at(sink: Sink, steps: DataFrame) -> DataFrame:
     return steps.withColumn("outcome", F.col("outcomes")[sink.name]).drop("outcomes")
 
 
+def _failing_steps(sinks: Sequence[Sink], steps: DataFrame, scratch: Scratch) -> DataFrame:
+    """The steps to log failures from. Where that saves passes, those that fail at any sink are picked once for all."""
+    if len(sinks) < 3:
+        return steps
+    fails = (F.col("outcomes")[sink.name].isin(*dispatch.FAILED) for sink in sinks)
+    return scratch.store(steps.where(reduce(operator.or_, fails)).drop("arrived_ts", "position"))
+
+
 def _is_update_for(sink: Sink) -> Column:
     """Whether a step with its ``outcomes`` is an update that the sink is handed, as such or to unindex."""
     handed = [intake.UPDATE, dispatch.SKIPPED] if sink.unindexes else [intake.UPDATE]

@@ -110,7 +110,8 @@ class RdfFiles(StoredSink):
 
 
 def _last_writes(pieces: DataFrame) -> DataFrame:
-    origins = pieces.where(F.col("position").isNotNull())
+    # Every position has a lane. Parquet can skip the other pieces by that field, but not by the whole struct.
+    origins = pieces.where(F.col("position.lane").isNotNull())
     return last_per_key(origins.select("path", "batch", "uri", "seq", "request_id", "position"), ["path"], "position")
 
 

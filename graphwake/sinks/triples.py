@@ -78,8 +78,10 @@ class TripleStore(StoredSink):
 
     def apply(self, batch: Batch) -> None:
         """Commit the steps with their new graphs, and then the sweeps, which are worked out from the table."""
-        commit, find_parents = partial(self._commit, batch), partial(self._removed_parents, batch)
-        _, parents = concurrently(self.table.spark, commit, find_parents)
+        touched = batch.deliveries.groupBy("uri", "action").agg(F.min("position.tick").alias("first_tick"))
+        touched = batch.scratch.store(touched)
+        commit = partial(self._commit, batch, touched.where(is_update()).select("uri"))
+        _, parents = concurrently(self.table.spark, commit, partial(self._removed_parents, touched, batch.scratch))
         if parents is not None:
             self.table.append(self._sweeps_by(parents, batch.scratch), batch.name + _SWEEPS_SUFFIX)
 
@@ -87,7 +89,8 @@ class TripleStore(StoredSink):
         """Update every ``uri`` at one instant, so that all deletions come before all insertions."""
         updates = resources.withColumns({"action": F.lit(UPDATE), "position": position_after(self.table.read())})
         with Scratch(self.table.spark) as scratch:
-            self._commit(Batch(f"refresh-{self.table.next_serial()}", updates, with_content, scratch))
+            batch = Batch(f"refresh-{self.table.next_serial()}", updates, with_content, scratch)
+            self._commit(batch, updates.select("uri").distinct())
 
     def purge(self, subjects: DataFrame) -> None:
         """Write the store anew without the triples of the URIs in the column ``s`` of ``subjects``."""
@@ -130,9 +133,12 @@ class TripleStore(StoredSink):
         subjects = _rows(log, _SUBJECT).select("action", "s", "o").distinct()
         self.table.replace(stacked(needed, _latest_versions(log), subjects, _steps(log), _sweeps(log)))
 
-    def _commit(self, batch: Batch) -> None:
-        """A resource's first version has the number 0, and each later one that of the part which brings it."""
-        updated, serial = batch.deliveries.where(is_update()).select("uri").distinct(), self.table.next_serial()
+    def _commit(self, batch: Batch, updated: DataFrame) -> None:
+        """Store the batch's steps, and the graph of each ``uri`` that it has ``updated``, which comes once.
+
+        A resource's first version has the number 0, and each later one that of the part which brings it.
+        """
+        serial = self.table.next_serial()
         stored = _latest_versions(self.table.read(keys=self.table.few_keys(updated, batch.scratch)))
         stored = stored.select(F.col("s").alias("uri"), F.struct("graph", "digest").alias("stored"))
         is_first, is_new = F.col("stored").isNull(), ~F.col("digest").eqNullSafe(F.col("stored.digest"))
@@ -164,14 +170,14 @@ class TripleStore(StoredSink):
         changed = compared.where("came_with IS NULL OR NOT is_stated")
         return changed.withColumns({"graph": graph, "until": F.when(~F.col("is_stated"), version)})
 
-    def _removed_parents(self, batch: Batch) -> DataFrame | None:
+    def _removed_parents(self, touched: DataFrame, scratch: Scratch) -> DataFrame | None:
         """The removed URIs that matter, if any do. A batch can change only the sweeps from its first step on."""
-        first_tick = batch.deliveries.agg(F.min("position.tick")).first()[0]
+        first_tick = touched.agg(F.min("first_tick")).first()[0]
         later = self.table.read().where(F.col("position.tick") >= F.lit(first_tick)).withColumnRenamed("s", "uri")
-        recent = stacked(batch.deliveries, later).where(is_removal()).select("uri", F.lit(True).alias("is_recent"))
-        above = self.table.few_keys(recent.select(F.explode(enclosing_uris(F.col("uri")))), batch.scratch)
+        recent = stacked(touched, later).where(is_removal()).select("uri", F.lit(True).alias("is_recent"))
+        above = self.table.few_keys(recent.select(F.explode(enclosing_uris(F.col("uri")))), scratch)
         older = _rows(self.table.read(keys=above), REMOVE).select(F.col("s").alias("uri"), F.lit(False))
-        parents = batch.scratch.store(removals_involved(recent.union(older)))
+        parents = scratch.store(removals_involved(recent.union(older)))
         return None if parents.isEmpty() else parents
 
     def _sweeps_by(self, parents: DataFrame, scratch: Scratch) -> DataFrame:

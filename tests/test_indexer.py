@@ -12,6 +12,7 @@ from graphwake.plans import reindex, sync
 from graphwake.sinks.base import Sink
 from graphwake.sinks.recorder import Recorder
 from graphwake.sinks.registry import DEFAULT_SINKS, built_in_sink, inventory, registered_sinks
+from graphwake.sinks.search import DocumentIndex
 from graphwake.sources.tables import SCHEMAS, Tables
 from graphwake.streaming.indexing import index_changes_stream, start_indexing
 from tests.model import SequentialIndexer
@@ -111,6 +112,18 @@ def test_kept_lookups_follow_a_harvest_that_changes_between_runs(spark, make_tab
     assert bag(indexer.outcomes(recorder).select("seq", "outcome")) == Counter([(1, "retrieval_failed"), (2, "update")])
 
 
+def test_the_failure_logs_of_many_sinks_take_one_pass_over_the_steps(spark, make_tables, output, write_scans):
+    tables = Tables(spark, make_tables(triples=graph(f"{BASE}/a")))
+    indexer = Indexer(tables, [Recorder(output), Recorder(output, "other"), DocumentIndex(output)], output)
+    without_headers = (4, None, None, None, None, None, None, at(4))
+    indexer.run(messages(spark, [update(1, "/a"), update(2, "/b"), update(2, "/b"), removal(3, "/a"), without_headers]))
+    unfetched = [(name, 2, 0, f"{BASE}/b", "retrieval_failed") for name in ("recorder", "other", "documents")]
+    failures = indexer.failures().select("sink", "seq", "depth", "uri", "reason")
+    assert bag(failures) == Counter([("documents", 1, 0, f"{BASE}/a", "error_no_content"), *unfetched])
+    logged = {"seq", "request_id", "depth", "uri", "action", "outcomes"}
+    assert sum("/steps/" in scan.path and scan.columns == logged for scan in write_scans) == 1
+
+
 def test_a_reindex_takes_its_place_between_the_messages(spark, make_tables, output):
     tables = Tables(spark, make_tables(triples=graph(f"{BASE}/a") + graph(f"{BASE}/b")))
     store = built_in_sink("triples", tables, output)

@@ -28,7 +28,21 @@ from graphwake.storage.graphs import GraphTable
 from graphwake.storage.journal import Ledger
 from tests import rdf_model
 from tests.model import ntriples_line
-from tests.support import BASE, add_file, at, bag, files_under, frame, graph, messages, removal, rows_of, text, update
+from tests.support import (
+    BASE,
+    add_file,
+    at,
+    bag,
+    files_under,
+    frame,
+    graph,
+    messages,
+    removal,
+    rows_of,
+    scans_of,
+    text,
+    update,
+)
 
 NAMES = [f"/r{number}" for number in range(400)]
 HUGE = f"{BASE}/huge"
@@ -261,6 +275,21 @@ def test_only_graphs_that_a_sink_may_ask_for_are_shared(spark, tables, output, m
     assert shared == {BASE + NAMES[0]} | ({unmarked} if unindexes else set())
 
 
+def test_the_triple_store_reads_its_steps_once_to_sum_them_up_and_once_to_store_them(tables, output, write_scans):
+    store = TripleStore(output)
+    Indexer(tables, [store], output).run(tables.read("change_events"))
+    assert bag(store.read()) == Counter(row[1:] for row in TRIPLES if row[0] != BASE + NAMES[0])
+    assert sum("/steps/" in scan.path and "depth" not in scan.columns for scan in write_scans) == 2
+
+
+def test_the_last_writes_of_files_are_found_by_a_filter_that_parquet_can_use(spark, output):
+    initial = [("a.nt", b"abc"), ("empty.nt", None), (None, b"x")]
+    files = RdfFiles(output, initial=frame(spark, initial, "path string, content binary"))
+    files.create()
+    assert bag(files.sizes()) == Counter([("a.nt", 3), ("empty.nt", None)])
+    assert any("IsNotNull(position.lane)" in scan.pushed_filters for scan in scans_of(files.sizes()))
+
+
 def test_known_sizes_change_no_graph_even_with_null_repeated_or_unknown_keys(spark, tables, scratch):
     add_file(tables.folder, "triples", [(None, *row[1:]) for row in TRIPLES[-2000:]])
     uris, triples, sizes = [HUGE, BASE + NAMES[0]], tables.read("triples"), Harvest(tables).graph_sizes
